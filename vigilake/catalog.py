@@ -1,0 +1,28 @@
+"""Every ready-made query by name. Each takes a session and the folder of the input tables."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = ("quality", "models", "plans", "reports", "analytics", "learning", "streaming")
+
+
+def queries_of(package: str) -> dict[str, Query]:
+    """Return the public functions of a package's `queries` module, in the order of the file."""
+    module = import_module(f"vigilake.{package}.queries")
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Return the queries of all packages."""
+    return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
