@@ -11,6 +11,7 @@ from vigilake.functions.dates import names_a_day
 from vigilake.models.faers import PRIMARY_SUSPECT, latest_versions
 from vigilake.models.faers_repairs import repair_demographics
 from vigilake.operators.components import connected_components
+from vigilake.operators.joins import large
 from vigilake.session import materialize
 
 # Duplicates arrive within about this many days of each other.
@@ -26,18 +27,16 @@ def linked_cases(demographics: DataFrame) -> DataFrame:
     which rules out fillers. Each case is linked to the first case of its number and not to all of
     them, so the links never outnumber the reports.
     """
-    numbers = (
-        demographics.selectExpr("caseid", "posexplode(array(auth_num, mfr_num)) AS (issuer, number)")
-        .where("number RLIKE '[0-9]'")
-        .withColumnRenamed("caseid", "src")
-    )
+    numbers = demographics.selectExpr(
+        "caseid AS src", "posexplode(array(auth_num, mfr_num)) AS (issuer, number)"
+    ).where("number RLIKE '[0-9]'")
     first_cases = (
         numbers.groupBy("issuer", "number")
         .agg(F.min("src").alias("dst"), F.max("src").alias("last"))
         .where("dst != last")
     )
-    links = numbers.join(first_cases, ["issuer", "number"]).where("src != dst")
-    components = connected_components(links.select("src", "dst").distinct())
+    links = numbers.join(materialize(first_cases, "shared_numbers"), ["issuer", "number"])
+    components = connected_components(links.select("src", "dst").where("src != dst").distinct())
     return components.withColumnRenamed("node", "caseid")
 
 
@@ -61,38 +60,32 @@ def similar_cases(
     """Match cases by their content alone, each in its newest version.
 
     A signature is a primary suspect ingredient, a reaction, a country, a time (the event date or a
-    period of receipt) and optionally the age. Cases with a common signature match if they don't
-    contradict each other in sex, age or event date, and if what they agree on is so rare that the
-    expected number of unrelated cases with it, `chance_matches`, is at most `max_chance`.
+    period of receipt) and optionally the age. It identifies an incident if the number of unrelated
+    cases expected to have it too, `chance_matches`, is at most `max_chance`, and if the cases that
+    have it don't contradict each other in sex, age or event date.
 
     The rule judges a signature's cases as a whole, so no pairs are formed: every `caseid` is
     returned as a `duplicate_of` the first case, with the strongest evidence for that.
     """
-    signatures = _signatures(demographics, drugs, reactions)
-    signature = ["suspect", "reaction", "country", "time", "age_key"]
-
-    def agreement(field: str) -> str:
-        return f"if(count({field}) = count(*), max({field}_share), 1)"
-
-    consistent = (
-        "min(sex) <=> max(sex) AND min(age) <=> max(age) AND "
-        f"coalesce(datediff(max(event_date), min(event_date)), 0) <= {_EVENT_DAYS}"
-    )
-    chance = " * ".join(["max(others)", *map(agreement, ("time", "country", "sex", "age"))])
-    matches = (
-        signatures.groupBy(*signature)
+    signatures = _signatures(_case_details(demographics), drugs, reactions)
+    rare = signatures.where(F.col("chance_matches") <= max_chance)
+    signature = ["suspect", "reaction", "country", "shared_time", "shared_age"]
+    incidents = (
+        rare.groupBy(*signature)
         .agg(
             F.min("caseid").alias("duplicate_of"),
-            F.expr(f"if(count(*) > 1 AND {consistent}, {chance}, NULL) AS chance_matches"),
+            F.expr("min(male) <=> max(male) AND min(age) <=> max(age) AS one_patient"),
+            F.expr("coalesce(datediff(max(event_date), min(event_date)), 0) AS days_apart"),
+            F.count("*").alias("cases"),
         )
-        .where(F.col("chance_matches") <= max_chance)
+        .where(f"cases > 1 AND one_patient AND days_apart <= {_EVENT_DAYS}")
+        .select(*signature, "duplicate_of")
     )
-    evidence = F.struct("chance_matches", "suspect", "reaction", F.col("time").alias("shared_time"))
     return (
-        signatures.join(materialize(matches, "matches"), signature)
+        rare.join(materialize(incidents, "incidents"), signature)
         .where("caseid != duplicate_of")
         .groupBy("caseid", "duplicate_of")
-        .agg(F.min(evidence).alias("evidence"))
+        .agg(F.min(F.struct("chance_matches", *signature)).alias("evidence"))
         .select("caseid", "duplicate_of", "evidence.*")
     )
 
@@ -111,45 +104,58 @@ def probable_duplicates(
     )
 
 
-def _signatures(demographics: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Return each case's signatures, with the share of all cases that has each of its values.
+def _case_details(demographics: DataFrame) -> DataFrame:
+    """Return what the newest version of each case says about who, where and when."""
+    details = {
+        "male": known_sex("sex") == "M",
+        "age": completed_years("age", "age_cod"),
+        "country": F.expr("coalesce(upper(trim(occr_country)), '')"),
+        "event_date": F.when(names_a_day("event_dt"), F.col("event_dt_num")),
+        "received": F.unix_date("init_fda_dt_num"),
+    }
+    reports = repair_demographics(demographics).withColumns(details)
+    return materialize(latest_versions(reports, *details), "case_details")
 
-    `others` counts the other cases with the same suspect and reaction.
-    """
-    details = repair_demographics(demographics).withColumns(
-        {
-            "sex": known_sex("sex"),
-            "age": completed_years("age", "age_cod"),
-            "country": F.expr("coalesce(upper(trim(occr_country)), '')"),
-            "event_date": F.when(names_a_day("event_dt"), F.col("event_dt_num")),
-            "received": F.unix_date("init_fda_dt_num"),
-        }
-    )
-    # Each day lies in two overlapping periods, so nearby days always have one in common.
-    periods = (
-        f"'received from ' || date_from_unix_date(received - pmod(received, {_RECEIPT_DAYS}) - {d})"
-        for d in (0, _RECEIPT_DAYS)
-    )
-    times = f"array_compact(array('event on ' || event_date, {', '.join(periods)})) AS times"
-    latest = latest_versions(details, "sex", "age", "country", "event_date", "received")
-    cases = materialize(latest.selectExpr("*", times), "cases")
 
+def _signatures(cases: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Return each case's signatures with their `chance_matches`.
+
+    That is the number of other cases with the suspect and the reaction, times the shares of all
+    cases that have the country, the time and the age.
+    """
     suspects = (
         drugs.where(F.col("role_cod") == PRIMARY_SUSPECT)
         .groupBy("primaryid")
         .agg(F.min(F.coalesce("prod_ai", "drugname")).alias("suspect"))
     )
     effects = reactions.selectExpr("primaryid", "lower(trim(pt)) AS reaction").distinct()
-    incidents = materialize(
-        cases.join(suspects.dropna(), "primaryid").join(effects.dropna(), "primaryid"), "incidents"
+    findings = materialize(
+        cases.join(large(suspects), "primaryid").join(large(effects), "primaryid"), "findings"
     )
-    shared = incidents.groupBy("suspect", "reaction").agg(F.expr("count(*) - 1 AS others"))
-    signatures = incidents.join(shared.where("others > 0"), ["suspect", "reaction"])
+    shared = findings.groupBy("suspect", "reaction").agg(F.expr("count(*) - 1D AS chance_matches"))
+    shared = materialize(shared.where("chance_matches > 0"), "shared_findings")
+    signatures = findings.join(shared, ["suspect", "reaction"])
 
+    # Each day lies in two overlapping periods, so nearby days always have one in common.
+    start = f"received - pmod(received, {_RECEIPT_DAYS})"
+    periods = (
+        f"'received from ' || date_from_unix_date({start} - {back})" for back in (0, _RECEIPT_DAYS)
+    )
+    choices = {
+        "country": "country",
+        "shared_time": f"'event on ' || event_date, {', '.join(periods)}",
+        "shared_age": "'any', string(age)",
+    }
+    parts = {part: F.expr(f"explode(array({values}))") for part, values in choices.items()}
+    frequencies = materialize_together(
+        **{part: cases.withColumn(part, each).groupBy(part).count() for part, each in parts.items()}
+    )
     total = cases.count()
-    for field in ("sex", "age", "country", "time"):
-        if field == "time":
-            cases, signatures = (t.withColumn("time", F.explode("times")) for t in (cases, signatures))
-        shares = cases.groupBy(field).agg(F.expr(f"count(*) / {total} AS {field}_share"))
-        signatures = signatures.join(shares, field, "left")
-    return signatures.selectExpr("*", "explode(array_compact(array('any', string(age)))) AS age_key")
+    for (part, each), frequency in zip(parts.items(), frequencies):
+        signatures = (
+            signatures.withColumn(part, each)
+            .join(frequency, part)
+            .withColumn("chance_matches", F.expr(f"chance_matches * count / {total}"))
+            .drop("count")
+        )
+    return signatures

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.text import listed_items
 from vigilake.models.vaers import report_types
+from vigilake.operators.joins import large
 
 _PATIENT_ATTRIBUTES = "'state', state, 'sex', sex, 'age_decade', string(floor(age_yrs / 10))"
 _DOSE_ATTRIBUTES = "'vax_type', vax_type, 'vax_manu', vax_manu, 'vax_route', vax_route"
@@ -26,9 +27,9 @@ def death_associations(events: DataFrame, doses: DataFrame) -> DataFrame:
         return stacked.where("level IS NOT NULL")
 
     of_patients = observations(events, "died", _PATIENT_ATTRIBUTES)
-    of_doses = observations(doses, "vaers_id", _DOSE_ATTRIBUTES).distinct().join(events, "vaers_id")
+    of_doses = observations(doses, "vaers_id", _DOSE_ATTRIBUTES).distinct()
     levels = (
-        of_patients.unionByName(of_doses.select(*of_patients.columns))
+        of_patients.unionByName(of_doses.join(large(events), "vaers_id").select(*of_patients.columns))
         .groupBy("attribute_name", "level")
         .agg(F.count("*").alias("seen"), F.count_if("died").alias("fatal"))
     )
@@ -73,7 +74,7 @@ def onset_quantiles(
     delays = events.selectExpr("vaers_id", "bigint(datediff(onset_date, vax_date)) AS delay")
     histogram = (
         report_types(doses)
-        .join(delays.where("delay >= 0"), "vaers_id")
+        .join(large(delays.where("delay >= 0")), "vaers_id")
         .groupBy("vax_type", "delay")
         .count()
     )

@@ -15,6 +15,7 @@ from vigilake.functions.ages import AGE_BANDS, OLDEST_BAND, UNKNOWN_BAND, age_ba
 from vigilake.functions.codes import SEXES, known_sex
 from vigilake.models.vaers import report_symptoms, report_types
 from vigilake.operators.itemsets import frequent_itemsets
+from vigilake.operators.joins import large
 from vigilake.operators.rows import top_per_group
 from vigilake.session import materialize
 
@@ -24,7 +25,7 @@ _STRATA = [band + sex for band in (*AGE_BANDS, OLDEST_BAND, UNKNOWN_BAND) for se
 
 def type_symptom_counts(doses: DataFrame, symptoms: DataFrame) -> DataFrame:
     """The number of `reports` that have both a `vax_type` and a `symptom`, where there are any."""
-    pairs = report_types(doses).join(report_symptoms(symptoms), "vaers_id")
+    pairs = report_types(doses).join(large(report_symptoms(symptoms)), "vaers_id")
     return pairs.groupBy("vax_type", "symptom").agg(F.count("*").alias("reports"))
 
 
@@ -46,12 +47,13 @@ def symptom_signals(
     entry per stratum, so a pair stays one row and still sees the strata in which it never occurs.
     """
     label = F.concat_ws("", age_band("age_yrs"), known_sex("sex"))
-    reports = events.select("vaers_id", F.array_position(F.lit(_STRATA), label).alias("stratum"))
+    stratum = F.array_position(F.lit(_STRATA), label).alias("stratum")
+    reports = events.select("vaers_id", stratum)
     per_stratum = F.expr(
         f"array({', '.join(f'count_if(stratum = {s + 1})' for s in range(len(_STRATA)))})"
     )
-    with_type = report_types(doses).join(reports, "vaers_id")
-    listed = report_symptoms(symptoms)
+    with_type = report_types(doses).join(large(reports), "vaers_id")
+    listed = large(report_symptoms(symptoms))
 
     def counts(rows: DataFrame, name: str, *groups: str) -> DataFrame:
         return rows.groupBy(*groups).agg(per_stratum.alias(name))

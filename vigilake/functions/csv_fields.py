@@ -9,6 +9,7 @@ reaches Spark in one call where `Column` objects would need thousands.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType
@@ -79,3 +80,10 @@ def split_record(record: str) -> str:
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     with_quotes = f"transform({fields}, f -> {unquoted})"
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+
+
+def join_fields(fields: Sequence[str]) -> str:
+    """Return the CSV record of the given fields, quoting those that need it."""
+    quoted = """concat('"', replace(f, '"', '""'), '"')"""
+    written = rf"""if(f RLIKE r'[",\r\n]', {quoted}, coalesce(f, ''))"""
+    return f"array_join(transform(array({', '.join(fields)}), f -> {written}), ',')"

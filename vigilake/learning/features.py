@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,9 @@ from vigilake.session import materialize
 
 TERM_BUCKETS = 1 << 16
 
-# Measures are multiplied by this, so a ridge penalty restrains them less than it does single terms.
-_MEASURE_SCALE = 3
+# Measures are counted in steps of one over this. Being that much larger than the 0 or 1 of a term,
+# they are also restrained less by a ridge penalty.
+_STEPS_PER_UNIT = 4
 
 
 def with_features(
@@ -22,9 +23,9 @@ def with_features(
 ) -> DataFrame:
     """Add a vector `features` to `rows`, which have one row per `key`.
 
-    It holds the `measures`, null read as 0, and for each kind of `terms` (rows of `key` and `term`)
-    which ones a row has and the logarithm of how many. Terms are hashed: an unseen one needs no
-    special care, and no row's list grows beyond `TERM_BUCKETS`.
+    It holds the `measures`, which are small and not negative, with null read as 0. For each kind
+    of `terms` (rows of `key` and `term`) it says which ones a row has, and roughly how many. Terms
+    are hashed: an unseen one needs no special care, and no list grows beyond `TERM_BUCKETS`.
     """
     buckets = union_all(
         listed.where("term IS NOT NULL").selectExpr(
@@ -38,20 +39,16 @@ def with_features(
         *(F.expr(f"collect_set(if(kind = '{kind}', bucket, NULL)) AS _{kind}") for kind in terms)
     )
     numbers = {**measures, **{kind: F.log1p(F.array_size(f"_{kind}")) for kind in terms}}
-    scaled = {
-        f"_x_{name}": F.coalesce(value.cast("double") * _MEASURE_SCALE, F.lit(0.0))
-        for name, value in numbers.items()
-    }
-    all_buckets = F.coalesce(F.concat(*(f"_{kind}" for kind in terms)), F.array())
-    prepared = materialize(
-        rows.join(per_row, key, "left")
-        .withColumns({**scaled, "_buckets": all_buckets})
-        .drop(*(f"_{kind}" for kind in terms)),
-        "features",
+    # A measure is a token that is repeated once per step, since the hasher counts its tokens.
+    steps = (
+        F.array_repeat(F.lit(-token), F.rint(value.cast("double") * _STEPS_PER_UNIT).cast("int"))
+        for token, value in enumerate(numbers.values(), 1)
     )
-    hasher = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="_buckets", outputCol="_terms")
-    assembler = VectorAssembler(inputCols=[*scaled, "_terms"], outputCol="features")
-    return assembler.transform(hasher.transform(prepared)).select(*rows.columns, "features")
+    parts = (*steps, *(f"_{kind}" for kind in terms))
+    tokens = F.concat(*(F.coalesce(part, F.array()) for part in parts)).alias("_tokens")
+    prepared = materialize(rows.join(per_row, key, "left").select(*rows.columns, tokens), "features")
+    hasher = HashingTF(numFeatures=TERM_BUCKETS, inputCol="_tokens", outputCol="features")
+    return hasher.transform(prepared).drop("_tokens")
 
 
 def age_measures(age: str) -> dict[str, Column]:

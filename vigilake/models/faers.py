@@ -18,7 +18,7 @@ from vigilake.functions.ages import completed_years
 from vigilake.functions.csv_fields import Dialect
 from vigilake.models.entities import Entity, Source
 from vigilake.models.faers_repairs import DEMOGRAPHIC_REPAIRS, DRUG_REPAIRS
-from vigilake.operators.joins import salted_join
+from vigilake.operators.joins import large, salted_join
 from vigilake.operators.keys import extract_dimension, with_dense_key
 from vigilake.operators.rows import latest_per_key
 from vigilake.sources.feeds import Feed
@@ -138,7 +138,7 @@ def administration(drugs: DataFrame, names: DataFrame, ingredients: DataFrame) -
 def reaction(reactions: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every staged reaction. One whose report is missing gets a null `case_id`."""
     reports = demographics.selectExpr("primaryid", "primaryid AS case_id")
-    rows = reactions.join(reports, "primaryid", "left").selectExpr(
+    rows = reactions.join(large(reports), "primaryid", "left").selectExpr(
         "case_id", "pt AS reaction", "drug_rec_act AS recur_reaction"
     )
     return with_dense_key(rows, "reaction_id", ["case_id"])

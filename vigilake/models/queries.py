@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilake.models import faers, vaers
 from vigilake.models.entities import Source, write_entities
 from vigilake.operators.audits import check_rows_kept
+from vigilake.operators.joins import large
 from vigilake.operators.rows import union_all
 from vigilake.sources.zones import Zone
 
@@ -98,7 +99,7 @@ def faers_diagnosis_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed diagnoses, shown with the report and drug number of their administration."""
     tables = _build(spark, data_dir, faers.SOURCE, "diagnosis")
     diagnoses = tables["diagnosis"]
-    linked = diagnoses.join(tables["administration"], "admin_id", "left")
+    linked = diagnoses.join(large(tables["administration"]), "admin_id", "left")
     return linked.select(*diagnoses.columns, "case_id", "drug_seq")
 
 

@@ -16,6 +16,7 @@ from vigilake.functions.ages import nearest_year
 from vigilake.functions.codes import yes_no_unknown, yes_or_blank
 from vigilake.functions.csv_fields import ISO_DATE, SHORT_DATE, SLASHED_DATE, Dialect
 from vigilake.models.entities import Entity, Source
+from vigilake.operators.joins import large
 from vigilake.operators.keys import extract_dimension, with_dense_key
 from vigilake.schemas import BIGINT, BOOLEAN, DATE, STRING, SYMPTOM_SLOTS, schema_of
 from vigilake.sources.feeds import Feed
@@ -125,7 +126,7 @@ def vaccination(
     visits = events.select("vaers_id", "vax_date", "v_adminby", "v_fundby").distinct()
     rows = (
         distinct_doses(doses)
-        .join(visits, "vaers_id")
+        .join(large(visits), "vaers_id")
         .join(vaccines, "vax_name", "left")
         .join(manufacturers, "vax_manu", "left")
         .selectExpr(*VACCINATION.names[1:])

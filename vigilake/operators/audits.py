@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from vigilake.operators.joins import count_by_key
+from vigilake.operators.rows import fingerprints
 
 
 def check_keys(
@@ -34,8 +35,9 @@ def check_keys(
 
 def check_duplicates(name: str, rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Count the rows that repeat another in all columns but those in `ignore`."""
-    copies = count_by_key({"_copies": rows}, [c for c in rows.columns if c not in ignore])
-    return _report(copies, [(name, "duplicates", "sum(_copies)", "sum(_copies - 1)")])
+    hashed = fingerprints(rows.drop(*ignore))
+    copies = hashed.groupBy(*hashed.columns).count()
+    return _report(copies, [(name, "duplicates", "sum(count)", "sum(count - 1)")])
 
 
 def check_rows_kept(name: str, rows: DataFrame, source: DataFrame) -> DataFrame:

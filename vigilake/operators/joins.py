@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
-from vigilake.session import materialize
+from vigilake.session import materialize, materialize_together
 
 # A side of a hot key is cut into at most this many slices; beyond that the slices grow instead.
 _MAX_SLICES = 4096
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join side as one of two that both grow with the data, so that neither is broadcast.
+
+    Spark guesses sizes from compressed files and ignores what `explode` adds, so it can take a few
+    columns of a table with many millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def count_by_key(sides: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
     """Return one row per key value, null included, with each side's row count under its name.
 
@@ -28,7 +37,12 @@ def count_by_key(sides: Mapping[str, DataFrame], key: Sequence[str]) -> DataFram
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", slice_rows: int = 1000
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    slice_rows: int = 1000,
+    keep_repeats: bool = True,
 ) -> DataFrame:
     """Join as `left.join(right, on, how)` does, spreading hot keys over many tasks.
 
@@ -36,6 +50,9 @@ def salted_join(
     join, so it misses keys that are hot in their output. Here a key that yields more than
     `slice_rows` squared rows has both sides cut into slices, and each pair of slices is joined on
     its own. Without such a key this is a plain join. `how` is inner, left or full.
+
+    A caller that needs only the distinct rows can turn `keep_repeats` off. Repeated rows are then
+    removed before the join whenever there are hot keys.
     """
     on = list(on)
     hot_keys = (
@@ -51,13 +68,15 @@ def salted_join(
         )
     )
     if hot_keys.count() == 0:
-        return left.join(right, on, how)
+        return left.join(large(right), on, how)
+    if not keep_repeats:
+        sides = materialize_together(left=left.distinct(), right=right.distinct())
+        return salted_join(*sides, on, how, slice_rows)
     hot_keys = materialize(hot_keys, "hot_keys")
     left_slices = _slices(left, hot_keys, on, "_left", "_right")
     right_slices = _slices(right, hot_keys, on, "_right", "_left")
     return (
-        left_slices.hint("merge")
-        .join(right_slices, [*on, "_left_slice", "_right_slice"], how)
+        left_slices.join(large(right_slices), [*on, "_left_slice", "_right_slice"], how)
         # A copied row has partners, so it is not an unmatched row if it met an empty slice.
         .where("NOT (_left_copied <=> true AND _right_copied IS NULL)")
         .where("NOT (_right_copied <=> true AND _left_copied IS NULL)")

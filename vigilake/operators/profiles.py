@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.joins import count_by_key
 from vigilake.operators.keys import with_dense_key
-from vigilake.operators.rows import union_all
+from vigilake.operators.rows import fingerprints, union_all
 from vigilake.schemas import BIGINT, STRING, schema_of
 from vigilake.session import run_together
 from vigilake.sources.inputs import small_table
@@ -33,8 +33,10 @@ def preview(tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
 
 def profile_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Say in one row whether `key` could be the primary key, and whether whole rows repeat."""
+    hashed = fingerprints(rows, *key)
     per_key = (
-        count_by_key({"_copies": rows}, rows.columns)
+        hashed.groupBy(*hashed.columns)
+        .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _variants"))
     )

@@ -22,6 +22,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def fingerprints(rows: DataFrame, *kept: str) -> DataFrame:
+    """Return the `kept` columns and a 128-bit hash of the whole row, to shuffle in its place.
+
+    Among a trillion different rows, the chance that any two share a hash is about 1e-15.
+    """
+    # The hash skips nulls, so it is told where they are.
+    cells = ", ".join(f"`{column}` IS NULL, `{column}`" for column in rows.columns)
+    return rows.selectExpr(*kept, *(f"xxhash64({seed}, {cells}) AS _hash{seed}" for seed in (1, 2)))
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *totals: str) -> DataFrame:
     """Keep each key's last row in `order`, but with the `totals` columns summed over its rows.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.operators.joins import large
 from vigilake.operators.rows import union_all
 
 # Keys at least as long as a SHA-256 digest in hex are shuffled as that digest.
@@ -30,11 +31,11 @@ def one_edit_neighbours(names: DataFrame) -> DataFrame:
         .agg((F.count("*") - 1).alias("neighbours"), F.min("rank").alias("best_rank"))
         .where("neighbours > 0")
     )
-    replacements = shortened.join(groups, ["key", "position"]).drop("key", "position")
+    replacements = shortened.join(large(groups), ["key", "position"]).drop("key", "position")
 
     whole = names.select(_short(F.col("name")).alias("key"), F.col("rank").alias("shorter"))
     # Dropping either letter of a double gives the same name, which is still one neighbour.
-    insertions = shortened.join(whole, "key").select("rank", "shorter").distinct()
+    insertions = shortened.join(large(whole), "key").select("rank", "shorter").distinct()
     both_ends = insertions.selectExpr(
         "1L AS neighbours",
         "least(rank, shorter) AS best_rank",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.repairs import apply_repairs, confirm_repaired, repair_log
 from vigilake.operators.rows import union_all
-from vigilake.session import cached, new_run_id, run_together
+from vigilake.session import materialize, new_run_id, run_together
 from vigilake.sources.feeds import Feed, accepted_rows, read_feed, rejected_records
 from vigilake.sources.zones import Zone
 
@@ -44,17 +44,17 @@ def load_feed(
 ) -> Load:
     """Replace a feed's staging tables with the content of the CSV files below `folder`.
 
-    If `strict`, any bad record raises `BadRecordError` and nothing is written. A feed that this
+    If `strict`, any bad record raises `BadRecordError` and no table is written. A feed that this
     `run_id` has already loaded is left as it is.
     """
     run_id = run_id or new_run_id()
     load = _finished_load(feed, zone, run_id)
     if load is None:
         # Parsing is the costly part, so it is done once for all three tables.
-        with cached(read_feed(zone.spark.read, folder, feed)) as checked:
-            if strict and (bad := rejected_records(checked).drop("csv_text").first()):
-                raise BadRecordError(f"feed {feed.name} has a bad record: {bad.asDict()}")
-            load = _write_load(checked, feed, zone, run_id)
+        checked = materialize(read_feed(zone.spark.read, folder, feed), feed.name)
+        if strict and (bad := rejected_records(checked).drop("csv_text").first()):
+            raise BadRecordError(f"feed {feed.name} has a bad record: {bad.asDict()}")
+        load = _write_load(checked, feed, zone, run_id)
         logger.info("run %s loaded %s into %s", run_id, folder, zone.path)
     if feed.repairs:
         confirm_repaired(load.rows, feed.repairs)

@@ -1,19 +1,23 @@
-WITH verdicts AS (
-    SELECT repaired,
-           unnest(['null_sender', 'negative_age', 'adult_in_hours', 'adult_in_weeks',
-                   'adult_in_days', 'listed_event_date', 'impossible_event_year']) AS rule_name,
-           unnest([mfr_sndr IS NULL, age < 0, age_grp = 'A' AND age_cod = 'HR',
-                   age_grp = 'A' AND age_cod = 'WK', age_grp = 'A' AND age_cod = 'DY',
-                   event_dt_num IN {{mistyped_event_dates}},
-                   year(event_dt_num) NOT BETWEEN 1900 AND 2018]) AS offends
-    FROM (SELECT false AS repaired, * FROM faers_demographics
-          UNION ALL SELECT true, * FROM {{cleanse_demographics}})
-    UNION ALL SELECT false, 'null_ingredient', prod_ai IS NULL FROM faers_drugs
-    UNION ALL SELECT true, 'null_ingredient', prod_ai IS NULL FROM {{cleanse_drugs}}
+WITH counts(rule_name, repaired, row_count, offending) AS (
+    SELECT unnest(['null_sender', 'negative_age', 'adult_in_hours', 'adult_in_weeks',
+                   'adult_in_days', 'listed_event_date', 'impossible_event_year']),
+           repaired, count(primaryid),
+           unnest([count(primaryid) FILTER (mfr_sndr IS NULL),
+                   count(*) FILTER (age < 0),
+                   count(*) FILTER (age_grp = 'A' AND age_cod = 'HR'),
+                   count(*) FILTER (age_grp = 'A' AND age_cod = 'WK'),
+                   count(*) FILTER (age_grp = 'A' AND age_cod = 'DY'),
+                   count(*) FILTER (event_dt_num IN {{mistyped_event_dates}}),
+                   count(*) FILTER (year(event_dt_num) NOT BETWEEN 1900 AND 2018)])
+    FROM (VALUES (false), (true)) AS stages(repaired)
+    LEFT JOIN (SELECT false AS repaired, * FROM faers_demographics
+               UNION ALL SELECT true, * FROM {{cleanse_demographics}}) USING (repaired)
+    GROUP BY repaired
+    UNION ALL SELECT 'null_ingredient', false, count(*), count(*) - count(prod_ai) FROM faers_drugs
+    UNION ALL
+    SELECT 'null_ingredient', true, count(*), count(*) - count(prod_ai) FROM {{cleanse_drugs}}
 )
-SELECT rule_name, count(*) FILTER (repaired) AS row_count,
-       count(*) FILTER (offends AND NOT repaired) AS offending_before,
-       count(*) FILTER (offends AND repaired) AS offending_after,
-       offending_after = 0 AS passed
-FROM verdicts
-GROUP BY rule_name
+SELECT rule_name, row_count, max(offending) FILTER (NOT repaired) AS offending_before,
+       max(offending) FILTER (repaired) AS offending_after, offending_after = 0 AS passed
+FROM counts
+GROUP BY rule_name, row_count

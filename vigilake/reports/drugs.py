@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.dates import quarter_label
 from vigilake.models.faers import with_outcome_flags
 from vigilake.models.faers_repairs import repair_drugs
-from vigilake.operators.joins import count_by_key, salted_join
+from vigilake.operators.joins import count_by_key, large, salted_join
 
 
 def outcomes_by_ingredient_diagnosis(
@@ -21,13 +21,12 @@ def outcomes_by_ingredient_diagnosis(
     reasons = indications.selectExpr(
         "primaryid", "indi_drug_seq AS drug_seq", "indi_pt AS diagnosis"
     ).dropna()
-    treatments = (
-        salted_join(taken.distinct(), reasons.distinct(), ["primaryid", "drug_seq"])
-        .drop("drug_seq")
-        .distinct()
-    )
+    treatments = salted_join(taken, reasons, ["primaryid", "drug_seq"], keep_repeats=False)
+    reports = with_outcome_flags(demographics.select("primaryid"), outcomes)
     return (
-        treatments.join(with_outcome_flags(demographics.select("primaryid"), outcomes), "primaryid")
+        treatments.join(large(reports), "primaryid")
+        .select("primaryid", "ingredient", "diagnosis", "died", "hospitalized")
+        .distinct()
         .groupBy("ingredient", "diagnosis")
         .agg(
             F.count("*").alias("cases"),
@@ -51,7 +50,7 @@ def approx_cases_by_ingredient(
     sketches = (
         repair_drugs(drugs)
         .selectExpr("primaryid", "prod_ai AS ingredient")
-        .join(reports, "primaryid")
+        .join(large(reports), "primaryid")
         .groupBy("ingredient", "quarter")
         .agg(F.hll_sketch_agg("caseid", precision).alias("sketch"))
         .selectExpr("*", "explode(array(quarter, 'all')) AS receipt_quarter")
@@ -66,10 +65,11 @@ def approx_cases_by_ingredient(
 def rows_per_case(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each report that has drugs, its rows in the modeled tables, found through their keys."""
     given = tables["administration"].select("admin_id", "case_id", "drug_id")
+    named = given.join(tables["drug"], "drug_id")
     linked = {
         "administrations": given,
-        "drug_names": given.join(tables["drug"], "drug_id").select("case_id", "drug_name").distinct(),
-        "diagnoses": tables["diagnosis"].join(given, "admin_id"),
+        "drug_names": named.select("case_id", "drug_name").distinct(),
+        "diagnoses": tables["diagnosis"].join(large(given), "admin_id"),
         "reactions": tables["reaction"],
         "adverse_events": tables["adverse_event"],
     }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.models.vaers import UNKNOWN_MANUFACTURER
-from vigilake.operators.joins import salted_join
+from vigilake.operators.joins import large, salted_join
 from vigilake.operators.rows import top_with_copies
 from vigilake.schemas import SYMPTOM_SLOTS
 
@@ -63,7 +63,7 @@ def vaccines_for_symptom(
         .groupBy("vaers_id")
         .agg(F.count("*").alias("copies"))
     )
-    products = mentions.join(doses, "vaers_id", "left").select(*PRODUCT, "copies")
+    products = mentions.join(large(doses), "vaers_id", "left").select(*PRODUCT, "copies")
     return top_with_copies(products, "copies", PRODUCT, limit)
 
 
@@ -88,7 +88,7 @@ def symptoms_for_vaccine(
 def severe_case_symptoms(symptoms: DataFrame, events: DataFrame) -> DataFrame:
     """The leading symptoms of reports with an emergency visit and a threat to life."""
     severe = events.where("er_visit AND l_threat").select("vaers_id", "vax_date")
-    leading = symptoms.select("vaers_id", *LEADING_SYMPTOMS)
+    leading = symptoms.join(severe, "vaers_id", "left_semi").select("vaers_id", *LEADING_SYMPTOMS)
     listed = salted_join(severe, leading, ["vaers_id"], "left")
     return listed.drop("vaers_id").orderBy(F.desc("vax_date"))
 

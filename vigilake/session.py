@@ -25,7 +25,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # The JVM compiles no method beyond 8,000 bytes, which a stage over a wide table can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from vigilake.functions.csv_fields import Dialect, split_record
+from vigilake.functions.csv_fields import Dialect, join_fields, split_record
 from vigilake.operators.repairs import Repair
 from vigilake.schemas import BIGINT, STRING, schema_of
 
@@ -31,17 +31,13 @@ QUARANTINE = schema_of(
 
 # Quoted fields may hold line breaks and doubled quotes, and a backslash is plain text.
 READER_OPTIONS = {
+    "recursiveFileLookup": "true",
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
 }
 
-_WRITER_OPTIONS = (
-    """map('escape', '"', 'ignoreLeadingWhiteSpace', 'false', """
-    """'ignoreTrailingWhiteSpace', 'false')"""
-)
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,37 +55,25 @@ def read_feed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fee
 
     Each also has its `source_file` and, if it is rejected, its `csv_text`.
     """
-    fields = _field_names(feed)
+    fields = [f"_field{position}" for position in range(len(feed.schema))]
     # Spark keeps the text of exactly those records that have another number of fields.
     records = (
-        reader.schema(schema_of(**dict.fromkeys([*fields, "ragged"], STRING)))
-        .options(**READER_OPTIONS, columnNameOfCorruptRecord="ragged", recursiveFileLookup="true")
+        reader.schema(schema_of(**dict.fromkeys([*fields, "_ragged"], STRING)))
+        .options(**READER_OPTIONS, columnNameOfCorruptRecord="_ragged")
         .csv(folder)
-        .selectExpr(
-            *(f"{feed.dialect.text(field)} AS {field}" for field in fields),
-            f"coalesce(array_size({split_record('ragged')}), {len(fields)}) AS field_count",
-            "_metadata.file_path AS source_file",
-            "ragged",
-        )
+        .selectExpr("*", "_metadata.file_path AS source_file")
     )
-    rewritten = f"to_csv(struct({', '.join(fields)}), {_WRITER_OPTIONS})"
-    csv_text = f"if(reason IS NULL, NULL, coalesce(ragged, {rewritten})) AS csv_text"
-    return _check_fields(records, feed, carry=["source_file", csv_text])
+    field_count = f"coalesce(array_size({split_record('_ragged')}), {len(fields)})"
+    csv_text = f"if(_problem IS NULL, NULL, coalesce(_ragged, {join_fields(fields)})) AS csv_text"
+    return _check_fields(records, feed, fields, field_count, carry=["source_file", csv_text])
 
 
 def check_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Check records that are held as text in the column `csv_text`, keeping their columns."""
     # A generator keeps later filters from splitting the record again for each field they test.
-    split = records.selectExpr("*", f"explode(array({split_record('csv_text')})) AS fields")
-    fields = split.selectExpr(
-        *records.columns,
-        "size(fields) AS field_count",
-        *(
-            f"{feed.dialect.text(f'get(fields, {position})')} AS {field}"
-            for position, field in enumerate(_field_names(feed))
-        ),
-    )
-    return _check_fields(fields, feed, carry=records.columns)
+    split = records.selectExpr("*", f"explode(array({split_record('csv_text')})) AS _fields")
+    fields = [f"get(_fields, {position})" for position in range(len(feed.schema))]
+    return _check_fields(split, feed, fields, "size(_fields)", carry=records.columns)
 
 
 def accepted_rows(checked: DataFrame, feed: Feed, *extra: str) -> DataFrame:
@@ -102,36 +86,30 @@ def rejected_records(checked: DataFrame, columns: Sequence[str] = QUARANTINE.nam
     return checked.where("reason IS NOT NULL").selectExpr(*columns)
 
 
-def _field_names(feed: Feed) -> list[str]:
-    return [f"_field{position}" for position in range(len(feed.schema))]
-
-
-def _check_fields(records: DataFrame, feed: Feed, carry: Sequence[str]) -> DataFrame:
-    columns = dict(zip(_field_names(feed), feed.schema))
-    values = [
-        f"{feed.dialect.value(field, column.dataType)} AS {column.name}"
-        for field, column in columns.items()
-    ]
-    width = len(columns)
-    problems = [(f"field_count < {width}", "'too_few_fields', NULL, NULL")]
+def _check_fields(
+    records: DataFrame, feed: Feed, fields: Sequence[str], field_count: str, carry: Sequence[str]
+) -> DataFrame:
+    """Type and judge records, given SQL for each of their fields and for the number of fields."""
+    values = []
+    problems = [(f"field_count < {len(fields)}", "'too_few_fields', NULL, NULL")]
     if not feed.drops_surplus_fields:
-        problems.append((f"field_count > {width}", "'too_many_fields', NULL, NULL"))
-    problems += [
-        (f"{field} IS NOT NULL AND {column.name} IS NULL", f"'bad_value', '{column.name}', {field}")
-        for field, column in columns.items()
-        if column.dataType != STRING
-    ]
-    first_problem = " ".join(f"WHEN {test} THEN array({found})" for test, found in problems)
+        problems.append((f"field_count > {len(fields)}", "'too_many_fields', NULL, NULL"))
+    for field, column in zip(fields, feed.schema, strict=True):
+        text = feed.dialect.text(field)
+        values.append(f"{feed.dialect.value(text, column.dataType)} AS {column.name}")
+        if column.dataType != STRING:
+            unfit = f"{column.name} IS NULL AND {text} IS NOT NULL"
+            problems.append((unfit, f"'bad_value', '{column.name}', {text}"))
+    found = ", ".join(f"if({test}, array({details}), NULL)" for test, details in problems)
     return (
-        records.selectExpr("*", *values)
-        .selectExpr("*", f"CASE {first_problem} END AS problem")
-        .selectExpr("*", "problem[0] AS reason")
+        records.selectExpr("*", f"bigint({field_count}) AS field_count", *values)
+        .selectExpr("*", f"get(array_compact(array({found})), 0) AS _problem")
         .selectExpr(
             *feed.schema.names,
-            "reason",
-            "CAST(field_count AS BIGINT) AS field_count",
-            "problem[1] AS bad_column",
-            "problem[2] AS bad_text",
+            "_problem[0] AS reason",
+            "field_count",
+            "_problem[1] AS bad_column",
+            "_problem[2] AS bad_text",
             *carry,
         )
     )

@@ -59,7 +59,7 @@ def infer_feed(
     spark: SparkSession, folder: str, name: str, dialect: Dialect, always_text: Collection[str] = ()
 ) -> Feed:
     """Describe the CSV files below `folder`: names from a header, types from all values."""
-    header = spark.read.options(**READER_OPTIONS, recursiveFileLookup="true").csv(folder).columns
+    header = spark.read.options(**READER_OPTIONS).csv(folder).columns
     names = [re.sub(r"[^a-z0-9]+|^(?=[0-9])", "_", field.lower()) for field in header]
     if len(set(names)) < len(names):
         raise ValueError(f"the header of {folder} names a column twice: {header}")
