@@ -43,10 +43,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    def described(kind: pa.DataType) -> str:
+        return f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, described(field.type)) for field in table.schema]
 
 
 def _close(got: object, wanted: object) -> bool:

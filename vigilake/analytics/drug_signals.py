@@ -37,6 +37,7 @@ def reaction_signals(
         ),
         effects=of_cases(reactions, "pt AS reaction"),
     )
+    # Of the cases, a have both, b only the ingredient, c only the reaction and d neither.
     return (
         frequent_pairs(suspects, effects, "primaryid", min_cases)
         .selectExpr(
@@ -46,14 +47,18 @@ def reaction_signals(
             "double(right_baskets - baskets) AS c",
             f"double({cases.count()} - left_baskets - right_baskets + baskets) AS d",
         )
-        .withColumn("ror", F.expr("if(b * c * d = 0, NULL, a * d / (b * c))"))
+        .selectExpr(
+            "*",
+            "if(b * c * d = 0, NULL, a * d / (b * c)) AS ror",
+            "if(b * c * d = 0, NULL, sqrt(1 / a + 1 / b + 1 / c + 1 / d)) AS log_ror_error",
+        )
         .selectExpr(
             "ingredient",
             "reaction",
             "baskets AS cases",
             "if(c = 0, NULL, (a / (a + b)) / (c / (c + d))) AS prr",
             "ror",
-            f"if(ror IS NULL, NULL, ror * exp(-{_Z_95} * sqrt(1/a + 1/b + 1/c + 1/d))) AS ror_lower",
+            f"ror * exp(-{_Z_95} * log_ror_error) AS ror_lower",
         )
     )
 

@@ -12,7 +12,7 @@ from vigilake.models.faers import PRIMARY_SUSPECT, latest_versions
 from vigilake.models.faers_repairs import repair_demographics
 from vigilake.operators.components import connected_components
 from vigilake.operators.joins import large
-from vigilake.session import materialize
+from vigilake.session import materialize, materialize_together
 
 # Duplicates arrive within about this many days of each other.
 _RECEIPT_DAYS = 30
@@ -59,17 +59,17 @@ def similar_cases(
 ) -> DataFrame:
     """Match cases by their content alone, each in its newest version.
 
-    A signature is a primary suspect ingredient, a reaction, a country, a time (the event date or a
-    period of receipt) and optionally the age. It identifies an incident if the number of unrelated
-    cases expected to have it too, `chance_matches`, is at most `max_chance`, and if the cases that
-    have it don't contradict each other in sex, age or event date.
+    A signature is a primary suspect ingredient, a country, a time (the event date or a period of
+    receipt) and optionally a reaction, the age and the sex. It identifies an incident if the number
+    of unrelated cases expected to have it too, `chance_matches`, is at most `max_chance`, and if
+    the cases that have it don't contradict each other in sex, age or event date.
 
-    The rule judges a signature's cases as a whole, so no pairs are formed: every `caseid` is
+    The rule looks at a signature's cases as a whole, so no pairs are formed: every `caseid` is
     returned as a `duplicate_of` the first case, with the strongest evidence for that.
     """
     signatures = _signatures(_case_details(demographics), drugs, reactions)
     rare = signatures.where(F.col("chance_matches") <= max_chance)
-    signature = ["suspect", "reaction", "country", "shared_time", "shared_age"]
+    signature = ["suspect", "reaction", "country", "shared_time", "shared_age", "shared_sex"]
     incidents = (
         rare.groupBy(*signature)
         .agg(
@@ -121,14 +121,15 @@ def _signatures(cases: DataFrame, drugs: DataFrame, reactions: DataFrame) -> Dat
     """Return each case's signatures with their `chance_matches`.
 
     That is the number of other cases with the suspect and the reaction, times the shares of all
-    cases that have the country, the time and the age.
+    cases that have the country, the time, the age and the sex.
     """
     suspects = (
         drugs.where(F.col("role_cod") == PRIMARY_SUSPECT)
         .groupBy("primaryid")
         .agg(F.min(F.coalesce("prod_ai", "drugname")).alias("suspect"))
     )
-    effects = reactions.selectExpr("primaryid", "lower(trim(pt)) AS reaction").distinct()
+    each_reaction = "explode(array('any', lower(trim(pt)))) AS reaction"
+    effects = reactions.selectExpr("primaryid", each_reaction).distinct()
     findings = materialize(
         cases.join(large(suspects), "primaryid").join(large(effects), "primaryid"), "findings"
     )
@@ -145,6 +146,7 @@ def _signatures(cases: DataFrame, drugs: DataFrame, reactions: DataFrame) -> Dat
         "country": "country",
         "shared_time": f"'event on ' || event_date, {', '.join(periods)}",
         "shared_age": "'any', string(age)",
+        "shared_sex": "'any', CASE male WHEN true THEN 'M' WHEN false THEN 'F' END",
     }
     parts = {part: F.expr(f"explode(array({values}))") for part, values in choices.items()}
     frequencies = materialize_together(

@@ -29,7 +29,9 @@ def death_associations(events: DataFrame, doses: DataFrame) -> DataFrame:
     of_patients = observations(events, "died", _PATIENT_ATTRIBUTES)
     of_doses = observations(doses, "vaers_id", _DOSE_ATTRIBUTES).distinct()
     levels = (
-        of_patients.unionByName(of_doses.join(large(events), "vaers_id").select(*of_patients.columns))
+        of_doses.join(large(events), "vaers_id")
+        .select(*of_patients.columns)
+        .unionByName(of_patients)
         .groupBy("attribute_name", "level")
         .agg(F.count("*").alias("seen"), F.count_if("died").alias("fatal"))
     )

@@ -1,5 +1,6 @@
 WITH RECURSIVE tags AS (
-    SELECT primaryid, unnest(['case ' || caseid, 'authority ' || auth_num, 'maker ' || mfr_num]) AS tag
+    SELECT primaryid,
+           unnest(['case ' || caseid, 'authority ' || auth_num, 'maker ' || mfr_num]) AS tag
     FROM faers_demographics
 ), links AS (
     SELECT DISTINCT a.primaryid AS src, b.primaryid AS dst

@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--prefix", default="", help="put before the catalog database names")
     build.add_argument("--resume", metavar="RUN_ID", help="finish a run that was stopped")
     build.add_argument("--year", type=int, default=DEFAULT_SCOPE.year, help="covered by the views")
-    build.add_argument("--country", default=DEFAULT_SCOPE.country, help="of the views' drug reports")
+    build.add_argument("--country", default=DEFAULT_SCOPE.country, help="of drug reports shown")
     build.set_defaults(command=_build)
     return parser
 

@@ -8,7 +8,7 @@ coefficient of a rare vaccine type as precisely as that of a common one.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.ages import OLDEST_BAND, UNKNOWN_BAND, age_band
@@ -32,27 +32,25 @@ def death_odds(events: DataFrame, doses: DataFrame, penalty: float = 1.0) -> Dat
     The fit minimises the summed log loss plus `penalty` / 2 times the squared coefficients other
     than the intercept. Without both deaths and other reports there are no rows.
     """
-    patterns = materialize(_patterns(events, doses), "term_patterns")
-    totals = (
-        patterns.withColumn("term", F.explode("terms"))
-        .groupBy("term")
-        .agg(F.sum("reports").alias("reports"), F.sum("deaths").alias("deaths"))
-        .collect()
-    )
-    totals.sort(key=lambda total: (total.term != INTERCEPT, total.term))
+    tests = _patient_terms()
+    patterns = materialize(_patterns(events, doses, tests), "term_patterns")
+    per_term = patterns.withColumn("term", F.explode("terms")).groupBy("term")
+    reports, deaths = dict.fromkeys(tests, 0), dict.fromkeys(tests, 0)
+    for term, *counts in sorted(per_term.sum("reports", "deaths").collect()):
+        reports[term], deaths[term] = counts
+
     rows = []
-    if totals and 0 < totals[0].deaths < totals[0].reports:
-        start = np.zeros(len(totals))
-        start[0] = np.log(totals[0].deaths / (totals[0].reports - totals[0].deaths))
-        fitted = _fit(patterns, [total.term for total in totals], start, penalty)
-        rows = [(total.term, total.reports, odds) for total, odds in zip(totals, np.exp(fitted))]
+    if 0 < deaths[INTERCEPT] < reports[INTERCEPT]:
+        start = np.zeros(len(reports))
+        start[0] = np.log(deaths[INTERCEPT] / (reports[INTERCEPT] - deaths[INTERCEPT]))
+        odds = np.exp(_fit(patterns, list(reports), start, penalty))
+        rows = list(zip(reports, reports.values(), odds))
     return small_table(events.sparkSession, rows, ODDS_RATIOS)
 
 
-def _patterns(events: DataFrame, doses: DataFrame) -> DataFrame:
-    """Count the `reports` and `deaths` of each distinct list of `terms` that are 1."""
+def _patient_terms() -> dict[str, Column]:
     band = age_band("age_yrs")
-    tests = {
+    return {
         INTERCEPT: F.lit(True),
         "male": F.col("sex") == "M",
         "infant": band == "infant",
@@ -60,6 +58,10 @@ def _patterns(events: DataFrame, doses: DataFrame) -> DataFrame:
         "age_unknown": band == UNKNOWN_BAND,
         "ill": says_something("cur_ill"),
     }
+
+
+def _patterns(events: DataFrame, doses: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Count the `reports` and `deaths` of each distinct list of `terms` that are 1."""
     of_patient = F.array_compact(F.array(*(F.when(test, term) for term, test in tests.items())))
     types = doses.groupBy("vaers_id").agg(
         F.expr("sort_array(collect_set('type=' || vax_type)) AS types")

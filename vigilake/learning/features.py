@@ -11,27 +11,29 @@ from pyspark.sql import functions as F
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize
 
-TERM_BUCKETS = 1 << 16
-
 # Measures are counted in steps of one over this. Being that much larger than the 0 or 1 of a term,
 # they are also restrained less by a ridge penalty.
 _STEPS_PER_UNIT = 4
 
 
 def with_features(
-    rows: DataFrame, key: str, measures: Mapping[str, Column], terms: Mapping[str, DataFrame]
+    rows: DataFrame,
+    key: str,
+    measures: Mapping[str, Column],
+    terms: Mapping[str, DataFrame],
+    width: int,
 ) -> DataFrame:
-    """Add a vector `features` to `rows`, which have one row per `key`.
+    """Add a vector `features` of the given `width` to `rows`, which have one row per `key`.
 
     It holds the `measures`, which are small and not negative, with null read as 0. For each kind
     of `terms` (rows of `key` and `term`) it says which ones a row has, and roughly how many. Terms
-    are hashed: an unseen one needs no special care, and no list grows beyond `TERM_BUCKETS`.
+    are hashed: an unseen one needs no special care, and no list grows beyond `width`.
     """
     buckets = union_all(
         listed.where("term IS NOT NULL").selectExpr(
             key,
             f"'{kind}' AS kind",
-            f"pmod(hash('{kind}', lower(trim(term))), {TERM_BUCKETS}) AS bucket",
+            f"pmod(hash('{kind}', lower(trim(term))), {width}) AS bucket",
         )
         for kind, listed in terms.items()
     )
@@ -46,13 +48,13 @@ def with_features(
     )
     parts = (*steps, *(f"_{kind}" for kind in terms))
     tokens = F.concat(*(F.coalesce(part, F.array()) for part in parts)).alias("_tokens")
-    prepared = materialize(rows.join(per_row, key, "left").select(*rows.columns, tokens), "features")
-    hasher = HashingTF(numFeatures=TERM_BUCKETS, inputCol="_tokens", outputCol="features")
-    return hasher.transform(prepared).drop("_tokens")
+    prepared = rows.join(per_row, key, "left").select(*rows.columns, tokens)
+    hasher = HashingTF(numFeatures=width, inputCol="_tokens", outputCol="features")
+    return hasher.transform(materialize(prepared, "features")).drop("_tokens")
 
 
 def age_measures(age: str) -> dict[str, Column]:
-    """Describe an age so that a linear model can raise risk for infants and, rising, for the old."""
+    """Describe an age so that a linear model can treat infants apart and let risk rise late."""
     years = F.col(age)
 
     def ramp_from(start: int) -> Column:

@@ -18,7 +18,6 @@ from vigilake.models.vaers import report_symptoms
 HOLD_OUT_EVERY = 5
 
 _SEVERITY_FLAGS = ("died", "l_threat", "x_stay", "disable", "er_visit", "er_ed_visit")
-_SOLVER = {"standardization": False, "maxIter": 50, "tol": 1e-4}
 
 
 def death_risk(
@@ -51,13 +50,14 @@ def death_risk(
         "suspects": suspects.selectExpr("primaryid", "prod_ai AS term"),
         "reactions": reactions.selectExpr("primaryid", "pt AS term"),
     }
-    examples = with_features(reports, "primaryid", measures, terms)
+    examples = with_features(reports, "primaryid", measures, terms, width=1 << 15)
 
     training = examples.where("NOT held_out").withColumn("label", F.col("died").cast("double"))
     size, deaths = training.agg(F.count("*"), F.count_if("died")).first()
     if 0 < deaths < size:
-        model = LogisticRegression(regParam=penalty / size, **_SOLVER).fit(training)
-        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
+        model = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=40)
+        risk = vector_to_array("probability")[1]
+        scored = model.fit(training).transform(examples).withColumn("risk", risk)
     else:
         scored = examples.withColumn("risk", F.lit((deaths + 1) / (size + 2)))
     return scored.select("primaryid", "held_out", "died", "risk")
@@ -90,11 +90,14 @@ def hospital_days(
         "types": given.selectExpr("vaers_id", "vax_type AS term"),
         "symptoms": report_symptoms(felt).withColumnRenamed("symptom", "term"),
     }
-    examples = with_features(stays, "vaers_id", measures, terms)
+    # At this width the regression needs only one pass over the rows.
+    examples = with_features(stays, "vaers_id", measures, terms, width=1 << 10)
 
     training = examples.where("data_split = 'train'")
     if size := training.count():
-        ridge = LinearRegression(labelCol="hospdays", regParam=penalty / size, **_SOLVER)
+        ridge = LinearRegression(
+            labelCol="hospdays", regParam=penalty / size, standardization=False, solver="normal"
+        )
         days = F.greatest("prediction", F.lit(0.0))
         scored = ridge.fit(training).transform(examples).withColumn("predicted_days", days)
     else:

@@ -29,7 +29,7 @@ def shrink_ratios(counts: DataFrame, row: str, column: str) -> DataFrame:
     counts = materialize(counts, "cell_counts")
     row_totals = counts.groupBy(row).agg(F.sum("reports").alias("row_total"))
     column_totals = counts.groupBy(column).agg(F.sum("reports").alias("column_total"))
-    # Distinct whole numbers that sum to at most n are fewer than sqrt(2n), so these lists are short.
+    # Distinct whole numbers with sum at most n are fewer than sqrt(2n), so both lists are short.
     row_sizes = dict(row_totals.groupBy("row_total").count().collect())
     cell_sizes = dict(counts.groupBy("reports").count().collect())
     total = sum(size * rows for size, rows in row_sizes.items())

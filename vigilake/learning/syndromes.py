@@ -32,7 +32,8 @@ def cluster_reports(
     Rarer symptoms, whose coordinates would be close to 0, still count in each report's length.
     """
     listed = materialize(report_symptoms(symptoms), "report_symptoms")
-    common = listed.groupBy("symptom").count().orderBy(F.desc("count"), "symptom").take(centre_terms)
+    counts = listed.groupBy("symptom").count()
+    common = counts.orderBy(F.desc("count"), "symptom").take(centre_terms)
     axes = small_table(
         symptoms.sparkSession,
         [(row.symptom, axis) for axis, row in enumerate(common)],
@@ -41,7 +42,7 @@ def cluster_reports(
     reports = materialize(
         listed.join(F.broadcast(axes), "symptom", "left")
         .groupBy("vaers_id")
-        .agg(F.count("*").alias("symptom_count"), F.sort_array(F.collect_list("axis")).alias("axes")),
+        .agg(F.expr("count(*) AS symptom_count"), F.expr("sort_array(collect_list(axis)) AS axes")),
         "symptom_vectors",
     )
 

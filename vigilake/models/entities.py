@@ -31,20 +31,22 @@ class Entity:
         build: Derives the rows from the `inputs`, passed in order.
         inputs: Names of staging feeds or of earlier entities.
         key: The primary key.
+        key_is_generated: False if the key comes from the reports themselves.
         parents: The entities whose keys this table holds, under the same column names.
         schema: A declared schema to write under; by default it is that of the rows.
         keeps_rows_of: An entity that should have exactly as many rows.
-        repeats_ignoring: If set, rows that are equal but for these columns are duplicates.
+        distinct_rows: Whether rows should differ in more than a generated key.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: str
+    key_is_generated: bool = True
     parents: tuple[str, ...] = ()
     schema: StructType | None = None
     keeps_rows_of: str | None = None
-    repeats_ignoring: tuple[str, ...] | None = None
+    distinct_rows: bool = False
 
 
 @dataclass(frozen=True)
@@ -116,8 +118,9 @@ def audit_entities(entities: Sequence[Entity], tables: Mapping[str, DataFrame])
         rows = tables[entity.name]
         children = {e.name: tables[e.name] for e in present if entity.name in e.parents}
         checks.append(check_keys(entity.name, rows, entity.key, children))
-        if entity.repeats_ignoring is not None:
-            checks.append(check_duplicates(entity.name, rows, entity.repeats_ignoring))
+        if entity.distinct_rows:
+            ignore = [entity.key] if entity.key_is_generated else []
+            checks.append(check_duplicates(entity.name, rows, ignore))
         if entity.keeps_rows_of in tables:
             checks.append(check_rows_kept(entity.name, rows, tables[entity.keeps_rows_of]))
     return union_all(checks)

@@ -182,7 +182,12 @@ SOURCE = Source(
     entities=(
         Entity("manufacturer", manufacturer, ("demographics",), key="manu_id"),
         Entity(
-            "case", case, ("demographics", "manufacturer"), key="case_id", parents=("manufacturer",)
+            "case",
+            case,
+            ("demographics", "manufacturer"),
+            key="case_id",
+            key_is_generated=False,
+            parents=("manufacturer",),
         ),
         Entity("patient", patient, ("demographics",), key="patient_id", parents=("case",)),
         Entity(

@@ -174,14 +174,21 @@ SOURCE = Source(
     name="vaers",
     feeds=(EVENTS, SYMPTOMS, VACCINES),
     entities=(
-        Entity("adverse_event", adverse_event, ("events",), key="vaers_id", repeats_ignoring=()),
+        Entity(
+            "adverse_event",
+            adverse_event,
+            ("events",),
+            key="vaers_id",
+            key_is_generated=False,
+            distinct_rows=True,
+        ),
         Entity(
             "patient",
             patient,
             ("events",),
             key="patient_id",
             parents=("adverse_event",),
-            repeats_ignoring=("patient_id",),
+            distinct_rows=True,
         ),
         Entity(
             "symptom",
@@ -189,25 +196,24 @@ SOURCE = Source(
             ("symptoms",),
             key="symptom_id",
             parents=("adverse_event",),
-            repeats_ignoring=("symptom_id",),
-        ),
-        Entity("vaccine", vaccine, ("vaccines",), key="vax_id", repeats_ignoring=("vax_id",)),
-        Entity(
-            "manufacturer", manufacturer, ("vaccines",), key="manu_id", repeats_ignoring=("manu_id",)
+            distinct_rows=True,
         ),
+        Entity("vaccine", vaccine, ("vaccines",), key="vax_id", distinct_rows=True),
+        Entity("manufacturer", manufacturer, ("vaccines",), key="manu_id", distinct_rows=True),
         Entity(
             "vaccination",
             vaccination,
             ("events", "vaccines", "vaccine", "manufacturer"),
             key="vaccination_id",
             parents=("adverse_event", "vaccine", "manufacturer"),
-            repeats_ignoring=("vaccination_id",),
+            distinct_rows=True,
         ),
         Entity(
             "adverse_event_std",
             adverse_event_std,
             ("events",),
             key="vaers_id",
+            key_is_generated=False,
             schema=STANDARD_EVENT,
         ),
         Entity(

@@ -1,6 +1,7 @@
 SELECT 'vaccine' AS product_kind, vaers_id AS report_id, onset_date AS event_date,
        if(sex IN ('F', 'M'), sex, NULL) AS sex, age AS age_yrs, died IS TRUE AS died,
-       hospital IS TRUE AS hospitalized, l_threat IS TRUE AS life_threat, disable IS TRUE AS disabled
+       hospital IS TRUE AS hospitalized, l_threat IS TRUE AS life_threat,
+       disable IS TRUE AS disabled
 FROM {{vaccine_reports}}
 UNION ALL
 SELECT 'drug', primaryid, event_dt_num, if(sex IN ('F', 'M'), sex, NULL), age_yrs,

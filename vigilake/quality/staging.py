@@ -50,7 +50,10 @@ def find_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         children = {n: tables[n].withColumnRenamed("indi_drug_seq", "drug_seq") for n in names}
         found.append(
             orphan_keys(tables[parent], children, key).selectExpr(
-                "child_table", f"'{parent}' AS parent_table", f"{key[0]} AS report_id", "orphan_rows"
+                "child_table",
+                f"'{parent}' AS parent_table",
+                f"{key[0]} AS report_id",
+                "orphan_rows",
             )
         )
     return (

@@ -61,7 +61,9 @@ def severity_by_age_band(cases: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_shares(cases: DataFrame, year: int = DEFAULT_SCOPE.year, sweeps: int = 20) -> DataFrame:
+def adjusted_shares(
+    cases: DataFrame, year: int = DEFAULT_SCOPE.year, sweeps: int = 20
+) -> DataFrame:
     """Outcome shares after raking both product kinds to their joint mix of age, sex and month.
 
     Reports that agree on all three margins always have the same weight. So Spark reduces them to

@@ -90,12 +90,11 @@ def _comparison(
     outcomes: Sequence[Outcome],
     join: str = "JOIN",
 ) -> str:
-    drug_totals = ["count(DISTINCT case_id) AS drug_cases"] + [
-        f"count_if(outcome = '{OUTCOME_CODES[o.drug_column]}') AS drug_{o.measure}" for o in outcomes
-    ]
-    vaccine_totals = ["count(DISTINCT vaers_id) AS vaccine_cases"] + [
-        f"count_if({o.vaccine_column}) AS vaccine_{o.measure}" for o in outcomes
-    ]
+    drug_totals = ["count(DISTINCT case_id) AS drug_cases"]
+    vaccine_totals = ["count(DISTINCT vaers_id) AS vaccine_cases"]
+    for measure, drug_column, vaccine_column in outcomes:
+        drug_totals.append(f"count_if(outcome = '{OUTCOME_CODES[drug_column]}') AS drug_{measure}")
+        vaccine_totals.append(f"count_if({vaccine_column}) AS vaccine_{measure}")
     return f"""
         SELECT *
         FROM (SELECT {grain} AS {name}, {", ".join(drug_totals)} FROM {drugs} GROUP BY ALL)

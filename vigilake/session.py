@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,13 +64,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if not folder:
-        if spark.conf.get("spark.master").split("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="vigilake-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return folder.rstrip("/")
+    if spark.conf.get("spark.master").split("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="vigilake-")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -89,7 +89,7 @@ def rejected_records(checked: DataFrame, columns: Sequence[str] = QUARANTINE.nam
 def _check_fields(
     records: DataFrame, feed: Feed, fields: Sequence[str], field_count: str, carry: Sequence[str]
 ) -> DataFrame:
-    """Type and judge records, given SQL for each of their fields and for the number of fields."""
+    """Type and check records, given SQL for each of their fields and for the number of fields."""
     values = []
     problems = [(f"field_count < {len(fields)}", "'too_few_fields', NULL, NULL")]
     if not feed.drops_surplus_fields:

@@ -42,6 +42,7 @@ def infer_archived_types(
     column = ["feed", "width", "position"]
     profile = _profile_fields(fields(records.where("record_no != 0")), column, dialect)
     name = F.lower("field")
+    inferred_type = F.when(name.isin(*always_text), "string").otherwise(_best_type())
     return (
         fields(first_headers)
         .join(profile, column, "left")
@@ -49,7 +50,7 @@ def infer_archived_types(
             "feed",
             (F.col("position") + 1).cast("long").alias("column_no"),
             name.alias("column_name"),
-            F.when(name.isin(*always_text), "string").otherwise(_best_type()).alias("inferred_type"),
+            inferred_type.alias("inferred_type"),
             F.coalesce("filled", F.lit(0)).alias("filled"),
         )
     )

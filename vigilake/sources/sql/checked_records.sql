@@ -12,7 +12,8 @@ WITH typed AS (
 ), records AS (
     SELECT feed, record_id, file_name, record_no, field_count, width,
            list(typed_value ORDER BY column_no) AS v,
-           arg_min((column_name, t), column_no) FILTER (t IS NOT NULL AND typed_value IS NULL) AS bad
+           arg_min((column_name, t), column_no)
+               FILTER (t IS NOT NULL AND typed_value IS NULL) AS bad
     FROM typed
     GROUP BY ALL
 )

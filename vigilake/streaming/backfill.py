@@ -24,7 +24,9 @@ class History:
     deliver: Callable[[DataFrame, str], None] = _as_parquet
 
 
-def backfill(start: Callable[[], StreamingQuery], *histories: History, instalments: int = 2) -> None:
+def backfill(
+    start: Callable[[], StreamingQuery], *histories: History, instalments: int = 2
+) -> None:
     """Deliver all rows in instalments, starting the stream for each and letting it run dry."""
     for instalment in range(instalments):
         for history in histories:
