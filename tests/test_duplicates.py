@@ -25,8 +25,8 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
         usual = {"sex": "F", "age": number % 90, "event_dt_num": day, "init_fda_dt_num": day}
         return drug, usual | {"primaryid": number, "caseid": number, "caseversion": 1} | details
 
-    # Made-up cases: unrelated ones on one common drug, then lookalikes on rare drugs.
-    cases = [case(number, "COMMON") for number in range(100, 400)]
+    # Made-up cases: enough unrelated ones to make any one date rare, then lookalikes on rare drugs.
+    cases = [case(number, "COMMON") for number in range(100, 2000)]
     same = {"age": 50, "event_dt_num": date(2018, 2, 1)}
     cases += [case(1, "A", **same), case(2, "A", **same), case(3, "A", **same | {"age": None})]
     cases += [case(11, "B", **same), case(12, "B", **same, sex="M")]

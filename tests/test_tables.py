@@ -17,7 +17,8 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, zone):
     first = zone.replace("t", spark.range(3))
     zone.replace("t", zone.read("t").where("id > 0"))
     assert rows_of(zone.read("t")) == [(1,), (2,)]
-    assert first.count() == 3
+    (superseded,) = zone.table("t").superseded_folders()
+    assert first.count() == spark.read.parquet(superseded).count() == 3
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, zone):

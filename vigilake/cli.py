@@ -7,7 +7,9 @@ import logging
 from collections.abc import Sequence
 
 from vigilake.catalog import PACKAGES, all_queries, queries_of
+from vigilake.models import faers, vaers
 from vigilake.plans.build import build_warehouse
+from vigilake.plans.ingest import split_delivery
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
 from vigilake.session import build_session, new_run_id
 from vigilake.sources.zones import Warehouse
@@ -39,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--warehouse", required=True, help="root folder of the zones")
     build.add_argument("--prefix", default="", help="put before the catalog database names")
     build.add_argument("--resume", metavar="RUN_ID", help="finish a run that was stopped")
+    build.add_argument("--split-files", action="store_true", help="cut huge files up first")
     build.add_argument("--year", type=int, default=DEFAULT_SCOPE.year, help="covered by the views")
     build.add_argument("--country", default=DEFAULT_SCOPE.country, help="of drug reports shown")
     build.set_defaults(command=_build)
@@ -67,7 +70,13 @@ def _build(options: argparse.Namespace) -> int:
     print(f"If this build stops, finish it with --resume {run_id}")
     warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
     scope = Scope(options.year, options.country)
-    builds = build_warehouse(warehouse, options.vaers, options.faers, run_id, scope)
+    folders = [options.vaers, options.faers]
+    if options.split_files:
+        folders = [
+            split_delivery(warehouse.spark, folder, source.feeds)
+            for folder, source in zip(folders, (vaers.SOURCE, faers.SOURCE))
+        ]
+    builds = build_warehouse(warehouse, *folders, run_id, scope)
     for source, build in builds.items():
         print(source)
         build.summary().orderBy("zone_name", "table_name").show(truncate=False)

@@ -5,6 +5,8 @@ Each query writes its tables into a scratch zone and returns them as stored.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.models import faers, vaers
@@ -12,6 +14,7 @@ from vigilake.models.entities import Source, write_entities
 from vigilake.operators.audits import check_rows_kept
 from vigilake.operators.joins import large
 from vigilake.operators.rows import union_all
+from vigilake.session import run_together
 from vigilake.sources.zones import Zone
 
 
@@ -35,20 +38,36 @@ def vaers_vaccine_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, vaers.SOURCE, "vaccine")["vaccine"]
 
 
+def vaers_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vaccine makers, keyed in name order."""
+    return _build(spark, data_dir, vaers.SOURCE, "manufacturer")["manufacturer"]
+
+
 def vaers_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed link between reports, vaccines and makers, before unknown codes are filled."""
     return _build(spark, data_dir, vaers.SOURCE, "vaccination")["vaccination"]
 
 
+def faers_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct senders of drug reports, keyed in name order."""
+    return _build(spark, data_dir, faers.SOURCE, "manufacturer")["manufacturer"]
+
+
+def faers_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct active ingredients, keyed in name order."""
+    return _build(spark, data_dir, faers.SOURCE, "active_ingredient")["active_ingredient"]
+
+
 def ordered_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine makers, drug makers and active ingredients, each keyed in name order."""
-    vaccine_tables = _build(spark, data_dir, vaers.SOURCE, "manufacturer")
-    drug_tables = _build(spark, data_dir, faers.SOURCE, "manufacturer", "active_ingredient")
-    dimensions = {
-        "vaccine_manufacturer": vaccine_tables["manufacturer"],
-        "drug_manufacturer": drug_tables["manufacturer"],
-        "active_ingredient": drug_tables["active_ingredient"],
-    }
+    dimensions = run_together(
+        spark,
+        {
+            "vaccine_manufacturer": partial(vaers_manufacturer, spark, data_dir),
+            "drug_manufacturer": partial(faers_manufacturer, spark, data_dir),
+            "active_ingredient": partial(faers_ingredient, spark, data_dir),
+        },
+    )
     return union_all(
         members.toDF("member_id", "member").selectExpr(f"'{name}' AS dimension_name", "*")
         for name, members in dimensions.items()
@@ -104,8 +123,9 @@ def faers_diagnosis_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(
-    spark: SparkSession, data_dir: str, source: Source, *names: str, zone: Zone | None = None
+    spark: SparkSession, data_dir: str, source: Source, name: str, zone: Zone | None = None
 ) -> dict[str, DataFrame]:
+    """Write the entity called `name` and those it is derived from, and return them all."""
     zone = zone or Zone.scratch(spark, f"{source.name}_modeled")
-    needed = source.only(*names)
+    needed = source.only(name)
     return write_entities(needed.entities, needed.read_repaired(spark, data_dir), zone)

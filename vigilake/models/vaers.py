@@ -149,9 +149,14 @@ def fill_tick_boxes(events: DataFrame) -> DataFrame:
     return events.fillna(False, list(TICK_BOXES))
 
 
+def recode_events(events: DataFrame) -> DataFrame:
+    """Put real booleans in place of all letters and blanks."""
+    return fill_tick_boxes(recode_birth_defect(recode_recovery(events)))
+
+
 def adverse_event_std(events: DataFrame) -> DataFrame:
-    """The adverse events with real booleans in place of letters and blanks."""
-    return fill_tick_boxes(recode_birth_defect(recode_recovery(adverse_event(events))))
+    """The adverse events with their codes standardised."""
+    return recode_events(adverse_event(events))
 
 
 def fill_unknown_codes(vaccinations: DataFrame) -> DataFrame:

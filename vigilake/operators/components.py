@@ -65,17 +65,19 @@ def _local_roots(edges: DataFrame, multiplier: int) -> DataFrame:
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
-            ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk)])
+            held = pa.Table.from_batches(chunk)
+            ends = np.concatenate([held["src"].to_numpy(), held["dst"].to_numpy()])
             end_ranks = (ends.view(np.uint64) * np.uint64(multiplier)).view(np.int64)
-            ranks, first_seen, by_rank = np.unique(end_ranks, True, True)
+            ranks, first, by_rank = np.unique(end_ranks, return_index=True, return_inverse=True)
             src, dst = np.split(by_rank, 2)
             root = np.arange(len(ranks))
+            # Hang each tree under its lowest neighbouring tree, then flatten the trees.
             while (root[src] != root[dst]).any():
                 a, b = root[src], root[dst]
                 np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
                 while (root != root[root]).any():
                     root = root[root]
-            nodes = ends[first_seen]
+            nodes = ends[first]
             yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     return edges.select("src", "dst").mapInArrow(resolve, "node long, root long, rank long")

@@ -34,12 +34,9 @@ def with_dense_key(
         .selectExpr("monotonically_increasing_id() AS _slot", "* EXCEPT (_origin)"),
         key,
     )
-    partition = f"CAST(shiftright(_slot, {_PLACE_BITS}) AS INT)"
-    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    first_keys = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    first_key = f"{sql_numbers(first_keys, 'BIGINT')}[{partition}]"
     place = f"_slot & {(1 << _PLACE_BITS) - 1}"
-    return ordered.selectExpr(f"{first_key} + ({place}) AS {key}", "* EXCEPT (_slot)")
+    number = f"{start} + {_rows_in_earlier_partitions(ordered)} + ({place})"
+    return ordered.selectExpr(f"{number} AS {key}", "* EXCEPT (_slot)")
 
 
 def extract_dimension(members: DataFrame, key: str) -> DataFrame:
@@ -53,3 +50,13 @@ def unseen_members(dimension: DataFrame, members: DataFrame, key: str) -> DataFr
     same = reduce(and_, (F.expr(f"arrived.{name} <=> known.{name}") for name in members.columns))
     highest = dimension.agg(F.max(key)).first()[0] or 0
     return with_dense_key(arrived.join(known, same, "left_anti"), key, start=highest + 1)
+
+
+def _rows_in_earlier_partitions(ordered: DataFrame) -> str:
+    """Return SQL for the number of rows before a row's partition, from one count per partition."""
+    if len(ordered.inputFiles()) <= 1:
+        return "0"
+    partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
+    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
+    offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    return f"{sql_numbers(offsets, 'BIGINT')}[{partition}]"

@@ -14,13 +14,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.operators.repairs import apply_repairs, confirm_repaired, repair_log
 from vigilake.operators.rows import union_all
-from vigilake.session import materialize, new_run_id, run_together
+from vigilake.session import materialize, new_run_id, run_together, scratch_path
 from vigilake.sources.feeds import Feed, accepted_rows, read_feed, rejected_records
+from vigilake.sources.splitting import split_files
 from vigilake.sources.zones import Zone
 
 logger = logging.getLogger(__name__)
@@ -72,6 +73,14 @@ def load_delivery(
     )
 
 
+def split_delivery(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> str:
+    """Return a scratch copy of a delivery in which huge files are cut up, to load in parallel."""
+    copy = scratch_path(spark, "delivery")
+    for feed in feeds:
+        split_files(spark, f"{folder}/{feed.name}", f"{copy}/{feed.name}")
+    return copy
+
+
 def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
     """Count from the stored tables each `feed`'s `records`, `loaded` and `rejected`.
 

@@ -58,6 +58,11 @@ def list_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_reports.unionByName(changed_values(drugs, DRUG_REPAIRS, "primaryid"))
 
 
+def count_recodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What standardisation makes of each code in the vaccine reports, and in how many rows."""
+    return staging.count_recodings(*read_tables(spark, data_dir, "vaers_events", "vaers_vaccines"))
+
+
 def check_age_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per age unit before and after the conversion to years, with the extreme ages."""
     return staging.check_age_conversion(read_table(spark, data_dir, "faers_demographics"))

@@ -1,14 +1,15 @@
-"""The keys and links that the staging tables are expected to have, and checks of them."""
+"""Checks of the staging tables: their keys and links, and what repairs and recoding will do."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.ages import completed_years
-from vigilake.models import faers_repairs
+from vigilake.models import faers_repairs, vaers
+from vigilake.operators.joins import large
 from vigilake.operators.profiles import orphan_keys, profile_key
 from vigilake.operators.repairs import count_offenders
 from vigilake.operators.rows import top_per_group, union_all
@@ -92,6 +93,24 @@ def oldest_per_age_unit(demographics: DataFrame, limit: int = 5) -> DataFrame:
     return top_per_group(ages, "age_unit", [F.desc("age"), "primaryid"], limit, "age_rank")
 
 
+def count_recodings(events: DataFrame, doses: DataFrame) -> DataFrame:
+    """Count the staged rows behind each value of the coded columns, with its standard form."""
+
+    def crosstab(rows: DataFrame, columns: Sequence[str], recode: Callable) -> DataFrame:
+        as_text = ", ".join(f"'{column}', string({column})" for column in columns)
+        return (
+            recode(rows.selectExpr("*", f"map({as_text}) AS given"))
+            .selectExpr("given", f"explode(map({as_text})) AS (column_name, new_value)")
+            .groupBy("column_name", F.expr("given[column_name] AS old_value"), "new_value")
+            .agg(F.count("*").alias("row_count"))
+        )
+
+    coded = [*vaers.LETTER_CODES, *vaers.TICK_BOXES]
+    given_doses = doses.join(large(events), "vaers_id")
+    of_doses = crosstab(given_doses, list(vaers.UNKNOWN_CODES), vaers.fill_unknown_codes)
+    return crosstab(events, coded, vaers.recode_events).unionByName(of_doses)
+
+
 def _converted_ages(demographics: DataFrame) -> DataFrame:
     return faers_repairs.repair_demographics(demographics).select(
         F.col("age_cod").alias("age_unit"),

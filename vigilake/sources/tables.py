@@ -75,6 +75,11 @@ class Table:
                 break
         return current[::-1]
 
+    def superseded_folders(self) -> list[str]:
+        """Return the folders that a later replacement has made obsolete, for a retention job."""
+        replaced = [write.number for write in self.current_writes() if write.mode == "replace"]
+        return [self.location(w) for w in self._writes() if w.number < max(replaced, default=0)]
+
     def location(self, write: Write) -> str:
         """Return the folder that holds the Parquet files of one write."""
         return f"{self._folder.path}/{write.folder_name}"
