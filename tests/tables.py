@@ -61,7 +61,7 @@ BY_COLUMN = {
     "outc_cod": ["DE", "HO", "LT", "DS", "OT", "de"],
 }
 UNFIT_FIELDS = ["02/30/2018", "70 KG", "4.5", " 1", "1e3", "y", "2018", "9223372036854775808"]
-FILE_NAMES = ["first.csv", "_second one+%2F é/.csv", ""]
+FILE_NAMES = ["first.csv", "_second one+%2F é/.csv", "", "long" * 100]
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:

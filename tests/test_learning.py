@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import expected_table, run_sql
+from tests.compare import expected_table
 from tests.tables import rows_of, staged
 from vigilake.catalog import queries_of
 from vigilake.learning import queries
@@ -31,15 +31,7 @@ def indicators(name, data_dir):
 
 
 def test_odds_ratios_leave_the_penalised_loss_no_slope(spark, data_dir):
-    reports = run_sql(
-        """
-        SELECT vaers_id, died, true AS intercept, sex = 'M' AS male, age_yrs < 2 AS infant,
-               age_yrs >= 65 AS elderly, age_yrs IS NULL AS age_unknown,
-               lower(trim(cur_ill, ' ')) NOT IN ('', 'none', 'unknown', 'n/a') AS ill
-        FROM vaers_events
-        """,
-        data_dir,
-    ).to_pandas()
+    reports = expected_table("patient_terms", data_dir).to_pandas()
     types = indicators("report_types", data_dir).add_prefix("type=")
     terms = reports.set_index("vaers_id").join(types).astype(float).fillna(0)
     died = terms.pop("died")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import expected_table, run_sql, tuples
+from tests.compare import expected_table, tuples
 from tests.tables import rows_of
 from vigilake.models import faers, vaers
 from vigilake.models.entities import write_entities
@@ -101,17 +102,7 @@ def test_adjusted_shares_equal_raking_report_by_report(spark, request, tables):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_estimated_cases_are_close_to_the_true_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = run_sql(
-        """
-        SELECT ingredient, period, count(DISTINCT caseid)
-        FROM (SELECT coalesce(prod_ai, 'UNKNOWN') AS ingredient, report.caseid,
-                     unnest(['all', coalesce(year(fda_dt_num) || 'Q' || quarter(fda_dt_num),
-                                             'unknown')]) AS period
-              FROM faers_demographics report JOIN faers_drugs USING (primaryid))
-        GROUP BY ALL
-        """,
-        data_dir,
-    )
+    exact = expected_table("exact_cases_by_ingredient", data_dir)
     estimates = queries.approx_cases_by_ingredient(spark, data_dir)
     found = {row[:2]: row[2] for row in rows_of(estimates)}
     assert found == pytest.approx({row[:2]: row[2] for row in tuples(exact)}, rel=0.03, abs=1)
@@ -144,5 +135,5 @@ def test_a_tenth_of_the_cases_is_drawn_the_same_way_each_time(spark, sample_dir)
     cases, drawn = {row.caseid for row in first}, {row.caseid for row in first if row.sampled}
     assert abs(len(drawn) - len(cases) / 10) <= math.sqrt(len(cases))
     for feed in sampling.CHILD_FEEDS:
-        full = Counter(run_sql(f"FROM faers_{feed}", sample_dir)["primaryid"].to_pylist())
+        full = Counter(pq.read_table(f"{sample_dir}/faers_{feed}.parquet")["primaryid"].to_pylist())
         assert all(row[feed] == full[row.primaryid] * row.sampled for row in first)

@@ -1,16 +1,18 @@
 """Lookups of individual vaccine reports in the staging tables.
 
 A report has many doses and many symptom rows, so pairing the two is a many-to-many join. The
-top-k lookups avoid it by counting one side, and the full listings salt it.
+top-k lookups avoid it by counting rows instead, and the full listings salt it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.models.vaers import UNKNOWN_MANUFACTURER
-from vigilake.operators.joins import large, salted_join
+from vigilake.operators.joins import salted_join
 from vigilake.operators.rows import top_with_copies
 from vigilake.schemas import SYMPTOM_SLOTS
 
@@ -63,8 +65,8 @@ def vaccines_for_symptom(
         .groupBy("vaers_id")
         .agg(F.count("*").alias("copies"))
     )
-    products = mentions.join(large(doses), "vaers_id", "left").select(*PRODUCT, "copies")
-    return top_with_copies(products, "copies", PRODUCT, limit)
+    their_doses = doses.join(mentions, "vaers_id", "left_semi").select("vaers_id", *PRODUCT)
+    return _top_pairs(mentions, their_doses, PRODUCT, limit)
 
 
 def symptoms_for_vaccine(
@@ -80,9 +82,8 @@ def symptoms_for_vaccine(
         .limit(limit)
     )
     their_symptoms = symptoms.join(F.broadcast(newest), "vaers_id", "left_semi")
-    listed = newest.join(their_symptoms.select("vaers_id", *LEADING_SYMPTOMS), "vaers_id", "left")
     order = [F.desc("vaers_id"), *LEADING_SYMPTOMS]
-    return top_with_copies(listed, "copies", order, limit).drop("vaers_id")
+    return _top_pairs(newest, their_symptoms.select("vaers_id", *LEADING_SYMPTOMS), order, limit)
 
 
 def severe_case_symptoms(symptoms: DataFrame, events: DataFrame) -> DataFrame:
@@ -116,3 +117,14 @@ def doses_with_symptoms(doses: DataFrame, symptoms: DataFrame) -> DataFrame:
     )
     paired = salted_join(given, felt, ["vaers_id"], "full")
     return paired.select("vaers_id", found_in.alias("found_in"), *PRODUCT, *SYMPTOM_SLOTS)
+
+
+def _top_pairs(
+    reports: DataFrame, partners: DataFrame, order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Return the top of a left join from each report's `copies` and its partner rows."""
+    counted = partners.groupBy(*partners.columns).count()
+    pairs = reports.join(counted, "vaers_id", "left").withColumn(
+        "copies", F.expr(f"least(copies, {limit}) * coalesce(count, 1)")
+    )
+    return top_with_copies(pairs, "copies", order, limit).drop("vaers_id", "count")

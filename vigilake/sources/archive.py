@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
@@ -23,7 +23,13 @@ def feed_records(archive: DataFrame, feed: Feed) -> DataFrame:
 
 def unpack_feed(archive: DataFrame, feed: Feed, folder: str) -> None:
     """Add the archived files of one feed to `folder`, as CSV files with a header row each."""
-    part = F.expr(f"concat(record_no DIV {RECORDS_PER_PART}, '-', url_encode(file_name))")
+    # A file name may hold anything, so a part's folder has a safe form of it and its hash.
+    part = F.concat_ws(
+        "-",
+        F.expr("regexp_replace(right(file_name, 100), '[^A-Za-z0-9_.]', '_')"),
+        F.expr(f"abs(record_no DIV {RECORDS_PER_PART})"),
+        F.md5("file_name"),
+    )
     in_file = Window.partitionBy("delivered").orderBy("record_no", "record_id")
     header = F.when(F.row_number().over(in_file) == 1, ",".join(feed.schema.names))
     # CSV readers skip a blank line, so an empty record is written as one quoted empty field.
@@ -48,11 +54,11 @@ def unpack_delivery(archive: DataFrame, feeds: Sequence[Feed], folder: str) -> s
     return folder
 
 
-def delivered_name(path: str) -> Column:
-    """Return the name under which an unpacked file was delivered, given its URI."""
-    escaped = F.regexp_extract(path, r"/delivered=-?[0-9]+-([^/]*)/[^/]+$", 1)
-    # The name was escaped by `unpack_feed`, as a partition folder, and as part of a URI.
-    return F.url_decode(F.url_decode(F.url_decode(escaped)))
+def with_delivered_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add the archived `file_name` to rows whose `source_file` was unpacked from `archive`."""
+    names = archive.select("file_name").distinct().withColumn("_file", F.md5("file_name"))
+    unpacked_from = F.right(F.split_part("source_file", F.lit("/"), F.lit(-2)), F.lit(32))
+    return rows.withColumn("_file", unpacked_from).join(names, "_file", "left").drop("_file")
 
 
 def find_rejected(archive: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -55,13 +55,15 @@ def read_feed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fee
 
     Each also has its `source_file` and, if it is rejected, its `csv_text`.
     """
-    fields = [f"_field{position}" for position in range(len(feed.schema))]
+    names = feed.schema.names
+    fields = [f"_text_of_{name}" for name in names]
     # Spark keeps the text of exactly those records that have another number of fields.
     records = (
-        reader.schema(schema_of(**dict.fromkeys([*fields, "_ragged"], STRING)))
+        reader.schema(schema_of(**dict.fromkeys([*names, "_ragged"], STRING)))
         .options(**READER_OPTIONS, columnNameOfCorruptRecord="_ragged")
         .csv(folder)
         .selectExpr("*", "_metadata.file_path AS source_file")
+        .toDF(*fields, "_ragged", "source_file")
     )
     field_count = f"coalesce(array_size({split_record('_ragged')}), {len(fields)})"
     csv_text = f"if(_problem IS NULL, NULL, coalesce(_ragged, {join_fields(fields)})) AS csv_text"

@@ -16,7 +16,7 @@ from vigilake.models.faers import DRUGS
 from vigilake.models.faers_repairs import UNKNOWN_INGREDIENT
 from vigilake.plans.revisions import DailySummary
 from vigilake.session import scratch_path
-from vigilake.sources.archive import delivered_name, unpack_feed
+from vigilake.sources.archive import unpack_feed, with_delivered_names
 from vigilake.sources.inputs import read_table
 from vigilake.sources.zones import Zone
 from vigilake.streaming import jobs
@@ -35,8 +35,8 @@ def stream_ingest_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(partial(jobs.start_feed_ingest, files.inbox, DRUGS, zone), files)
     staging, quarantine = (table.read() for table in jobs.feed_tables(zone, DRUGS))
     return (
-        staging.unionByName(quarantine, allowMissingColumns=True)
-        .groupBy(delivered_name("source_file").alias("file_name"))
+        with_delivered_names(staging.unionByName(quarantine, allowMissingColumns=True), files.rows)
+        .groupBy("file_name")
         .agg(
             F.count_if(F.isnull("reason")).alias("loaded"),
             F.count("reason").alias("rejected"),
