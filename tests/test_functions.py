@@ -98,7 +98,7 @@ def test_tidy_name_changes_only_ascii_letters_and_the_ends(spark):
 )
 def test_fields_are_typed_only_in_their_exact_form(spark, dialect, kind, fitting, unfit):
     cases = fitting | dict.fromkeys(unfit)
-    assert evaluate(spark, "x string", cases, dialect.value(dialect.text("x"), kind)) == cases
+    assert evaluate(spark, "x string", cases, dialect.value("x", kind)) == cases
 
 
 def test_splitting_undoes_joining(spark):

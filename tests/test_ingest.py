@@ -46,7 +46,7 @@ def test_every_record_is_loaded_or_quarantined(delivery, zone):
         (6, date(1998, 1, 2), " spaced "),
     ]
     quarantine = zone.read("visits_rejected")
-    assert rows_of(quarantine.drop("source_file")) == [
+    assert rows_of(quarantine, "reason", "field_count", "bad_column", "bad_text", "csv_text") == [
         ("bad_value", 3, "day", "02/30/2018", '5,02/30/2018," x,y"'),
         ("too_few_fields", 2, None, None, "3,1/2/2018"),
         ("too_many_fields", 4, None, None, "4,1/2/2018,a,b"),
@@ -57,6 +57,14 @@ def test_every_record_is_loaded_or_quarantined(delivery, zone):
     assert rows_of(account) == [("visits", 6, 3, 3, 1, 1, 3)]
 
 
+def test_records_with_stray_quotes_are_accounted_for(tmp_path, zone):
+    records = ["id,day,note", '1,,5" tall', '2,"a"b,c', '3,,"x"y', "4,,fine"]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    load = load_feed(str(tmp_path), VISITS, zone)
+    assert rows_of(load.rows, "id") == [(1,), (3,), (4,)]
+    assert rows_of(load.rejected, "reason", "bad_column") == [("bad_value", "day")]
+
+
 def test_a_rerun_doubles_nothing(delivery, zone):
     for _ in range(2):
         load_feed(delivery, VISITS, zone)

@@ -22,6 +22,15 @@ def ids(spark, *values):
     return frame(spark, "id long", [(value,) for value in values])
 
 
+@pytest.mark.parametrize("key_type", ["long", "string"])
+def test_primary_key_check(spark, key_type):
+    unique = [*range(-130, 130), 2**32, -(2**63), 2**63 - 1]
+    for values, violations in ((unique, 0), ([*unique, 63, 63, -1, None], 4), ([], 0)):
+        rows = ids(spark, *values).selectExpr(f"CAST(id AS {key_type}) AS id")
+        expected = ("t", "pk", len(values), violations, violations == 0)
+        assert rows_of(audits.check_primary_key("t", rows, "id")) == [expected]
+
+
 def test_key_checks(spark):
     children = {"sound": ids(spark, 1, 1, 2), "broken": ids(spark, 1, 9, 9, None)}
     children["none"] = ids(spark)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType
 
+from vigilake.functions.literals import sql_text
+
 _WHOLE_NUMBER = r"-?[0-9]+(\.0)?"
 _DECIMAL_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
@@ -48,28 +50,28 @@ class Dialect:
     date_styles: tuple[DateStyle, ...] = (ISO_DATE,)
     null_words: tuple[str, ...] = ()
 
-    def text(self, field: str) -> str:
-        """Return the field, or null if it is empty or a null word."""
-        nulls = ", ".join(f"'{word}'" for word in ("", *self.null_words))
-        return f"if({field} IN ({nulls}), NULL, {field})"
+    def is_null(self, field: str) -> str:
+        """Test that a field is missing, empty or a null word."""
+        words = ", ".join(map(sql_text, ("", *self.null_words)))
+        return f"({field} IS NULL OR {field} IN ({words}))"
 
-    def value(self, text: str, kind: DataType) -> str:
-        """Return `text` as a value of type `kind`, or null if it does not fit."""
+    def value(self, field: str, kind: DataType) -> str:
+        """Return a field as a value of type `kind`, or null if it is null or does not fit."""
         match kind.simpleString():
             case "string":
-                return text
+                return f"if({self.is_null(field)}, NULL, {field})"
             case "boolean":
-                return f"CASE {text} WHEN 'Y' THEN true WHEN 'N' THEN false END"
+                return f"CASE {field} WHEN 'Y' THEN true WHEN 'N' THEN false END"
             case "bigint":
-                forms = {_WHOLE_NUMBER: f"substring_index({text}, '.', 1)"}
+                forms = {_WHOLE_NUMBER: f"substring_index({field}, '.', 1)"}
             case "double":
-                forms = {_DECIMAL_NUMBER: text}
+                forms = {_DECIMAL_NUMBER: field}
             case "date":
-                forms = {style.form: style.as_iso.format(text=text) for style in self.date_styles}
+                forms = {style.form: style.as_iso.format(text=field) for style in self.date_styles}
             case other:
                 raise ValueError(f"a CSV field cannot have type {other}")
         branches = " ".join(
-            rf"WHEN {text} RLIKE r'\A{form}\z' THEN {castable}" for form, castable in forms.items()
+            rf"WHEN {field} RLIKE r'\A{form}\z' THEN {castable}" for form, castable in forms.items()
         )
         return f"try_cast(CASE {branches} END AS {kind.simpleString()})"
 

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilake.operators.audits import check_duplicates, check_keys, check_rows_kept
+from vigilake.operators import audits
 from vigilake.operators.repairs import apply_repairs
 from vigilake.operators.rows import union_all
 from vigilake.session import new_run_id
@@ -117,10 +117,13 @@ def audit_entities(entities: Sequence[Entity], tables: Mapping[str, DataFrame])
     for entity in present:
         rows = tables[entity.name]
         children = {e.name: tables[e.name] for e in present if entity.name in e.parents}
-        checks.append(check_keys(entity.name, rows, entity.key, children))
+        if children:
+            checks.append(audits.check_keys(entity.name, rows, entity.key, children))
+        else:
+            checks.append(audits.check_primary_key(entity.name, rows, entity.key))
         if entity.distinct_rows:
             ignore = [entity.key] if entity.key_is_generated else []
-            checks.append(check_duplicates(entity.name, rows, ignore))
+            checks.append(audits.check_duplicates(entity.name, rows, ignore))
         if entity.keeps_rows_of in tables:
-            checks.append(check_rows_kept(entity.name, rows, tables[entity.keeps_rows_of]))
+            checks.append(audits.check_rows_kept(entity.name, rows, tables[entity.keeps_rows_of]))
     return union_all(checks)

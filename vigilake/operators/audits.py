@@ -9,20 +9,32 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vigilake.operators.joins import count_by_key
 from vigilake.operators.rows import fingerprints
 
 
+def check_primary_key(name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Count, as check `pk`, the rows beyond one per non-null key."""
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return check_keys(name, rows, key, {})
+    # Each 64 consecutive numbers share one word of bits, so dense keys shuffle next to nothing.
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0) AS keys"),
+    )
+    return _report(words, [(name, "pk", "sum(size)", "sum(size - keys)")])
+
+
 def check_keys(
-    name: str, rows: DataFrame, key: str, children: Mapping[str, DataFrame] | None = None
+    name: str, rows: DataFrame, key: str, children: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Check a primary key, and the foreign keys of the `children` that have the same column.
+    """Check a primary key and, in the same shuffle, the like-named column of its `children`.
 
-    Check `pk` counts the rows beyond one per non-null key. Check `fk_<key>` counts the child rows
-    whose key is null or has no parent. All of them share one shuffle.
+    Check `fk_<key>` counts the child rows whose key is null or has no parent.
     """
-    children = children or {}
     counts = count_by_key({name: rows, **children}, [key])
     keyed = f"{key} IS NOT NULL AND `{name}` > 0"
     checks = [(name, "pk", f"sum(`{name}`)", f"sum(`{name}`) - count_if({keyed})")]

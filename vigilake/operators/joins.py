@@ -12,6 +12,8 @@ from vigilake.session import materialize, materialize_together
 
 # A side of a hot key is cut into at most this many slices; beyond that the slices grow instead.
 _MAX_SLICES = 4096
+# Looking at this many rows of each would-be slice is enough to find every hot key.
+_PROBES_PER_SLICE = 20
 
 
 def large(rows: DataFrame) -> DataFrame:
@@ -55,18 +57,7 @@ def salted_join(
     removed before the join whenever there are hot keys.
     """
     on = list(on)
-    hot_keys = (
-        count_by_key({"_left": left, "_right": right}, on)
-        .dropna(subset=on)
-        .where(f"greatest(_left, 1D) * greatest(_right, 1D) > {slice_rows**2}")
-        .selectExpr(
-            *on,
-            *(
-                f"least(greatest(ceil({side} / {slice_rows}), 1), {_MAX_SLICES}) AS {side}_slices"
-                for side in ("_left", "_right")
-            ),
-        )
-    )
+    hot_keys = _hot_keys(left, right, on, slice_rows)
     if hot_keys.count() == 0:
         return left.join(large(right), on, how)
     if not keep_repeats:
@@ -84,6 +75,26 @@ def salted_join(
     )
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], slice_rows: int) -> DataFrame:
+    """Return the keys with a large output, each with the number of slices for either side.
+
+    The sizes are estimates. They decide only how the work is divided, never what the join returns.
+    """
+    rate = min(_PROBES_PER_SLICE / slice_rows, 1.0)
+    sides = {"_left": left, "_right": right}
+    probes = {side: rows.select(*on).sample(rate, seed=0) for side, rows in sides.items()}
+    slices = (
+        f"least(greatest(ceil({side} / {rate * slice_rows}D), 1), {_MAX_SLICES}) AS {side}_slices"
+        for side in probes
+    )
+    return (
+        count_by_key(probes, on)
+        .dropna(subset=on)
+        .where(f"greatest(_left, 1D) * greatest(_right, 1D) > {(rate * slice_rows) ** 2}")
+        .selectExpr(*on, *slices)
+    )
+
+
 def _slices(rows: DataFrame, hot_keys: DataFrame, on: list[str], own: str, other: str) -> DataFrame:
     """Put each row into one slice of its side, with a copy for each slice of the other side."""
     # Numbering after a sort spreads identical rows and gives a retried task the same salts.

@@ -53,7 +53,7 @@ def load_feed(
     if load is None:
         # Parsing is the costly part, so it is done once for all three tables.
         checked = materialize(read_feed(zone.spark.read, folder, feed), feed.name)
-        if strict and (bad := rejected_records(checked).drop("csv_text").first()):
+        if strict and (bad := rejected_records(checked, feed).drop("csv_text").first()):
             raise BadRecordError(f"feed {feed.name} has a bad record: {bad.asDict()}")
         load = _write_load(checked, feed, zone, run_id)
         logger.info("run %s loaded %s into %s", run_id, folder, zone.path)
@@ -117,7 +117,7 @@ def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
 
 def _write_load(checked: DataFrame, feed: Feed, zone: Zone, run_id: str) -> Load:
     accepted = accepted_rows(checked, feed)
-    rejected = zone.replace(f"{feed.name}_rejected", rejected_records(checked), run_id)
+    rejected = zone.replace(f"{feed.name}_rejected", rejected_records(checked, feed), run_id)
     repaired = None
     if feed.repairs:
         repaired = zone.replace(f"{feed.name}_repaired", repair_log(accepted, feed.repairs), run_id)

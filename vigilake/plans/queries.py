@@ -23,7 +23,7 @@ from vigilake.reports.drugs import rows_per_case
 from vigilake.reports.unified import unify_cases
 from vigilake.session import new_run_id, run_together, scratch_path
 from vigilake.sources.archive import feed_records, unpack_delivery
-from vigilake.sources.feeds import Feed, accepted_rows, check_records
+from vigilake.sources.feeds import Feed, parse_records
 from vigilake.sources.inference import infer_feed
 from vigilake.sources.inputs import read_staging, read_table, read_tables
 from vigilake.sources.zones import Warehouse, Zone
@@ -206,8 +206,8 @@ def extend_drug_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     drugs, archive = read_tables(spark, data_dir, "faers_drugs", "faers_csv")
     zone = Zone.scratch(spark, "faers_modeled")
     before = zone.replace("drug", faers.drug(drugs)).toDF("previous_id", "previous_name")
-    checked = check_records(feed_records(archive, faers.DRUGS), faers.DRUGS)
-    names = accepted_rows(checked, faers.DRUGS).selectExpr("drugname AS drug_name")
+    delivered = parse_records(feed_records(archive, faers.DRUGS), faers.DRUGS)
+    names = delivered.selectExpr("drugname AS drug_name")
     return (
         extend_dimension(zone, "drug", names, "drug_id")
         .join(before, F.expr("drug_name <=> previous_name"), "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.literals import sql_text
 from vigilake.models import vaers
-from vigilake.operators.audits import check_conditions, check_keys
+from vigilake.operators.audits import check_conditions, check_keys, check_primary_key
 from vigilake.operators.rows import union_all
 from vigilake.sources.snapshots import write_snapshots
 from vigilake.sources.zones import Zone
@@ -43,7 +43,10 @@ def standardize_events(adverse_events: DataFrame, zone: Zone, snapshot_root: str
         f"known_{column}": f"{column} NOT IN ({', '.join(map(sql_text, codes))})"
         for column, codes in vaers.LETTER_CODES.items()
     }
-    checks = [check_keys(name, table, "vaers_id"), check_conditions(name, adverse_events, strays)]
+    checks = [
+        check_primary_key(name, table, "vaers_id"),
+        check_conditions(name, adverse_events, strays),
+    ]
     return Standardized(table, zone.record_audit(union_all(checks), f"{name}_audit"), snapshots)
 
 
@@ -60,7 +63,7 @@ def standardize_vaccinations(
     table = zone.replace(name, filled, schema=vaers.VACCINATION)
 
     parent_keys = {"adverse_event": "vaers_id", "vaccine": "vax_id", "manufacturer": "manu_id"}
-    checks = [check_keys(name, table, "vaccination_id")]
+    checks = [check_primary_key(name, table, "vaccination_id")]
     checks += [check_keys(p, tables[p], key, {name: table}) for p, key in parent_keys.items()]
     own_checks = union_all(checks).where(F.col("table_name") == name)
     return Standardized(table, zone.record_audit(own_checks, f"{name}_audit"), snapshots)

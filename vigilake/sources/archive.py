@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
 from vigilake.session import run_together
-from vigilake.sources.feeds import VERDICT_COLUMNS, Feed, check_records, rejected_records
+from vigilake.sources.feeds import Feed, unloadable_records
 
 # A file with quoted line breaks is read by a single task, so a long one is unpacked in parts.
 RECORDS_PER_PART = 100_000
@@ -63,8 +63,5 @@ def with_delivered_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
 
 def find_rejected(archive: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Say where each record that cannot load stands, and why, without loading anything."""
-    columns = ("feed", "record_id", "file_name", "record_no", *VERDICT_COLUMNS)
-    return union_all(
-        rejected_records(check_records(feed_records(archive, feed), feed), columns)
-        for feed in feeds
-    )
+    rejected = union_all(unloadable_records(feed_records(archive, feed), feed) for feed in feeds)
+    return rejected.selectExpr("feed", "* EXCEPT (feed, csv_text)")

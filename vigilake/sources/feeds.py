@@ -1,8 +1,8 @@
 """CSV feeds: reading their records, typing them and saying why one cannot load.
 
-A checked record has the feed's typed columns followed by `VERDICT_COLUMNS`. Its `reason` is null
-if it can load, and otherwise the first of `too_few_fields`, `too_many_fields` and `bad_value`
-that applies.
+A record is rejected for the first `reason` that applies: `too_few_fields`, `too_many_fields`, or
+`bad_value` for a field that doesn't fit its column's type. If none does although Spark could not
+split the record, the reason is `bad_quoting`.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from vigilake.functions.csv_fields import Dialect, join_fields, split_record
 from vigilake.operators.repairs import Repair
 from vigilake.schemas import BIGINT, STRING, schema_of
 
-VERDICT_COLUMNS = ("reason", "field_count", "bad_column", "bad_text")
-
 QUARANTINE = schema_of(
     source_file=STRING,
+    csv_text=STRING,
     reason=STRING,
     field_count=BIGINT,
     bad_column=STRING,
     bad_text=STRING,
-    csv_text=STRING,
 )
 
 # Quoted fields may hold line breaks and doubled quotes, and a backslash is plain text.
@@ -51,67 +49,94 @@ class Feed:
 
 
 def read_feed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """Return the checked records of the CSV files below `folder`, as a table or a stream.
+    """Read and check the CSV files below `folder`, as a table or a stream, in one projection.
 
-    Each also has its `source_file` and, if it is rejected, its `csv_text`.
+    Every record gives the feed's typed columns, its `source_file`, and `rejected_text`, which is
+    null unless it cannot load. `accepted_rows` and `rejected_records` take the result apart.
     """
-    names = feed.schema.names
-    fields = [f"_text_of_{name}" for name in names]
-    # Spark keeps the text of exactly those records that have another number of fields.
-    records = (
-        reader.schema(schema_of(**dict.fromkeys([*names, "_ragged"], STRING)))
+    fields = [f"`{name}`" for name in feed.schema.names]
+    # Spark puts into `_ragged` the text of exactly those records that have another width.
+    wrong_width = "_ragged IS NOT NULL"
+    if feed.drops_surplus_fields:
+        wrong_width += f" AND size({split_record('_ragged')}) <= {len(fields)}"
+    rejected = " OR ".join([wrong_width, *_misfits(feed, fields).values()])
+    return (
+        reader.schema(schema_of(**dict.fromkeys([*feed.schema.names, "_ragged"], STRING)))
         .options(**READER_OPTIONS, columnNameOfCorruptRecord="_ragged")
         .csv(folder)
-        .selectExpr("*", "_metadata.file_path AS source_file")
-        .toDF(*fields, "_ragged", "source_file")
+        .selectExpr(
+            *_typed_values(feed, fields),
+            "_metadata.file_path AS source_file",
+            f"if({rejected}, coalesce(_ragged, {join_fields(fields)}), NULL) AS rejected_text",
+        )
     )
-    field_count = f"coalesce(array_size({split_record('_ragged')}), {len(fields)})"
-    csv_text = f"if(_problem IS NULL, NULL, coalesce(_ragged, {join_fields(fields)})) AS csv_text"
-    return _check_fields(records, feed, fields, field_count, carry=["source_file", csv_text])
 
 
-def check_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Check records that are held as text in the column `csv_text`, keeping their columns."""
-    # A generator keeps later filters from splitting the record again for each field they test.
-    split = records.selectExpr("*", f"explode(array({split_record('csv_text')})) AS _fields")
-    fields = [f"get(_fields, {position})" for position in range(len(feed.schema))]
-    return _check_fields(split, feed, fields, "size(_fields)", carry=records.columns)
+def accepted_rows(checked: DataFrame, feed: Feed, *extra: str) -> DataFrame:
+    """Return the typed rows from `read_feed` that can load, with any `extra` columns."""
+    return checked.where("rejected_text IS NULL").select(*feed.schema.names, *extra)
 
 
-def accepted_rows(checked: DataFrame, feed: Feed, *extra: str) -> DataFrame:
-    """Return the typed rows of the records that can load, with any `extra` columns."""
-    return checked.where("reason IS NULL").selectExpr(*feed.schema.names, *extra)
+def rejected_records(checked: DataFrame, feed: Feed) -> DataFrame:
+    """Return the records from `read_feed` that cannot load, as rows of `QUARANTINE`."""
+    records = checked.selectExpr("source_file", "rejected_text AS csv_text").dropna()
+    return _with_reasons(_split(records), feed)
+
+
+def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Return the typed rows of the records, held as text in `csv_text`, that can load."""
+    loadable = _split(records).where(f"NOT ({' OR '.join(_faults(feed))})")
+    return loadable.selectExpr(*_typed_values(feed, _split_fields(feed)))
+
 
+def unloadable_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Return the records, held as text in `csv_text`, that cannot load, with the reasons."""
+    return _with_reasons(_split(records).where(" OR ".join(_faults(feed))), feed)
 
-def rejected_records(checked: DataFrame, columns: Sequence[str] = QUARANTINE.names) -> DataFrame:
-    """Return the records that cannot load."""
-    return checked.where("reason IS NOT NULL").selectExpr(*columns)
 
+def _typed_values(feed: Feed, fields: Sequence[str]) -> list[str]:
+    return [
+        f"{feed.dialect.value(field, column.dataType)} AS `{column.name}`"
+        for field, column in zip(fields, feed.schema, strict=True)
+    ]
 
-def _check_fields(
-    records: DataFrame, feed: Feed, fields: Sequence[str], field_count: str, carry: Sequence[str]
-) -> DataFrame:
-    """Type and check records, given SQL for each of their fields and for the number of fields."""
-    values = []
-    problems = [(f"field_count < {len(fields)}", "'too_few_fields', NULL, NULL")]
+
+def _misfits(feed: Feed, fields: Sequence[str]) -> dict[int, str]:
+    """Return, by position, the test that a field has a value and that it doesn't fit its type."""
+    dialect = feed.dialect
+    return {
+        position: f"NOT {dialect.is_null(field)} AND {dialect.value(field, kind)} IS NULL"
+        for position, field in enumerate(fields)
+        if (kind := feed.schema[position].dataType) != STRING
+    }
+
+
+def _split(records: DataFrame) -> DataFrame:
+    # A generator keeps later filters from splitting the record again for each field they test.
+    return records.selectExpr("*", f"explode(array({split_record('csv_text')})) AS _fields")
+
+
+def _split_fields(feed: Feed) -> list[str]:
+    return [f"get(_fields, {position})" for position in range(len(feed.schema))]
+
+
+def _faults(feed: Feed) -> dict[str, str]:
+    """Map each test of a split record, in order, to its reason, its column and its text."""
+    fields, names = _split_fields(feed), feed.schema.names
+    faults = {f"size(_fields) < {len(fields)}": "'too_few_fields', NULL, NULL"}
     if not feed.drops_surplus_fields:
-        problems.append((f"field_count > {len(fields)}", "'too_many_fields', NULL, NULL"))
-    for field, column in zip(fields, feed.schema, strict=True):
-        text = feed.dialect.text(field)
-        values.append(f"{feed.dialect.value(text, column.dataType)} AS {column.name}")
-        if column.dataType != STRING:
-            unfit = f"{column.name} IS NULL AND {text} IS NOT NULL"
-            problems.append((unfit, f"'bad_value', '{column.name}', {text}"))
-    found = ", ".join(f"if({test}, array({details}), NULL)" for test, details in problems)
-    return (
-        records.selectExpr("*", f"bigint({field_count}) AS field_count", *values)
-        .selectExpr("*", f"get(array_compact(array({found})), 0) AS _problem")
-        .selectExpr(
-            *feed.schema.names,
-            "_problem[0] AS reason",
-            "field_count",
-            "_problem[1] AS bad_column",
-            "_problem[2] AS bad_text",
-            *carry,
-        )
+        faults[f"size(_fields) > {len(fields)}"] = "'too_many_fields', NULL, NULL"
+    for position, test in _misfits(feed, fields).items():
+        faults[test] = f"'bad_value', '{names[position]}', {fields[position]}"
+    return faults
+
+
+def _with_reasons(split: DataFrame, feed: Feed) -> DataFrame:
+    faults = ", ".join(f"if({test}, array({found}), NULL)" for test, found in _faults(feed).items())
+    return split.selectExpr("*", f"get(array_compact(array({faults})), 0) AS _fault").selectExpr(
+        "* EXCEPT (_fields, _fault)",
+        "coalesce(_fault[0], 'bad_quoting') AS reason",
+        "bigint(size(_fields)) AS field_count",
+        "_fault[1] AS bad_column",
+        "_fault[2] AS bad_text",
     )

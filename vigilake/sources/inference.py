@@ -85,7 +85,7 @@ def _profile_fields(fields: DataFrame, column: Sequence[str], dialect: Dialect)
         for kind, mask in masks.items()
     )
     return (
-        fields.where(f"{dialect.text('field')} IS NOT NULL")
+        fields.where(f"NOT {dialect.is_null('field')}")
         .groupBy(*column)
         .agg(F.expr("count(*) AS filled"), F.expr(f"bit_and(CASE {branches} ELSE 0 END) AS fits"))
     )

@@ -52,6 +52,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,7 +72,7 @@ def start_feed_ingest(
         with cached(checked):
             rows = accepted_rows(checked, feed, "source_file")
             staging.append(apply_repairs(rows, feed.repairs), batch)
-            quarantine.append(rejected_records(checked), batch)
+            quarantine.append(rejected_records(checked, feed), batch)
 
     arriving = read_feed(_reader(zone, inbox), inbox, feed)
     return _for_each_batch(arriving, load, zone, f"ingest_{feed.name}", interval)
