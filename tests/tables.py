@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.compare import in_order
+from vigilake.operators.rows import small_table
 from vigilake.schemas import INPUT_TABLES, STAGING_TABLES, SYMPTOM_SLOTS
-from vigilake.sources.inputs import small_table
 
 TEXTS = ["a", "A", " a", "", " ", "é", "～", "😀", 'say "hi"', "x,y", "two\nlines", "cr\r\nlf"]
 TEXTS += ["back\\", "None", "NaN", "N/A"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from tests.tables import rows_of, staged
-from vigilake.analytics.duplicates import linked_cases, probable_duplicates, similar_cases
+from vigilake.analytics.duplicates import linked_cases
+from vigilake.analytics.lookalikes import probable_duplicates, similar_cases
 from vigilake.analytics.queries import probable_duplicate_cases
 from vigilake.sources.inputs import read_tables
 
@@ -33,6 +34,8 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
     cases += [case(21, "C", **same, mfr_num="C-1"), case(22, "C", **same, mfr_num="C-1")]
     cases += [case(31, "D", **same), case(32, "D", **same, caseid=31, caseversion=2)]
     cases += [case(41, None, **same), case(42, None, **same)]
+    copy = {"age": 30, "event_dt_num": date(2018, 3, 1), "init_fda_dt_num": date(2018, 3, 9)}
+    cases += [case(number, "COPIED", **copy) for number in range(5000, 6000)]
 
     fixed = {"age_cod": "YR", "event_dt": 20180101, "occr_country": "US"}
     ids = [{"primaryid": report["primaryid"]} for _, report in cases]
@@ -42,7 +45,8 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
         staged(spark, "faers_drugs", *suspects),
         staged(spark, "faers_reactions", *(i | {"pt": t} for i in ids for t in ("Rash", None) * 2)),
     )
-    assert rows_of(found, "caseid", "duplicate_of", "suspect") == [(2, 1, "A"), (3, 1, "A")]
+    expected = [(2, 1, "A"), (3, 1, "A"), *((n, 5000, "COPIED") for n in range(5001, 6000))]
+    assert rows_of(found, "caseid", "duplicate_of", "suspect") == expected
 
 
 def test_no_cases_have_no_duplicates(spark, empty_dir):

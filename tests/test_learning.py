@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import expected_table
 from tests.tables import rows_of, staged
-from vigilake.catalog import queries_of
 from vigilake.learning import queries
 from vigilake.learning.death_odds import death_odds
 from vigilake.learning.predictions import death_risk, hospital_days
 from vigilake.learning.syndromes import cluster_reports
+from vigilake.registry import queries_of
 from vigilake.sources.inputs import read_table, read_tables
 
 

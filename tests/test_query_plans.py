@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from vigilake.catalog import all_queries, queries_of
+from vigilake.registry import all_queries, queries_of
 
 
 @pytest.fixture

@@ -1,23 +1,12 @@
-"""Drug reports that describe one incident: by the numbers they share, or by their content."""
+"""Drug reports that describe one incident, as told by the case ids and numbers they share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.ages import completed_years
-from vigilake.functions.codes import known_sex
-from vigilake.functions.dates import names_a_day
-from vigilake.models.faers import PRIMARY_SUSPECT, latest_versions
-from vigilake.models.faers_repairs import repair_demographics
 from vigilake.operators.components import connected_components
-from vigilake.operators.joins import large
-from vigilake.session import materialize, materialize_together
-
-# Duplicates arrive within about this many days of each other.
-_RECEIPT_DAYS = 30
-# Their event dates, where both have one, differ by at most this many days.
-_EVENT_DAYS = 14
+from vigilake.session import materialize
 
 
 def linked_cases(demographics: DataFrame) -> DataFrame:
@@ -25,7 +14,7 @@ def linked_cases(demographics: DataFrame) -> DataFrame:
 
     Authority numbers and maker numbers are compared separately, and only if they have a digit,
     which rules out fillers. Each case is linked to the first case of its number and not to all of
-    them, so the links never outnumber the reports.
+    them, so a report gives at most two links.
     """
     numbers = demographics.selectExpr(
         "caseid AS src", "posexplode(array(auth_num, mfr_num)) AS (issuer, number)"
@@ -52,112 +41,3 @@ def duplicate_groups(demographics: DataFrame) -> DataFrame:
     )
     # Read back from storage, the groups let adaptive execution split a giant one in the join.
     return members.join(materialize(groups, "groups"), "component").drop("component", "caseid")
-
-
-def similar_cases(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
-) -> DataFrame:
-    """Match cases by their content alone, each in its newest version.
-
-    A signature is a primary suspect ingredient, a country, a time (the event date or a period of
-    receipt) and optionally a reaction, the age and the sex. It identifies an incident if the number
-    of unrelated cases expected to have it too, `chance_matches`, is at most `max_chance`, and if
-    the cases that have it don't contradict each other in sex, age or event date.
-
-    The rule looks at a signature's cases as a whole, so no pairs are formed: every `caseid` is
-    returned as a `duplicate_of` the first case, with the strongest evidence for that.
-    """
-    signatures = _signatures(_case_details(demographics), drugs, reactions)
-    rare = signatures.where(F.col("chance_matches") <= max_chance)
-    signature = ["suspect", "reaction", "country", "shared_time", "shared_age", "shared_sex"]
-    incidents = (
-        rare.groupBy(*signature)
-        .agg(
-            F.min("caseid").alias("duplicate_of"),
-            F.expr("min(male) <=> max(male) AND min(age) <=> max(age) AS one_patient"),
-            F.expr("coalesce(datediff(max(event_date), min(event_date)), 0) AS days_apart"),
-            F.count("*").alias("cases"),
-        )
-        .where(f"cases > 1 AND one_patient AND days_apart <= {_EVENT_DAYS}")
-        .select(*signature, "duplicate_of")
-    )
-    return (
-        rare.join(materialize(incidents, "incidents"), signature)
-        .where("caseid != duplicate_of")
-        .groupBy("caseid", "duplicate_of")
-        .agg(F.min(F.struct("chance_matches", *signature)).alias("evidence"))
-        .select("caseid", "duplicate_of", "evidence.*")
-    )
-
-
-def probable_duplicates(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
-) -> DataFrame:
-    """The `similar_cases` that no chain of shared numbers has linked already."""
-    linked = linked_cases(demographics)
-    similar = similar_cases(demographics, drugs, reactions, max_chance)
-    return (
-        similar.join(linked.toDF("caseid", "own"), "caseid", "left")
-        .join(linked.toDF("duplicate_of", "other"), "duplicate_of", "left")
-        .where("coalesce(own != other, true)")
-        .select(*similar.columns)
-    )
-
-
-def _case_details(demographics: DataFrame) -> DataFrame:
-    """Return what the newest version of each case says about who, where and when."""
-    details = {
-        "male": known_sex("sex") == "M",
-        "age": completed_years("age", "age_cod"),
-        "country": F.expr("coalesce(upper(trim(occr_country)), '')"),
-        "event_date": F.when(names_a_day("event_dt"), F.col("event_dt_num")),
-        "received": F.unix_date("init_fda_dt_num"),
-    }
-    reports = repair_demographics(demographics).withColumns(details)
-    return materialize(latest_versions(reports, *details), "case_details")
-
-
-def _signatures(cases: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Return each case's signatures with their `chance_matches`.
-
-    That is the number of other cases with the suspect and the reaction, times the shares of all
-    cases that have the country, the time, the age and the sex.
-    """
-    suspects = (
-        drugs.where(F.col("role_cod") == PRIMARY_SUSPECT)
-        .groupBy("primaryid")
-        .agg(F.min(F.coalesce("prod_ai", "drugname")).alias("suspect"))
-    )
-    each_reaction = "explode(array('any', lower(trim(pt)))) AS reaction"
-    effects = reactions.selectExpr("primaryid", each_reaction).distinct()
-    findings = materialize(
-        cases.join(large(suspects), "primaryid").join(large(effects), "primaryid"), "findings"
-    )
-    shared = findings.groupBy("suspect", "reaction").agg(F.expr("count(*) - 1D AS chance_matches"))
-    shared = materialize(shared.where("chance_matches > 0"), "shared_findings")
-    signatures = findings.join(shared, ["suspect", "reaction"])
-
-    # Each day lies in two overlapping periods, so nearby days always have one in common.
-    start = f"received - pmod(received, {_RECEIPT_DAYS})"
-    periods = (
-        f"'received from ' || date_from_unix_date({start} - {back})" for back in (0, _RECEIPT_DAYS)
-    )
-    choices = {
-        "country": "country",
-        "shared_time": f"'event on ' || event_date, {', '.join(periods)}",
-        "shared_age": "'any', string(age)",
-        "shared_sex": "'any', CASE male WHEN true THEN 'M' WHEN false THEN 'F' END",
-    }
-    parts = {part: F.expr(f"explode(array({values}))") for part, values in choices.items()}
-    frequencies = materialize_together(
-        **{part: cases.withColumn(part, each).groupBy(part).count() for part, each in parts.items()}
-    )
-    total = cases.count()
-    for (part, each), frequency in zip(parts.items(), frequencies):
-        signatures = (
-            signatures.withColumn(part, each)
-            .join(frequency, part)
-            .withColumn("chance_matches", F.expr(f"chance_matches * count / {total}"))
-            .drop("count")
-        )
-    return signatures

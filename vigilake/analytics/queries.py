@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.analytics import drug_names, drug_signals, duplicates, risk_factors, vaccine_signals
+from vigilake.analytics import (
+    drug_names,
+    drug_signals,
+    duplicates,
+    lookalikes,
+    risk_factors,
+    vaccine_signals,
+)
 from vigilake.sources.inputs import read_table, read_tables
 
 _DRUG_TABLES = ("faers_demographics", "faers_drugs", "faers_reactions")
@@ -66,4 +73,4 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probable_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug cases that share no number, but are too alike to be different incidents by chance."""
-    return duplicates.probable_duplicates(*read_tables(spark, data_dir, *_DRUG_TABLES))
+    return lookalikes.probable_duplicates(*read_tables(spark, data_dir, *_DRUG_TABLES))

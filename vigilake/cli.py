@@ -6,10 +6,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from vigilake.catalog import PACKAGES, all_queries, queries_of
 from vigilake.models import faers, vaers
 from vigilake.plans.build import build_warehouse
 from vigilake.plans.ingest import split_delivery
+from vigilake.registry import PACKAGES, all_queries, queries_of
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
 from vigilake.session import build_session, new_run_id
 from vigilake.sources.zones import Warehouse

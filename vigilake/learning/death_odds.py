@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from vigilake.functions.ages import OLDEST_BAND, UNKNOWN_BAND, age_band
 from vigilake.functions.literals import sql_numbers
 from vigilake.functions.text import says_something
+from vigilake.operators.rows import small_table
 from vigilake.schemas import BIGINT, DOUBLE, STRING, schema_of
 from vigilake.session import materialize
-from vigilake.sources.inputs import small_table
 
 ODDS_RATIOS = schema_of(term=STRING, reports=BIGINT, odds_ratio=DOUBLE)
 INTERCEPT = "intercept"

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.literals import sql_numbers
 from vigilake.models.vaers import report_symptoms
+from vigilake.operators.rows import small_table
 from vigilake.schemas import BIGINT, STRING, schema_of
 from vigilake.session import materialize
-from vigilake.sources.inputs import small_table
 
 # A seed lies this far out along its symptom: near enough to attract every report that lists it.
 _SEED_LENGTH = 0.3

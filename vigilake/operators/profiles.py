@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.joins import count_by_key
 from vigilake.operators.keys import with_dense_key
-from vigilake.operators.rows import fingerprints, union_all
+from vigilake.operators.rows import fingerprints, small_table, union_all
 from vigilake.schemas import BIGINT, STRING, schema_of
 from vigilake.session import run_together
-from vigilake.sources.inputs import small_table
 
 # The column types whose values can be profiled; each sorts in a column of its own.
 _PROFILED_TYPES = ("boolean", "bigint", "double", "date", "string")

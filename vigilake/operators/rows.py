@@ -1,15 +1,22 @@
-"""Stacking, casting and picking rows."""
+"""Making, stacking, casting and picking rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """Return a handful of rows as a DataFrame that needs no Python worker to be read."""
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables with the same column names, keeping repeated rows."""
     return reduce(DataFrame.unionByName, parts)

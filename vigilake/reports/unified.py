@@ -11,10 +11,10 @@ from vigilake.functions.codes import known_sex
 from vigilake.functions.dates import in_year, month_number
 from vigilake.models.faers import with_outcome_flags
 from vigilake.models.faers_repairs import repair_demographics
+from vigilake.operators.rows import small_table
 from vigilake.reports.comparisons import OUTCOMES
 from vigilake.reports.scope import DEFAULT_SCOPE
 from vigilake.schemas import BIGINT, DOUBLE, STRING, schema_of
-from vigilake.sources.inputs import small_table
 
 ADJUSTED_SHARES = schema_of(
     product_kind=STRING,

@@ -1,13 +1,8 @@
-"""The Parquet input tables, and small tables made from bounded results."""
+"""The Parquet input tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from vigilake.schemas import INPUT_TABLES, STAGING_TABLES
 
@@ -29,9 +24,3 @@ def read_staging(spark: SparkSession, data_dir: str, prefix: str = "") -> dict[s
         for name in STAGING_TABLES
         if name.startswith(prefix)
     }
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """Return a handful of rows as a DataFrame that needs no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

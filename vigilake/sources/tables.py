@@ -20,10 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigilake.operators.rows import conform
+from vigilake.operators.rows import conform, small_table
 from vigilake.session import new_run_id
 from vigilake.sources.folders import Folder
-from vigilake.sources.inputs import small_table
 
 _FOLDER_NAME = re.compile(r"([0-9]+)-(replace|append)-([\w.-]+)", re.ASCII)
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -57,14 +56,14 @@ class Table:
         """Make `rows`, which may be computed from this table, its content; return it as stored."""
         return self._write(rows, "replace", label or new_run_id())
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add the batch called `label`, unless it has been added before."""
-        if not self.has(label):
-            self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add the batch called `label`, unless it has been added before; return it as stored."""
+        earlier = self._finished_under(label)
+        return self.read(earlier) if earlier else self._write(rows, "append", label)
 
     def has(self, label: str) -> bool:
         """Say whether a write with this label has ever finished."""
-        return any(self._finished(write) for write in self._writes() if write.label == label)
+        return bool(self._finished_under(label))
 
     def current_writes(self) -> list[Write]:
         """Return the finished writes that make up the table now, oldest first."""
@@ -107,6 +106,9 @@ class Table:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
         return sorted(Write(int(name[1]), name[2], name[3]) for name in names)
 
+    def _finished_under(self, label: str) -> list[Write]:
+        return [write for write in self._writes() if write.label == label and self._finished(write)]
+
     def _finished(self, write: Write) -> bool:
         return self._folder.holds(f"{write.folder_name}/_SUCCESS")
 

@@ -83,8 +83,8 @@ def start_daily_cases(inbox: str, zone: Zone, interval: str | None = None) -> St
     events, summary = zone.table("adverse_event_std", vaers.STANDARD_EVENT), DailySummary(zone)
 
     def count(reports: DataFrame, batch: str) -> None:
-        events.append(reports, batch)
-        summary.update(batch, reports)
+        stored = events.append(reports, batch)
+        summary.update(batch, stored)
 
     arriving = _reader(zone, inbox).schema(schemas.VAERS_EVENTS).parquet(inbox)
     return _for_each_batch(vaers.adverse_event_std(arriving), count, zone, "daily_cases", interval)
