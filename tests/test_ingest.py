@@ -11,7 +11,7 @@ from tests.compare import assert_same_table, expected_table
 from tests.tables import rows_of, staged
 from vigilake.models import faers, vaers
 from vigilake.operators.repairs import Repair
-from vigilake.plans.ingest import BadRecordError, account_for, load_feed, split_delivery
+from vigilake.plans.ingest import BadRecordError, account_for, load_feed
 from vigilake.plans.queries import csv_load_infer
 from vigilake.schemas import BIGINT, DATE, STRING, schema_of
 from vigilake.session import session_settings
@@ -19,6 +19,7 @@ from vigilake.sources import archive
 from vigilake.sources.feeds import Feed
 from vigilake.sources.folders import Folder
 from vigilake.sources.inference import infer_feed
+from vigilake.sources.splitting import split_long_files
 
 VISITS = Feed(
     "visits",
@@ -99,19 +100,18 @@ def test_inferred_load_equals_the_declared_one_on_the_sample(spark, sample_dir):
 def test_splitting_never_cuts_a_record(spark, tmp_path, zone, line_end):
     draw = random.Random(0)
     pieces = ["é", '""', line_end, f"{line_end}9,,looks like a record{line_end}"]
-    for name in ("a/visits.csv", "b/visits.csv"):
-        notes = ("".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(150))
+    for name, size in {"a/visits.csv": 150, "b/visits.csv": 150, "c/short.csv": 3}.items():
+        notes = ("".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(size))
         records = ["id,day,note", *(f'{n},,"{note}"' for n, note in enumerate(notes))]
-        path = tmp_path / "visits" / name
-        path.parent.mkdir(parents=True)
-        path.write_bytes(line_end.join(records).encode())
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(line_end.join(records).encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        copy = split_delivery(spark, str(tmp_path), [VISITS])
-    whole, parts = (load_feed(f"{root}/visits", VISITS, zone) for root in (tmp_path, copy))
-    assert len(Folder(spark, f"{copy}/visits").names()) > 12
-    assert rows_of(parts.rows) == rows_of(whole.rows)
-    assert (parts.rows.count(), parts.rejected.count()) == (300, 0)
+        in_parts = load_feed(str(tmp_path), VISITS, zone, max_file_bytes=2000)
+        parts = split_long_files(spark, str(tmp_path), 2000, f"{zone.path}/parts")
+    assert len(Folder(spark, parts).names()) > 12
+    assert rows_of(in_parts.rows) == rows_of(load_feed(str(tmp_path), VISITS, zone).rows)
+    assert (in_parts.rows.count(), in_parts.rejected.count()) == (303, 0)
 
 
 def test_a_long_archived_file_is_unpacked_in_parts(spark, tmp_path, zone, monkeypatch):

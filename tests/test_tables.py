@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -72,8 +73,9 @@ def test_upserts_survive_compaction_and_replay(spark, zone):
     assert [write.mode for write in stored.current_writes()] == ["replace", "append"]
 
 
-def test_tables_and_views_in_the_catalog_follow_a_replacement(spark):
-    zone = Warehouse.scratch(spark).zone("modeled")
+def test_tables_and_views_in_the_catalog_follow_a_replacement(spark, tmp_path):
+    relative_root = os.path.relpath(tmp_path / "it's 100% ours")
+    zone = Warehouse(spark, relative_root, "relative_").zone("modeled")
     zone.replace("case", spark.range(2))
     zone.create_view("total", f"SELECT sum(id) AS total FROM {zone.sql_name('case')}")
     assert spark.table(zone.sql_name("total")).first().total == 1

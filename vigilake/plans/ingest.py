@@ -21,7 +21,7 @@ from vigilake.operators.repairs import apply_repairs, confirm_repaired, repair_l
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize, new_run_id, run_together, scratch_path
 from vigilake.sources.feeds import Feed, accepted_rows, read_feed, rejected_records
-from vigilake.sources.splitting import split_files
+from vigilake.sources.splitting import has_long_files, split_long_files
 from vigilake.sources.zones import Zone
 
 logger = logging.getLogger(__name__)
@@ -41,18 +41,24 @@ class Load:
 
 
 def load_feed(
-    folder: str, feed: Feed, zone: Zone, run_id: str | None = None, strict: bool = False
+    folder: str,
+    feed: Feed,
+    zone: Zone,
+    run_id: str | None = None,
+    strict: bool = False,
+    max_file_bytes: int = 1 << 30,
 ) -> Load:
     """Replace a feed's staging tables with the content of the CSV files below `folder`.
 
     If `strict`, any bad record raises `BadRecordError` and no table is written. A feed that this
-    `run_id` has already loaded is left as it is.
+    `run_id` has already loaded is left as it is. Files beyond `max_file_bytes` are cut up first,
+    so that many tasks can parse them.
     """
     run_id = run_id or new_run_id()
     load = _finished_load(feed, zone, run_id)
     if load is None:
         # Parsing is the costly part, so it is done once for all three tables.
-        checked = materialize(read_feed(zone.spark.read, folder, feed), feed.name)
+        checked = materialize(_read_all(zone.spark, folder, feed, max_file_bytes), feed.name)
         if strict and (bad := rejected_records(checked, feed).drop("csv_text").first()):
             raise BadRecordError(f"feed {feed.name} has a bad record: {bad.asDict()}")
         load = _write_load(checked, feed, zone, run_id)
@@ -73,14 +79,6 @@ def load_delivery(
     )
 
 
-def split_delivery(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> str:
-    """Return a scratch copy of a delivery in which huge files are cut up, to load in parallel."""
-    copy = scratch_path(spark, "delivery")
-    for feed in feeds:
-        split_files(spark, f"{folder}/{feed.name}", f"{copy}/{feed.name}")
-    return copy
-
-
 def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
     """Count from the stored tables each `feed`'s `records`, `loaded` and `rejected`.
 
@@ -115,6 +113,15 @@ def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
     )
 
 
+def _read_all(spark: SparkSession, folder: str, feed: Feed, max_file_bytes: int) -> DataFrame:
+    checked = read_feed(spark.read, folder, feed)
+    if not has_long_files(spark, folder, max_file_bytes):
+        return checked
+    parts = split_long_files(spark, folder, max_file_bytes, scratch_path(spark, "file_parts"))
+    short_files = checked.where(F.col("_metadata.file_size") <= max_file_bytes)
+    return short_files.unionByName(read_feed(spark.read, parts, feed))
+
+
 def _write_load(checked: DataFrame, feed: Feed, zone: Zone, run_id: str) -> Load:
     accepted = accepted_rows(checked, feed)
     rejected = zone.replace(f"{feed.name}_rejected", rejected_records(checked, feed), run_id)

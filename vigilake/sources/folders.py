@@ -9,10 +9,11 @@ class Folder:
     """A folder reached through Hadoop, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_path = self._new_path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would look for a relative path below its own folders.
+        self.path = self._files.makeQualified(self._hadoop_path).toString()
 
     def create(self) -> None:
         """Create the folder and its parents unless they exist."""
@@ -24,6 +25,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
+    def total_bytes(self) -> int:
+        """Return the summed length of all files below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def holds(self, relative_path: str) -> bool:
         """Say whether a file or folder exists below this one."""
         return self._files.exists(self._new_path(self._hadoop_path, relative_path))

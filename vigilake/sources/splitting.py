@@ -11,15 +11,25 @@ from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilake.session import materialize
+from vigilake.sources.folders import Folder
 
 
-def split_files(spark: SparkSession, folder: str, target: str) -> str:
-    """Copy the CSV files below `folder` into the new folder `target` in parts, and return it.
+def has_long_files(spark: SparkSession, folder: str, max_bytes: int) -> bool:
+    """Say whether any file below `folder` is longer than `max_bytes`, without opening one."""
+    if Folder(spark, folder).total_bytes() <= max_bytes:
+        return False
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.where(F.col("length") > max_bytes).count() > 0
 
-    A part has its file's header and whole records, and is about as long as one of Spark's input
-    splits (`spark.sql.files.maxPartitionBytes`), which must be longer than any record.
+
+def split_long_files(spark: SparkSession, folder: str, max_bytes: int, target: str) -> str:
+    """Copy the CSV files longer than `max_bytes` into the new folder `target`, and return it.
+
+    Each is copied in parts. A part has its file's header and whole records, and is about as long as
+    an input split (`spark.sql.files.maxPartitionBytes`), which must be longer than any record.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_size") > max_bytes).selectExpr(
         "value AS line",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",

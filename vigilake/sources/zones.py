@@ -20,12 +20,13 @@ class Zone:
     """A folder of tables, created if absent. With a `database`, SQL can reach them by name."""
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None) -> None:
+        folder = Folder(spark, path)
+        folder.create()
         self.spark = spark
-        self.path = path
+        self.path = folder.path
         self.database = database
-        Folder(spark, path).create()
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(path)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.path)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Zone:
