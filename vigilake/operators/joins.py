@@ -51,11 +51,13 @@ def salted_join(
     Adaptive execution judges skew by input size and cannot split the optional side of an outer
     join, so it misses keys that are hot in their output. Here a key that yields more than
     `slice_rows` squared rows has both sides cut into slices, and each pair of slices is joined on
-    its own. Without such a key this is a plain join. `how` is inner, left or full.
+    its own. Without such a key this is a plain join.
 
     A caller that needs only the distinct rows can turn `keep_repeats` off. Repeated rows are then
     removed before the join whenever there are hot keys.
     """
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"a salted join is inner, left or full, not {how}")
     on = list(on)
     hot_keys = _hot_keys(left, right, on, slice_rows)
     if hot_keys.count() == 0:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
-from vigilake.session import run_together
+from vigilake.session import materialize, run_together
 from vigilake.sources.feeds import Feed, unloadable_records
 
 # A file with quoted line breaks is read by a single task, so a long one is unpacked in parts.
@@ -23,19 +23,25 @@ def feed_records(archive: DataFrame, feed: Feed) -> DataFrame:
 
 def unpack_feed(archive: DataFrame, feed: Feed, folder: str) -> None:
     """Add the archived files of one feed to `folder`, as CSV files with a header row each."""
+    records = feed_records(archive, feed)
+    long_files = (
+        records.groupBy("file_name")
+        .agg(F.ceil(F.count("*") / RECORDS_PER_PART).alias("parts"))
+        .where("parts > 1")
+    )
     # A file name may hold anything, so a part's folder has a safe form of it and its hash.
     part = F.concat_ws(
         "-",
         F.expr("regexp_replace(right(file_name, 100), '[^A-Za-z0-9_.]', '_')"),
-        F.expr(f"abs(record_no DIV {RECORDS_PER_PART})"),
+        F.expr("pmod(xxhash64(record_id), parts)"),
         F.md5("file_name"),
     )
-    in_file = Window.partitionBy("delivered").orderBy("record_no", "record_id")
-    header = F.when(F.row_number().over(in_file) == 1, ",".join(feed.schema.names))
+    in_part = Window.partitionBy("delivered").orderBy("record_no", "record_id")
+    header = F.when(F.row_number().over(in_part) == 1, ",".join(feed.schema.names))
     # CSV readers skip a blank line, so an empty record is written as one quoted empty field.
     record = F.expr("""if(csv_text = '', '""', csv_text)""")
     (
-        feed_records(archive, feed)
+        records.join(materialize(long_files, "long_files"), "file_name", "left")
         .withColumn("delivered", part)
         .select("delivered", F.concat_ws("\n", header, record))
         .write.partitionBy("delivered")

@@ -16,11 +16,11 @@ def _as_parquet(rows: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class History:
-    """Stored `rows` for an `inbox`. Rows that agree in `together` arrive in one instalment."""
+    """Stored `rows` for an `inbox`. The hash of the columns `split_by` picks an instalment."""
 
     rows: DataFrame
     inbox: str
-    together: tuple[str, ...]
+    split_by: tuple[str, ...]
     deliver: Callable[[DataFrame, str], None] = _as_parquet
 
 
@@ -30,7 +30,7 @@ def backfill(
     """Deliver all rows in instalments, starting the stream for each and letting it run dry."""
     for instalment in range(instalments):
         for history in histories:
-            due = F.pmod(F.xxhash64(*history.together), F.lit(instalments)) == instalment
+            due = F.pmod(F.xxhash64(*history.split_by), F.lit(instalments)) == instalment
             history.deliver(history.rows.where(due), history.inbox)
         query = start()
         try:

@@ -29,7 +29,7 @@ def stream_ingest_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     files = History(
         read_table(spark, data_dir, "faers_csv"),
         scratch_path(spark, "inbox"),
-        together=("file_name",),
+        split_by=("record_id",),
         deliver=lambda archive, inbox: unpack_feed(archive, DRUGS, inbox),
     )
     backfill(partial(jobs.start_feed_ingest, files.inbox, DRUGS, zone), files)
@@ -69,12 +69,13 @@ def stream_serious_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     doses = _history(spark, data_dir, "vaers_vaccines", "vaers_id", "vax_dose_series", "vax_lot")
 
     def start() -> StreamingQuery:
-        cores = spark.sparkContext.defaultParallelism
-        return jobs.start_serious_dose_alerts(events.inbox, doses.inbox, zone, None, cores)
+        return jobs.start_serious_dose_alerts(
+            events.inbox, doses.inbox, zone, state_partitions=spark.sparkContext.defaultParallelism
+        )
 
     backfill(start, events, doses)
     return jobs.serious_dose_alerts(zone)
 
 
-def _history(spark: SparkSession, data_dir: str, table: str, *together: str) -> History:
-    return History(read_table(spark, data_dir, table), scratch_path(spark, "inbox"), together)
+def _history(spark: SparkSession, data_dir: str, table: str, *split_by: str) -> History:
+    return History(read_table(spark, data_dir, table), scratch_path(spark, "inbox"), split_by)
