@@ -9,8 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, expected_table
 from tests.tables import rows_of, staged
-from vigilake.models import faers, vaers
-from vigilake.plans.revisions import DailySummary, ReportStore, apply_revisions, split_log
+from vigilake import cli
+from vigilake.models import faers
+from vigilake.plans.revisions import (
+    ReportStore,
+    apply_revisions,
+    revised_summary,
+    split_log,
+    start_revisions,
+)
 from vigilake.sources.inputs import read_table, read_tables
 from vigilake.sources.tables import Table
 from vigilake.streaming import jobs
@@ -36,19 +43,19 @@ def stop_after(monkeypatch):
 
 def test_revisions_in_reverse_with_a_stop_and_replays(spark, zone, awkward_dir, stop_after):
     events, log = read_tables(spark, awkward_dir, "vaers_events", "vaers_revisions")
-    store, summary = ReportStore(zone), DailySummary(zone)
-    store.start_from(events)
-    summary.start_from(vaers.recode_recovery(events))
+    store, summary = ReportStore(zone), revised_summary(zone)
+    start_revisions(zone, events)
     batches = list(split_log(log, 3).items())[::-1]
     assert sum(rows.count() for _, rows in batches) == log.count()
 
-    stop_after("replace")
+    stop_after("append")
     with pytest.raises(InterruptedError):
-        apply_revisions(store, summary, batches[0][1], batches[0][0])
-    assert rows_of(store.reports()) == rows_of(events)
+        apply_revisions(zone, batches[0][1], batches[0][0])
+    assert_same_table(summary.read().toArrow(), expected_table("daily_vaccine_cases", awkward_dir))
 
-    for batch, rows in [*batches, batches[0], ("whole_log_again", log)]:
-        apply_revisions(store, summary, rows, batch)
+    for batch, rows in [*batches[1:], batches[1], ("whole_log_again", log)]:
+        apply_revisions(zone, rows, batch)
+    start_revisions(zone, events)
     reports, counts = store.reports().toArrow(), summary.read().toArrow()
     assert_same_table(reports, expected_table("merge_event_revisions", awkward_dir))
     assert_same_table(counts, expected_table("refresh_cases_by_date", awkward_dir))
@@ -67,7 +74,7 @@ def failing_once(start, stop_after, method):
 
 
 def test_feed_ingest_loads_each_record_once(zone, tmp_path, stop_after):
-    start = partial(jobs.start_feed_ingest, str(tmp_path), faers.OUTCOMES, zone)
+    start = partial(jobs.start_feed_ingest, faers.OUTCOMES, str(tmp_path), zone)
     # Made-up outcome records; the one with the id x is bad on purpose.
     for name in ("first.csv", "second.csv"):
         (tmp_path / name).write_text("primaryid,caseid,outc_cod\n1,1,DE\n1,1,DE\nx,1,HO\n")
@@ -82,7 +89,7 @@ def test_daily_cases_count_each_report_once(spark, zone, tmp_path, awkward_dir,
     events = History(read_table(spark, awkward_dir, "vaers_events"), str(tmp_path), ("vaers_id",))
     start = partial(jobs.start_daily_cases, events.inbox, zone)
     backfill(failing_once(start, stop_after, "replace"), events, instalments=3)
-    summary, appended = DailySummary(zone).read(), zone.read("adverse_event_std")
+    summary, appended = jobs.daily_cases(zone).read(), zone.read("adverse_event_std")
     assert_same_table(summary.toArrow(), expected_table("daily_vaccine_cases", awkward_dir))
     assert_same_table(appended.toArrow(), expected_table("standardize_events", awkward_dir))
 
@@ -115,3 +122,16 @@ def test_alerts_wait_for_either_side_and_never_repeat(spark, zone, tmp_path):
         (2, None, False),
         (3, None, False),
     ]
+
+
+def test_the_command_line_revises_and_streams_into_one_zone(spark, zone, awkward_dir, tmp_path):
+    events, log = (f"{awkward_dir}/vaers_{table}.parquet" for table in ("events", "revisions"))
+    spark.read.parquet(events).write.parquet(str(tmp_path / "events"))
+    for command in (
+        ["revise", "--start-from", events, "--revisions", log, "--batch", "2019-06-30"],
+        ["stream", "daily-cases", "--inbox", str(tmp_path)],
+    ):
+        assert cli.main([*command, "--zone", zone.path]) == 0
+    revised, streamed = revised_summary(zone).read(), jobs.daily_cases(zone).read()
+    assert_same_table(revised.toArrow(), expected_table("refresh_cases_by_date", awkward_dir))
+    assert_same_table(streamed.toArrow(), expected_table("daily_vaccine_cases", awkward_dir))

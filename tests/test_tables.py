@@ -18,7 +18,7 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, zone):
     first = zone.replace("t", spark.range(3))
     zone.replace("t", zone.read("t").where("id > 0"))
     assert rows_of(zone.read("t")) == [(1,), (2,)]
-    (superseded,) = zone.table("t").superseded_folders()
+    (superseded,) = zone.table("t").superseded_files()
     assert first.count() == spark.read.parquet(superseded).count() == 3
 
 

@@ -1,16 +1,29 @@
-"""The command line: list the queries, run one, or build the warehouse."""
+"""Query, build and update a warehouse of vaccine and drug adverse-event reports."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
+from vigilake.models import faers
 from vigilake.plans.build import build_warehouse
+from vigilake.plans.revisions import apply_revisions, start_revisions
 from vigilake.registry import PACKAGES, all_queries, queries_of
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
+from vigilake.schemas import VAERS_EVENTS, VAERS_REVISIONS
 from vigilake.session import build_session, new_run_id
-from vigilake.sources.zones import Warehouse
+from vigilake.sources.zones import Warehouse, Zone
+from vigilake.streaming import jobs
+
+# Each stream with the subfolders of the inbox that it reads.
+_STREAMS = {
+    "drugs": (partial(jobs.start_feed_ingest, faers.DRUGS), ["drugs"]),
+    "daily-cases": (jobs.start_daily_cases, ["events"]),
+    "latest-cases": (jobs.start_latest_cases, ["demographics"]),
+    "alerts": (jobs.start_serious_dose_alerts, ["events", "vaccines"]),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,6 +55,20 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--year", type=int, default=DEFAULT_SCOPE.year, help="covered by the views")
     build.add_argument("--country", default=DEFAULT_SCOPE.country, help="of drug reports shown")
     build.set_defaults(command=_build)
+
+    revise = commands.add_parser("revise", help="apply revisions to stored vaccine reports")
+    revise.add_argument("--zone", required=True, help="folder of the reports and their summary")
+    revise.add_argument("--start-from", metavar="EVENTS", help="first store these Parquet reports")
+    revise.add_argument("--revisions", required=True, help="Parquet table of revisions")
+    revise.add_argument("--batch", required=True, help="name of the batch; keep it for a retry")
+    revise.set_defaults(command=_revise)
+
+    stream = commands.add_parser("stream", help="keep tables current as files arrive")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder per feed")
+    stream.add_argument("--zone", required=True, help="folder of the tables and their progress")
+    stream.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
+    stream.set_defaults(command=_stream)
     return parser
 
 
@@ -72,3 +99,20 @@ def _build(options: argparse.Namespace) -> int:
         print(source)
         build.summary().orderBy("zone_name", "table_name").show(truncate=False)
     return 0
+
+
+def _revise(options: argparse.Namespace) -> int:
+    spark = build_session()
+    zone = Zone(spark, options.zone)
+    if options.start_from:
+        start_revisions(zone, spark.read.schema(VAERS_EVENTS).parquet(options.start_from))
+    revisions = spark.read.schema(VAERS_REVISIONS).parquet(options.revisions)
+    apply_revisions(zone, revisions, options.batch)
+    return 0
+
+
+def _stream(options: argparse.Namespace) -> int:
+    start, feeds = _STREAMS[options.job]
+    inboxes = (f"{options.inbox}/{feed}" for feed in feeds)
+    start(*inboxes, Zone(build_session(), options.zone), options.interval).awaitTermination()
+    return 0

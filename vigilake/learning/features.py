@@ -50,7 +50,7 @@ def with_features(
     tokens = F.concat(*(F.coalesce(part, F.array()) for part in parts)).alias("_tokens")
     prepared = rows.join(per_row, key, "left").select(*rows.columns, tokens)
     hasher = HashingTF(numFeatures=width, inputCol="_tokens", outputCol="features")
-    return hasher.transform(materialize(prepared, "features")).drop("_tokens")
+    return materialize(hasher.transform(prepared).drop("_tokens"), "features")
 
 
 def age_measures(age: str) -> dict[str, Column]:

@@ -193,12 +193,10 @@ def refresh_cases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily vaccine summary, corrected batch by batch from the revision log."""
     events, log = read_tables(spark, data_dir, "vaers_events", "vaers_revisions")
     zone = Zone.scratch(spark, "revisions")
-    store, summary = revisions.ReportStore(zone), revisions.DailySummary(zone)
-    store.start_from(events)
-    summary.start_from(vaers.recode_recovery(events))
+    revisions.start_revisions(zone, events)
     for batch, rows in revisions.split_log(log, batches=2).items():
-        revisions.apply_revisions(store, summary, rows, batch)
-    return summary.read()
+        revisions.apply_revisions(zone, rows, batch)
+    return revisions.revised_summary(zone).read()
 
 
 def extend_drug_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

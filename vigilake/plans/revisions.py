@@ -7,23 +7,25 @@ come in any order, in any batches and any number of times.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.models.vaers import recode_recovery
 from vigilake.operators.rows import latest_per_key
-from vigilake.reports.vaccines import cases_by_date
-from vigilake.schemas import BIGINT, DATE, VAERS_EVENTS, VAERS_REVISIONS, schema_of
-from vigilake.sources.tables import UpsertTable
+from vigilake.plans.summaries import DailySummary
+from vigilake.schemas import VAERS_EVENTS, VAERS_REVISIONS
+from vigilake.sources.tables import UpsertTable, Write
 from vigilake.sources.zones import Zone
 
-DAILY_SUMMARY = schema_of(date=DATE, cases=BIGINT, deaths=BIGINT, recovered=BIGINT)
-_COUNTS = DAILY_SUMMARY.names[1:]
+_UNREVISED = "unrevised"
+_ORDER = ("revised_at", "revision_id")
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Keep the revision of each report that decides its state."""
-    return latest_per_key(revisions, "vaers_id", ["revised_at", "revision_id"])
+    return latest_per_key(revisions, "vaers_id", _ORDER)
 
 
 class ReportStore:
@@ -33,61 +35,58 @@ class ReportStore:
         self._states = UpsertTable(zone.table(name, VAERS_REVISIONS), "vaers_id", winning_revisions)
 
     def start_from(self, events: DataFrame) -> None:
-        """Replace the content with unrevised reports, which any revision supersedes."""
-        unrevised = ("NULL AS revision_id", "NULL AS revised_at", "false AS withdrawn")
-        self._states.table.replace(events.selectExpr(*unrevised, "*"))
+        """Fill a new store with unrevised reports, which any revision supersedes.
+
+        Once that has been done it is not done again, so a retried job loses no revisions.
+        """
+        table = self._states.table
+        if table.has(_UNREVISED):
+            return
+        if table.current_writes():
+            raise ValueError("the store has already been started from revisions alone")
+        no_revision = ("NULL AS revision_id", "NULL AS revised_at", "false AS withdrawn")
+        table.replace(events.selectExpr(*no_revision, "*"), _UNREVISED)
 
     def merge(self, revisions: DataFrame, batch: str) -> None:
         """Apply a batch of revisions. A merge that is stopped leaves the store as it was."""
         self._states.upsert(revisions, batch)
 
-    def states(self) -> DataFrame:
-        """Return every report's current state, withdrawn or not, with its revision."""
-        return self._states.read()
-
     def reports(self) -> DataFrame:
         """Return the current reports."""
-        return self.states().where("NOT withdrawn").selectExpr(*VAERS_EVENTS.names)
+        return self._states.read().where("NOT withdrawn").selectExpr(*VAERS_EVENTS.names)
 
+    def batches(self) -> list[Write]:
+        """Return the merged batches, oldest first."""
+        return [write for write in self._states.table.history() if write.mode == "append"]
 
-class DailySummary:
-    """Stored counts of cases, deaths and recoveries per onset date, updated by differences."""
+    def change(self, batch: Write, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Return some columns of the reports that a batch names, before it and after it."""
+        before, after = self._states.change(batch, ["vaers_id", *_ORDER, "withdrawn", *columns])
+        return before.where("NOT withdrawn"), after.where("NOT withdrawn")
 
-    def __init__(self, zone: Zone, name: str = "cases_by_date") -> None:
-        self._table = zone.table(name, DAILY_SUMMARY)
 
-    def start_from(self, reports: DataFrame) -> None:
-        """Replace the content with the counts of `reports`, whose `recovd` is a boolean."""
-        self._table.replace(cases_by_date(reports))
+def revised_summary(zone: Zone) -> DailySummary:
+    """Return the daily summary of the zone's `ReportStore`."""
+    return DailySummary(zone, "revised_cases_by_date")
 
-    def update(self, batch: str, added: DataFrame, removed: DataFrame | None = None) -> None:
-        """Count the `added` reports in and the `removed` ones out, once per `batch`."""
-        if self._table.has(batch):
-            return
-        counts = self.read().unionByName(cases_by_date(added))
-        if removed is not None:
-            negated = (f"-{count} AS {count}" for count in _COUNTS)
-            counts = counts.unionByName(cases_by_date(removed).selectExpr("date", *negated))
-        totals = counts.groupBy("date").agg(*(F.sum(count).alias(count) for count in _COUNTS))
-        self._table.replace(totals.where("cases > 0"), batch)
-
-    def read(self) -> DataFrame:
-        """Return the counts as stored."""
-        return self._table.read()
-
-
-def apply_revisions(
-    store: ReportStore, summary: DailySummary, revisions: DataFrame, batch: str
-) -> None:
-    """Merge a batch, and correct the summary by what the batch changed in the revised reports."""
-    counted = ("vaers_id", "revised_at", "revision_id", "withdrawn", "onset_date", "died", "recovd")
-    before = store.states().join(revisions, "vaers_id", "left_semi").selectExpr(*counted)
-    after = winning_revisions(before.unionByName(revisions.selectExpr(*counted)))
-    added, removed = (recode_recovery(rows.where("NOT withdrawn")) for rows in (after, before))
-    # The difference needs the store as it was, so the summary goes first. After a stop in between,
-    # the replayed batch skips the summary and completes the merge.
-    summary.update(batch, added, removed)
+
+def start_revisions(zone: Zone, events: DataFrame) -> None:
+    """Store the unrevised reports and their daily summary, unless the zone has them already."""
+    ReportStore(zone).start_from(events)
+    revised_summary(zone).update(_UNREVISED, recode_recovery(events))
+
+
+def apply_revisions(zone: Zone, revisions: DataFrame, batch: str) -> None:
+    """Merge a batch, and correct the summary by what it changed in the reports that it names.
+
+    The summary catches up on every batch it lacks, such as one whose run stopped after the merge.
+    """
+    store, summary = ReportStore(zone), revised_summary(zone)
     store.merge(revisions, batch)
+    missing = takewhile(lambda merged: not summary.has(merged.label), reversed(store.batches()))
+    for merged in sorted(missing):
+        before, after = store.change(merged, "onset_date", "died", "recovd")
+        summary.update(merged.label, recode_recovery(after), removed=recode_recovery(before))
 
 
 def split_log(revisions: DataFrame, batches: int) -> dict[str, DataFrame]:

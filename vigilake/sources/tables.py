@@ -14,7 +14,7 @@ work. Nothing is ever deleted, and a table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +65,28 @@ class Table:
         """Say whether a write with this label has ever finished."""
         return bool(self._finished_under(label))
 
-    def current_writes(self) -> list[Write]:
-        """Return the finished writes that make up the table now, oldest first."""
+    def history(self) -> list[Write]:
+        """Return all finished writes, oldest first."""
+        return list(filter(self._finished, self._writes()))
+
+    def current_writes(self, before: Write | None = None) -> list[Write]:
+        """Return the writes that make up the table now, or did just `before` another one."""
+        candidates = [write for write in self._writes() if before is None or write < before]
         current = []
-        for write in filter(self._finished, reversed(self._writes())):
+        for write in filter(self._finished, reversed(candidates)):
             current.append(write)
             if write.mode == "replace":
                 break
         return current[::-1]
 
-    def superseded_folders(self) -> list[str]:
-        """Return the folders that a later replacement has made obsolete, for a retention job."""
-        replaced = [write.number for write in self.current_writes() if write.mode == "replace"]
-        return [self.location(w) for w in self._writes() if w.number < max(replaced, default=0)]
+    def superseded_files(self) -> list[str]:
+        """Return patterns for the data files that a replacement has made obsolete.
+
+        A retention job may remove these. The folders and their markers must stay, as they are the
+        record of which batches have been applied.
+        """
+        start = max((w.number for w in self.current_writes() if w.mode == "replace"), default=0)
+        return [f"{self.location(w)}/part-*" for w in self._writes() if w.number < start]
 
     def location(self, write: Write) -> str:
         """Return the folder that holds the Parquet files of one write."""
@@ -144,13 +153,26 @@ class UpsertTable:
         return self.table.replace(self.read())
 
     def read(self) -> DataFrame:
-        """Return one row per key. Only the keys that a pending batch touches are combined."""
-        writes = self.table.current_writes()
-        stored = self.table.read([write for write in writes if write.mode == "replace"])
+        """Return one row per key."""
+        return self._merged(self.table.current_writes(), ["*"])
+
+    def change(self, batch: Write, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Return the rows with a batch's keys as they were before it, and as it left them.
+
+        `columns` must include those that `combine` needs.
+        """
+        upserted = self.table.read([batch]).selectExpr(*columns)
+        earlier = self._merged(self.table.current_writes(before=batch), columns)
+        before = earlier.join(upserted, self._key, "left_semi")
+        return before, self._combine(upserted.unionByName(before))
+
+    def _merged(self, writes: list[Write], columns: Sequence[str]) -> DataFrame:
+        """Fold the appended batches into the stored rows, combining only the keys they touch."""
+        stored = self.table.read([w for w in writes if w.mode == "replace"]).selectExpr(*columns)
         pending = [write for write in writes if write.mode == "append"]
         if not pending:
             return stored
-        changes = self.table.read(pending)
+        changes = self.table.read(pending).selectExpr(*columns)
         touched = stored.join(changes, self._key, "left_semi")
         untouched = stored.join(changes, self._key, "left_anti")
         merged = untouched.unionByName(self._combine(changes.unionByName(touched)))

@@ -20,7 +20,7 @@ from vigilake import schemas
 from vigilake.models import faers, vaers
 from vigilake.operators.repairs import apply_repairs
 from vigilake.operators.rows import latest_per_key
-from vigilake.plans.revisions import DailySummary
+from vigilake.plans.summaries import DailySummary
 from vigilake.schemas import BIGINT, BOOLEAN, DATE, STRING, schema_of
 from vigilake.session import cached, session_settings
 from vigilake.sources.feeds import QUARANTINE, Feed, accepted_rows, read_feed, rejected_records
@@ -63,7 +63,7 @@ def feed_tables(zone: Zone, feed: Feed) -> tuple[Table, Table]:
 
 
 def start_feed_ingest(
-    inbox: str, feed: Feed, zone: Zone, interval: str | None = None
+    feed: Feed, inbox: str, zone: Zone, interval: str | None = None
 ) -> StreamingQuery:
     """Validate arriving CSV files, and append their repaired rows and their rejected records."""
     staging, quarantine = feed_tables(zone, feed)
@@ -78,9 +78,14 @@ def start_feed_ingest(
     return _for_each_batch(arriving, load, zone, f"ingest_{feed.name}", interval)
 
 
+def daily_cases(zone: Zone) -> DailySummary:
+    """Return the summary that `start_daily_cases` keeps current."""
+    return DailySummary(zone, "cases_by_date")
+
+
 def start_daily_cases(inbox: str, zone: Zone, interval: str | None = None) -> StreamingQuery:
-    """Append arriving vaccine reports to `adverse_event_std`, and update the `DailySummary`."""
-    events, summary = zone.table("adverse_event_std", vaers.STANDARD_EVENT), DailySummary(zone)
+    """Append arriving vaccine reports to `adverse_event_std`, and update `daily_cases`."""
+    events, summary = zone.table("adverse_event_std", vaers.STANDARD_EVENT), daily_cases(zone)
 
     def count(reports: DataFrame, batch: str) -> None:
         stored = events.append(reports, batch)

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.models.faers import DRUGS
 from vigilake.models.faers_repairs import UNKNOWN_INGREDIENT
-from vigilake.plans.revisions import DailySummary
 from vigilake.session import scratch_path
 from vigilake.sources.archive import unpack_feed, with_delivered_names
 from vigilake.sources.inputs import read_table
@@ -32,7 +31,7 @@ def stream_ingest_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
         split_by=("record_id",),
         deliver=lambda archive, inbox: unpack_feed(archive, DRUGS, inbox),
     )
-    backfill(partial(jobs.start_feed_ingest, files.inbox, DRUGS, zone), files)
+    backfill(partial(jobs.start_feed_ingest, DRUGS, files.inbox, zone), files)
     staging, quarantine = (table.read() for table in jobs.feed_tables(zone, DRUGS))
     return (
         with_delivered_names(staging.unionByName(quarantine, allowMissingColumns=True), files.rows)
@@ -51,7 +50,7 @@ def stream_cases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = Zone.scratch(spark, "vaers_modeled")
     events = _history(spark, data_dir, "vaers_events", "vaers_id")
     backfill(partial(jobs.start_daily_cases, events.inbox, zone), events)
-    return DailySummary(zone).read()
+    return jobs.daily_cases(zone).read()
 
 
 def stream_latest_case(spark: SparkSession, data_dir: str) -> DataFrame:
