@@ -114,11 +114,11 @@ def test_splitting_never_cuts_a_record(spark, tmp_path, zone, line_end):
     assert (in_parts.rows.count(), in_parts.rejected.count()) == (303, 0)
 
 
-def test_a_long_archived_file_is_unpacked_in_parts(spark, tmp_path, zone, monkeypatch):
+def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path, zone, monkeypatch):
     monkeypatch.setattr(archive, "RECORDS_PER_PART", 4)
     place = {"feed": "outcomes", "file_name": "long.csv"}
     records = (place | {"record_id": n, "record_no": n, "csv_text": f"{n},1,DE"} for n in range(11))
-    archive.unpack_feed(staged(spark, "faers_csv", *records), faers.OUTCOMES, str(tmp_path))
+    archive.restore_files(staged(spark, "faers_csv", *records), faers.OUTCOMES, str(tmp_path))
     assert len(list(tmp_path.rglob("part-*"))) == 3
     loaded = load_feed(str(tmp_path), faers.OUTCOMES, zone).rows
     assert rows_of(loaded, "primaryid") == [(n,) for n in range(1, 11)]

@@ -167,12 +167,12 @@ def fill_unknown_codes(vaccinations: DataFrame) -> DataFrame:
 def report_symptoms(symptoms: DataFrame) -> DataFrame:
     """The distinct (`vaers_id`, `symptom`) pairs over all five slots and all overflow rows."""
     listed = symptoms.select("vaers_id", F.explode(F.array(*SYMPTOM_SLOTS)).alias("symptom"))
-    return listed.where("symptom IS NOT NULL").distinct()
+    return listed.dropna().distinct()
 
 
 def report_types(doses: DataFrame) -> DataFrame:
     """The distinct (`vaers_id`, `vax_type`) pairs."""
-    return doses.select("vaers_id", "vax_type").where("vax_type IS NOT NULL").distinct()
+    return doses.select("vaers_id", "vax_type").dropna().distinct()
 
 
 SOURCE = Source(

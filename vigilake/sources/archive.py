@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize, run_together
 from vigilake.sources.feeds import Feed, unloadable_records
 
-# A file with quoted line breaks is read by a single task, so a long one is unpacked in parts.
+# A file with quoted line breaks is read by a single task, so a long one is restored in parts.
 RECORDS_PER_PART = 100_000
 
 
@@ -21,8 +21,30 @@ def feed_records(archive: DataFrame, feed: Feed) -> DataFrame:
     return archive.where(F.col("feed") == feed.name).where("record_no != 0")
 
 
-def unpack_feed(archive: DataFrame, feed: Feed, folder: str) -> None:
-    """Add the archived files of one feed to `folder`, as CSV files with a header row each."""
+def find_rejected(archive: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Say where each record that cannot load stands, and why, without loading anything."""
+    rejected = union_all(unloadable_records(feed_records(archive, feed), feed) for feed in feeds)
+    return rejected.selectExpr("feed", "* EXCEPT (feed, csv_text)")
+
+
+def unpack_delivery(archive: DataFrame, feeds: Sequence[Feed], folder: str) -> str:
+    """Write the records as a delivery to load again, and return its `folder`.
+
+    Each feed gets a subfolder of evenly sized CSV files, whatever files its records came in.
+    """
+    first_of_task = F.expr("monotonically_increasing_id() = bigint(spark_partition_id()) << 33")
+
+    def unpack(feed: Feed) -> None:
+        records = feed_records(archive, feed).hint("rebalance", "record_id")
+        lines = records.select(_csv_lines(feed, first_of_task))
+        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{feed.name}")
+
+    run_together(archive.sparkSession, {feed.name: partial(unpack, feed) for feed in feeds})
+    return folder
+
+
+def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
+    """Add a feed's records to `folder` as CSV files that `with_delivered_names` can tell apart."""
     records = feed_records(archive, feed)
     long_files = (
         records.groupBy("file_name")
@@ -33,17 +55,14 @@ def unpack_feed(archive: DataFrame, feed: Feed, folder: str) -> None:
     part = F.concat_ws(
         "-",
         F.expr("regexp_replace(right(file_name, 100), '[^A-Za-z0-9_.]', '_')"),
-        F.expr("pmod(xxhash64(record_id), parts)"),
+        F.expr("pmod(hash(record_id), parts)"),
         F.md5("file_name"),
     )
     in_part = Window.partitionBy("delivered").orderBy("record_no", "record_id")
-    header = F.when(F.row_number().over(in_part) == 1, ",".join(feed.schema.names))
-    # CSV readers skip a blank line, so an empty record is written as one quoted empty field.
-    record = F.expr("""if(csv_text = '', '""', csv_text)""")
     (
         records.join(materialize(long_files, "long_files"), "file_name", "left")
         .withColumn("delivered", part)
-        .select("delivered", F.concat_ws("\n", header, record))
+        .select("delivered", _csv_lines(feed, F.row_number().over(in_part) == 1))
         .write.partitionBy("delivered")
         .option("maxRecordsPerFile", 0)
         .mode("append")
@@ -51,23 +70,15 @@ def unpack_feed(archive: DataFrame, feed: Feed, folder: str) -> None:
     )
 
 
-def unpack_delivery(archive: DataFrame, feeds: Sequence[Feed], folder: str) -> str:
-    """Lay an archive out as it was delivered, one subfolder per feed, and return `folder`."""
-    run_together(
-        archive.sparkSession,
-        {feed.name: partial(unpack_feed, archive, feed, f"{folder}/{feed.name}") for feed in feeds},
-    )
-    return folder
-
-
 def with_delivered_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
-    """Add the archived `file_name` to rows whose `source_file` was unpacked from `archive`."""
+    """Add the archived `file_name` to rows whose `source_file` was restored from `archive`."""
     names = archive.select("file_name").distinct().withColumn("_file", F.md5("file_name"))
-    unpacked_from = F.right(F.split_part("source_file", F.lit("/"), F.lit(-2)), F.lit(32))
-    return rows.withColumn("_file", unpacked_from).join(names, "_file", "left").drop("_file")
+    restored_from = F.right(F.split_part("source_file", F.lit("/"), F.lit(-2)), F.lit(32))
+    return rows.withColumn("_file", restored_from).join(names, "_file", "left").drop("_file")
 
 
-def find_rejected(archive: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Say where each record that cannot load stands, and why, without loading anything."""
-    rejected = union_all(unloadable_records(feed_records(archive, feed), feed) for feed in feeds)
-    return rejected.selectExpr("feed", "* EXCEPT (feed, csv_text)")
+def _csv_lines(feed: Feed, opens_file: Column) -> Column:
+    """Return a record's text, after a header row if the record is the first of its file."""
+    # CSV readers skip a blank line, so an empty record is written as one quoted empty field.
+    record = F.expr("""if(csv_text = '', '""', csv_text)""")
+    return F.concat_ws("\n", F.when(opens_file, ",".join(feed.schema.names)), record)

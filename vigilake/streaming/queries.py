@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.models.faers import DRUGS
 from vigilake.models.faers_repairs import UNKNOWN_INGREDIENT
 from vigilake.session import scratch_path
-from vigilake.sources.archive import unpack_feed, with_delivered_names
+from vigilake.sources.archive import restore_files, with_delivered_names
 from vigilake.sources.inputs import read_table
 from vigilake.sources.zones import Zone
 from vigilake.streaming import jobs
@@ -29,7 +29,7 @@ def stream_ingest_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "faers_csv"),
         scratch_path(spark, "inbox"),
         split_by=("record_id",),
-        deliver=lambda archive, inbox: unpack_feed(archive, DRUGS, inbox),
+        deliver=lambda archive, inbox: restore_files(archive, DRUGS, inbox),
     )
     backfill(partial(jobs.start_feed_ingest, DRUGS, files.inbox, zone), files)
     staging, quarantine = (table.read() for table in jobs.feed_tables(zone, DRUGS))
