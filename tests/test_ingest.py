@@ -115,10 +115,11 @@ def test_splitting_never_cuts_a_record(spark, tmp_path, zone, line_end):
 
 
 def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path, zone, monkeypatch):
-    monkeypatch.setattr(archive, "RECORDS_PER_PART", 4)
-    place = {"feed": "outcomes", "file_name": "long.csv"}
-    records = (place | {"record_id": n, "record_no": n, "csv_text": f"{n},1,DE"} for n in range(11))
+    monkeypatch.setattr(archive, "RECORDS_PER_PART", 300)
+    place = {"feed": "outcomes", "file_name": "long.csv", "record_no": 1}
+    records = (place | {"record_id": n, "csv_text": f"{n},1,DE"} for n in range(900))
     archive.restore_files(staged(spark, "faers_csv", *records), faers.OUTCOMES, str(tmp_path))
-    assert len(list(tmp_path.rglob("part-*"))) == 3
+    sizes = [len(part.read_text().splitlines()) for part in tmp_path.rglob("part-*")]
+    assert sizes == pytest.approx([300] * 3, rel=0.2)
     loaded = load_feed(str(tmp_path), faers.OUTCOMES, zone).rows
-    assert rows_of(loaded, "primaryid") == [(n,) for n in range(1, 11)]
+    assert rows_of(loaded, "primaryid") == [(n,) for n in range(900)]

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from vigilake.functions.aggregates import total
 from vigilake.operators.joins import count_by_key
 from vigilake.operators.rows import fingerprints
 
@@ -25,7 +26,8 @@ def check_primary_key(name: str, rows: DataFrame, key: str) -> DataFrame:
         F.expr("count(*) AS size"),
         F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0) AS keys"),
     )
-    return _report(words, [(name, "pk", "sum(size)", "sum(size - keys)")])
+    surplus = total(F.col("size") - F.col("keys"))
+    return _report(words, [_check(name, "pk", total("size"), surplus)])
 
 
 def check_keys(
@@ -35,40 +37,41 @@ def check_keys(
 
     Check `fk_<key>` counts the child rows whose key is null or has no parent.
     """
-    counts = count_by_key({name: rows, **children}, [key])
-    keyed = f"{key} IS NOT NULL AND `{name}` > 0"
-    checks = [(name, "pk", f"sum(`{name}`)", f"sum(`{name}`) - count_if({keyed})")]
-    checks += [
-        (child, f"fk_{key}", f"sum(`{child}`)", f"sum(if({keyed}, 0, `{child}`))")
-        for child in children
-    ]
-    return _report(counts, checks)
+    is_parent_key = F.isnotnull(key) & (F.col(name) > 0)
+    checks = [_check(name, "pk", total(name), total(name) - F.count_if(is_parent_key))]
+    for child in children:
+        checks.append(_check(child, f"fk_{key}", total(child), total(child, where=~is_parent_key)))
+    return _report(count_by_key({name: rows, **children}, [key]), checks)
 
 
 def check_duplicates(name: str, rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Count the rows that repeat another in all columns but those in `ignore`."""
     hashed = fingerprints(rows.drop(*ignore))
     copies = hashed.groupBy(*hashed.columns).count()
-    return _report(copies, [(name, "duplicates", "sum(count)", "sum(count - 1)")])
+    return _report(copies, [_check(name, "duplicates", total("count"), total(F.col("count") - 1))])
 
 
 def check_rows_kept(name: str, rows: DataFrame, source: DataFrame) -> DataFrame:
     """Count the rows that were lost in deriving `rows` from `source`."""
     sizes = count_by_key({"kept": rows, "given": source}, [])
-    return _report(sizes, [(name, "rows_kept", "sum(kept)", "sum(given - kept)")])
+    kept = total("kept")
+    return _report(sizes, [_check(name, "rows_kept", kept, total("given") - kept)])
 
 
-def check_conditions(name: str, rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:
-    """Count the rows that meet each of the named SQL conditions."""
-    checks = [(name, check, "count(*)", f"count_if({sql})") for check, sql in faults.items()]
+def check_conditions(name: str, rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Count the rows that meet each of the named conditions."""
+    checks = [_check(name, check, F.count("*"), F.count_if(test)) for check, test in faults.items()]
     return _report(rows, checks)
 
 
-def _report(rows: DataFrame, checks: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Aggregate once for all checks, each a table, a name, and SQL for its size and violations."""
-    results = ", ".join(
-        f"struct('{table}' AS table_name, '{check}' AS check_name, "
-        f"coalesce({size}, 0) AS row_count, coalesce({violations}, 0) AS violations)"
-        for table, check, size, violations in checks
+def _check(table: str, check: str, row_count: Column, violations: Column) -> Column:
+    return F.struct(F.lit(table), F.lit(check), row_count, violations)
+
+
+def _report(rows: DataFrame, checks: Sequence[Column]) -> DataFrame:
+    """Compute the aggregates of all checks in one pass over `rows`, and give each a row."""
+    return (
+        rows.select(F.inline(F.array(*checks)))
+        .toDF("table_name", "check_name", "row_count", "violations")
+        .selectExpr("*", "violations = 0 AS passed")
     )
-    return rows.selectExpr(f"inline(array({results}))").selectExpr("*", "violations = 0 AS passed")

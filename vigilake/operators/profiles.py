@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.functions.aggregates import total
 from vigilake.operators.joins import count_by_key
 from vigilake.operators.keys import with_dense_key
 from vigilake.operators.rows import fingerprints, small_table, union_all
@@ -33,18 +34,15 @@ def preview(tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
 def profile_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Say in one row whether `key` could be the primary key, and whether whole rows repeat."""
     hashed = fingerprints(rows, *key)
-    per_key = (
-        hashed.groupBy(*hashed.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*key)
-        .agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _variants"))
+    per_row = hashed.groupBy(*hashed.columns).agg(F.count("*").alias("_copies"))
+    per_key = per_row.groupBy(*key).agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
     )
-    has_null = " OR ".join(f"{column} IS NULL" for column in key)
-    return per_key.selectExpr(
-        "coalesce(sum(_rows), 0) AS row_count",
-        f"coalesce(sum(if({has_null}, _rows, 0)), 0) AS null_keys",
-        f"count_if(NOT ({has_null})) AS distinct_keys",
-        "coalesce(sum(_variants), 0) AS distinct_rows",
+    return per_key.agg(
+        total("_rows").alias("row_count"),
+        total("_rows", where=_any_null(key)).alias("null_keys"),
+        F.count_if(~_any_null(key)).alias("distinct_keys"),
+        total("_variants").alias("distinct_rows"),
     ).selectExpr(
         "*", "distinct_keys = row_count AS key_passed", "distinct_rows = row_count AS rows_passed"
     )
@@ -56,22 +54,21 @@ def profile_relations(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     The size of each join comes from counts per key, so no join is ever built.
     """
 
-    def relation(left: str, right: str) -> str:
-        matched = f"{key} IS NOT NULL AND {left} > 0 AND {right} > 0"
-        sides = {"left": left, "right": right}.items()
-        measures = [
-            f"'{left}_{right}' AS relation",
-            *(f"coalesce(sum({rows}), 0) AS {side}_rows" for side, rows in sides),
-            *(f"count_if({key} IS NOT NULL AND {rows} > 0) AS {side}_keys" for side, rows in sides),
-            *(
-                f"coalesce(sum(if({matched}, 0, {rows})), 0) AS {side}_unmatched"
-                for side, rows in sides
-            ),
-            f"coalesce(sum(if({matched}, {left} * {right}, 0)), 0) AS join_rows",
-        ]
-        return f"struct({', '.join(measures)})"
-
-    relations = ", ".join(relation(left, right) for left, right in combinations(tables, 2))
+    def relation(left: str, right: str) -> Column:
+        on_left = F.isnotnull(key) & (F.col(left) > 0)
+        on_right = F.isnotnull(key) & (F.col(right) > 0)
+        return F.struct(
+            F.lit(f"{left}_{right}").alias("relation"),
+            total(left).alias("left_rows"),
+            total(right).alias("right_rows"),
+            F.count_if(on_left).alias("left_keys"),
+            F.count_if(on_right).alias("right_keys"),
+            total(left, where=~on_right).alias("left_unmatched"),
+            total(right, where=~on_left).alias("right_unmatched"),
+            total(F.col(left) * F.col(right), where=on_left).alias("join_rows"),
+        )
+
+    relations = F.array(*(relation(left, right) for left, right in combinations(tables, 2)))
     left_unique, right_unique = F.expr("left_rows = left_keys"), F.expr("right_rows = right_keys")
     kind = (
         F.when(left_unique & right_unique, "1-1")
@@ -79,18 +76,16 @@ def profile_relations(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
         .when(right_unique, "N-1")
         .otherwise("M-N")
     )
-    profile = count_by_key(tables, [key]).selectExpr(f"inline(array({relations}))")
-    return profile.withColumn("relationship", kind)
+    return count_by_key(tables, [key]).select(F.inline(relations)).withColumn("relationship", kind)
 
 
 def orphan_keys(
     parent: DataFrame, children: Mapping[str, DataFrame], key: Sequence[str]
 ) -> DataFrame:
     """Return each `child_table`'s key values that no parent has, with their `orphan_rows`."""
-    has_null = " OR ".join(f"{column} IS NULL" for column in key)
     return (
         count_by_key({"_parent": parent, **children}, key)
-        .where(f"_parent = 0 OR {has_null}")
+        .where((F.col("_parent") == 0) | _any_null(key))
         .unpivot(list(key), list(children), "child_table", "orphan_rows")
         .where("orphan_rows > 0")
     )
@@ -122,3 +117,7 @@ def value_domains(*tables: DataFrame) -> DataFrame:
         f"coalesce({as_text}) AS value_text",
         "row_count",
     )
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))

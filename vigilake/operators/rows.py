@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +17,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables with the same column names, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeats. With `pad`, missing columns become null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=pad), parts)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

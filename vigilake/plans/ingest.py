@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.aggregates import total
 from vigilake.operators.repairs import apply_repairs, confirm_repaired, repair_log
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize, new_run_id, run_together, scratch_path
@@ -85,31 +86,25 @@ def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
     `details` adds any of `repaired` (rows changed), `null_values` (empty cells) and `distinct_ids`
     (values of the first column, which is the report id in every feed).
     """
-    wanted = ("loaded", "rejected", *details)
     counts = []
-
-    def count(feed: str, rows: DataFrame | None, **aggregates: str) -> None:
-        pairs = ", ".join(f"'{name}', {sql}" for name, sql in aggregates.items() if name in wanted)
-        if rows is not None and pairs:
-            totals = rows.selectExpr(f"explode(map({pairs})) AS (measure, amount)")
-            counts.append(totals.selectExpr(f"'{feed}' AS feed", "*"))
-
     for feed, load in loads.items():
-        columns = load.rows.columns
-        count(
-            feed,
-            load.rows,
-            loaded="count(*)",
-            null_values=f"sum({' + '.join(f'int({column} IS NULL)' for column in columns)})",
-            distinct_ids=f"count(DISTINCT {columns[0]})",
-        )
-        count(feed, load.rejected, rejected="count(*)")
-        count(feed, load.repaired, repaired="count(*)")
+        name = f"'{feed}' AS feed"
+        nulls = " + ".join(f"int({column} IS NULL)" for column in load.rows.columns)
+        of_rows = {
+            "null_values": f"sum({nulls})",
+            "distinct_ids": f"count(DISTINCT {load.rows.columns[0]})",
+        }
+        wanted = (f"{sql} AS {detail}" for detail, sql in of_rows.items() if detail in details)
+        counts.append(load.rows.selectExpr(name, "count(*) AS loaded", "0L AS repaired", *wanted))
+        counts.append(load.rejected.selectExpr(name, "count(*) AS rejected"))
+        if "repaired" in details and load.repaired is not None:
+            counts.append(load.repaired.selectExpr(name, "count(*) AS repaired"))
+    measures = ("loaded", "rejected", *details)
     return (
-        union_all(counts)
+        union_all(counts, pad=True)
         .groupBy("feed")
-        .agg(*(F.expr(f"sum(if(measure = '{name}', amount, 0)) AS {name}") for name in wanted))
-        .selectExpr("feed", "loaded + rejected AS records", *wanted)
+        .agg(*(total(measure).alias(measure) for measure in measures))
+        .selectExpr("feed", "loaded + rejected AS records", *measures)
     )
 
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.functions.aggregates import total
 from vigilake.models import faers, vaers
 from vigilake.models.entities import Source, write_entities
 from vigilake.operators.rows import union_all
@@ -137,17 +138,12 @@ def publish_vaers_views(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     modeled = _write_view_tables(warehouse, data_dir, vaers.SOURCE)
     published = views.publish_vaccine_views(modeled, warehouse.zone("reporting"))
-    return union_all(
-        view.selectExpr(
-            f"'{name}' AS view_name",
-            f"CAST({view.columns[0]} AS STRING) AS label",
-            *(
-                measure if measure in view.columns else f"CAST(NULL AS BIGINT) AS {measure}"
-                for measure in ("cases", "deaths", "recovered")
-            ),
-        )
+    labelled = (
+        view.selectExpr(f"'{name}' AS view_name", f"string({view.columns[0]}) AS label", "*")
         for name, view in published.items()
     )
+    stacked = union_all(labelled, pad=True)
+    return stacked.select("view_name", "label", "cases", "deaths", "recovered")
 
 
 def publish_cross_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,19 +155,16 @@ def publish_cross_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reporting = warehouse.zone("reporting")
     published = views.publish_comparison_views(modeled["faers"], modeled["vaers"], reporting)
-    return union_all(
-        view.selectExpr(
-            f"'{name}' AS view_name",
-            "count(*) AS row_count",
-            *(
-                f"coalesce(sum({measure}), 0) AS {measure}"
-                if measure in view.columns
-                else f"CAST(NULL AS BIGINT) AS {measure}"
-                for measure in ("drug_cases", "vaccine_cases", "drug_death", "vaccine_death")
-            ),
+    measures = ("drug_cases", "vaccine_cases", "drug_death", "vaccine_death")
+    control_totals = (
+        view.agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            *(total(measure).alias(measure) for measure in measures if measure in view.columns),
         )
         for name, view in published.items()
     )
+    return union_all(control_totals, pad=True)
 
 
 def unified_cases(spark: SparkSession, data_dir: str) -> DataFrame:

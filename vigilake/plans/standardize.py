@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.literals import sql_text
 from vigilake.models import vaers
 from vigilake.operators.audits import check_conditions, check_keys, check_primary_key
 from vigilake.operators.rows import union_all
@@ -40,7 +39,7 @@ def standardize_events(adverse_events: DataFrame, zone: Zone, snapshot_root: str
     table = zone.replace(name, stages["flags"], schema=vaers.STANDARD_EVENT)
 
     strays = {
-        f"known_{column}": f"{column} NOT IN ({', '.join(map(sql_text, codes))})"
+        f"known_{column}": ~F.col(column).isin(*codes)
         for column, codes in vaers.LETTER_CODES.items()
     }
     checks = [
