@@ -91,6 +91,12 @@ def test_types_are_inferred_from_every_value(spark, tmp_path, zone):
     assert load_feed(str(tmp_path), feed, zone).rows.count() == 2001
 
 
+def test_inference_needs_a_header(spark, tmp_path):
+    (tmp_path / "a.csv").touch()
+    with pytest.raises(ValueError, match="need a header"):
+        infer_feed(spark, str(tmp_path), "t", vaers.DIALECT)
+
+
 def test_inferred_load_equals_the_declared_one_on_the_sample(spark, sample_dir):
     inferred = csv_load_infer(spark, sample_dir).toArrow()
     assert_same_table(inferred, expected_table("load_vaers_vaccines", sample_dir))

@@ -44,6 +44,15 @@ def test_odds_ratios_leave_the_penalised_loss_no_slope(spark, data_dir):
     assert slope.abs().max() < 1e-7
 
 
+def test_both_solvers_find_the_same_odds(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "vaers_events", "vaers_vaccines")
+    newton, lbfgs = (
+        dict(rows_of(death_odds(*tables, max_newton_terms=limit), "term", "odds_ratio"))
+        for limit in (100, 0)
+    )
+    assert lbfgs == pytest.approx(newton, rel=1e-5)
+
+
 def test_odds_converge_when_a_term_separates_the_deaths(spark):
     events = [{"vaers_id": i, "died": i < 40} for i in range(4000)]
     doses = staged(spark, "vaers_vaccines", *({"vaers_id": i, "vax_type": "X"} for i in range(40)))

@@ -2,12 +2,15 @@
 
 All terms are 0 or 1, so reports with equal terms are fitted as one weighted row. Newton's method
 then needs only a few passes, each a Spark aggregate, and unlike a gradient method it finds the
-coefficient of a rare vaccine type as precisely as that of a common one.
+coefficient of a rare vaccine type as precisely as that of a common one. Its Hessian has a cell for
+every two terms, so beyond a set number of terms MLlib's L-BFGS takes over.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,9 @@ _MAX_PASSES = 100
 _LAST_STEP = 1e-5
 
 
-def death_odds(events: DataFrame, doses: DataFrame, penalty: float = 1.0) -> DataFrame:
+def death_odds(
+    events: DataFrame, doses: DataFrame, penalty: float = 1.0, max_newton_terms: int = 500
+) -> DataFrame:
     """Odds ratios of death for sex, age, current illness and each vaccine type.
 
     The fit minimises the summed log loss plus `penalty` / 2 times the squared coefficients other
@@ -41,10 +46,12 @@ def death_odds(events: DataFrame, doses: DataFrame, penalty: float = 1.0) -> Dat
 
     rows = []
     if 0 < deaths[INTERCEPT] < reports[INTERCEPT]:
-        start = np.zeros(len(reports))
-        start[0] = np.log(deaths[INTERCEPT] / (reports[INTERCEPT] - deaths[INTERCEPT]))
-        odds = np.exp(_fit(patterns, list(reports), start, penalty))
-        rows = list(zip(reports, reports.values(), odds))
+        if len(reports) <= max_newton_terms:
+            base_odds = deaths[INTERCEPT] / (reports[INTERCEPT] - deaths[INTERCEPT])
+            weights = _fit_by_newton(patterns, list(reports), base_odds, penalty)
+        else:
+            weights = _fit_by_lbfgs(patterns, list(reports), penalty / reports[INTERCEPT])
+        rows = list(zip(reports, reports.values(), np.exp(weights)))
     return small_table(events.sparkSession, rows, ODDS_RATIOS)
 
 
@@ -73,14 +80,31 @@ def _patterns(events: DataFrame, doses: DataFrame, tests: dict[str, Column]) ->
     )
 
 
-def _fit(patterns: DataFrame, terms: list[str], start: np.ndarray, penalty: float) -> np.ndarray:
-    """Run Newton's method from `start`, halving any step that makes the objective worse."""
+def _fit_by_lbfgs(patterns: DataFrame, terms: list[str], penalty_per_report: float) -> np.ndarray:
+    """Fit with MLlib, where a pattern is one weighted row for its deaths and one for the rest."""
+    outcomes = "stack(2, 1D, deaths, 0D, reports - deaths) AS (label, weight)"
+    encoder = CountVectorizerModel.from_vocabulary(terms[1:], "terms", "features")
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=penalty_per_report,
+        standardization=False,
+        maxIter=1000,
+        tol=1e-12,
+    ).fit(encoder.transform(patterns.selectExpr("terms", outcomes)))
+    return np.r_[model.intercept, model.coefficients.toArray()]
+
+
+def _fit_by_newton(
+    patterns: DataFrame, terms: list[str], base_odds: float, penalty: float
+) -> np.ndarray:
+    """Start from the overall odds, and halve any step that makes the objective worse."""
     names = F.lit(terms)
     indexed = patterns.withColumn(
         "terms", F.transform("terms", lambda term: F.array_position(names, term).cast("int") - 1)
     )
     ridge = np.r_[0, np.full(len(terms) - 1, penalty)]
-    best, lowest, step = start, np.inf, np.zeros(len(terms))
+    best = np.r_[np.log(base_odds), np.zeros(len(terms) - 1)]
+    lowest, step = np.inf, np.zeros(len(terms))
     for _ in range(_MAX_PASSES):
         trial = best + step
         loss, gradient, hessian = _log_loss(indexed, trial)

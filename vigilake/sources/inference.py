@@ -62,8 +62,8 @@ def infer_feed(
     """Describe the CSV files below `folder`: names from a header, types from all values."""
     header = spark.read.options(**READER_OPTIONS).csv(folder).columns
     names = [re.sub(r"[^a-z0-9]+|^(?=[0-9])", "_", field.lower()) for field in header]
-    if len(set(names)) < len(names):
-        raise ValueError(f"the header of {folder} names a column twice: {header}")
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"the files in {folder} need a header of distinct names, not {header}")
     untyped = Feed(name, schema_of(**dict.fromkeys(names, STRING)), dialect)
     rows = accepted_rows(read_feed(spark.read, folder, untyped), untyped)
     fields = rows.selectExpr("posexplode(array(*)) AS (position, field)")
