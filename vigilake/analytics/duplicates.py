@@ -31,13 +31,24 @@ def linked_cases(demographics: DataFrame) -> DataFrame:
 
 def duplicate_groups(demographics: DataFrame) -> DataFrame:
     """Group the reports that are joined by any chain of shared case ids and numbers."""
-    members = demographics.join(linked_cases(demographics), "caseid", "left").selectExpr(
-        "primaryid", "caseid", "coalesce(component, caseid) AS component"
+    cases = materialize(
+        demographics.groupBy("caseid")
+        .agg(F.min("primaryid").alias("first_report"), F.count("*").alias("reports"))
+        .join(linked_cases(demographics), "caseid", "left")
+        .withColumn("component", F.coalesce("component", "caseid")),
+        "cases",
     )
-    groups = members.groupBy("component").agg(
-        F.min("primaryid").alias("group_id"),
-        F.count("*").alias("group_reports"),
-        F.count_distinct("caseid").alias("group_cases"),
+    groups = cases.groupBy("component").agg(
+        F.min("first_report").alias("group_id"),
+        F.sum("reports").alias("group_reports"),
+        F.count("*").alias("group_cases"),
+    )
+    # Most reports are alone and need no lookup. Read back from storage, the other groups let
+    # adaptive execution split a giant one in the join.
+    grouped = cases.join(materialize(groups.where("group_reports > 1"), "groups"), "component")
+    return demographics.join(grouped, "caseid", "left").selectExpr(
+        "primaryid",
+        "coalesce(group_id, primaryid) AS group_id",
+        "coalesce(group_reports, 1) AS group_reports",
+        "coalesce(group_cases, 1) AS group_cases",
     )
-    # Read back from storage, the groups let adaptive execution split a giant one in the join.
-    return members.join(materialize(groups, "groups"), "component").drop("component", "caseid")

@@ -13,7 +13,7 @@ from vigilake.functions.text import says_something
 from vigilake.learning.features import age_measures, with_features
 from vigilake.models.faers import PRIMARY_SUSPECT, with_outcome_flags
 from vigilake.models.faers_repairs import repair_demographics
-from vigilake.models.vaers import report_symptoms
+from vigilake.models.vaers import report_symptoms, report_types
 
 HOLD_OUT_EVERY = 5
 
@@ -85,10 +85,10 @@ def hospital_days(
     measures["old_and_ill"] = F.when(F.col("ill"), measures["past_50"])
     measures["not_recovered"] = F.col("recovd") == "N"
     measures.update({flag: F.col(flag) for flag in ("ill", *_SEVERITY_FLAGS)})
-    given, felt = (rows.join(stays, "vaers_id", "left_semi") for rows in (doses, symptoms))
+    of_all_reports = {"types": report_types(doses), "symptoms": report_symptoms(symptoms)}
     terms = {
-        "types": given.selectExpr("vaers_id", "vax_type AS term"),
-        "symptoms": report_symptoms(felt).withColumnRenamed("symptom", "term"),
+        kind: listed.toDF("vaers_id", "term").join(stays, "vaers_id", "left_semi")
+        for kind, listed in of_all_reports.items()
     }
     # At this width the regression needs only one pass over the rows.
     examples = with_features(stays, "vaers_id", measures, terms, width=1 << 10)

@@ -109,10 +109,9 @@ def manufacturer(doses: DataFrame) -> DataFrame:
     return extract_dimension(doses.select("vax_manu"), "manu_id")
 
 
-def distinct_doses(doses: DataFrame, *carried: str) -> DataFrame:
+def distinct_doses(doses: DataFrame) -> DataFrame:
     """The doses of each report, where those that differ only in lot or dose number are one."""
-    dose = ("vaers_id", "vax_name", "vax_manu", "vax_route", "vax_site")
-    return doses.select(*dose, *carried).distinct()
+    return doses.select("vaers_id", "vax_name", "vax_manu", "vax_route", "vax_site").distinct()
 
 
 def vaccination(

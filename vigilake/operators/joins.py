@@ -84,16 +84,18 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: list[str], slice_rows: int)
     """
     rate = min(_PROBES_PER_SLICE / slice_rows, 1.0)
     sides = {"_left": left, "_right": right}
-    probes = {side: rows.select(*on).sample(rate, seed=0) for side, rows in sides.items()}
+    # As a struct the key gets a shuffle of its own, so Spark may split a skewed join in an input.
+    key = F.struct(*on).alias("_key")
+    probes = {side: rows.select(key).sample(rate, seed=0) for side, rows in sides.items()}
     slices = (
         f"least(greatest(ceil({side} / {rate * slice_rows}D), 1), {_MAX_SLICES}) AS {side}_slices"
         for side in probes
     )
     return (
-        count_by_key(probes, on)
-        .dropna(subset=on)
+        count_by_key(probes, ["_key"])
         .where(f"greatest(_left, 1D) * greatest(_right, 1D) > {(rate * slice_rows) ** 2}")
-        .selectExpr(*on, *slices)
+        .selectExpr("_key.*", *slices)
+        .dropna(subset=on)
     )
 
 

@@ -24,9 +24,9 @@ def outcomes_by_ingredient_diagnosis(
     treatments = salted_join(taken, reasons, ["primaryid", "drug_seq"], keep_repeats=False)
     reports = with_outcome_flags(demographics.select("primaryid"), outcomes)
     return (
-        treatments.join(large(reports), "primaryid")
-        .select("primaryid", "ingredient", "diagnosis", "died", "hospitalized")
+        treatments.drop("drug_seq")
         .distinct()
+        .join(large(reports), "primaryid")
         .groupBy("ingredient", "diagnosis")
         .agg(
             F.count("*").alias("cases"),

@@ -65,8 +65,7 @@ def vaccines_for_symptom(
         .groupBy("vaers_id")
         .agg(F.count("*").alias("copies"))
     )
-    their_doses = doses.join(mentions, "vaers_id", "left_semi").select("vaers_id", *PRODUCT)
-    return _top_pairs(mentions, their_doses, PRODUCT, limit)
+    return _top_pairs(mentions, doses.select("vaers_id", *PRODUCT), PRODUCT, limit)
 
 
 def symptoms_for_vaccine(
@@ -123,7 +122,7 @@ def _top_pairs(
     reports: DataFrame, partners: DataFrame, order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """Return the top of a left join from each report's `copies` and its partner rows."""
-    counted = partners.groupBy(*partners.columns).count()
+    counted = partners.groupBy(*partners.columns).count().join(reports, "vaers_id", "left_semi")
     pairs = reports.join(counted, "vaers_id", "left").withColumn(
         "copies", F.expr(f"least(copies, {limit}) * coalesce(count, 1)")
     )

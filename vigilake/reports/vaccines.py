@@ -45,9 +45,12 @@ class StagedFacts:
     def vaccinations(self, reports: DataFrame) -> DataFrame:
         """As in the model, a dose counts once for each type that its name is listed under."""
         vaccines = self._doses.select("vax_name", "vax_type").distinct()
-        given = self._doses.join(reports, "vaers_id")
-        carried = reports.drop("vaers_id").columns
-        return distinct_doses(given, *carried).join(vaccines, "vax_name", "left")
+        # Repeats go first, so a hot report is small when joined. If `reports` can be broadcast,
+        # Spark moves the semi join ahead of that step and spares most of its work.
+        given = distinct_doses(self._doses).join(reports, "vaers_id", "left_semi")
+        if reports.columns != ["vaers_id"]:
+            given = given.join(reports, "vaers_id")
+        return given.join(vaccines, "vax_name", "left")
 
 
 class ModeledFacts:
