@@ -15,6 +15,7 @@ from vigilake.models.vaers import UNKNOWN_MANUFACTURER
 from vigilake.operators.joins import salted_join
 from vigilake.operators.rows import top_with_copies
 from vigilake.schemas import SYMPTOM_SLOTS
+from vigilake.session import materialize
 
 LEADING_SYMPTOMS = SYMPTOM_SLOTS[:3]
 PRODUCT = ("vax_name", "vax_type", "vax_manu")
@@ -88,7 +89,7 @@ def symptoms_for_vaccine(
 def severe_case_symptoms(symptoms: DataFrame, events: DataFrame) -> DataFrame:
     """The leading symptoms of reports with an emergency visit and a threat to life."""
     severe = events.where("er_visit AND l_threat").select("vaers_id", "vax_date")
-    leading = symptoms.join(severe, "vaers_id", "left_semi").select("vaers_id", *LEADING_SYMPTOMS)
+    leading = _rows_of(severe, symptoms, LEADING_SYMPTOMS)
     listed = salted_join(severe, leading, ["vaers_id"], "left")
     return listed.drop("vaers_id").orderBy(F.desc("vax_date"))
 
@@ -98,10 +99,8 @@ def recovered_in_state(
 ) -> DataFrame:
     """Every dose and symptom row of the patients in one state who recovered."""
     recovered = events.where("recovd = 'Y'").where(F.col("state") == state)
-    given, felt = (
-        rows.join(recovered, "vaers_id", "left_semi").select("vaers_id", *columns)
-        for rows, columns in ((doses, ("vax_name", "vax_type")), (symptoms, LEADING_SYMPTOMS))
-    )
+    given = _rows_of(recovered, doses, ("vax_name", "vax_type"))
+    felt = _rows_of(recovered, symptoms, LEADING_SYMPTOMS)
     return salted_join(given, felt, ["vaers_id"]).drop("vaers_id")
 
 
@@ -118,6 +117,15 @@ def doses_with_symptoms(doses: DataFrame, symptoms: DataFrame) -> DataFrame:
     return paired.select("vaers_id", found_in.alias("found_in"), *PRODUCT, *SYMPTOM_SLOTS)
 
 
+def _rows_of(reports: DataFrame, children: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store the child rows of some reports.
+
+    The large table is then filtered only once, in a join that Spark is free to split if skewed.
+    """
+    theirs = children.join(reports, "vaers_id", "left_semi")
+    return materialize(theirs.select("vaers_id", *columns), "report_rows")
+
+
 def _top_pairs(
     reports: DataFrame, partners: DataFrame, order: Sequence[Column | str], limit: int
 ) -> DataFrame:
