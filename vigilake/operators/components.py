@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.session import materialize
+from vigilake.session import materialize, ship_library
 
 # A task resolves this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 200
@@ -46,6 +46,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_reachable(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Return the lowest node that each of 0 to `nodes` - 1 reaches through edges in memory."""
+    root = np.arange(nodes)
+    # Hang each tree under its lowest neighbouring tree, then flatten the trees.
+    while (root[src] != root[dst]).any():
+        a, b = root[src], root[dst]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract(roots: DataFrame, merged: DataFrame) -> DataFrame:
     """Return the edges that remain between the merged nodes."""
     return (
@@ -69,15 +81,9 @@ def _local_roots(edges: DataFrame, multiplier: int) -> DataFrame:
             ends = np.concatenate([held["src"].to_numpy(), held["dst"].to_numpy()])
             end_ranks = (ends.view(np.uint64) * np.uint64(multiplier)).view(np.int64)
             ranks, first, by_rank = np.unique(end_ranks, return_index=True, return_inverse=True)
-            src, dst = np.split(by_rank, 2)
-            root = np.arange(len(ranks))
-            # Hang each tree under its lowest neighbouring tree, then flatten the trees.
-            while (root[src] != root[dst]).any():
-                a, b = root[src], root[dst]
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(len(ranks), *np.split(by_rank, 2))
             nodes = ends[first]
             yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
+    ship_library(edges.sparkSession)
     return edges.select("src", "dst").mapInArrow(resolve, "node long, root long, rank long")

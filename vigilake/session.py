@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache, partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilake.sources.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -81,6 +86,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/vigilake/{new_run_id()}_{purpose}"
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python tasks, wherever they run."""
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, scratch_path(spark, "library")), f"vigilake_{new_run_id()}.zip"
+    folder.add_file(name, archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session wants for its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them back.
 

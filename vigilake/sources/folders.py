@@ -19,6 +19,14 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._hadoop_path)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small new file; an existing one is never replaced."""
+        stream = self._files.create(self._new_path(self._hadoop_path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """Return the names of the entries; a missing folder has none."""
         if not self._files.exists(self._hadoop_path):
