@@ -28,10 +28,10 @@ class Training:
     order each time, at a rate that falls from `learning_rate` to 0.
     """
 
-    max_examples: int = 4000
+    max_examples: int = 3000
     max_bytes: int = 32 << 20
-    dimensions: int = 16
-    steps: int = 10_000
+    dimensions: int = 8
+    steps: int = 9000
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -85,7 +85,7 @@ def fit_classifier(
     Embeddings start at zero, so features that training never saw speak for no class.
     """
     random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((1 << subwords.slot_bits, training.dimensions), np.float32)
+    embeddings = np.zeros((2**subwords.slot_bits + 1, training.dimensions), np.float32)
     weights = random.standard_normal((training.dimensions, classes), np.float32)
     weights /= training.dimensions**0.5
     bags = [bag for rows in slices(texts) for bag in subwords.of(texts[rows]).bags()]
@@ -101,7 +101,8 @@ def fit_classifier(
         error[targets[example]] -= 1
         error *= training.learning_rate * (1 - step / training.steps)
         # Dividing by the squared length moves the mean equally far for short and long texts.
-        embeddings[slots] = vectors - np.outer(shares / (shares @ shares), weights @ error)
+        vectors -= np.dot(shares[:, None], (weights @ error / (shares @ shares))[None])
+        embeddings[slots] = vectors
         weights -= np.outer(mean, error)
 
     # Only directions that the output weights span affect a prediction, so only those are kept.

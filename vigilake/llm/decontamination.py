@@ -149,7 +149,7 @@ def _common_prefix(left: str, right: str) -> Column:
 
 
 def _union(spans: str) -> Column:
-    """Merge ranges that overlap or touch: a start follows no covered word, a stop is not covered."""
+    """Merge ranges that overlap or touch: no start follows a covered word, no stop is covered."""
 
     def words(span: Column, shift: int) -> Column:
         return F.sequence(span.start + shift, span.stop - 1 + shift)

@@ -73,7 +73,7 @@ def nearby_indices(segments: np.ndarray) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return all keys of the signed 64-bit `fingerprints`, and the fingerprint of each key."""
-    parts = {(low, width): fingerprints >> low & (1 << width) - 1 for low, width in (_A, _B, _C, _D)}
+    parts = {(low, width): (fingerprints >> low) % 2**width for low, width in (_A, _B, _C, _D)}
     nearby = {segment: nearby_indices(parts[segment]) for segment in (_A, _B)}
     all_keys, all_rows = [], []
     for kind, (decoded, exact) in enumerate(_KEY_KINDS):

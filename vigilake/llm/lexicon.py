@@ -57,7 +57,7 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
-    """Return every `token` of the column `text`, with its `count` and the symbol of its `ending`."""
+    """Return each `token` of the column `text` with its `count` and the symbol of its `ending`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

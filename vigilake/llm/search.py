@@ -82,7 +82,7 @@ def top_k_search(
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Return each query's best `k` of `candidates`, which are sorted by id."""
     ids, postings = candidates["id"].to_numpy(), _postings(candidates)
-    heaviest = max((np.abs(weights, dtype=float).max() for _, weights in postings.values()), default=0)
+    heaviest = max((np.abs(held, dtype=float).max() for _, held in postings.values()), default=0)
     rows, terms, weights = _nonzero_entries(queries)
     offsets = np.searchsorted(rows, np.arange(len(queries) + 1))
     found = [np.empty((3, 0), np.int64)]

@@ -32,7 +32,11 @@ class KeyRange(NamedTuple):
 
 
 def shard_by_bytes(
-    rows: DataFrame, order_by: Sequence[Column | str], size: Column, shards: int, tolerance: float = 0.001
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    size: Column,
+    shards: int,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """Sort `rows` and add `shard`, from 0, and `slot`, the gapless place in the shard from 0.
 
@@ -40,7 +44,7 @@ def shard_by_bytes(
     else at the nearest border between keys. A shard is sorted by many tasks, so it may be of any
     size. `rows` is read twice and must give the same keys each time.
 
-    Integers sort by value and everything else by the bytes of its text, nulls first. Rows with equal
+    Integers sort by value and all else by the bytes of its text, nulls first. Rows with equal
     keys, such as repeated rows, take neighbouring slots of one shard, so end `order_by` with an id
     to let a large group be divided. A null or negative size counts as 0. With too few keys some
     shards stay empty. Columns that already have one of the two names are replaced.
@@ -57,7 +61,7 @@ def shard_by_bytes(
     splitters = [_nearest(bytes_below, target) for target in _targets(bytes_below[-1], shards)]
     shard_of = [bisect_right(splitters, place) for place in range(len(histogram))]
     task_of = [below * tasks // (bytes_below[-1] + 1) for below in bytes_below[:-1]]
-    # A row's slot is its place in its task, plus the rows before the task, less those before the shard.
+    # A slot is the place in the task, plus the rows before the task, less those before the shard.
     shift_of = [
         rows_below[bisect_left(task_of, task)] - rows_below[bisect_left(shard_of, shard)]
         for task, shard in zip(task_of, shard_of)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vigilake.llm import golay
-from vigilake.llm.arrays import bytes_of, offsets_of, owners, ranges, runs
+from vigilake.llm.arrays import list_column, offsets_of, owners, ranges, runs
 from vigilake.llm.documents import identity, spare_name
 from vigilake.llm.texts import map_texts, split_words
 from vigilake.operators.components import connected_components, lowest_reachable
@@ -33,7 +33,7 @@ _BLANKS = np.array(
     [sum(15 << 4 * digit for digit in digits) for digits in combinations(range(16), 3)], np.uint64
 ).view(np.int64)
 
-_BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _MEMBERS_AT_A_TIME = 1 << 14
 
 
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     member, key = identity(id_column, text_column), spare_name(docs, "leader")
     fingerprint = _fingerprint(docs, text_column, shingle_words).alias("fingerprint")
     leaders = _leaders(docs.select(fingerprint, member.alias("member")), max_distance)
-    kept = docs.withColumn(key, member).join(leaders.select(F.col("leader").alias(key)), key, "semi")
+    kept = docs.withColumn(key, member).join(leaders.select("leader").toDF(key), key, "semi")
     return kept.dropDuplicates([key]).drop(key)
 
 
@@ -113,12 +113,11 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> pa.Array:
     lengths = np.diff(words.offsets)
     widths = np.clip(lengths, 1, shingle_words)
     counts = lengths - widths + 1
-    first = ranges(words.offsets[:-1], counts)
-
-    data, bounds = bytes_of(pc.binary_join_element_wise(words.values, b"", b" "))
-    spaced, starts, stops = data.tobytes(), bounds[first], bounds[first + widths.repeat(counts)] - 1
-    spans = zip(memoryview(starts), memoryview(stops))
-    hashes = np.fromiter((xxh64_intdigest(spaced[a:b], SHINGLE_SEED) for a, b in spans), "<u8")
+    widths = widths.repeat(counts)
+    members = words.values.take(ranges(ranges(words.offsets[:-1], counts), widths))
+    shingles = pc.binary_join(list_column(members, offsets_of(widths)), b" ")
+    each = map(xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(SHINGLE_SEED))
+    hashes = np.fromiter(each, "<u8", len(shingles))
 
     cells = 256 * owners(offsets_of(counts))
     votes = [
@@ -139,7 +138,7 @@ def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
     distinct = members.groupBy("fingerprint").agg(F.min("member").alias("member"))
     distinct = materialize(distinct, "distinct_fingerprints")
     components = connected_components(close_links(distinct, max_distance))
-    placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    placed = distinct.join(components, F.expr("fingerprint = node"), "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = placed.groupBy("component").agg(F.min("member").alias("leader"))
     return placed.join(leaders, "component").select("fingerprint", "leader")

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vigilake.llm.arrays import offsets_of, ranges, row_sums, scramble
+from vigilake.llm.arrays import bytes_of, offsets_of, ranges, row_sums
 from vigilake.llm.texts import hash_words, split_words
 
 
@@ -24,7 +24,10 @@ class Bag(NamedTuple):
 
 @dataclass(frozen=True)
 class Features:
-    """The hash slots of several texts. Those of a word are held once, however often it occurs."""
+    """The hash slots of several texts. Those of a word are held once, however often it occurs.
+
+    `word_slots` has a column per letter of each distinct word. Slot 0 stands for no feature.
+    """
 
     word_slots: np.ndarray
     word_offsets: np.ndarray
@@ -35,32 +38,32 @@ class Features:
 
     def average(self, embeddings: np.ndarray) -> np.ndarray:
         """Return each text's mean vector, given one row of `embeddings` per dimension."""
-        per_token = np.diff(self.word_offsets).take(self.tokens)
-        counts = row_sums(per_token, self.token_offsets) + np.diff(self.pair_offsets)
-        return np.column_stack([self._sums(dimension) / counts for dimension in embeddings])
+        counts = self._sums(self.word_slots > 0, self.pair_slots > 0)
+        sums = [self._sums(v.take(self.word_slots), v.take(self.pair_slots)) for v in embeddings]
+        return np.column_stack(sums) / counts[:, None]
 
     def bags(self) -> Iterator[Bag]:
         """Yield each text as a sparse vector that sums to 1."""
-        sizes = np.diff(self.word_offsets)
+        sizes, word_slots = np.diff(self.word_offsets), self.word_slots.astype(np.int32)
         for tokens, pairs in zip(pairwise(self.token_offsets), pairwise(self.pair_offsets)):
             words = self.tokens[slice(*tokens)]
-            of_words = self.word_slots[ranges(self.word_offsets[words], sizes[words])]
-            found = np.concatenate([of_words, self.pair_slots[slice(*pairs)]], dtype=np.int32)
-            slots, counts = np.unique(found, return_counts=True)
+            of_words = word_slots.take(ranges(self.word_offsets[words], sizes[words]), axis=1)
+            found = np.append(of_words[of_words > 0], self.pair_slots[slice(*pairs)])
+            slots, counts = np.unique(found.astype(np.int32), return_counts=True)
             yield Bag(slots, (counts / len(found)).astype(np.float32))
 
-    def _sums(self, weights: np.ndarray) -> np.ndarray:
-        per_word = row_sums(weights.take(self.word_slots), self.word_offsets)
-        of_pairs = row_sums(weights.take(self.pair_slots), self.pair_offsets)
-        return row_sums(per_word.take(self.tokens), self.token_offsets) + of_pairs
+    def _sums(self, of_letters: np.ndarray, of_pairs: np.ndarray) -> np.ndarray:
+        of_words = row_sums(of_letters.sum(axis=0, dtype=np.float32), self.word_offsets)
+        of_tokens = row_sums(of_words.take(self.tokens), self.token_offsets)
+        return of_tokens + row_sums(of_pairs, self.pair_offsets)
 
 
 @dataclass(frozen=True)
 class Subwords:
     """Which features a text has: its words, their character n-grams and perhaps word pairs.
 
-    N-grams see the borders of their word. Every text ends with an empty word, so even an empty or
-    null text has features.
+    N-grams see the borders of their word. Their lengths ascend, to at least 2. Every text ends with
+    an empty word, so even an empty or null text has features.
     """
 
     ngram_lengths: tuple[int, ...]
@@ -72,7 +75,8 @@ class Subwords:
         """Return the features of `texts`, which must be valid UTF-8."""
         words = split_words(pc.utf8_lower(texts) if self.lower_case else texts).with_ends()
         coded = words.values.dictionary_encode()
-        tokens, hashes = coded.indices.to_numpy().astype(np.intp), hash_words(coded.dictionary)
+        tokens = coded.indices.to_numpy().astype(np.intp)
+        hashes = hash_words(coded.dictionary).astype(np.uint32)
         pairs = np.diff(words.offsets) - 1 if self.word_pairs else np.zeros(len(texts), int)
         first = ranges(words.offsets[:-1], pairs)
         # A difference gives every word that follows itself one slot, so stutter is learned once.
@@ -81,23 +85,20 @@ class Subwords:
         return Features(*of_words, tokens, words.offsets, pair_slots, offsets_of(pairs))
 
     def _word_slots(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        padded = b" " + b"  ".join(words.to_numpy(zero_copy_only=False)) + b" "
-        letters = np.frombuffer(padded.decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-        starts, lasts = np.flatnonzero(letters == ord(" ")).reshape(-1, 2).T
-        room = np.repeat(lasts + 1, lasts + 1 - starts) - np.arange(len(letters))
-
-        # One row per letter: the word that starts there, then the n-grams that do.
-        found = np.empty((len(letters), 1 + len(self.ngram_lengths)), np.uint64)
-        present = np.zeros(found.shape, bool)
-        found[starts, 0], present[starts, 0] = hashes, True
-        sizes, ngrams = np.ones(len(words), int), np.zeros(len(letters), np.uint64)
-        for length in range(1, max(self.ngram_lengths) + 1):
-            ngrams = ngrams * np.uint64(0x9E3779B97F4A7C15) + np.roll(letters, 1 - length)
+        padded = bytes_of(pc.binary_join_element_wise(b"", words, b"", b" "))[0].tobytes()
+        letters = np.frombuffer(padded.decode().encode("utf-32-le"), "<u4")
+        lasts = np.flatnonzero(letters == ord(" "))[1::2]
+        slots = np.empty((len(self.ngram_lengths), len(letters)), np.intp)
+        ngrams = np.zeros_like(letters)
+        for length in range(1, self.ngram_lengths[-1] + 1):
+            ngrams = ngrams * np.uint32(0x01000193) + np.roll(letters, 1 - length)
             if length in self.ngram_lengths:
-                column = 1 + self.ngram_lengths.index(length)
-                found[:, column], present[:, column] = ngrams, room >= length
-                sizes += np.maximum(room[starts] - length + 1, 0)
-        return self._slots(found[present]), offsets_of(sizes)
+                row = slots[self.ngram_lengths.index(length)]
+                row[:] = self._slots(ngrams)
+                row[(lasts - np.arange(length - 1)[:, None]).clip(0)] = 0
+        # No long n-gram starts at the end of a word, which leaves room for the word itself.
+        slots[-1, lasts] = self._slots(hashes)
+        return slots, np.append(0, lasts + 1)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (scramble(hashes) >> (64 - self.slot_bits)).view(np.int64)
+        return (hashes * np.uint32(0x9E3779B1) >> (32 - self.slot_bits)).astype(np.intp) + 1

@@ -46,10 +46,8 @@ def split_words(texts: pa.Array, separators: bytes = b"") -> Words:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """Return a 64-bit hash of each word."""
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.take(coded.indices.to_numpy())
+    each = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(each, np.uint64, len(words))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

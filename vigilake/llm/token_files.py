@@ -112,14 +112,17 @@ class TokenStore:
 
 
 def write_token_file(
-    stream: pa.NativeFile, parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], percentile: float
+    stream: pa.NativeFile,
+    parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]],
+    percentile: float,
 ) -> int:
     """Write parts made of document ids, their lengths and their token ids; return the id count."""
     block_sizes, documents, waiting = [], [], np.empty(0, np.uint32)
 
     def write_blocks(ids: np.ndarray) -> None:
         if len(ids):
-            data, sizes = encode_blocks(np.pad(ids, (0, -len(ids) % BLOCK_VALUES), "edge"), percentile)
+            filled = np.pad(ids, (0, -len(ids) % BLOCK_VALUES), "edge")
+            data, sizes = encode_blocks(filled, percentile)
             stream.write(data)
             block_sizes.append(sizes)
 

@@ -57,7 +57,8 @@ class TextEncoder:
         ids, lengths = [np.empty(0, np.uint32)], []
         for rows in runs(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
             some = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             lengths += map(len, found)
         return list_column(pa.array(np.concatenate(ids)), offsets_of(lengths))

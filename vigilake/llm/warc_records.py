@@ -45,7 +45,12 @@ def info_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(
-    record_id: str, page_id: int | None, url: str | None, payload: bytes, refers_to: str | None, date: str
+    record_id: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    refers_to: str | None,
+    date: str,
 ) -> bytes:
     """Return a response, or, given `refers_to`, a revisit that keeps only the HTTP head."""
     fields = {
