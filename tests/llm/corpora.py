@@ -16,7 +16,7 @@ SYLLABLES = {
     "south": ["ña", "lo", "ció", "que", "mi", "do"],
     "east": ["да", "ни", "вор", "ку", "жи", "ла"],
 }
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  Words", "É é x\x1cy\x0bz", "😀 1 2 3", "a\x00b"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  Words", "É é\xa0x\x1cy\x0bz", "😀 1 2 3", "a\x00b"]
 
 
 def prose(draw: random.Random, words: int, language: str = "north") -> str:

@@ -53,7 +53,7 @@ def test_an_outlier_does_not_widen_its_block():
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 60_000)
     draw = random.Random(0)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0  　sé1.,!'|ж字😀", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0 \u2003\u3000sé1.,!'|ж字😀", "'ll", "<|endoftext|>"]
     batches = [["".join(draw.choices(parts, k=n % 30)) for n in range(600)] for _ in range(6)]
     batches += [[None], ODD_TEXTS, [" "]]
     encoder, found = tokenizing.TextEncoder(Path(tokenizer_file(name)).read_text("utf-8")), []
