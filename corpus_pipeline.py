@@ -1,8 +1,8 @@
 """From raw documents to a plan of training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus
-tables. The four filters return whole rows with the columns they were given, and an empty table
-passes through every stage.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+corpus tables. The four filters return whole rows with the columns they were given, and an empty
+table passes through every stage.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the `labels` of `docs`, and drop texts that score as poor; without labels, none."""
+    """Learn from the `labels` of `docs`, and drop the poor texts; without labels, drop none."""
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", "quality")
     classifier = fit_quality_classifier(docs.select("doc_id", "text").join(labels, "doc_id"))
     return score_quality(_beside_text(docs), classifier).where("predicted = 1").select("document.*")
