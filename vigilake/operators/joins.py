@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
-from vigilake.session import materialize, materialize_together
+from vigilake.session import materialize, shuffle_partitions
 
 # A side of a hot key is cut into at most this many slices; beyond that the slices grow instead.
 _MAX_SLICES = 4096
@@ -44,7 +44,6 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     slice_rows: int = 1000,
-    keep_repeats: bool = True,
 ) -> DataFrame:
     """Join as `left.join(right, on, how)` does, spreading hot keys over many tasks.
 
@@ -52,9 +51,6 @@ def salted_join(
     join, so it misses keys that are hot in their output. Here a key that yields more than
     `slice_rows` squared rows has both sides cut into slices, and each pair of slices is joined on
     its own. Without such a key this is a plain join.
-
-    A caller that needs only the distinct rows can turn `keep_repeats` off. Repeated rows are then
-    removed before the join whenever there are hot keys.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"a salted join is inner, left or full, not {how}")
@@ -62,14 +58,13 @@ def salted_join(
     hot_keys = _hot_keys(left, right, on, slice_rows)
     if hot_keys.count() == 0:
         return left.join(large(right), on, how)
-    if not keep_repeats:
-        sides = materialize_together(left=left.distinct(), right=right.distinct())
-        return salted_join(*sides, on, how, slice_rows)
     hot_keys = materialize(hot_keys, "hot_keys")
-    left_slices = _slices(left, hot_keys, on, "_left", "_right")
-    right_slices = _slices(right, hot_keys, on, "_right", "_left")
+    # A stated number of tasks keeps Spark from merging slices for their small input.
+    tasks, key = shuffle_partitions(left.sparkSession), [*on, "_left_slice", "_right_slice"]
+    left_slices = _slices(left, hot_keys, on, "_left", "_right").repartition(tasks, *key)
+    right_slices = _slices(right, hot_keys, on, "_right", "_left").repartition(tasks, *key)
     return (
-        left_slices.join(large(right_slices), [*on, "_left_slice", "_right_slice"], how)
+        left_slices.join(large(right_slices), key, how)
         # A copied row has partners, so it is not an unmatched row if it met an empty slice.
         .where("NOT (_left_copied <=> true AND _right_copied IS NULL)")
         .where("NOT (_right_copied <=> true AND _left_copied IS NULL)")

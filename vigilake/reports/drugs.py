@@ -11,6 +11,7 @@ from vigilake.functions.dates import quarter_label
 from vigilake.models.faers import with_outcome_flags
 from vigilake.models.faers_repairs import repair_drugs
 from vigilake.operators.joins import count_by_key, large, salted_join
+from vigilake.session import materialize_together
 
 
 def outcomes_by_ingredient_diagnosis(
@@ -21,7 +22,8 @@ def outcomes_by_ingredient_diagnosis(
     reasons = indications.selectExpr(
         "primaryid", "indi_drug_seq AS drug_seq", "indi_pt AS diagnosis"
     ).dropna()
-    treatments = salted_join(taken, reasons, ["primaryid", "drug_seq"], keep_repeats=False)
+    sides = materialize_together(taken=taken.distinct(), reasons=reasons.distinct())
+    treatments = salted_join(*sides, ["primaryid", "drug_seq"])
     reports = with_outcome_flags(demographics.select("primaryid"), outcomes)
     return (
         treatments.drop("drug_seq")

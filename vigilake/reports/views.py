@@ -2,7 +2,8 @@
 
 A catalog view is stored as SQL text, so these are stated in SQL over the modeled tables. They hold
 the rows of the like-named reports, without a limit. Modeled tables come from unchecked deliveries,
-where a report id may repeat, so the comparisons count distinct ids.
+where a report id may repeat. So the comparisons count distinct ids, and an event meets each value
+of its patient only once.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ def publish_vaccine_views(
             ORDER BY date DESC""",
         "v_cases_by_state": f"""
             SELECT state, count(*) AS cases
-            FROM {events} JOIN {patients} USING (vaers_id)
+            FROM {_with_patient(events, patients, "vaers_id", "state")}
             WHERE {in_year} AND state IS NOT NULL
             GROUP BY ALL
             ORDER BY cases DESC, state""",
         "v_deaths_by_age": f"""
             SELECT age_yrs AS age, count(*) AS deaths
-            FROM {events} JOIN {patients} USING (vaers_id)
+            FROM {_with_patient(events, patients, "vaers_id", "age_yrs")}
             WHERE {in_year} AND died AND age_yrs IS NOT NULL
             GROUP BY ALL
             ORDER BY deaths DESC, age""",
@@ -68,15 +69,18 @@ def publish_comparison_views(
         SELECT *, onset_date AS day FROM {vaccine_events}
         WHERE {_in_year("onset_date", scope)})"""
     events = (drugs, vaccines)
-    with_patients = (
-        f"{drugs} JOIN {drug_patients} USING (case_id)",
-        f"{vaccines} JOIN {vaccine_patients} USING (vaers_id)",
-    )
+
+    def events_with(column: str) -> tuple[str, str]:
+        return (
+            _with_patient(drugs, drug_patients, "case_id", column),
+            _with_patient(vaccines, vaccine_patients, "vaers_id", column),
+        )
+
     known_sex = f"if(sex IN ({', '.join(map(sql_text, SEXES))}), sex, NULL)"
     definitions = {
-        "cases_by_age": _comparison(*with_patients, "age", "age_yrs", (), join="LEFT JOIN"),
+        "cases_by_age": _comparison(*events_with("age_yrs"), "age", "age_yrs", (), "LEFT JOIN"),
         "cases_by_month": _comparison(*events, "month", "bigint(month(day))", MAIN_OUTCOMES),
-        "cases_by_gender": _comparison(*with_patients, "sex", known_sex, OUTCOMES),
+        "cases_by_gender": _comparison(*events_with("sex"), "sex", known_sex, OUTCOMES),
         "cases_by_date": _comparison(*events, "date", "day", MAIN_OUTCOMES),
     }
     return _publish(reporting, definitions)
@@ -104,6 +108,10 @@ def _comparison(
         ORDER BY {name}"""
 
 
+def _with_patient(events: str, patients: str, key: str, column: str) -> str:
+    return f"{events} JOIN (SELECT DISTINCT {key}, {column} FROM {patients}) USING ({key})"
+
+
 def _in_year(day: str, scope: Scope) -> str:
     return f"{day} BETWEEN DATE '{scope.year:04d}-01-01' AND DATE '{scope.year:04d}-12-31'"
 
