@@ -36,6 +36,7 @@ def test_repairs_do_not_block_pruning(plan_of):
     plan = plan_of("cross_by_month")
     assert "ReadSchema: struct<primaryid:bigint,event_dt_num:date,occr_country:string>" in plan
     assert "EqualTo(occr_country,US)" in plan
+    assert "GreaterThanOrEqual(event_dt_num,2018-01-01)" in plan
 
 
 def test_relations_and_orphans_are_found_without_a_join(plan_of):

@@ -17,7 +17,7 @@ from vigilake.functions.ages import completed_years, nearest_year
 from vigilake.functions.codes import SEXES
 from vigilake.functions.dates import in_year, month_number, names_a_day
 from vigilake.models.faers import with_outcome_counts
-from vigilake.models.faers_repairs import repair_demographics
+from vigilake.models.faers_repairs import LISTED_EVENT_DATE, repair_demographics
 from vigilake.operators.joins import count_by_key
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
 
@@ -122,7 +122,10 @@ def daily_trend(
 
 
 def _drug_reports(demographics: DataFrame, scope: Scope) -> DataFrame:
-    repaired = repair_demographics(demographics).withColumnRenamed("event_dt_num", "date")
+    # Only a filter on the unrepaired date can reach the scan.
+    possible = in_year("event_dt_num", scope.year) | F.expr(LISTED_EVENT_DATE.condition)
+    candidates = demographics.where(possible)
+    repaired = repair_demographics(candidates).withColumnRenamed("event_dt_num", "date")
     return repaired.where(F.col("occr_country") == scope.country).where(in_year("date", scope.year))
 
 
