@@ -103,13 +103,14 @@ def test_latest_cases_count_each_version_once(spark, zone, tmp_path, awkward_dir
     assert_same_table(latest.toArrow(), expected_table("stream_latest_case", awkward_dir))
 
 
-def test_alerts_wait_for_either_side_and_never_repeat(spark, zone, tmp_path):
+def test_alerts_wait_for_either_side_and_never_repeat(spark, zone, tmp_path, stop_after):
     inboxes = {table: str(tmp_path / table) for table in ("vaers_events", "vaers_vaccines")}
 
     def arrive(*sides):
         for (table, inbox), rows in zip(inboxes.items(), sides):
             staged(spark, table, *rows).write.mode("append").parquet(inbox)
-        jobs.start_serious_dose_alerts(*inboxes.values(), zone, None, 2).awaitTermination()
+        start = partial(jobs.start_serious_dose_alerts, *inboxes.values(), zone)
+        failing_once(start, stop_after, "append")().awaitTermination()
         return rows_of(jobs.serious_dose_alerts(zone), "vaers_id", "vax_lot", "died")
 
     reports = [{"vaers_id": 1, "died": True}, {"vaers_id": 2, "hospital": True}, {"vaers_id": 4}]

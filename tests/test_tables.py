@@ -92,3 +92,24 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark):
     with pytest.raises(ValueError, match="not an external table"):
         zone.replace("t", spark.range(1))
     assert spark.table(zone.sql_name("t")).count() == 3
+
+
+def test_appended_batches_show_in_the_catalog_table_and_its_view(spark):
+    zone = Warehouse.scratch(spark).zone("modeled")
+    zone.replace("t", spark.range(2))
+    zone.create_view("total", f"SELECT count(*) AS total FROM {zone.sql_name('t')}")
+    for batch, expected in (("first", 5), ("second", 8), ("first", 8)):
+        zone.append("t", spark.range(3), batch)
+        assert rows_of(spark.table(zone.sql_name("total"))) == [(expected,)]
+
+
+def test_compaction_keeps_rows_and_labels_in_few_folders(spark, zone):
+    table = zone.table("t", schema_of(id=BIGINT))
+    table.replace(spark.range(1))
+    for batch in range(1, 12):
+        for label in (f"batch_{batch}", "batch_1"):
+            table.append(spark.range(batch, batch + 1, numPartitions=1), label)
+        table.compact(batches=2)
+        assert len(table.current_writes()) <= 5
+    assert rows_of(table.read()) == [(n,) for n in range(12)]
+    assert len(table.superseded_files()) == len(table.history()) - len(table.current_writes())

@@ -8,7 +8,8 @@ to a new numbered subfolder instead, and counts only once Spark has left its `_S
     patient/000003-replace-<label>/    no marker: half written, so ignored
 
 The label names the run or batch that wrote the folder, which is how a restart recognises finished
-work. Nothing is ever deleted, and a table has one writer at a time.
+work. Besides `replace` there are `append`, and `merge`, which stands in for all earlier writes from
+the number in its label on. Nothing is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from vigilake.operators.rows import conform, small_table
 from vigilake.session import new_run_id
 from vigilake.sources.folders import Folder
 
-_FOLDER_NAME = re.compile(r"([0-9]+)-(replace|append)-([\w.-]+)", re.ASCII)
+_FOLDER_NAME = re.compile(r"([0-9]+)-(replace|append|merge)-([\w.-]+)", re.ASCII)
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -39,6 +40,11 @@ class Write(NamedTuple):
     def folder_name(self) -> str:
         return f"{self.number:06d}-{self.mode}-{self.label}"
 
+    @property
+    def first_covered(self) -> int:
+        """The number of the earliest write whose rows this one holds."""
+        return int(self.label.removeprefix("from-")) if self.mode == "merge" else self.number
+
 
 class Table:
     """The rows of the latest finished replacement, plus those appended since.
@@ -61,6 +67,26 @@ class Table:
         earlier = self._finished_under(label)
         return self.read(earlier) if earlier else self._write(rows, "append", label)
 
+    def batch(self, label: str) -> DataFrame:
+        """Return the rows that were written under `label`."""
+        return self.read(self._finished_under(label))
+
+    def compact(self, batches: int = 32) -> None:
+        """Merge the appended batches into one folder, once there are `batches` of them.
+
+        An earlier merge is taken in only when as many writes have followed it as it holds, so a row
+        is rewritten a logarithmic number of times.
+        """
+        current = self.current_writes()
+        merged = [write for write in current if write.mode == "append"]
+        if len(merged) < batches:
+            return
+        for earlier in (write for write in reversed(current) if write.mode == "merge"):
+            if earlier.number - earlier.first_covered > merged[-1].number - earlier.number:
+                break
+            merged.insert(0, earlier)
+        self._write(self.read(merged), "merge", f"from-{merged[0].first_covered}")
+
     def has(self, label: str) -> bool:
         """Say whether a write with this label has ever finished."""
         return bool(self._finished_under(label))
@@ -73,20 +99,28 @@ class Table:
         """Return the writes that make up the table now, or did just `before` another one."""
         candidates = [write for write in self._writes() if before is None or write < before]
         current = []
-        for write in filter(self._finished, reversed(candidates)):
+        for write in reversed(candidates):
+            if (current and write.number >= current[-1].first_covered) or not self._finished(write):
+                continue
             current.append(write)
             if write.mode == "replace":
                 break
         return current[::-1]
 
     def superseded_files(self) -> list[str]:
-        """Return patterns for the data files that a replacement has made obsolete.
+        """Return patterns for the data files that a later write has made obsolete.
 
         A retention job may remove these. The folders and their markers must stay, as they are the
         record of which batches have been applied.
         """
-        start = max((w.number for w in self.current_writes() if w.mode == "replace"), default=0)
-        return [f"{self.location(w)}/part-*" for w in self._writes() if w.number < start]
+        current = self.current_writes()
+        obsolete = (w for w in self._writes() if current and w < current[-1] and w not in current)
+        return [f"{self.location(write)}/part-*" for write in obsolete]
+
+    def current_location(self) -> str:
+        """Return one path or pattern for all current folders, as a catalog table needs."""
+        names = ",".join(write.folder_name for write in self.current_writes())
+        return f"{self._folder.path}/" + (f"{{{names}}}" if "," in names else names)
 
     def location(self, write: Write) -> str:
         """Return the folder that holds the Parquet files of one write."""

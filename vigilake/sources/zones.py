@@ -54,6 +54,16 @@ class Zone:
         self._register(name, table, stored.schema)
         return stored
 
+    def append(
+        self, name: str, rows: DataFrame, batch: str, schema: StructType | None = None
+    ) -> DataFrame:
+        """Add `batch` to a table unless it is there, and return the batch as stored."""
+        table = self.table(name, schema)
+        stored = table.append(rows, batch)
+        table.compact()
+        self._register(name, table, stored.schema)
+        return stored
+
     def written_by(self, name: str, run_id: str) -> DataFrame | None:
         """Return a table if its current content is the finished work of `run_id`, else None."""
         table = self.table(name)
@@ -63,9 +73,11 @@ class Zone:
         self._register(name, table, stored.schema)
         return stored
 
-    def record_audit(self, checks: DataFrame, name: str = "audit") -> DataFrame:
+    def record_audit(
+        self, checks: DataFrame, name: str = "audit", run_id: str | None = None
+    ) -> DataFrame:
         """Run the checks, store their results as a table, and log those that failed."""
-        results = self.replace(name, checks)
+        results = self.replace(name, checks, run_id)
         for check in results.where("NOT passed").collect():
             logger.warning(
                 "%s.%s: %d violations in %d rows",
@@ -92,7 +104,7 @@ class Zone:
         if not self.database:
             return
         sql_name = self.sql_name(name)
-        location = table.location(table.current_writes()[0])
+        location = table.current_location()
         catalog = self.spark.catalog
         if catalog.tableExists(sql_name):
             if catalog.getTable(sql_name).tableType != "EXTERNAL":

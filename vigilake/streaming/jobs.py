@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from vigilake import schemas
@@ -22,7 +23,7 @@ from vigilake.operators.repairs import apply_repairs
 from vigilake.operators.rows import latest_per_key
 from vigilake.plans.summaries import DailySummary
 from vigilake.schemas import BIGINT, BOOLEAN, DATE, STRING, schema_of
-from vigilake.session import cached, session_settings
+from vigilake.session import cached
 from vigilake.sources.feeds import QUARANTINE, Feed, accepted_rows, read_feed, rejected_records
 from vigilake.sources.folders import Folder
 from vigilake.sources.tables import Table, UpsertTable
@@ -46,33 +47,23 @@ ALERT = schema_of(vaers_id=BIGINT, vax_name=STRING, vax_lot=STRING, onset_date=D
 # A backlog is worked off in batches of about this much input, so a failure repeats little of it.
 _BYTES_PER_BATCH = 256 << 30
 
-# State without a watermark keeps growing, so it belongs on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def feed_tables(zone: Zone, feed: Feed) -> tuple[Table, Table]:
     """Return the staging table and the quarantine that `start_feed_ingest` appends to."""
-    staged = StructType([*feed.schema, *schema_of(source_file=STRING)])
-    return zone.table(feed.name, staged), zone.table(f"{feed.name}_rejected", QUARANTINE)
+    staging = zone.table(feed.name, _with_source(feed))
+    return staging, zone.table(f"{feed.name}_rejected", QUARANTINE)
 
 
 def start_feed_ingest(
     feed: Feed, inbox: str, zone: Zone, interval: str | None = None
 ) -> StreamingQuery:
     """Validate arriving CSV files, and append their repaired rows and their rejected records."""
-    staging, quarantine = feed_tables(zone, feed)
 
     def load(checked: DataFrame, batch: str) -> None:
         with cached(checked):
             rows = accepted_rows(checked, feed, "source_file")
-            staging.append(apply_repairs(rows, feed.repairs), batch)
-            quarantine.append(rejected_records(checked, feed), batch)
+            zone.append(feed.name, apply_repairs(rows, feed.repairs), batch, _with_source(feed))
+            zone.append(f"{feed.name}_rejected", rejected_records(checked, feed), batch, QUARANTINE)
 
     arriving = read_feed(_reader(zone, inbox), inbox, feed)
     return _for_each_batch(arriving, load, zone, f"ingest_{feed.name}", interval)
@@ -85,11 +76,10 @@ def daily_cases(zone: Zone) -> DailySummary:
 
 def start_daily_cases(inbox: str, zone: Zone, interval: str | None = None) -> StreamingQuery:
     """Append arriving vaccine reports to `adverse_event_std`, and update `daily_cases`."""
-    events, summary = zone.table("adverse_event_std", vaers.STANDARD_EVENT), daily_cases(zone)
 
     def count(reports: DataFrame, batch: str) -> None:
-        stored = events.append(reports, batch)
-        summary.update(batch, stored)
+        stored = zone.append("adverse_event_std", reports, batch, vaers.STANDARD_EVENT)
+        daily_cases(zone).update(batch, stored)
 
     arriving = _reader(zone, inbox).schema(schemas.VAERS_EVENTS).parquet(inbox)
     return _for_each_batch(vaers.adverse_event_std(arriving), count, zone, "daily_cases", interval)
@@ -113,20 +103,16 @@ def start_latest_cases(inbox: str, zone: Zone, interval: str | None = None) -> S
 
 def serious_dose_alerts(zone: Zone) -> DataFrame:
     """Return the alerts that `start_serious_dose_alerts` has raised so far."""
-    return zone.spark.read.schema(ALERT).parquet(f"{zone.path}/serious_dose_alerts")
+    return zone.table("serious_dose_alerts", ALERT).read()
 
 
 def start_serious_dose_alerts(
-    events_inbox: str,
-    doses_inbox: str,
-    zone: Zone,
-    interval: str | None = None,
-    state_partitions: int | None = None,
+    events_inbox: str, doses_inbox: str, zone: Zone, interval: str | None = None
 ) -> StreamingQuery:
     """Raise one alert per serious report, vaccine and lot, whichever side arrives first.
 
-    `state_partitions` is fixed by the first start; by default it is the session's number of
-    shuffle partitions.
+    The stream has no state. Both sides are appended to tables, and each side's batch is joined with
+    the other's table, where Spark can split a report with very many doses.
     """
     serious = (
         _reader(zone, events_inbox)
@@ -140,16 +126,26 @@ def start_serious_dose_alerts(
         .schema(schemas.VAERS_VACCINES)
         .parquet(doses_inbox)
         .select("vaers_id", "vax_name", "vax_lot")
-        .dropDuplicates()
     )
-    alerts = lots.join(serious, "vaers_id").writeStream.format("parquet")
-    settings = dict(_STATE_ON_DISK)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A query copies the session's settings when it starts.
-    with session_settings(zone.spark, settings):
-        sink = alerts.option("path", f"{zone.path}/serious_dose_alerts")
-        return _start(sink, zone, "serious_dose_alerts", interval)
+    same_lot = F.expr(" AND ".join(f"found.{name} <=> raised.{name}" for name in lots.columns))
+
+    def alert(rows: DataFrame, batch: str) -> None:
+        reports = rows.where("died IS NOT NULL").select(serious.columns)
+        doses = rows.where("died IS NULL").select(lots.columns).distinct()
+        new_reports = zone.append("serious_reports", reports, batch)
+        new_doses = zone.append("dose_lots", doses, batch)
+        of_doses = new_doses.join(zone.read("serious_reports"), "vaers_id")
+        of_reports = zone.read("dose_lots").join(new_reports, "vaers_id")
+        found = of_doses.union(of_reports).dropDuplicates(lots.columns).alias("found")
+        unseen = found.join(serious_dose_alerts(zone).alias("raised"), same_lot, "left_anti")
+        zone.append("serious_dose_alerts", unseen, batch, ALERT)
+
+    both = serious.unionByName(lots, allowMissingColumns=True)
+    return _for_each_batch(both, alert, zone, "dose_alerts", interval)
+
+
+def _with_source(feed: Feed) -> StructType:
+    return StructType([*feed.schema, *schema_of(source_file=STRING)])
 
 
 def _reader(zone: Zone, inbox: str) -> DataStreamReader:
@@ -165,10 +161,6 @@ def _for_each_batch(
     interval: str | None,
 ) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"{name}_{number}"))
-    return _start(writer, zone, name, interval)
-
-
-def _start(writer: DataStreamWriter, zone: Zone, name: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"{zone.path}/progress/{name}"
     return writer.trigger(**trigger).option("checkpointLocation", progress).start()

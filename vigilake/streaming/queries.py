@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.models.faers import DRUGS
 from vigilake.models.faers_repairs import UNKNOWN_INGREDIENT
@@ -66,12 +65,7 @@ def stream_serious_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = Zone.scratch(spark, "alerts")
     events = _history(spark, data_dir, "vaers_events", "vaers_id")
     doses = _history(spark, data_dir, "vaers_vaccines", "vaers_id", "vax_dose_series", "vax_lot")
-
-    def start() -> StreamingQuery:
-        return jobs.start_serious_dose_alerts(
-            events.inbox, doses.inbox, zone, state_partitions=spark.sparkContext.defaultParallelism
-        )
-
+    start = partial(jobs.start_serious_dose_alerts, events.inbox, doses.inbox, zone)
     backfill(start, events, doses)
     return jobs.serious_dose_alerts(zone)
 
