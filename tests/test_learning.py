@@ -16,6 +16,7 @@ from vigilake.learning.death_odds import death_odds
 from vigilake.learning.predictions import death_risk, hospital_days
 from vigilake.learning.syndromes import cluster_reports
 from vigilake.registry import queries_of
+from vigilake.schemas import SYMPTOM_SLOTS
 from vigilake.sources.inputs import read_table, read_tables
 
 
@@ -44,13 +45,17 @@ def test_odds_ratios_leave_the_penalised_loss_no_slope(spark, data_dir):
     assert slope.abs().max() < 1e-7
 
 
-def test_both_solvers_find_the_same_odds(spark, awkward_dir):
-    tables = read_tables(spark, awkward_dir, "vaers_events", "vaers_vaccines")
-    newton, lbfgs = (
-        dict(rows_of(death_odds(*tables, max_newton_terms=limit), "term", "odds_ratio"))
-        for limit in (100, 0)
-    )
-    assert lbfgs == pytest.approx(newton, rel=1e-5)
+def test_a_model_of_many_types_reaches_its_optimum(spark):
+    died = np.arange(2400) % 7 == 0
+    reports = ({"vaers_id": i, "died": bool(fatal)} for i, fatal in enumerate(died))
+    given = ({"vaers_id": i, "vax_type": str(i % 600)} for i in range(len(died)))
+    tables = staged(spark, "vaers_events", *reports), staged(spark, "vaers_vaccines", *given)
+    odds = dict(rows_of(death_odds(*tables), "term", "odds_ratio"))
+    of_types = np.array([odds[f"type={number}"] for number in range(600)])
+    residuals = 1 - 1 / (1 + odds["intercept"] * of_types) - died.reshape(-1, 600)
+    assert np.abs([*residuals.sum(axis=0) + np.log(of_types), residuals.sum()]).max() < 1e-7
+    with pytest.raises(ValueError, match="more than 500 terms"):
+        death_odds(*tables, max_terms=500)
 
 
 def test_odds_converge_when_a_term_separates_the_deaths(spark):
@@ -162,6 +167,15 @@ def test_syndromes_are_tight_and_repeatable(spark, data_dir):
     assert sum(within) <= 0.9 * overall
 
 
+def test_the_rarest_symptoms_still_decide_a_syndrome(spark):
+    lists = [[f"common {n // 3}"] for n in range(3 * 2100)]
+    lists += [["seed", *(f"own {n} {k}" for k in range(4))] for n in range(3)]
+    lists += [["seed", "rare"], ["rare"]]
+    rows = (dict(zip(SYMPTOM_SLOTS, listed), vaers_id=n) for n, listed in enumerate(lists))
+    found = rows_of(cluster_reports(staged(spark, "vaers_symptoms", *rows), clusters=2))
+    assert [row[2] for row in found] == [0] * 6300 + [1] * 5
+
+
 @pytest.mark.parametrize("name", queries_of("learning"))
 def test_no_reports_give_no_rows(spark, empty_dir, name):
     assert queries_of("learning")[name](spark, empty_dir).collect() == []

@@ -2,15 +2,16 @@
 
 All terms are 0 or 1, so reports with equal terms are fitted as one weighted row. Newton's method
 then needs only a few passes, each a Spark aggregate, and unlike a gradient method it finds the
-coefficient of a rare vaccine type as precisely as that of a common one. Its Hessian has a cell for
-every two terms, so beyond a set number of terms MLlib's L-BFGS takes over.
+coefficient of a rare vaccine type as precisely as that of a common one. The Hessian is kept sparse,
+with a cell for every two terms that share a report, and is solved by conjugate gradients.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +29,33 @@ _MAX_PASSES = 100
 # Newton's error after a step is about the square of that step.
 _LAST_STEP = 1e-5
 
+# A sparse matrix: the rows, columns and values of its cells.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def death_odds(
-    events: DataFrame, doses: DataFrame, penalty: float = 1.0, max_newton_terms: int = 500
+    events: DataFrame, doses: DataFrame, penalty: float = 1.0, max_terms: int = 100_000
 ) -> DataFrame:
     """Odds ratios of death for sex, age, current illness and each vaccine type.
 
     The fit minimises the summed log loss plus `penalty` / 2 times the squared coefficients other
-    than the intercept. Without both deaths and other reports there are no rows.
+    than the intercept. Without both deaths and other reports there are no rows. The
+    coefficients are held in memory, so more than `max_terms` of them are an error.
     """
     tests = _patient_terms()
     patterns = materialize(_patterns(events, doses, tests), "term_patterns")
     per_term = patterns.withColumn("term", F.explode("terms")).groupBy("term")
     reports, deaths = dict.fromkeys(tests, 0), dict.fromkeys(tests, 0)
-    for term, *counts in sorted(per_term.sum("reports", "deaths").collect()):
+    found = per_term.sum("reports", "deaths").orderBy("term").take(max_terms + 1)
+    if len(found) > max_terms:
+        raise ValueError(f"the model would have more than {max_terms} terms")
+    for term, *counts in found:
         reports[term], deaths[term] = counts
 
     rows = []
     if 0 < deaths[INTERCEPT] < reports[INTERCEPT]:
-        if len(reports) <= max_newton_terms:
-            base_odds = deaths[INTERCEPT] / (reports[INTERCEPT] - deaths[INTERCEPT])
-            weights = _fit_by_newton(patterns, list(reports), base_odds, penalty)
-        else:
-            weights = _fit_by_lbfgs(patterns, list(reports), penalty / reports[INTERCEPT])
+        base_odds = deaths[INTERCEPT] / (reports[INTERCEPT] - deaths[INTERCEPT])
+        weights = _fit_by_newton(patterns, list(reports), base_odds, penalty)
         rows = list(zip(reports, reports.values(), np.exp(weights)))
     return small_table(events.sparkSession, rows, ODDS_RATIOS)
 
@@ -80,20 +85,6 @@ def _patterns(events: DataFrame, doses: DataFrame, tests: dict[str, Column]) ->
     )
 
 
-def _fit_by_lbfgs(patterns: DataFrame, terms: list[str], penalty_per_report: float) -> np.ndarray:
-    """Fit with MLlib, where a pattern is one weighted row for its deaths and one for the rest."""
-    outcomes = "stack(2, 1D, deaths, 0D, reports - deaths) AS (label, weight)"
-    encoder = CountVectorizerModel.from_vocabulary(terms[1:], "terms", "features")
-    model = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty_per_report,
-        standardization=False,
-        maxIter=1000,
-        tol=1e-12,
-    ).fit(encoder.transform(patterns.selectExpr("terms", outcomes)))
-    return np.r_[model.intercept, model.coefficients.toArray()]
-
-
 def _fit_by_newton(
     patterns: DataFrame, terms: list[str], base_odds: float, penalty: float
 ) -> np.ndarray:
@@ -114,13 +105,29 @@ def _fit_by_newton(
             step /= 2
             continue
         best, lowest = trial, objective
-        step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * best)
+        step = -_solve(partial(_times, hessian, ridge), gradient + ridge * best)
         if np.abs(step).max() < _LAST_STEP:
             return best + step
     raise ArithmeticError(f"the logistic fit did not converge in {_MAX_PASSES} passes")
 
 
-def _log_loss(patterns: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _times(hessian: _Cells, ridge: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    rows, columns, values = hessian
+    return np.bincount(rows, values * vector[columns], len(vector)) + ridge * vector
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given as its product with a vector."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while (left := residual @ residual) > 1e-24 * (target @ target):
+        product = times(direction)
+        distance = left / (direction @ product)
+        solution, residual = solution + distance * direction, residual - distance * product
+        direction = residual + (residual @ residual) / left * direction
+    return solution
+
+
+def _log_loss(patterns: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, _Cells]:
     """Return the summed log loss with its gradient and Hessian, from one aggregate."""
     margin = f"aggregate(terms, 0D, (total, t) -> total + {sql_numbers(weights, 'DOUBLE')}[t])"
     sums = (
@@ -134,8 +141,7 @@ def _log_loss(patterns: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarr
             F.expr("sum(reports * p * (1 - p))"),
         )
     )
-    losses, residuals, hessian = cells = np.zeros((3, len(weights), len(weights)))
-    for i, j, *values in sums.collect():
-        cells[:, i, j] = values
+    i, j, losses, residuals, curvatures = (column.to_numpy() for column in sums.toArrow().columns)
     # Term 0 is the intercept, which every report has.
-    return losses[0, 0], residuals[0], hessian
+    gradient = np.bincount(j[i == 0], residuals[i == 0], len(weights))
+    return losses[(i == 0) & (j == 0)].item(), gradient, (i, j, curvatures)

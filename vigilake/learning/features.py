@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize
 
-# Measures are counted in steps of one over this. Being that much larger than the 0 or 1 of a term,
-# they are also restrained less by a ridge penalty.
-_STEPS_PER_UNIT = 4
+# Being this much larger than the 0 or 1 of a term, measures are restrained less by a ridge penalty.
+_MEASURE_SCALE = 4
 
 
 def with_features(
@@ -21,36 +20,31 @@ def with_features(
     key: str,
     measures: Mapping[str, Column],
     terms: Mapping[str, DataFrame],
-    width: int,
+    term_slots: int = 1 << 17,
 ) -> DataFrame:
-    """Add a vector `features` of the given `width` to `rows`, which have one row per `key`.
+    """Add a sparse vector `features` to `rows`, which have one row per `key`.
 
-    It holds the `measures`, which are small and not negative, with null read as 0. For each kind
-    of `terms` (rows of `key` and `term`) it says which ones a row has, and roughly how many. Terms
-    are hashed: an unseen one needs no special care, and no list grows beyond `width`.
+    Each of the `measures` has a coordinate of its own, with null read as 0. So has the logarithm of
+    a row's number of each kind of `terms` (rows of `key` and `term`). The terms themselves are
+    hashed into `term_slots` further coordinates, so an unseen one needs no special care.
     """
-    buckets = union_all(
-        listed.where("term IS NOT NULL").selectExpr(
-            key,
-            f"'{kind}' AS kind",
-            f"pmod(hash('{kind}', lower(trim(term))), {width}) AS bucket",
-        )
+    tagged = union_all(
+        listed.selectExpr(key, f"'{kind}' AS kind", f"'{kind} ' || lower(trim(term)) AS term")
         for kind, listed in terms.items()
     )
-    per_row = buckets.groupBy(key).agg(
-        *(F.expr(f"collect_set(if(kind = '{kind}', bucket, NULL)) AS _{kind}") for kind in terms)
+    per_row = tagged.groupBy(key).agg(
+        *(F.expr(f"collect_set(if(kind = '{kind}', term, NULL)) AS _{kind}") for kind in terms)
     )
-    numbers = {**measures, **{kind: F.log1p(F.array_size(f"_{kind}")) for kind in terms}}
-    # A measure is a token that is repeated once per step, since the hasher counts its tokens.
-    steps = (
-        F.array_repeat(F.lit(-token), F.rint(value.cast("double") * _STEPS_PER_UNIT).cast("int"))
-        for token, value in enumerate(numbers.values(), 1)
-    )
-    parts = (*steps, *(f"_{kind}" for kind in terms))
-    tokens = F.concat(*(F.coalesce(part, F.array()) for part in parts)).alias("_tokens")
-    prepared = rows.join(per_row, key, "left").select(*rows.columns, tokens)
-    hasher = HashingTF(numFeatures=width, inputCol="_tokens", outputCol="features")
-    return materialize(hasher.transform(prepared).drop("_tokens"), "features")
+    lists = [F.coalesce(f"_{kind}", F.array()) for kind in terms]
+    numbers = {
+        f"_measure_{place}": F.zeroifnull(value.cast("double")) * _MEASURE_SCALE
+        for place, value in enumerate([*measures.values(), *map(F.log1p, map(F.size, lists))])
+    }
+    prepared = rows.join(per_row, key, "left").withColumns({**numbers, "_terms": F.concat(*lists)})
+    hasher = HashingTF(numFeatures=term_slots, binary=True, inputCol="_terms", outputCol="_slots")
+    assembler = VectorAssembler(inputCols=[*numbers, "_slots"], outputCol="features")
+    assembled = assembler.transform(hasher.transform(prepared))
+    return materialize(assembled.select(*rows.columns, "features"), "features")
 
 
 def age_measures(age: str) -> dict[str, Column]:

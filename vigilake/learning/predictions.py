@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -17,6 +18,7 @@ from vigilake.models.vaers import report_symptoms, report_types
 
 HOLD_OUT_EVERY = 5
 
+_MAX_PASSES = 1000
 _SEVERITY_FLAGS = ("died", "l_threat", "x_stay", "disable", "er_visit", "er_ed_visit")
 
 
@@ -50,14 +52,14 @@ def death_risk(
         "suspects": suspects.selectExpr("primaryid", "prod_ai AS term"),
         "reactions": reactions.selectExpr("primaryid", "pt AS term"),
     }
-    examples = with_features(reports, "primaryid", measures, terms, width=1 << 15)
+    examples = with_features(reports, "primaryid", measures, terms)
 
     training = examples.where("NOT held_out").withColumn("label", F.col("died").cast("double"))
     size, deaths = training.agg(F.count("*"), F.count_if("died")).first()
     if 0 < deaths < size:
-        model = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=40)
+        model = _fit(LogisticRegression(regParam=penalty / size), training)
         risk = vector_to_array("probability")[1]
-        scored = model.fit(training).transform(examples).withColumn("risk", risk)
+        scored = model.transform(examples).withColumn("risk", risk)
     else:
         scored = examples.withColumn("risk", F.lit((deaths + 1) / (size + 2)))
     return scored.select("primaryid", "held_out", "died", "risk")
@@ -90,16 +92,21 @@ def hospital_days(
         kind: listed.toDF("vaers_id", "term").join(stays, "vaers_id", "left_semi")
         for kind, listed in of_all_reports.items()
     }
-    # At this width the regression needs only one pass over the rows.
-    examples = with_features(stays, "vaers_id", measures, terms, width=1 << 10)
+    examples = with_features(stays, "vaers_id", measures, terms)
 
     training = examples.where("data_split = 'train'")
     if size := training.count():
-        ridge = LinearRegression(
-            labelCol="hospdays", regParam=penalty / size, standardization=False, solver="normal"
-        )
+        ridge = LinearRegression(labelCol="hospdays", regParam=penalty / size, solver="l-bfgs")
         days = F.greatest("prediction", F.lit(0.0))
-        scored = ridge.fit(training).transform(examples).withColumn("predicted_days", days)
+        scored = _fit(ridge, training).transform(examples).withColumn("predicted_days", days)
     else:
         scored = examples.withColumn("predicted_days", F.lit(None).cast("double"))
     return scored.select("vaers_id", "data_split", "hospdays", "predicted_days")
+
+
+def _fit(estimator: LogisticRegression | LinearRegression, training: DataFrame) -> Model:
+    """Fit on unscaled features until the optimiser converges, and fail if it does not."""
+    model = estimator.setStandardization(False).setMaxIter(_MAX_PASSES).fit(training)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        raise ArithmeticError(f"the fit did not converge in {_MAX_PASSES} passes")
+    return model

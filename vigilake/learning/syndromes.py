@@ -2,81 +2,87 @@
 
 This is k-means on unit-length symptom vectors. MLlib's seeds its centres from a sample that
 depends on the partitioning, and on such sparse rows often picks outliers. Here the seeds are the
-most reported symptoms and all sums are whole numbers, so every run gives the same grouping.
+most reported symptoms and all sums are whole numbers, so every run gives the same grouping. The
+centres are a table with a row per symptom and a column per cluster, so no symptom is left out.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.literals import sql_numbers
 from vigilake.models.vaers import report_symptoms
+from vigilake.operators.joins import large
 from vigilake.operators.rows import small_table
 from vigilake.schemas import BIGINT, STRING, schema_of
 from vigilake.session import materialize
 
+# Coordinates are whole multiples of one over this.
+_UNIT = 1 << 24
 # A seed lies this far out along its symptom: near enough to attract every report that lists it.
-_SEED_LENGTH = 0.3
-# Coordinates are summed as multiples of one over this.
-_FIXED_POINT = 1 << 20
+_SEED_LENGTH = int(0.3 * _UNIT)
 
 
-def cluster_reports(
-    symptoms: DataFrame, clusters: int = 8, centre_terms: int = 2048, passes: int = 4
-) -> DataFrame:
+def cluster_reports(symptoms: DataFrame, clusters: int = 8, tolerance: float = 5e-4) -> DataFrame:
     """Return each report's `symptom_count` and the number of its nearest centre, as `syndrome`.
 
-    Centres have coordinates for the `centre_terms` most reported symptoms, which bounds their size.
-    Rarer symptoms, whose coordinates would be close to 0, still count in each report's length.
+    Passes go on until one lowers the mean squared distance from the centres by under `tolerance`.
     """
     listed = materialize(report_symptoms(symptoms), "report_symptoms")
-    counts = listed.groupBy("symptom").count()
-    common = counts.orderBy(F.desc("count"), "symptom").take(centre_terms)
-    axes = small_table(
-        symptoms.sparkSession,
-        [(row.symptom, axis) for axis, row in enumerate(common)],
-        schema_of(symptom=STRING, axis=BIGINT),
-    )
-    reports = materialize(
-        listed.join(F.broadcast(axes), "symptom", "left")
-        .groupBy("vaers_id")
-        .agg(F.expr("count(*) AS symptom_count"), F.expr("sort_array(collect_list(axis)) AS axes")),
-        "symptom_vectors",
-    )
-
+    axes = [f"centre_{number}" for number in range(clusters)]
     # Centre 0 starts at the origin and takes the reports that list none of the seed symptoms.
-    centres = _SEED_LENGTH * np.eye(clusters, centre_terms, k=-1)
-    for _ in range(passes):
-        centres = _means(_assign(reports, centres), centres)
-    return _assign(reports, centres).drop("axes")
+    common = listed.groupBy("symptom").count().orderBy(F.desc("count"), "symptom")
+    seeds = [
+        (row.symptom, *(_SEED_LENGTH * (number == own) for number in range(clusters)))
+        for own, row in enumerate(common.take(clusters - 1), 1)
+    ]
+    schema = schema_of(symptom=STRING, **dict.fromkeys(axes, BIGINT))
+    centres = small_table(symptoms.sparkSession, seeds, schema)
 
+    squares, scatter = _squared_lengths(centres, axes), math.inf
+    while True:
+        assigned = materialize(_assign(listed, centres, squares), "syndromes")
+        counts = assigned.groupBy("syndrome").count()
+        sizes = {axes[number]: size for number, size in sorted(counts.collect())}
+        if not sizes:
+            return assigned
+        centres = materialize(_means(listed, assigned, axes, sizes), "centres")
+        squares = _squared_lengths(centres, axes)
+        explained = sum(size * squares[axis] for axis, size in sizes.items()) / sum(sizes.values())
+        if scatter - (1 - explained) <= tolerance:
+            return assigned
+        scatter = 1 - explained
 
-def _assign(reports: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre. For a unit vector x, |x - c|^2 is 1 + |c|^2 - 2 x.c."""
+
+def _squared_lengths(centres: DataFrame, axes: list[str]) -> dict[str, float]:
+    squares = centres.selectExpr(*(f"coalesce(sum({axis} * {axis}), 0)" for axis in axes)).first()
+    return {axis: square / _UNIT**2 for axis, square in zip(axes, squares)}
+
+
+def _assign(listed: DataFrame, centres: DataFrame, squares: dict[str, float]) -> DataFrame:
+    """Find the nearest centre. For a unit vector x, |x - c|^2 is 1 + |c|^2 - 2 x.c."""
     distances = ", ".join(
-        f"{centre @ centre}D - 2 / sqrt(symptom_count) * "
-        f"aggregate(axes, 0D, (total, axis) -> total + {sql_numbers(centre, 'DOUBLE')}[axis])"
-        for centre in centres
+        f"{square}D - 2 * coalesce(sum({axis}), 0) / {_UNIT} / sqrt(count(*))"
+        for axis, square in squares.items()
     )
-    return reports.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *reports.columns, "array_position(distances, array_min(distances)) - 1 AS syndrome"
+    nearest = "array_position(distances, array_min(distances)) - 1 AS syndrome"
+    return (
+        listed.join(centres, "symptom", "left")
+        .groupBy("vaers_id")
+        .agg(F.count("*").alias("symptom_count"), F.expr(f"array({distances}) AS distances"))
+        .selectExpr("vaers_id", "symptom_count", nearest)
     )
 
 
-def _means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre that has members to their mean."""
-    # Every report also has the axis -1, whose count is therefore the size of the cluster.
-    sums = (
-        assigned.selectExpr("syndrome", "symptom_count", "explode(array_append(axes, -1L)) AS axis")
-        .groupBy("syndrome", "axis")
-        .agg(F.count("*"), F.expr(f"sum(bigint({_FIXED_POINT} / sqrt(symptom_count)))"))
+def _means(
+    listed: DataFrame, assigned: DataFrame, axes: list[str], sizes: dict[str, int]
+) -> DataFrame:
+    """Move each centre to the mean of its members, or to the origin if it has none."""
+    coordinate = f"bigint({_UNIT} / sqrt(symptom_count))"
+    means = (
+        F.expr(f"sum(if(syndrome = {number}, {coordinate}, 0)) DIV {sizes.get(axis, 1)} AS {axis}")
+        for number, axis in enumerate(axes)
     )
-    totals, sizes = np.zeros(centres.shape), np.zeros((len(centres), 1))
-    for syndrome, axis, members, total in sums.collect():
-        if axis < 0:
-            sizes[syndrome] = members
-        else:
-            totals[syndrome, axis] = total / _FIXED_POINT
-    return np.divide(totals, sizes, out=centres.copy(), where=sizes > 0)
+    return listed.join(large(assigned), "vaers_id").groupBy("symptom").agg(*means)
