@@ -107,7 +107,7 @@ def awkward_tables(seed: int = 1, reports: int = 150) -> dict[str, list[dict]]:
     def with_repeats(rows: list[dict]) -> list[dict]:
         return rows + draw.sample(rows, len(rows) // 10)
 
-    tables = {}
+    tables = {"csv_files": []}
     for table, schema in STAGING_TABLES.items():
         key = schema.names[0]
         if table in ("vaers_events", "faers_demographics"):
@@ -134,6 +134,10 @@ def awkward_tables(seed: int = 1, reports: int = 150) -> dict[str, list[dict]]:
         ]
         for record in records:
             archive.append(dict(zip(INPUT_TABLES["vaers_csv"].names, (len(archive), *record))))
+        text, blocks = "\n".join([records[0][3], *(r[3] for r in records[2:])]), tables["csv_files"]
+        for start in range(0, len(text), 500):
+            block = (len(blocks), feed, "all.csv", text[start : start + 500])
+            blocks.append(dict(zip(INPUT_TABLES["csv_files"].names, block)))
     return tables
 
 

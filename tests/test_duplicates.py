@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
+
 from tests.tables import rows_of, staged
 from vigilake.analytics.duplicates import linked_cases
-from vigilake.analytics.lookalikes import probable_duplicates, similar_cases
+from vigilake.analytics.lookalikes import (
+    direct_cases,
+    match_cases,
+    probable_duplicates,
+    retellings,
+    similar_cases,
+    staged_cases,
+)
 from vigilake.analytics.queries import probable_duplicate_cases
 from vigilake.sources.inputs import read_tables
 
@@ -20,6 +29,31 @@ def test_content_alone_finds_most_cases_that_numbers_link(spark, sample_dir):
     assert len({case for pair in confirmed for case in pair}) >= 0.7 * len(component)
 
 
+def test_cases_with_the_lists_of_others_hardly_ever_match(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, "faers_demographics", "faers_drugs", "faers_reactions")
+    cases, draw = staged_cases(*tables).toArrow().sort_by("caseid"), np.random.default_rng(0)
+    for column in ("drugs", "reactions"):
+        shuffled = cases[column].take(draw.permutation(len(cases)))
+        cases = cases.drop_columns(column).append_column(column, shuffled)
+    assert match_cases(spark.createDataFrame(cases)).count() <= 0.001 * len(cases)
+
+
+def test_direct_cases_match_despite_small_differences_but_not_across_patients(spark):
+    def filed(number, drugs, reactions, age=40, day=1):
+        listed = [{"role_cod": "PS", "drugname": name, "prod_ai": None} for name in drugs]
+        when = {"event_dt_num": date(2018, 5, day), "fda_dt_num": date(2018, 6, 1)}
+        return {"caseid": number, "age_yrs": age, "drugs": listed, "reactions": reactions} | when
+
+    # Made-up cases: unrelated ones, a retelling, and another patient with the same lists.
+    earlier = [filed(n, [f"drug {n}"], [f"effect {n}"]) for n in range(2, 300)]
+    earlier += [filed(1, ["A", "B", "C"], ["Rash", "Cough"])]
+    later = [filed(1, ["b ", "A", None], ["cough", "Rash", "Rash", "Itch"], age=41, day=3)]
+    later += [filed(2, ["A", "B", "C"], ["Rash", "Cough"], age=70), filed(3, [], None)]
+    sides = (direct_cases(staged(spark, "faers_direct_cases", *rows)) for rows in (earlier, later))
+    found = retellings(*sides).drop("score")
+    assert rows_of(found) == [(1, 1, False, ["A", "B"], ["cough", "rash"])]
+
+
 def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
     def case(number, drug, **details):
         day = date(2018, 1, 1) + timedelta(number)
@@ -30,6 +64,7 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
     cases = [case(number, "COMMON") for number in range(100, 2000)]
     same = {"age": 50, "event_dt_num": date(2018, 2, 1)}
     cases += [case(1, "A", **same), case(2, "A", **same), case(3, "A", **same | {"age": None})]
+    cases += [case(4, "A", **same | {"age": 20})]
     cases += [case(11, "B", **same), case(12, "B", **same, sex="M")]
     cases += [case(21, "C", **same, mfr_num="C-1"), case(22, "C", **same, mfr_num="C-1")]
     cases += [case(31, "D", **same), case(32, "D", **same, caseid=31, caseversion=2)]
@@ -45,8 +80,8 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
         staged(spark, "faers_drugs", *suspects),
         staged(spark, "faers_reactions", *(i | {"pt": t} for i in ids for t in ("Rash", None) * 2)),
     )
-    expected = [(2, 1, "A"), (3, 1, "A"), *((n, 5000, "COPIED") for n in range(5001, 6000))]
-    assert rows_of(found, "caseid", "duplicate_of", "suspect") == expected
+    expected = [(2, 1, ["A"]), (3, 1, ["A"]), *((n, 5000, ["COPIED"]) for n in range(5001, 6000))]
+    assert rows_of(found, "caseid", "duplicate_of", "shared_drugs") == expected
 
 
 def test_no_cases_have_no_duplicates(spark, empty_dir):

@@ -1,75 +1,140 @@
 """Drug cases that are too alike to be different incidents by chance.
 
-A case has several signatures. Each is its primary suspect ingredient, its country and a time (the
-event date or a period of receipt), with or without one of its reactions, its age and its sex. A
-signature identifies an incident if hardly any unrelated case is expected to have it too, and if the
-cases that do have it don't contradict each other in sex, age or event date.
+Pairs are scored as in probabilistic record linkage (Fellegi and Sunter, 1969): each agreement in
+patient, dates, drugs and reactions adds the logarithm of how much likelier it is for one incident
+than for two. A pair matches if it shares a drug and a reaction, contradicts itself in nothing, and
+scores more than the best unrelated case is likely to.
 
-This rule looks at a signature's cases as a whole, so no pairs of cases are ever formed.
+Only pairs that share a rare drug and reaction are scored, and cases with equal content count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.analytics.duplicates import linked_cases
 from vigilake.functions.ages import completed_years
 from vigilake.functions.codes import known_sex
 from vigilake.functions.dates import names_a_day
-from vigilake.models.faers import PRIMARY_SUSPECT, latest_versions
+from vigilake.models.faers import latest_versions
 from vigilake.models.faers_repairs import repair_demographics
-from vigilake.operators.joins import large
-from vigilake.session import materialize, materialize_together
+from vigilake.operators.joins import large, salted_join
+from vigilake.operators.rows import union_all
+from vigilake.session import materialize
+
+# Retellings of one incident differ by at most this many years of age and days of event date.
+_AGE_YEARS, _EVENT_DAYS = 2, 14
+# A case looks for partners under this many of its rarest shared drugs, times as many reactions.
+_KEY_ITEMS = 3
+# A block with more cases is divided by event date and, once more, by age.
+_BLOCK_CASES = 32
+
+_LISTS = ("drugs", "reactions")
+_PATIENT = ("sex", "age", "country", "event_day")
+
+_CONTRADICTION = f"""
+    a.sex != b.sex OR a.country != b.country OR abs(a.age - b.age) > {_AGE_YEARS}
+    OR abs(a.event_day - b.event_day) > {_EVENT_DAYS}"""
+# The weights of agreements that are not of list items. A missing value adds nothing.
+_PATIENT_EVIDENCE = """
+    if(a.sex = b.sex, 0.6D, 0) + if(a.country = b.country, 0.4D, 0)
+    + CASE a.age = b.age WHEN true THEN 4 WHEN false THEN 0.5D ELSE 0 END
+    + CASE a.event_day = b.event_day WHEN true THEN 5.5D WHEN false THEN 1 ELSE 0 END
+    + CASE abs(a.received - b.received) <= 60 WHEN true THEN 1 WHEN false THEN -2 ELSE 0 END"""
+
+
+def staged_cases(demographics: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Return the newest version of each staged case as a row for `match_cases`."""
+    details = {
+        "sex": known_sex("sex"),
+        "age": completed_years("age", "age_cod"),
+        "country": F.upper(F.trim("occr_country")),
+        "event_day": F.when(names_a_day("event_dt"), F.unix_date("event_dt_num")),
+        "received": F.unix_date("init_fda_dt_num"),
+    }
+    taken = F.expr(f"sort_array(collect_set({_drug('prod_ai', 'drugname')})) AS drugs")
+    felt = F.expr("sort_array(collect_set(lower(trim(pt)))) AS reactions")
+    return (
+        latest_versions(repair_demographics(demographics).withColumns(details), *details)
+        .join(large(drugs.groupBy("primaryid").agg(taken)), "primaryid")
+        .join(large(reactions.groupBy("primaryid").agg(felt)), "primaryid")
+        .select("caseid", *details, *_LISTS)
+    )
 
-# Duplicates arrive within about this many days of each other.
-_RECEIPT_DAYS = 30
-# Their event dates, where both have one, differ by at most this many days.
-_EVENT_DAYS = 14
 
-_SIGNATURE = ["suspect", "reaction", "country", "shared_time", "shared_age", "shared_sex"]
+def direct_cases(filed: DataFrame) -> DataFrame:
+    """Return each case that a patient or carer filed as a row for `match_cases`."""
 
+    def items(column: str, item: str) -> str:
+        return f"sort_array(array_distinct(array_compact(transform({column}, x -> {item}))))"
+
+    return filed.withColumn("sex", known_sex("sex")).selectExpr(
+        "caseid",
+        "sex",
+        "age_yrs AS age",
+        "upper(trim(occr_country)) AS country",
+        "unix_date(event_dt_num) AS event_day",
+        "unix_date(fda_dt_num) AS received",
+        f"{items('drugs', _drug('x.prod_ai', 'x.drugname'))} AS drugs",
+        f"{items('reactions', 'lower(trim(x))')} AS reactions",
+    )
 
-def similar_cases(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
-) -> DataFrame:
-    """Return each `caseid` that is a `duplicate_of` an earlier case by its content alone.
 
-    A row shows the rarest signature that the two share. `chance_matches`, the number of unrelated
-    cases expected to have it, is at most `max_chance`. Cases count in their newest version.
+def match_cases(cases: DataFrame, min_odds: float = 200) -> DataFrame:
+    """Return each `caseid` that matches a lower one, and the lowest such as `duplicate_of`.
+
+    A row has the pair's `score` and its `shared_drugs` and `shared_reactions`. The score is at
+    least the logarithm of `min_odds` times the number of different cases.
     """
-    # "any" stands for a part that a signature leaves out.
-    each_reaction = "explode(array('any', lower(trim(pt)))) AS reaction"
-    effects = reactions.selectExpr("primaryid", each_reaction).dropna().distinct()
-    effects = materialize(effects, "effects")
-    cases = materialize(_case_details(demographics, drugs, effects), "case_details")
-    rare = _signatures(cases, effects).where(F.col("chance_matches") <= max_chance)
-    incidents = (
-        rare.groupBy(*_SIGNATURE)
-        .agg(
-            F.min("caseid").alias("duplicate_of"),
-            F.expr("min(male) <=> max(male) AND min(age) <=> max(age) AS one_patient"),
-            F.expr("coalesce(datediff(max(event_date), min(event_date)), 0) AS days_apart"),
-            F.count("*").alias("cases"),
+    content = F.xxhash64(F.to_json(F.struct(*_PATIENT, *_LISTS)))
+    cases = materialize(cases.withColumn("content", content), "case_contents")
+    first = F.min_by(F.struct(*cases.columns), "caseid")
+    distinct = cases.groupBy("content").agg(first.alias("first")).select("first.*")
+    distinct = materialize(distinct, "distinct_cases")
+    total = max(distinct.count(), 1)
+    profiles = materialize(_with_weights(distinct, total), "case_profiles")
+
+    def side(name: str) -> DataFrame:
+        return large(profiles.selectExpr(f"content AS {name}_content", f"struct(*) AS {name}"))
+
+    # A content is also compared with itself, which decides about the cases that repeat it.
+    repeated = cases.groupBy("content").count().where("count > 1")
+    pairs = _candidates(profiles).union(repeated.select("content", "content"))
+    shared = (f"array_intersect(a.{kind}, b.{kind}) AS shared_{kind}" for kind in _LISTS)
+    score = " + ".join([_PATIENT_EVIDENCE, *map(_list_evidence, _LISTS)])
+    matches = (
+        pairs.join(side("a"), "a_content")
+        .join(side("b"), "b_content")
+        .where(f"({_CONTRADICTION}) IS NOT TRUE")
+        .selectExpr("*", *shared)
+        .selectExpr("*", f"{score} AS score")
+        .where(F.col("score") >= math.log(min_odds * total))
+        .selectExpr(
+            "b_content AS content",
+            "a.caseid AS duplicate_of",
+            "score",
+            *(f"sort_array(shared_{kind}.item) AS shared_{kind}" for kind in _LISTS),
         )
-        .where(f"cases > 1 AND one_patient AND days_apart <= {_EVENT_DAYS}")
-        .select(*_SIGNATURE, "duplicate_of")
-    )
-    return (
-        rare.join(materialize(incidents, "incidents"), _SIGNATURE)
-        .where("caseid != duplicate_of")
-        .groupBy("caseid", "duplicate_of")
-        .agg(F.min(F.struct("chance_matches", *_SIGNATURE)).alias("evidence"))
-        .select("caseid", "duplicate_of", "evidence.*")
     )
+    earliest = matches.groupBy("content").agg(F.min(F.struct(*matches.columns[1:])).alias("match"))
+    matched = cases.select("caseid", "content").join(materialize(earliest, "matches"), "content")
+    return matched.select("caseid", "match.*").where("caseid != duplicate_of")
+
+
+def similar_cases(demographics: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Match the staged cases by their content alone."""
+    return match_cases(staged_cases(demographics, drugs, reactions))
 
 
 def probable_duplicates(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
+    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame
 ) -> DataFrame:
     """The `similar_cases` that no chain of shared numbers has linked already."""
     linked = linked_cases(demographics)
-    similar = similar_cases(demographics, drugs, reactions, max_chance)
+    similar = similar_cases(demographics, drugs, reactions)
     return (
         similar.join(linked.toDF("caseid", "own"), "caseid", "left")
         .join(linked.toDF("duplicate_of", "other"), "duplicate_of", "left")
@@ -78,75 +143,62 @@ def probable_duplicates(
     )
 
 
-def _case_details(demographics: DataFrame, drugs: DataFrame, effects: DataFrame) -> DataFrame:
-    """Return who, where, when and what for each case, with a hash of that as its `content`."""
-    details = {
-        "male": known_sex("sex") == "M",
-        "age": completed_years("age", "age_cod"),
-        "country": F.expr("coalesce(upper(trim(occr_country)), '')"),
-        "event_date": F.when(names_a_day("event_dt"), F.col("event_dt_num")),
-        "received": F.unix_date("init_fda_dt_num"),
-    }
-    suspects = (
-        drugs.where(F.col("role_cod") == PRIMARY_SUSPECT)
-        .groupBy("primaryid")
-        .agg(F.min(F.coalesce("prod_ai", "drugname")).alias("suspect"))
-    )
-    all_effects = effects.groupBy("primaryid").agg(F.expr("bit_xor(xxhash64(reaction)) AS effects"))
-    content = F.xxhash64("male", "age", "country", "event_date", "suspect", "effects")
-    return (
-        latest_versions(repair_demographics(demographics).withColumns(details), *details)
-        .join(large(suspects), "primaryid")
-        .join(large(all_effects), "primaryid")
-        .withColumn("content", content)
-        .drop("effects")
+def retellings(staged: DataFrame, direct: DataFrame) -> DataFrame:
+    """Match `direct` cases with `staged` ones or, where `of_direct_case`, with each other."""
+    tagged = (
+        cases.withColumn("caseid", F.expr(f"struct({is_direct} AS direct, caseid AS id)"))
+        for is_direct, cases in ((False, staged), (True, direct))
     )
+    matches = match_cases(union_all(tagged)).where("caseid.direct")
+    ids = "caseid.id AS caseid", "duplicate_of.id AS duplicate_of"
+    return matches.selectExpr(*ids, "duplicate_of.direct AS of_direct_case", *matches.columns[2:])
 
 
-def _signatures(cases: DataFrame, effects: DataFrame) -> DataFrame:
-    """Return each case's signatures with their `chance_matches`.
+def _drug(ingredient: str, name: str) -> str:
+    return f"upper(trim(coalesce({ingredient}, {name})))"
 
-    That is the number of other cases with the suspect and the reaction, times the shares of all
-    cases that have each further part. Cases with equal content count once, or a large group of
-    copies would make its own signature look common.
-    """
-    frequency = F.count_distinct("content").alias("frequency")
-    findings = cases.join(large(effects), "primaryid")
-    shared = (
-        findings.groupBy("suspect", "reaction")
-        .agg(frequency, F.count("*").alias("cases"))
-        .where("cases > 1")
-        .selectExpr("suspect", "reaction", "greatest(frequency - 1, 1D) AS chance_matches")
+
+def _with_weights(cases: DataFrame, total: int) -> DataFrame:
+    """Turn both lists into (`weight`, `item`) pairs, rarest first. Cases lacking a list go."""
+    profiles = cases.drop(*_LISTS)
+    for kind in _LISTS:
+        items = cases.select("content", F.explode(kind).alias("item"))
+        weights = items.groupBy("item").agg(F.expr(f"ln({total} / count(*)) AS weight"))
+        weighted = F.expr(f"sort_array(collect_list(struct(weight, item)), false) AS {kind}")
+        lists = items.join(weights, "item").groupBy("content").agg(weighted)
+        profiles = profiles.join(large(lists), "content")
+    # Only an item that no other case has weighs more than this.
+    return profiles.withColumn("unshared_weight", F.lit(math.log(total / 1.5)))
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Return the contents of the pairs of cases that share a block, the lower case first."""
+
+    def rarest(kind: str) -> str:
+        shared = f"filter({kind}, x -> x.weight < unshared_weight)"
+        return f"explode(slice({shared}, 1, {_KEY_ITEMS}).item)"
+
+    def bands(column: str, width: int) -> str:
+        # Each value lies in two overlapping bands, so close values always have one in common.
+        return ", ".join(f"'{column} ' || floor({column} / {width} + {up})" for up in (0, 1))
+
+    keyed = (
+        profiles.selectExpr("*", f"{rarest('drugs')} AS drug")
+        .selectExpr("*", f"{rarest('reactions')} AS reaction")
+        .selectExpr("caseid", "content", "age", "event_day", "xxhash64(drug, reaction) AS block")
     )
-    parts = _further_parts()
-    shared, *frequencies = materialize_together(
-        shared_findings=shared,
-        **{p: cases.withColumn(p, values).groupBy(p).agg(frequency) for p, values in parts.items()},
+    finer = f"""array_compact(array({bands("event_day", _EVENT_DAYS)}, {bands("age", _AGE_YEARS)},
+        if(age IS NULL AND event_day IS NULL, 'undated', NULL)))"""
+    members = keyed.join(keyed.groupBy("block").count().where("count > 1"), "block").selectExpr(
+        "block", f"explode(if(count > {_BLOCK_CASES}, {finer}, array('all')))", "caseid", "content"
     )
-    total = cases.agg(frequency).first()[0]
-
-    signatures = findings.join(shared, ["suspect", "reaction"])
-    for (part, values), counted in zip(parts.items(), frequencies):
-        signatures = (
-            signatures.withColumn(part, values)
-            .join(counted, part)
-            .withColumn("chance_matches", F.expr(f"chance_matches * frequency / {total}"))
-            .drop("frequency")
-        )
-    return signatures
+    members = materialize(members, "block_members")
+    sides = (members.toDF("block", "band", f"{name}_case", f"{name}_content") for name in "ab")
+    pairs = salted_join(*sides, ["block", "band"]).where("a_case < b_case")
+    return pairs.select("a_content", "b_content").distinct()
 
 
-def _further_parts() -> dict[str, Column]:
-    """Return, for each part besides suspect and reaction, a generator of a case's values."""
-    # Each day lies in two overlapping periods, so nearby days always have one in common.
-    start = f"received - pmod(received, {_RECEIPT_DAYS})"
-    periods = (
-        f"'received from ' || date_from_unix_date({start} - {back})" for back in (0, _RECEIPT_DAYS)
-    )
-    choices = {
-        "country": "country",
-        "shared_time": f"'event on ' || event_date, {', '.join(periods)}",
-        "shared_age": "'any', string(age)",
-        "shared_sex": "'any', CASE male WHEN true THEN 'M' WHEN false THEN 'F' END",
-    }
-    return {part: F.expr(f"explode(array({values}))") for part, values in choices.items()}
+def _list_evidence(kind: str) -> str:
+    """The weight of the shared items, times their share of all items of the two cases."""
+    weight = f"aggregate(shared_{kind}, 0D, (total, x) -> total + x.weight)"
+    return f"{weight} * 2 * size(shared_{kind}) / (size(a.{kind}) + size(b.{kind}))"

@@ -74,3 +74,10 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def probable_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug cases that share no number, but are too alike to be different incidents by chance."""
     return lookalikes.probable_duplicates(*read_tables(spark, data_dir, *_DRUG_TABLES))
+
+
+def retold_direct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directly filed drug cases that retell a staged case or an earlier direct one."""
+    staged = lookalikes.staged_cases(*read_tables(spark, data_dir, *_DRUG_TABLES))
+    direct = lookalikes.direct_cases(read_table(spark, data_dir, "faers_direct_cases"))
+    return lookalikes.retellings(staged, direct)

@@ -158,6 +158,21 @@ ARCHIVED_RECORDS = schema_of(
     record_id=BIGINT, feed=STRING, file_name=STRING, record_no=BIGINT, csv_text=STRING
 )
 
+# A delivery archived as raw text: a file is its blocks in the order of block_id, cut anywhere.
+ARCHIVED_BLOCKS = schema_of(block_id=BIGINT, feed=STRING, file_name=STRING, csv_text=STRING)
+
+# Drug cases that a patient or carer filed, without versions or reference numbers.
+FAERS_DIRECT_CASES = schema_of(
+    caseid=BIGINT,
+    fda_dt_num=DATE,
+    event_dt_num=DATE,
+    age_yrs=BIGINT,
+    sex=STRING,
+    occr_country=STRING,
+    drugs=T.ArrayType(schema_of(role_cod=STRING, drugname=STRING, prod_ai=STRING)),
+    reactions=T.ArrayType(STRING),
+)
+
 STAGING_TABLES = {
     "vaers_events": VAERS_EVENTS,
     "vaers_symptoms": VAERS_SYMPTOMS,
@@ -174,4 +189,6 @@ INPUT_TABLES = {
     "vaers_revisions": VAERS_REVISIONS,
     "vaers_csv": ARCHIVED_RECORDS,
     "faers_csv": ARCHIVED_RECORDS,
+    "csv_files": ARCHIVED_BLOCKS,
+    "faers_direct_cases": FAERS_DIRECT_CASES,
 }
