@@ -6,10 +6,15 @@ from dataclasses import replace
 
 import pytest
 
-from tests.compare import assert_same_table, expected_table
+from tests.compare import assert_same_table, expected_table, tuples
+from tests.tables import rows_of
 from vigilake import cli
 from vigilake.models import faers, vaers
+from vigilake.models.entities import write_entities
+from vigilake.plans.append import append_delivery, describe_growth
 from vigilake.plans.build import build_source
+from vigilake.plans.ingest import BadRecordError
+from vigilake.plans.queries import build_by_header
 from vigilake.reports.drugs import rows_per_case
 from vigilake.session import scratch_path
 from vigilake.sources.archive import unpack_delivery
@@ -57,7 +62,7 @@ def test_a_failed_build_resumes_where_it_stopped(spark, deliveries, awkward_dir)
     assert_same_table(per_case, expected_table("resume_faers_build", awkward_dir))
 
 
-def test_a_new_run_replaces_every_table(spark, deliveries, awkward_dir):
+def test_a_new_run_replaces_every_table_unless_refused(spark, deliveries, awkward_dir):
     zones = Zone.scratch(spark, "staging"), Zone.scratch(spark, "modeled")
     for run_id in ("monday", "tuesday"):
         build = build_source(vaers.SOURCE, deliveries["vaers"], *zones, run_id)
@@ -65,6 +70,49 @@ def test_a_new_run_replaces_every_table(spark, deliveries, awkward_dir):
     assert [write.label for (write,) in writes] == ["tuesday"] * 11
     assert_same_table(build.summary().toArrow(), expected_table("build_vaers", awkward_dir))
 
+    with pytest.raises(BadRecordError) as refusal:
+        build_source(vaers.SOURCE, deliveries["vaers"], *zones, "wednesday", strict=True)
+    assert list(current_writes(vaers.SOURCE, *zones).values()) == list(writes)
+    assert refusal.value.counts == {f: load.rejected.count() for f, load in build.loads.items()}
+
+
+def test_raw_files_bound_by_header_build_as_their_records_do(spark, awkward_dir):
+    found = rows_of(build_by_header(spark, awkward_dir))
+    for source in ("faers", "vaers"):
+        own = [row[1:] for row in found if row[0] == source]
+        built = tuples(expected_table(f"build_{source}", awkward_dir))
+        assert [row[:-1] for row in own] == sorted(built)
+        nulls = {t: size * len(filled) - sum(filled) for _, t, size, _, filled in own if filled}
+        loaded = expected_table(f"ingest_{source}", awkward_dir).select(["feed", "null_values"])
+        assert nulls == dict(tuples(loaded))
+
+
+def test_an_appended_delivery_keeps_old_rows_and_continues_keys(spark, deliveries, awkward_dir):
+    source, zones = faers.SOURCE, (Zone.scratch(spark, "staging"), Zone.scratch(spark, "modeled"))
+    before = write_entities(source.entities, source.read_repaired(spark, awkward_dir), zones[1])
+    append_delivery(source, deliveries["faers"], *zones, "next")
+    writes = current_writes(source, *zones)
+    grown = append_delivery(source, deliveries["faers"], *zones, "next").tables
+    assert current_writes(source, *zones) == writes
+
+    alone = {row[1]: row[2] for row in tuples(expected_table("build_faers", awkward_dir))}
+    checks = {row[:2]: row for row in describe_growth(source, zones[1], "next").collect()}
+    for entity in source.entities:
+        old, new, check = before[entity.name], grown[entity.name], checks[entity.name, "pk"]
+        old, new = rows_of(old), rows_of(new)
+        assert set(old) <= set(new)
+        assert check.added_rows == len(new) - len(old)
+        assert check.distinct_keys == len({row[0] for row in new} - {None})
+        if entity.is_dimension:
+            assert len({row[1:] for row in new}) == len(new)
+        else:
+            assert check.added_rows == alone[entity.name]
+        if entity.key_is_generated and not entity.keeps_rows_of:
+            assert [row[0] for row in new] == list(range(1, len(new) + 1))
+    added = {name: zones[1].table(name).batch("next") for name in grown} | {"drug": grown["drug"]}
+    per_case = rows_per_case(added).toArrow()
+    assert_same_table(per_case, expected_table("resume_faers_build", awkward_dir))
+
 
 def test_a_partial_build_needs_only_its_own_inputs():
     needed = faers.SOURCE.only("administration")
@@ -83,6 +131,13 @@ def test_the_command_line_builds_a_warehouse_for_sql(spark, deliveries, awkward_
     assert spark.table("cli_vaers_modeled.audit").count() == 22
     assert spark.table("cli_faers_modeled.audit").count() == 20
 
+    target = ["--warehouse", str(tmp_path), "--prefix", "cli_"]
+    assert cli.main(["build", *folders, *target, "--strict"]) == 1
+    again = ["vaers", "--delivery", deliveries["vaers"], "--batch", "again"]
+    assert cli.main(["append", *again, *target]) == cli.main(["report", *target]) == 0
+    deaths = spark.table("cli_reporting.cases_by_month").toArrow()["vaccine_death"].to_pylist()
+    assert deaths == [2 * count for count in monthly["vaccine_death"].to_pylist()]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0

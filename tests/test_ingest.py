@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.compare import assert_same_table, expected_table
-from tests.tables import rows_of, staged
+from tests.tables import rows_of, staged, write_tables
 from vigilake.models import faers, vaers
 from vigilake.operators.repairs import Repair
 from vigilake.plans.ingest import BadRecordError, account_for, load_feed
@@ -17,9 +18,9 @@ from vigilake.schemas import BIGINT, DATE, STRING, schema_of
 from vigilake.session import session_settings
 from vigilake.sources import archive
 from vigilake.sources.feeds import Feed
-from vigilake.sources.folders import Folder
 from vigilake.sources.inference import infer_feed
-from vigilake.sources.splitting import split_long_files
+from vigilake.sources.inputs import read_table
+from vigilake.sources.splitting import read_records
 
 VISITS = Feed(
     "visits",
@@ -97,9 +98,36 @@ def test_inference_needs_a_header(spark, tmp_path):
         infer_feed(spark, str(tmp_path), "t", vaers.DIALECT)
 
 
-def test_inferred_load_equals_the_declared_one_on_the_sample(spark, sample_dir):
-    inferred = csv_load_infer(spark, sample_dir).toArrow()
-    assert_same_table(inferred, expected_table("load_vaers_vaccines", sample_dir))
+def test_inferred_load_equals_the_declared_one_on_the_sample(spark, sample_dir, zone):
+    delivered = read_table(spark, sample_dir, "vaers_csv")
+    folder = archive.unpack_with_header(delivered, vaers.VACCINES, f"{zone.path}/delivery")
+    inferred = load_feed(folder, infer_feed(spark, folder, "t", vaers.DIALECT), zone).rows
+    assert_same_table(inferred.toArrow(), expected_table("load_vaers_vaccines", sample_dir))
+
+
+@pytest.mark.parametrize("count", [0, 2])
+def test_an_inferred_load_takes_its_columns_from_the_delivered_header(spark, tmp_path, count):
+    texts = ["ID,FLAG,SEEN", "1,Y,1/2/2018", "2,,01-03-18"][: count + 1]
+    place = {"feed": "events", "file_name": "a.csv"}
+    records = [place | {"record_id": n, "record_no": n, "csv_text": t} for n, t in enumerate(texts)]
+    loaded = csv_load_infer(spark, write_tables(tmp_path, {"vaers_csv": records}))
+    assert loaded.columns == ["id", "flag", "seen"]
+    assert rows_of(loaded) == [(1, True, date(2018, 1, 2)), (2, None, date(2018, 1, 3))][:count]
+
+
+def test_headers_bind_reordered_extra_absent_and_repeated_columns(tmp_path, zone):
+    (tmp_path / "a.csv").write_text('Note,"ID",extra,day\nfirst,1,any,1/2/2018\nx,bad,,\n\n')
+    (tmp_path / "b.csv").write_text("id,ID\n2,ignored\n3,4,5")
+    (tmp_path / "c.csv").write_text("id,day,note")
+    load = load_feed(str(tmp_path), replace(VISITS, binds_by_header=True), zone)
+    assert rows_of(load.rows) == [(1, date(2018, 1, 2), "first"), (2, None, "none given")]
+    assert rows_of(load.rejected, "reason", "bad_text") == [
+        ("bad_value", "bad"),
+        ("too_few_fields", None),
+        ("too_many_fields", None),
+    ]
+    headers = [row[1:] for row in rows_of(zone.read("visits_headers"))]
+    assert headers == [([], ["extra"]), (["day", "note"], []), ([], [])]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -113,9 +141,9 @@ def test_splitting_never_cuts_a_record(spark, tmp_path, zone, line_end):
         (tmp_path / name).write_bytes(line_end.join(records).encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        in_parts = load_feed(str(tmp_path), VISITS, zone, max_file_bytes=2000)
-        parts = split_long_files(spark, str(tmp_path), 2000, f"{zone.path}/parts")
-    assert len(Folder(spark, parts).names()) > 12
+        in_parts = load_feed(str(tmp_path), VISITS, zone, piece_bytes=2000)
+        pieces = read_records(spark, str(tmp_path), 2000).select("source_file", "piece_no")
+    assert pieces.distinct().count() > 12
     assert rows_of(in_parts.rows) == rows_of(load_feed(str(tmp_path), VISITS, zone).rows)
     assert (in_parts.rows.count(), in_parts.rejected.count()) == (303, 0)
 

@@ -7,16 +7,23 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from vigilake.models import faers
+from vigilake.models import faers, vaers
+from vigilake.plans.append import append_delivery, describe_growth
 from vigilake.plans.build import build_warehouse
+from vigilake.plans.ingest import BadRecordError
 from vigilake.plans.revisions import apply_revisions, start_revisions
 from vigilake.registry import PACKAGES, all_queries, queries_of
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
+from vigilake.reports.warehouse import vaccine_reports
 from vigilake.schemas import VAERS_EVENTS, VAERS_REVISIONS
 from vigilake.session import build_session, new_run_id
 from vigilake.sources.zones import Warehouse, Zone
 from vigilake.streaming import jobs
 
+_SHOWN_ROWS = 200
+
+_SOURCES = {source.name: source for source in (vaers.SOURCE, faers.SOURCE)}
+
 # Each stream with the subfolders of the inbox that it reads.
 _STREAMS = {
     "drugs": (partial(jobs.start_feed_ingest, faers.DRUGS), ["drugs"]),
@@ -31,7 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vigilake").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except BadRecordError as refusal:
+        logging.getLogger(__name__).error("%s; see the table refused_records", refusal)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,13 +60,28 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="build the warehouse from two CSV deliveries")
     build.add_argument("--vaers", required=True, help="folder with a subfolder per vaccine feed")
     build.add_argument("--faers", required=True, help="folder with a subfolder per drug feed")
-    build.add_argument("--warehouse", required=True, help="root folder of the zones")
-    build.add_argument("--prefix", default="", help="put before the catalog database names")
     build.add_argument("--resume", metavar="RUN_ID", help="finish a run that was stopped")
     build.add_argument("--year", type=int, default=DEFAULT_SCOPE.year, help="covered by the views")
     build.add_argument("--country", default=DEFAULT_SCOPE.country, help="of drug reports shown")
     build.set_defaults(command=_build)
 
+    append = commands.add_parser("append", help="add a CSV delivery to a built warehouse")
+    append.add_argument("source", choices=_SOURCES)
+    append.add_argument("--delivery", required=True, help="folder with a subfolder per feed")
+    append.add_argument("--batch", required=True, help="name of the delivery; keep it for a retry")
+    append.set_defaults(command=_append)
+
+    report = commands.add_parser("report", help="show the vaccine reports of a built warehouse")
+    report.add_argument("--year", type=int, default=DEFAULT_SCOPE.year, help="of yearly reports")
+    report.set_defaults(command=_report)
+
+    for command in (build, append, report):
+        command.add_argument("--warehouse", required=True, help="root folder of the zones")
+        command.add_argument("--prefix", default="", help="put before the catalog database names")
+    for command in (build, append):
+        command.add_argument("--by-header", action="store_true", help="bind columns by their names")
+        command.add_argument("--strict", action="store_true", help="refuse any bad record")
+
     revise = commands.add_parser("revise", help="apply revisions to stored vaccine reports")
     revise.add_argument("--zone", required=True, help="folder of the reports and their summary")
     revise.add_argument("--start-from", metavar="EVENTS", help="first store these Parquet reports")
@@ -67,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per feed")
     stream.add_argument("--zone", required=True, help="folder of the tables and their progress")
+    stream.add_argument("--database", help="catalog database in which SQL finds appended tables")
     stream.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
     stream.set_defaults(command=_stream)
     return parser
@@ -94,13 +121,33 @@ def _build(options: argparse.Namespace) -> int:
     print(f"If this build stops, finish it with --resume {run_id}")
     warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
     scope = Scope(options.year, options.country)
-    builds = build_warehouse(warehouse, options.vaers, options.faers, run_id, scope)
+    builds = build_warehouse(
+        warehouse, options.vaers, options.faers, run_id, scope, options.by_header, options.strict
+    )
     for source, build in builds.items():
         print(source)
         build.summary().orderBy("zone_name", "table_name").show(truncate=False)
     return 0
 
 
+def _append(options: argparse.Namespace) -> int:
+    source = _SOURCES[options.source].by_header() if options.by_header else _SOURCES[options.source]
+    warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
+    staging, modeled = (warehouse.zone(f"{source.name}_{zone}") for zone in ("staging", "modeled"))
+    append_delivery(source, options.delivery, staging, modeled, options.batch, options.strict)
+    growth = describe_growth(source, modeled, options.batch)
+    growth.orderBy("table_name", "check_name").show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def _report(options: argparse.Namespace) -> int:
+    modeled = Warehouse(build_session(), options.warehouse, options.prefix).zone("vaers_modeled")
+    for name, rows in vaccine_reports(modeled, options.year).items():
+        print(name)
+        rows.show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def _revise(options: argparse.Namespace) -> int:
     spark = build_session()
     zone = Zone(spark, options.zone)
@@ -114,5 +161,6 @@ def _revise(options: argparse.Namespace) -> int:
 def _stream(options: argparse.Namespace) -> int:
     start, feeds = _STREAMS[options.job]
     inboxes = (f"{options.inbox}/{feed}" for feed in feeds)
-    start(*inboxes, Zone(build_session(), options.zone), options.interval).awaitTermination()
+    zone = Zone(build_session(), options.zone, options.database)
+    start(*inboxes, zone, options.interval).awaitTermination()
     return 0

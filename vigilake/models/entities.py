@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ class Entity:
         schema: A declared schema to write under; by default it is that of the rows.
         keeps_rows_of: An entity that should have exactly as many rows.
         distinct_rows: Whether rows should differ in more than a generated key.
+        is_dimension: Whether the rows are distinct members, which a new delivery only adds to.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Entity:
     schema: StructType | None = None
     keeps_rows_of: str | None = None
     distinct_rows: bool = False
+    is_dimension: bool = False
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,11 @@ class Source:
             tuple(entity for entity in self.entities if entity.name in needed),
         )
 
+    def by_header(self) -> Source:
+        """Return this source with its feeds bound by header, except those of a fixed layout."""
+        feeds = (replace(feed, binds_by_header=not feed.fixed_layout) for feed in self.feeds)
+        return replace(self, feeds=tuple(feeds))
+
     def read_repaired(self, spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         """Read the source's Parquet staging tables by feed name, with their repairs applied."""
         return {
@@ -94,20 +101,33 @@ def write_entities(
     failed one and is raised; calling again with the same `run_id` writes only what is missing.
     """
     run_id = run_id or new_run_id()
-    written: dict[str, Future[DataFrame]] = {}
 
-    def write(entity: Entity) -> DataFrame:
-        inputs = [written[n].result() if n in written else staged[n] for n in entity.inputs]
+    def write(entity: Entity, inputs: Sequence[DataFrame]) -> DataFrame:
         stored = zone.written_by(entity.name, run_id)
         if stored is None:
             stored = zone.replace(entity.name, entity.build(*inputs), run_id, entity.schema)
             logger.info("run %s wrote %s/%s", run_id, zone.path, entity.name)
         return stored
 
+    return for_each_entity(zone.spark, entities, staged, write)
+
+
+def for_each_entity(
+    spark: SparkSession,
+    entities: Sequence[Entity],
+    staged: Mapping[str, DataFrame],
+    work: Callable[[Entity, Sequence[DataFrame]], DataFrame],
+) -> dict[str, DataFrame]:
+    """Do `work` for each entity as soon as that of its inputs is done, and return the results."""
+    done: dict[str, Future[DataFrame]] = {}
+
+    def run(entity: Entity) -> DataFrame:
+        return work(entity, [done[n].result() if n in done else staged[n] for n in entity.inputs])
+
     with ThreadPoolExecutor(max_workers=len(entities)) as pool:
         for entity in entities:
-            written[entity.name] = pool.submit(inheritable_thread_target(zone.spark)(write), entity)
-    return {name: table.result() for name, table in written.items()}
+            done[entity.name] = pool.submit(inheritable_thread_target(spark)(run), entity)
+    return {name: result.result() for name, result in done.items()}
 
 
 def audit_entities(entities: Sequence[Entity], tables: Mapping[str, DataFrame]) -> DataFrame:

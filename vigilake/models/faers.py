@@ -18,7 +18,7 @@ from vigilake.functions.ages import completed_years
 from vigilake.functions.csv_fields import Dialect
 from vigilake.models.entities import Entity, Source
 from vigilake.models.faers_repairs import DEMOGRAPHIC_REPAIRS, DRUG_REPAIRS
-from vigilake.operators.joins import large, salted_join
+from vigilake.operators.joins import salted_join
 from vigilake.operators.keys import extract_dimension, with_dense_key
 from vigilake.operators.rows import latest_per_key
 from vigilake.sources.feeds import Feed
@@ -26,7 +26,11 @@ from vigilake.sources.feeds import Feed
 DIALECT = Dialect(null_words=("None", "NaN"))
 
 DEMOGRAPHICS = Feed(
-    "demographics", schemas.FAERS_DEMOGRAPHICS, DIALECT, repairs=DEMOGRAPHIC_REPAIRS
+    "demographics",
+    schemas.FAERS_DEMOGRAPHICS,
+    DIALECT,
+    repairs=DEMOGRAPHIC_REPAIRS,
+    fixed_layout=True,
 )
 DRUGS = Feed("drugs", schemas.FAERS_DRUGS, DIALECT, repairs=DRUG_REPAIRS)
 REACTIONS = Feed("reactions", schemas.FAERS_REACTIONS, DIALECT)
@@ -138,7 +142,8 @@ def administration(drugs: DataFrame, names: DataFrame, ingredients: DataFrame) -
 def reaction(reactions: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every staged reaction. One whose report is missing gets a null `case_id`."""
     reports = demographics.selectExpr("primaryid", "primaryid AS case_id")
-    rows = reactions.join(large(reports), "primaryid", "left").selectExpr(
+    effects = reactions.select("primaryid", "pt", "drug_rec_act")
+    rows = salted_join(effects, reports, ["primaryid"], "left").selectExpr(
         "case_id", "pt AS reaction", "drug_rec_act AS recur_reaction"
     )
     return with_dense_key(rows, "reaction_id", ["case_id"])
@@ -180,7 +185,7 @@ SOURCE = Source(
     name="faers",
     feeds=(DEMOGRAPHICS, DRUGS, REACTIONS, OUTCOMES, INDICATIONS),
     entities=(
-        Entity("manufacturer", manufacturer, ("demographics",), key="manu_id"),
+        Entity("manufacturer", manufacturer, ("demographics",), key="manu_id", is_dimension=True),
         Entity(
             "case",
             case,
@@ -212,8 +217,14 @@ SOURCE = Source(
             key="reaction_id",
             parents=("case",),
         ),
-        Entity("drug", drug, ("drugs",), key="drug_id"),
-        Entity("active_ingredient", active_ingredient, ("drugs",), key="ingredient_id"),
+        Entity("drug", drug, ("drugs",), key="drug_id", is_dimension=True),
+        Entity(
+            "active_ingredient",
+            active_ingredient,
+            ("drugs",),
+            key="ingredient_id",
+            is_dimension=True,
+        ),
         Entity(
             "administration",
             administration,

@@ -202,8 +202,22 @@ SOURCE = Source(
             parents=("adverse_event",),
             distinct_rows=True,
         ),
-        Entity("vaccine", vaccine, ("vaccines",), key="vax_id", distinct_rows=True),
-        Entity("manufacturer", manufacturer, ("vaccines",), key="manu_id", distinct_rows=True),
+        Entity(
+            "vaccine",
+            vaccine,
+            ("vaccines",),
+            key="vax_id",
+            distinct_rows=True,
+            is_dimension=True,
+        ),
+        Entity(
+            "manufacturer",
+            manufacturer,
+            ("vaccines",),
+            key="manu_id",
+            distinct_rows=True,
+            is_dimension=True,
+        ),
         Entity(
             "vaccination",
             vaccination,

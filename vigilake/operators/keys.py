@@ -48,8 +48,13 @@ def unseen_members(dimension: DataFrame, members: DataFrame, key: str) -> DataFr
     """Return the `members` that `dimension` lacks, numbered on from its highest key."""
     arrived, known = members.distinct().alias("arrived"), dimension.alias("known")
     same = reduce(and_, (F.expr(f"arrived.{name} <=> known.{name}") for name in members.columns))
-    highest = dimension.agg(F.max(key)).first()[0] or 0
-    return with_dense_key(arrived.join(known, same, "left_anti"), key, start=highest + 1)
+    unseen = arrived.join(known, same, "left_anti")
+    return with_dense_key(unseen, key, start=highest_key(dimension, key) + 1)
+
+
+def highest_key(rows: DataFrame, key: str) -> int:
+    """Return the highest value of `key`, or 0 for a table without any."""
+    return rows.agg(F.max(key)).first()[0] or 0
 
 
 def _rows_in_earlier_partitions(ordered: DataFrame) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vigilake.models import faers, vaers
 from vigilake.models.entities import Source, audit_entities, write_entities
-from vigilake.plans.ingest import Load, account_for, load_delivery
+from vigilake.operators.rows import union_all
+from vigilake.plans.ingest import Delivery, Load, account_for, load_delivery
 from vigilake.reports import views
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
 from vigilake.session import new_run_id, run_together
@@ -25,6 +26,10 @@ from vigilake.sources.zones import Warehouse, Zone
 logger = logging.getLogger(__name__)
 
 
+class BuildStopped(RuntimeError):
+    """A build reached the table after which it was told to stop."""
+
+
 @dataclass(frozen=True)
 class Model:
     """The modeled tables of one source as stored, and the results of their audit."""
@@ -55,6 +60,17 @@ class Build:
         )
         return staging.unionByName(modeled)
 
+    def filled_columns(self) -> DataFrame:
+        """Return, for each staging table, every column's number of values as the array `filled`."""
+        return union_all(
+            load.rows.selectExpr(
+                "'staging' AS zone_name",
+                f"'{feed}' AS table_name",
+                f"array({', '.join(f'count({column})' for column in load.rows.columns)}) AS filled",
+            )
+            for feed, load in self.loads.items()
+        )
+
 
 def model_source(
     source: Source, staged: Mapping[str, DataFrame], zone: Zone, run_id: str | None = None
@@ -65,13 +81,28 @@ def model_source(
 
 
 def build_source(
-    source: Source, folder: str, staging: Zone, modeled: Zone, run_id: str | None = None
+    source: Source,
+    delivery: Delivery,
+    staging: Zone,
+    modeled: Zone,
+    run_id: str | None = None,
+    strict: bool = False,
+    stop_after: str | None = None,
 ) -> Build:
-    """Load, repair, model and audit the delivery in `folder`, which has a subfolder per feed."""
+    """Load, repair, model and audit a delivery.
+
+    A `strict` build raises `BadRecordError` for any bad record, and leaves all earlier tables
+    current. Given the entity `stop_after`, the build raises `BuildStopped` once that is written,
+    so that the rest can be left for later.
+    """
     run_id = run_id or new_run_id()
     logger.info("building %s as run %s", source.name, run_id)
-    loads = load_delivery(folder, source.feeds, staging, run_id)
+    loads = load_delivery(delivery, source.feeds, staging, run_id, strict)
     staged = {feed: load.rows for feed, load in loads.items()}
+    if stop_after:
+        last = [entity.name for entity in source.entities].index(stop_after)
+        write_entities(source.entities[: last + 1], staged, modeled, run_id)
+        raise BuildStopped(f"run {run_id} stopped after {stop_after}")
     return Build(loads, model_source(source, staged, modeled, run_id))
 
 
@@ -81,14 +112,21 @@ def build_warehouse(
     faers_folder: str,
     run_id: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
+    by_header: bool = False,
+    strict: bool = False,
 ) -> dict[str, Build]:
-    """Build both sources side by side, and publish the seven views in the zone `reporting`."""
+    """Build both sources side by side, and publish the seven views in the zone `reporting`.
+
+    With `by_header`, files name their own columns. If `strict`, each source's delivery is refused
+    or accepted on its own.
+    """
     run_id = run_id or new_run_id()
     modeled, jobs = {}, {}
     for source, folder in ((vaers.SOURCE, vaers_folder), (faers.SOURCE, faers_folder)):
         staging = warehouse.zone(f"{source.name}_staging")
         modeled[source.name] = zone = warehouse.zone(f"{source.name}_modeled")
-        jobs[source.name] = partial(build_source, source, folder, staging, zone, run_id)
+        bound = source.by_header() if by_header else source
+        jobs[source.name] = partial(build_source, bound, folder, staging, zone, run_id, strict)
     builds = run_together(warehouse.spark, jobs)
 
     reporting = warehouse.zone("reporting")

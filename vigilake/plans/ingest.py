@@ -1,10 +1,11 @@
 """Loading CSV feeds into typed staging tables.
 
-Each feed gives up to three tables in the staging zone:
+Each feed gives up to four tables in the staging zone:
 
     <feed>             the typed and repaired rows
     <feed>_rejected    the records that could not load, with the reason and their text
     <feed>_repaired    the rows that a repair changed, as they were delivered
+    <feed>_headers     each file's absent and unknown columns, if the feed binds by header
 """
 
 from __future__ import annotations
@@ -14,22 +15,36 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vigilake.functions.aggregates import total
 from vigilake.operators.repairs import apply_repairs, confirm_repaired, repair_log
 from vigilake.operators.rows import union_all
-from vigilake.session import materialize, new_run_id, run_together, scratch_path
-from vigilake.sources.feeds import Feed, accepted_rows, read_feed, rejected_records
-from vigilake.sources.splitting import has_long_files, split_long_files
+from vigilake.session import materialize, new_run_id, run_together
+from vigilake.sources.feeds import (
+    Feed,
+    accepted_rows,
+    check_records,
+    read_headers,
+    rejected_records,
+)
+from vigilake.sources.splitting import PIECE_BYTES, read_records
 from vigilake.sources.zones import Zone
 
 logger = logging.getLogger(__name__)
 
+# A folder with a subfolder of CSV files per feed, or the records of each feed by its name.
+Delivery = str | Mapping[str, DataFrame]
+
 
 class BadRecordError(ValueError):
-    """A strict load met a record that cannot load."""
+    """A strict load met records that cannot load. `records` has them, with `feed` and reason."""
+
+    def __init__(self, records: DataFrame) -> None:
+        self.records = records
+        self.counts: dict[str, int] = dict(records.groupBy("feed").count().collect())
+        example = records.drop("csv_text").first().asDict()
+        super().__init__(f"refused for bad records, by feed {self.counts}, such as {example}")
 
 
 @dataclass(frozen=True)
@@ -41,43 +56,59 @@ class Load:
     repaired: DataFrame | None
 
 
+@dataclass(frozen=True)
+class _Checked:
+    """A feed that has been parsed, but not yet stored."""
+
+    rows: DataFrame
+    headers: DataFrame | None
+
+
 def load_feed(
     folder: str,
     feed: Feed,
     zone: Zone,
     run_id: str | None = None,
     strict: bool = False,
-    max_file_bytes: int = 1 << 30,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Load:
-    """Replace a feed's staging tables with the content of the CSV files below `folder`.
-
-    If `strict`, any bad record raises `BadRecordError` and no table is written. A feed that this
-    `run_id` has already loaded is left as it is. Files beyond `max_file_bytes` are cut up first,
-    so that many tasks can parse them.
-    """
-    run_id = run_id or new_run_id()
-    load = _finished_load(feed, zone, run_id)
-    if load is None:
-        # Parsing is the costly part, so it is done once for all three tables.
-        checked = materialize(_read_all(zone.spark, folder, feed, max_file_bytes), feed.name)
-        if strict and (bad := rejected_records(checked, feed).drop("csv_text").first()):
-            raise BadRecordError(f"feed {feed.name} has a bad record: {bad.asDict()}")
-        load = _write_load(checked, feed, zone, run_id)
-        logger.info("run %s loaded %s into %s", run_id, folder, zone.path)
-    if feed.repairs:
-        confirm_repaired(load.rows, feed.repairs)
-    return load
+    """Load the CSV files below `folder` as a delivery of one feed, in pieces of `piece_bytes`."""
+    records = {feed.name: read_records(zone.spark, folder, piece_bytes)}
+    return load_delivery(records, [feed], zone, run_id, strict)[feed.name]
 
 
 def load_delivery(
-    folder: str, feeds: Sequence[Feed], zone: Zone, run_id: str | None = None
+    delivery: Delivery,
+    feeds: Sequence[Feed],
+    zone: Zone,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> dict[str, Load]:
-    """Load all feeds of a delivery at once, each from its subfolder `<folder>/<feed>`."""
+    """Replace the staging tables of all feeds at once, except those that `run_id` has loaded.
+
+    If `strict`, one bad record refuses the whole delivery: all bad records go to the table
+    `refused_records`, no other table changes, and `BadRecordError` is raised.
+    """
     run_id = run_id or new_run_id()
-    return run_together(
-        zone.spark,
-        {f.name: partial(load_feed, f"{folder}/{f.name}", f, zone, run_id) for f in feeds},
-    )
+    loads = {feed.name: _finished_load(feed, zone, run_id) for feed in feeds}
+    pending = [feed for feed in feeds if loads[feed.name] is None]
+    checks = {feed.name: partial(_check, delivery, feed, zone) for feed in pending}
+    checked = run_together(zone.spark, checks)
+    if strict and pending:
+        bad = union_all(
+            rejected_records(checked[f.name].rows, f).selectExpr(f"'{f.name}' AS feed", "*")
+            for f in pending
+        )
+        if not bad.isEmpty():
+            raise BadRecordError(zone.replace("refused_records", bad, run_id))
+
+    def finish(feed: Feed) -> Load:
+        load = loads[feed.name] or _write_load(checked[feed.name], feed, zone, run_id)
+        if feed.repairs:
+            confirm_repaired(load.rows, feed.repairs)
+        return load
+
+    return run_together(zone.spark, {feed.name: partial(finish, feed) for feed in feeds})
 
 
 def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
@@ -108,29 +139,44 @@ def account_for(loads: Mapping[str, Load], *details: str) -> DataFrame:
     )
 
 
-def _read_all(spark: SparkSession, folder: str, feed: Feed, max_file_bytes: int) -> DataFrame:
-    checked = read_feed(spark.read, folder, feed)
-    if not has_long_files(spark, folder, max_file_bytes):
-        return checked
-    parts = split_long_files(spark, folder, max_file_bytes, scratch_path(spark, "file_parts"))
-    short_files = checked.where(F.col("_metadata.file_size") <= max_file_bytes)
-    return short_files.unionByName(read_feed(spark.read, parts, feed))
+def _check(delivery: Delivery, feed: Feed, zone: Zone) -> _Checked:
+    if isinstance(delivery, str):
+        records = read_records(zone.spark, f"{delivery}/{feed.name}")
+    else:
+        records = delivery[feed.name]
+    headers = None
+    if feed.binds_by_header:
+        headers = materialize(read_headers(records, feed), "headers")
+        records = records.join(headers, "source_file")
+    # Parsing is the costly part, so it is done once for all of the feed's tables.
+    return _Checked(materialize(check_records(records, feed), feed.name), headers)
+
+
+def _write_load(checked: _Checked, feed: Feed, zone: Zone, run_id: str) -> Load:
+    accepted = accepted_rows(checked.rows, feed)
+    contents = {
+        "": lambda: apply_repairs(accepted, feed.repairs),
+        "_rejected": lambda: rejected_records(checked.rows, feed),
+        "_repaired": lambda: repair_log(accepted, feed.repairs),
+        "_headers": lambda: checked.headers.drop("layout"),
+    }
 
+    def write(suffix: str) -> DataFrame:
+        return zone.replace(feed.name + suffix, contents[suffix](), run_id)
 
-def _write_load(checked: DataFrame, feed: Feed, zone: Zone, run_id: str) -> Load:
-    accepted = accepted_rows(checked, feed)
-    rejected = zone.replace(f"{feed.name}_rejected", rejected_records(checked, feed), run_id)
-    repaired = None
-    if feed.repairs:
-        repaired = zone.replace(f"{feed.name}_repaired", repair_log(accepted, feed.repairs), run_id)
-    # The staging table comes last, so once it is finished the others are too.
-    rows = zone.replace(feed.name, apply_repairs(accepted, feed.repairs), run_id)
-    return Load(rows, rejected, repaired)
+    stored = run_together(zone.spark, {s: partial(write, s) for s in _suffixes(feed)})
+    logger.info("run %s loaded %s into %s", run_id, feed.name, zone.path)
+    return Load(stored[""], stored["_rejected"], stored.get("_repaired"))
 
 
 def _finished_load(feed: Feed, zone: Zone, run_id: str) -> Load | None:
-    rows = zone.written_by(feed.name, run_id)
-    if rows is None:
+    stored = {suffix: zone.written_by(feed.name + suffix, run_id) for suffix in _suffixes(feed)}
+    if any(table is None for table in stored.values()):
         return None
-    rejected = zone.written_by(f"{feed.name}_rejected", run_id)
-    return Load(rows, rejected, zone.written_by(f"{feed.name}_repaired", run_id))
+    return Load(stored[""], stored["_rejected"], stored.get("_repaired"))
+
+
+def _suffixes(feed: Feed) -> list[str]:
+    """Return what follows the feed's name in the names of its tables."""
+    optional = {"_repaired": feed.repairs, "_headers": feed.binds_by_header}
+    return ["", "_rejected", *(suffix for suffix, wanted in optional.items() if wanted)]

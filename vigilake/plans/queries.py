@@ -1,32 +1,43 @@
 """The batch jobs, run on the tables in `data_dir`.
 
 Each query works in a scratch zone or warehouse and returns what the job stored there. Jobs that
-load CSV files get them by unpacking the archived deliveries `vaers_csv` and `faers_csv`.
+load CSV files get them by unpacking the archived deliveries `vaers_csv` and `faers_csv`, or take
+their records from the raw text in `csv_files`.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.aggregates import total
+from vigilake.functions.csv_fields import split_record
 from vigilake.models import faers, vaers
 from vigilake.models.entities import Source, write_entities
 from vigilake.operators.rows import union_all
 from vigilake.plans import build, revisions, sampling, standardize
+from vigilake.plans.append import append_delivery, describe_growth
 from vigilake.plans.cleanse import cleanse
 from vigilake.plans.dimensions import extend_dimension
 from vigilake.plans.ingest import account_for, load_delivery, load_feed
 from vigilake.reports import views
 from vigilake.reports.drugs import rows_per_case
 from vigilake.reports.unified import unify_cases
-from vigilake.session import new_run_id, run_together, scratch_path
-from vigilake.sources.archive import feed_records, unpack_delivery
+from vigilake.reports.warehouse import stack_reports, vaccine_reports
+from vigilake.session import materialize, new_run_id, run_together, scratch_path
+from vigilake.sources.archive import (
+    cut_archived_files,
+    feed_records,
+    unpack_delivery,
+    unpack_with_header,
+)
 from vigilake.sources.feeds import Feed, parse_records
 from vigilake.sources.inference import infer_feed
 from vigilake.sources.inputs import read_staging, read_table, read_tables
+from vigilake.sources.splitting import PIECE_BYTES
 from vigilake.sources.zones import Warehouse, Zone
 
 
@@ -47,12 +58,23 @@ def load_faers_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_load_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccine doses loaded from CSV with no declared schema: names and types are detected."""
-    folder = f"{_unpack(spark, data_dir, vaers.SOURCE, vaers.VACCINES)}/vaccines"
-    feed = infer_feed(spark, folder, "vaccines", vaers.DIALECT)
+    """Vaccine reports loaded from CSV with no declared schema: names and types are detected."""
+    archive = read_table(spark, data_dir, "vaers_csv")
+    folder = unpack_with_header(archive, vaers.EVENTS, scratch_path(spark, "delivery"))
+    feed = infer_feed(spark, folder, "events", vaers.DIALECT, always_text=vaers.LETTER_CODES)
     return load_feed(folder, feed, Zone.scratch(spark, "staging")).rows
 
 
+def split_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every record of the raw CSV files; the largest is cut at least four ways."""
+    blocks = read_table(spark, data_dir, "csv_files")
+    sizes = blocks.groupBy("feed", "file_name").agg(F.sum(F.octet_length("csv_text")).alias("size"))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    records = cut_archived_files(blocks, min(largest // 4, PIECE_BYTES)).where("record_no > 0")
+    fields = f"transform({split_record('csv_text')}, field -> nullif(field, '')) AS fields"
+    return records.selectExpr("* EXCEPT (csv_text)", fields)
+
+
 def ingest_vaers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three vaccine feeds, and account for every record."""
     folder = _unpack(spark, data_dir, vaers.SOURCE)
@@ -119,11 +141,42 @@ def build_faers(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_faers_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the drug build after `administration`, resume it, and count each report's rows."""
     site, run_id = _build_site(spark, data_dir, faers.SOURCE), new_run_id()
-    build.build_source(faers.SOURCE.only("administration"), *site, run_id)
+    with suppress(build.BuildStopped):
+        build.build_source(faers.SOURCE, *site, run_id, stop_after="administration")
     finished = build.build_source(faers.SOURCE, *site, run_id)
     return rows_per_case(finished.model.tables)
 
 
+def build_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both sources from raw CSV files that name their own columns; one row per table."""
+    records = cut_archived_files(read_table(spark, data_dir, "csv_files"))
+    records = materialize(records.withColumnRenamed("file_name", "source_file"), "records")
+
+    def summary(source: Source) -> DataFrame:
+        delivery = {feed.name: records.where(F.col("feed") == feed.name) for feed in source.feeds}
+        built = build.build_source(source.by_header(), delivery, *_scratch_zones(spark, source))
+        tables = built.summary().join(built.filled_columns(), ["zone_name", "table_name"], "left")
+        return tables.selectExpr(f"'{source.name}' AS source", "*")
+
+    sources = (vaers.SOURCE, faers.SOURCE)
+    return union_all(run_together(spark, {s.name: partial(summary, s) for s in sources}).values())
+
+
+def append_faers_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the drug delivery to the stored model of the staged reports, and audit the whole."""
+    folder, staging, modeled = _build_site(spark, data_dir, faers.SOURCE)
+    write_entities(faers.SOURCE.entities, faers.SOURCE.read_repaired(spark, data_dir), modeled)
+    append_delivery(faers.SOURCE, folder, staging, modeled, "faers_csv")
+    return describe_growth(faers.SOURCE, modeled, "faers_csv")
+
+
+def report_vaers_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the model of vaccine reports, and answer all ten vaccine reports from it alone."""
+    modeled = Zone.scratch(spark, "vaers_modeled")
+    write_entities(vaers.SOURCE.entities, vaers.SOURCE.read_repaired(spark, data_dir), modeled)
+    return stack_reports(vaccine_reports(modeled))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from both deliveries, and return its view `cases_by_month`."""
     sources = (vaers.SOURCE, faers.SOURCE)
@@ -235,8 +288,11 @@ def _model(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 
 def _build_site(spark: SparkSession, data_dir: str, source: Source) -> tuple[str, Zone, Zone]:
     """Return the unpacked delivery of a source, with a staging and a modeled zone for it."""
-    staging, modeled = (Zone.scratch(spark, f"{source.name}_{z}") for z in ("staging", "modeled"))
-    return _unpack(spark, data_dir, source), staging, modeled
+    return _unpack(spark, data_dir, source), *_scratch_zones(spark, source)
+
+
+def _scratch_zones(spark: SparkSession, source: Source) -> list[Zone]:
+    return [Zone.scratch(spark, f"{source.name}_{zone}") for zone in ("staging", "modeled")]
 
 
 def _write_view_tables(warehouse: Warehouse, data_dir: str, source: Source) -> Zone:

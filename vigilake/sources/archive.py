@@ -1,4 +1,4 @@
-"""Archived deliveries: tables that keep each record of the delivered CSV files as text."""
+"""Archived deliveries: tables that keep the delivered CSV files as text, by record or by block."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from vigilake.operators.rows import union_all
 from vigilake.session import materialize, run_together
 from vigilake.sources.feeds import Feed, unloadable_records
+from vigilake.sources.folders import Folder
+from vigilake.sources.splitting import PIECE_BYTES, block_records
 
-# A file with quoted line breaks is read by a single task, so a long one is restored in parts.
+# A stream reads each file in a single task, so a long one is restored in parts.
 RECORDS_PER_PART = 100_000
 
 
@@ -32,17 +34,29 @@ def unpack_delivery(archive: DataFrame, feeds: Sequence[Feed], folder: str) -> s
 
     Each feed gets a subfolder of evenly sized CSV files, whatever files its records came in.
     """
-    first_of_task = F.expr("monotonically_increasing_id() = bigint(spark_partition_id()) << 33")
+    jobs = {
+        feed.name: partial(_unpack, archive, feed, _declared_header(feed), f"{folder}/{feed.name}")
+        for feed in feeds
+    }
+    run_together(archive.sparkSession, jobs)
+    return folder
 
-    def unpack(feed: Feed) -> None:
-        records = feed_records(archive, feed).hint("rebalance", "record_id")
-        lines = records.select(_csv_lines(feed, first_of_task))
-        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{feed.name}")
 
-    run_together(archive.sparkSession, {feed.name: partial(unpack, feed) for feed in feeds})
+def unpack_with_header(archive: DataFrame, feed: Feed, folder: str) -> str:
+    """Write one feed's records to `folder` under its earliest delivered header, if it has any."""
+    headers = archive.where(F.col("feed") == feed.name).where("record_no = 0")
+    header = headers.agg(F.min_by("csv_text", "record_id")).first()[0] or _declared_header(feed)
+    _unpack(archive, feed, header, folder)
+    Folder(archive.sparkSession, folder).add_file("header.csv", header.encode())
     return folder
 
 
+def cut_archived_files(blocks: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Return the records of files archived as blocks, with their `feed` and `file_name`."""
+    files = blocks.withColumn("source_file", F.struct("feed", "file_name"))
+    return block_records(files, piece_bytes).selectExpr("source_file.*", "* EXCEPT (source_file)")
+
+
 def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
     """Add a feed's records to `folder` as CSV files that `with_delivered_names` can tell apart."""
     records = feed_records(archive, feed)
@@ -62,7 +76,7 @@ def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
     (
         records.join(materialize(long_files, "long_files"), "file_name", "left")
         .withColumn("delivered", part)
-        .select("delivered", _csv_lines(feed, F.row_number().over(in_part) == 1))
+        .select("delivered", _csv_lines(_declared_header(feed), F.row_number().over(in_part) == 1))
         .write.partitionBy("delivered")
         .option("maxRecordsPerFile", 0)
         .mode("append")
@@ -77,8 +91,19 @@ def with_delivered_names(rows: DataFrame, archive: DataFrame) -> DataFrame:
     return rows.withColumn("_file", restored_from).join(names, "_file", "left").drop("_file")
 
 
-def _csv_lines(feed: Feed, opens_file: Column) -> Column:
+def _unpack(archive: DataFrame, feed: Feed, header: str, folder: str) -> None:
+    first_of_task = F.expr("monotonically_increasing_id() = bigint(spark_partition_id()) << 33")
+    records = feed_records(archive, feed).hint("rebalance", "record_id")
+    lines = records.select(_csv_lines(header, first_of_task))
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def _declared_header(feed: Feed) -> str:
+    return ",".join(feed.schema.names)
+
+
+def _csv_lines(header: str, opens_file: Column) -> Column:
     """Return a record's text, after a header row if the record is the first of its file."""
-    # CSV readers skip a blank line, so an empty record is written as one quoted empty field.
+    # Streams skip a blank line, so an empty record is written as one quoted empty field.
     record = F.expr("""if(csv_text = '', '""', csv_text)""")
-    return F.concat_ws("\n", F.when(opens_file, ",".join(feed.schema.names)), record)
+    return F.concat_ws("\n", F.when(opens_file, header), record)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -39,17 +41,56 @@ READER_OPTIONS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of CSV file. Fields fill the columns by position, whatever the header says."""
+    """One kind of CSV file.
+
+    Fields fill the columns by position, whatever the header says. With `binds_by_header`, each
+    file's header names its fields instead. A `fixed_layout` marks headers as unreliable.
+    """
 
     name: str
     schema: StructType
     dialect: Dialect
     drops_surplus_fields: bool = False
     repairs: tuple[Repair, ...] = ()
+    binds_by_header: bool = False
+    fixed_layout: bool = False
+
+
+def read_headers(records: DataFrame, feed: Feed) -> DataFrame:
+    """Return each `source_file` with its `absent` and `unknown` columns, and its `layout`.
+
+    Names match whatever their ASCII case, and of a repeated name the first counts.
+    """
+    lowered = F.translate("csv_text", ascii_uppercase, ascii_lowercase)
+    headers = records.where("record_no = 0").withColumn("csv_text", lowered)
+    places = "transform(declared, name -> int(array_position(names, name)) - 1)"
+    return (
+        headers.withColumn("names", F.expr(split_record("csv_text")))
+        .withColumn("declared", F.lit(feed.schema.names))
+        .selectExpr(
+            "source_file",
+            "array_except(declared, names) AS absent",
+            "array_except(names, declared) AS unknown",
+            f"struct(size(names) AS width, {places} AS places) AS layout",
+        )
+    )
+
+
+def check_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Type and check the records after the headers, giving the columns of `read_feed`.
+
+    If the feed binds by header, each record needs the `layout` of its file, and keeps it.
+    """
+    return _split(records.where("record_no > 0")).selectExpr(
+        *_typed_values(feed, _split_fields(feed)),
+        "source_file",
+        f"if({' OR '.join(_faults(feed))}, csv_text, NULL) AS rejected_text",
+        *(["layout"] if feed.binds_by_header else []),
+    )
 
 
-def read_feed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """Read and check the CSV files below `folder`, as a table or a stream, in one projection.
+def read_feed(reader: DataStreamReader, folder: str, feed: Feed) -> DataFrame:
+    """Read and check the CSV files that arrive below `folder`, by position, in one projection.
 
     Every record gives the feed's typed columns, its `source_file`, and `rejected_text`, which is
     null unless it cannot load. `accepted_rows` and `rejected_records` take the result apart.
@@ -73,14 +114,14 @@ def read_feed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Fee
 
 
 def accepted_rows(checked: DataFrame, feed: Feed, *extra: str) -> DataFrame:
-    """Return the typed rows from `read_feed` that can load, with any `extra` columns."""
+    """Return the checked rows that can load, with any `extra` columns."""
     return checked.where("rejected_text IS NULL").select(*feed.schema.names, *extra)
 
 
 def rejected_records(checked: DataFrame, feed: Feed) -> DataFrame:
-    """Return the records from `read_feed` that cannot load, as rows of `QUARANTINE`."""
-    records = checked.selectExpr("source_file", "rejected_text AS csv_text").dropna()
-    return _with_reasons(_split(records), feed)
+    """Return the checked records that cannot load, as rows of `QUARANTINE`."""
+    records = checked.drop(*feed.schema.names).withColumnRenamed("rejected_text", "csv_text")
+    return _with_reasons(_split(records.dropna()), feed).select(*QUARANTINE.names)
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -117,15 +158,17 @@ def _split(records: DataFrame) -> DataFrame:
 
 
 def _split_fields(feed: Feed) -> list[str]:
-    return [f"get(_fields, {position})" for position in range(len(feed.schema))]
+    place = "layout.places[{}]" if feed.binds_by_header else "{}"
+    return [f"get(_fields, {place.format(position)})" for position in range(len(feed.schema))]
 
 
 def _faults(feed: Feed) -> dict[str, str]:
     """Map each test of a split record, in order, to its reason, its column and its text."""
     fields, names = _split_fields(feed), feed.schema.names
-    faults = {f"size(_fields) < {len(fields)}": "'too_few_fields', NULL, NULL"}
+    width = "layout.width" if feed.binds_by_header else len(fields)
+    faults = {f"size(_fields) < {width}": "'too_few_fields', NULL, NULL"}
     if not feed.drops_surplus_fields:
-        faults[f"size(_fields) > {len(fields)}"] = "'too_many_fields', NULL, NULL"
+        faults[f"size(_fields) > {width}"] = "'too_many_fields', NULL, NULL"
     for position, test in _misfits(feed, fields).items():
         faults[test] = f"'bad_value', '{names[position]}', {fields[position]}"
     return faults

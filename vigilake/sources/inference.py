@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.csv_fields import Dialect, split_record
 from vigilake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, schema_of
-from vigilake.sources.feeds import READER_OPTIONS, Feed, accepted_rows, read_feed
+from vigilake.sources.feeds import Feed, accepted_rows, check_records
+from vigilake.sources.splitting import read_records
 
 # The candidate types in order of preference, each with its bit in a mask of fitting types.
 _TYPE_BITS = {BOOLEAN: 1, BIGINT: 2, DOUBLE: 4, DATE: 8}
@@ -60,12 +61,14 @@ def infer_feed(
     spark: SparkSession, folder: str, name: str, dialect: Dialect, always_text: Collection[str] = ()
 ) -> Feed:
     """Describe the CSV files below `folder`: names from a header, types from all values."""
-    header = spark.read.options(**READER_OPTIONS).csv(folder).columns
+    records = read_records(spark, folder)
+    first = records.where("record_no = 0").agg(F.min_by("csv_text", "source_file").alias("header"))
+    header = first.selectExpr(split_record("header")).first()[0] or []
     names = [re.sub(r"[^a-z0-9]+|^(?=[0-9])", "_", field.lower()) for field in header]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"the files in {folder} need a header of distinct names, not {header}")
     untyped = Feed(name, schema_of(**dict.fromkeys(names, STRING)), dialect)
-    rows = accepted_rows(read_feed(spark.read, folder, untyped), untyped)
+    rows = accepted_rows(check_records(records, untyped), untyped)
     fields = rows.selectExpr("posexplode(array(*)) AS (position, field)")
     profile = _profile_fields(fields, ["position"], dialect).select("position", _best_type())
     by_name = {kind.simpleString(): kind for kind in (*_TYPE_BITS, STRING)}

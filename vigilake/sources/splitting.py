@@ -1,73 +1,170 @@
-"""Cutting huge CSV files into parts that can be parsed in parallel.
+"""Cutting CSV text into records, in parallel however long a file is.
 
-When quoted fields may hold line breaks, Spark reads a whole file in one task: in the middle of a
-file it cannot tell where a record starts. But a line starts a record exactly if an even number of
-quotes comes before it, and quotes can be counted block by block.
+A line feed ends a record unless it is quoted, and a quote opens a field only at the field's start.
+So a piece from the middle of a file can be read only if the state at its start is known. Each piece
+is first tried from all three states. Chaining those outcomes gives the true states, and then every
+piece is cut on its own. Only the records that span pieces are shuffled.
+
+Records are rows of `source_file`, `record_no` (0 is the header), `piece_no` and `csv_text`. All but
+`piece_no` is independent of the size of files and pieces. A blank line is a record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigilake.session import materialize
+from vigilake.operators.keys import with_dense_key
+from vigilake.session import materialize, ship_library
 from vigilake.sources.folders import Folder
 
+PIECE_BYTES = 4 << 20
+
+# One record with its line feed. Possessive quantifiers keep a long one from exhausting the stack.
+_RECORD = r'(?!\z)(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"?|")*+\n?'
+# Text that leads into each state: the start of a field, an unquoted field, and a quoted one.
+_LEAD_INS = ("", ".", '"')
+_BLOCKS_PER_STRETCH = 4096
+
+
+def read_records(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Return the records of the CSV files below `folder`."""
+
+    def text(**options: object) -> DataFrame:
+        return spark.read.text(folder, recursiveFileLookup=True, **options)
 
-def has_long_files(spark: SparkSession, folder: str, max_bytes: int) -> bool:
-    """Say whether any file below `folder` is longer than `max_bytes`, without opening one."""
-    if Folder(spark, folder).total_bytes() <= max_bytes:
-        return False
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.where(F.col("length") > max_bytes).count() > 0
+    is_long, source = F.col("_metadata.file_size") > piece_bytes, "_metadata.file_path source_file"
+    # A short file is a single piece, whose state is known.
+    records = text(wholetext=True).where(~is_long)
+    without_bom = "trim(LEADING '\ufeff' FROM value)"
+    records = records.selectExpr(source, f"posexplode({_cut(without_bom)}) AS (record_no, text)")
+    records = _finished(records.withColumn("piece_no", F.lit(0)))
+    if Folder(spark, folder).total_bytes() <= piece_bytes or text().where(is_long).isEmpty():
+        return records
+    ship_library(spark)
+    lines = text(lineSep="\n").where(is_long)
+    lines = lines.selectExpr(source, "_metadata.file_block_start", "value")
+    schema = "source_file string, block long, part long, text string"
+    return records.union(_cut_pieces(lines.mapInArrow(partial(_join_lines, piece_bytes), schema)))
 
 
-def split_long_files(spark: SparkSession, folder: str, max_bytes: int, target: str) -> str:
-    """Copy the CSV files longer than `max_bytes` into the new folder `target`, and return it.
+def block_records(blocks: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Return the records of files that are held as rows of `source_file`, `block_id`, `csv_text`.
 
-    Each is copied in parts. A part has its file's header and whole records, and is about as long as
-    an input split (`spark.sql.files.maxPartitionBytes`), which must be longer than any record.
+    Blocks may be cut anywhere. Without its last record, a piece has at most `piece_bytes`.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_size") > max_bytes).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    letters = max(piece_bytes // 8, 1)
+    starts = f"explode(sequence(1, greatest(length(csv_text), 1), {letters})) AS start"
+    short = blocks.selectExpr("*", starts).selectExpr(
+        "source_file", "block_id", "start", f"substr(csv_text, start, {letters}) AS text"
     )
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.min_by("line", "place").alias("first_line"))
-        .select(
-            "file",
-            "block",
-            (F.sum("quotes").over(in_file) - F.col("quotes")).alias("earlier_quotes"),
-            F.lag("block").over(in_file).alias("previous_block"),
-            F.first("first_line").over(in_file).alias("header"),
-        )
+    numbered = with_dense_key(short, "number").selectExpr(
+        "*", f"number DIV {_BLOCKS_PER_STRETCH} AS stretch", "octet_length(text) AS size"
     )
+    # Byte offsets are summed in two levels, so that no task holds a whole file.
+    of_file = F.sum("size").over(Window.partitionBy("source_file").orderBy("stretch"))
+    stretches = numbered.groupBy("source_file", "stretch").agg(F.sum("size").alias("size"))
+    stretches = stretches.withColumn("earlier", of_file - F.col("size")).drop("size")
+    of_stretch = F.sum("size").over(Window.partitionBy("source_file", "stretch").orderBy("number"))
+    return _cut_pieces(
+        numbered.join(stretches, ["source_file", "stretch"])
+        .withColumn("offset", F.col("earlier") + of_stretch - F.col("size"))
+        .selectExpr("*", f"offset DIV {max(piece_bytes // 2, 1)} AS block", "0L AS part")
+        .groupBy("source_file", "block", "part")
+        .agg(F.expr(f"{_joined('number')} AS text"))
+    )
+
+
+def _cut_pieces(pieces: DataFrame) -> DataFrame:
+    """Return the records of the pieces of `text` that follow each other by `block` and `part`."""
+    place = ["source_file", "block", "part"]
+    pieces = materialize(pieces, "file_pieces")
 
-    in_block = Window.partitionBy("file", "block").orderBy("place")
-    quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(in_block) - F.col("quotes")
-    # The lines before a block's first record finish the last record of the block before.
-    owner = F.when(F.bool_or("starts_record").over(in_block), F.col("block"))
-    part = F.concat_ws(
-        "-",
-        F.substring_index("file", "/", -1),
-        F.hex(F.xxhash64("file")),
-        F.coalesce(owner, "previous_block"),
+    def parts(lead_in: str) -> str:
+        # The dot at the end makes the last part that which no line feed has ended, however short.
+        return _cut(f"concat({lead_in}, text, '.')")
+
+    def stays_open(more: str) -> str:
+        continued = rf"concat(substr(tail, 1, length(tail) - 1), '{more}\n.')"
+        return f"size({_cut(continued)}) = 1"
+
+    # The end state shows in whether a line feed would end the record, at once or after a quote.
+    end_state = "CASE WHEN {} THEN 2 WHEN {} THEN 0 ELSE 1 END".format(*map(stays_open, ("", '"')))
+    trials = (
+        pieces.select("*", F.posexplode(F.lit(list(_LEAD_INS))).alias("state", "lead_in"))
+        .selectExpr("*", f"explode(array({parts('lead_in')})) AS parts")
+        .selectExpr("*", "element_at(parts, -1) AS tail")
+        .selectExpr(*place, "state", f"{end_state} AS end_state", "size(parts) - 1 AS ended")
+    )
+    chained = pieces.selectExpr(*place, "'' AS lead_in", "0L AS first_record", "0L AS piece_no")
+    starts = trials.groupBy("source_file").applyInArrow(_chain, chained.schema.toNullable())
+    ship_library(pieces.sparkSession)
+    cut = (
+        pieces.join(materialize(starts, "piece_starts"), place)
+        .selectExpr("* EXCEPT (text)", f"explode(array({parts('lead_in')})) AS parts")
+        .selectExpr("*", "size(parts) - 1 AS last")
     )
-    opens_part = F.row_number().over(Window.partitionBy("part").orderBy("block", "place")) == 1
-    header = F.when(opens_part & (F.col("block") > 0), F.col("header"))
-    (
-        lines.join(materialize(blocks, "file_blocks"), ["file", "block"])
-        .withColumn("starts_record", quotes_before % 2 == 0)
-        .withColumn("part", part)
-        .select("part", F.concat_ws("\n", header, "line"))
-        .write.partitionBy("part")
-        .option("maxRecordsPerFile", 0)
-        .text(target)
+    inner = cut.selectExpr("*", "posexplode(slice(parts, 2, greatest(last - 1, 0))) AS (i, text)")
+    skipped = "if(i = 0, length(lead_in), 0)"
+    own_text = f"substr(parts[i], 1 + {skipped}, length(parts[i]) - {skipped} - int(i = last))"
+    spanning = (
+        cut.selectExpr("*", "explode(array_distinct(array(0, last))) AS i")
+        .selectExpr("source_file", "first_record + i record_no", "piece_no", f"{own_text} text")
+        .where("text != ''")
+        .groupBy("source_file", "record_no")
+        .agg(F.min("piece_no").alias("piece_no"), F.expr(f"{_joined('piece_no')} AS text"))
+    )
+    numbered = inner.withColumn("record_no", F.expr("first_record + i + 1"))
+    return _finished(numbered).union(_finished(spanning))
+
+
+def _chain(trials: pa.Table) -> pa.Table:
+    """Follow one file's pieces from its start, and say in which state and record each begins."""
+    trials = trials.sort_by([(name, "ascending") for name in ("block", "part", "state")])
+    end_states, ended = trials["end_state"].to_pylist(), trials["ended"].to_pylist()
+    firsts, starts, state, record = range(0, len(trials), len(_LEAD_INS)), [], 0, 0
+    for piece_no, first in enumerate(firsts):
+        starts.append((_LEAD_INS[state], record, piece_no))
+        state, record = end_states[first + state], record + ended[first + state]
+    chained = trials.select(["source_file", "block", "part"]).take(list(firsts))
+    for name, values in zip(("lead_in", "first_record", "piece_no"), zip(*starts)):
+        chained = chained.append_column(name, [values])
+    return chained
+
+
+def _join_lines(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each input split into pieces, numbered in the order of reading."""
+    numbers = count()
+    for files, blocks, lines in (batch.columns for batch in batches):
+        piece = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // piece_bytes
+        owners = np.column_stack([files.dictionary_encode().indices, blocks, piece])
+        cuts = 1 + np.flatnonzero(np.diff(owners, axis=0).any(axis=1))
+        for start, stop in pairwise([0, *cuts, len(lines)]):
+            text = "\n".join(lines[start:stop].to_numpy(zero_copy_only=False)) + "\n"
+            columns = [files.slice(start, 1), blocks.slice(start, 1), [next(numbers)], [text]]
+            yield pa.record_batch(columns, names=["source_file", "block", "part", "text"])
+
+
+def _cut(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+
+
+def _joined(order: str) -> str:
+    return f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
+
+
+def _finished(records: DataFrame) -> DataFrame:
+    line_end = r"int(endswith(text, '\n')) + int(endswith(text, '\r\n'))"
+    return records.selectExpr(
+        "source_file",
+        "bigint(record_no) AS record_no",
+        "bigint(piece_no) AS piece_no",
+        f"substr(text, 1, length(text) - ({line_end})) AS csv_text",
     )
-    return target
