@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +20,24 @@ def with_features(
     key: str,
     measures: Mapping[str, Column],
     terms: Mapping[str, DataFrame],
-    term_slots: int = 1 << 17,
+    term_slots: int = 1 << 20,
 ) -> DataFrame:
     """Add a sparse vector `features` to `rows`, which have one row per `key`.
 
     Each of the `measures` has a coordinate of its own, with null read as 0. So has the logarithm of
     a row's number of each kind of `terms` (rows of `key` and `term`). The terms themselves are
-    hashed into `term_slots` further coordinates, so an unseen one needs no special care.
+    hashed once, into `term_slots`, and every slot that any row uses is a further coordinate.
     """
     tagged = union_all(
-        listed.selectExpr(key, f"'{kind}' AS kind", f"'{kind} ' || lower(trim(term)) AS term")
+        listed.where("term IS NOT NULL").selectExpr(
+            key,
+            f"'{kind}' AS kind",
+            f"string(pmod(hash('{kind}', lower(trim(term))), {term_slots})) AS slot",
+        )
         for kind, listed in terms.items()
     )
     per_row = tagged.groupBy(key).agg(
-        *(F.expr(f"collect_set(if(kind = '{kind}', term, NULL)) AS _{kind}") for kind in terms)
+        *(F.expr(f"collect_set(if(kind = '{kind}', slot, NULL)) AS _{kind}") for kind in terms)
     )
     lists = [F.coalesce(f"_{kind}", F.array()) for kind in terms]
     numbers = {
@@ -41,10 +45,13 @@ def with_features(
         for place, value in enumerate([*measures.values(), *map(F.log1p, map(F.size, lists))])
     }
     prepared = rows.join(per_row, key, "left").withColumns({**numbers, "_terms": F.concat(*lists)})
-    hasher = HashingTF(numFeatures=term_slots, binary=True, inputCol="_terms", outputCol="_slots")
+    prepared = materialize(prepared.select(*rows.columns, *numbers, "_terms"), "features")
+    # The slot of no row gives the vector a width even if there are no terms at all.
+    spare = rows.sparkSession.sql("SELECT array('spare') AS _terms")
+    slots = CountVectorizer(vocabSize=term_slots + 1, inputCol="_terms", outputCol="_slots")
+    encoded = slots.fit(prepared.select("_terms").union(spare)).transform(prepared)
     assembler = VectorAssembler(inputCols=[*numbers, "_slots"], outputCol="features")
-    assembled = assembler.transform(hasher.transform(prepared))
-    return materialize(assembled.select(*rows.columns, "features"), "features")
+    return assembler.transform(encoded).select(*rows.columns, "features")
 
 
 def age_measures(age: str) -> dict[str, Column]:

@@ -18,7 +18,8 @@ from vigilake.models.vaers import report_symptoms, report_types
 
 HOLD_OUT_EVERY = 5
 
-_MAX_PASSES = 1000
+# A fit has converged when 20 passes in a row gain less than this share of the first loss.
+_TOLERANCE, _MAX_PASSES = 1e-3, 1000
 _SEVERITY_FLAGS = ("died", "l_threat", "x_stay", "disable", "er_visit", "er_ed_visit")
 
 
@@ -106,7 +107,8 @@ def hospital_days(
 
 def _fit(estimator: LogisticRegression | LinearRegression, training: DataFrame) -> Model:
     """Fit on unscaled features until the optimiser converges, and fail if it does not."""
-    model = estimator.setStandardization(False).setMaxIter(_MAX_PASSES).fit(training)
+    estimator.setParams(standardization=False, tol=_TOLERANCE, maxIter=_MAX_PASSES)
+    model = estimator.fit(training)
     if model.summary.totalIterations >= _MAX_PASSES:
         raise ArithmeticError(f"the fit did not converge in {_MAX_PASSES} passes")
     return model
