@@ -169,8 +169,8 @@ def test_syndromes_are_tight_and_repeatable(spark, data_dir):
 
 def test_the_rarest_symptoms_still_decide_a_syndrome(spark):
     lists = [[f"common {n // 3}"] for n in range(3 * 2100)]
-    lists += [["seed", *(f"own {n} {k}" for k in range(4))] for n in range(3)]
-    lists += [["seed", "rare"], ["rare"]]
+    rare = ["rare 01", "rare 02", "rare 03", "rare 12", "rare 13", "rare 23"]
+    lists += [["seed", *(name for name in rare if digit in name)] for digit in "0123"] + [rare[:5]]
     rows = (dict(zip(SYMPTOM_SLOTS, listed), vaers_id=n) for n, listed in enumerate(lists))
     found = rows_of(cluster_reports(staged(spark, "vaers_symptoms", *rows), clusters=2))
     assert [row[2] for row in found] == [0] * 6300 + [1] * 5
