@@ -1,14 +1,15 @@
 """Token ids of whole texts from the `tokenizers` library, which sees a recurring word only once.
 
-A byte-level tokenizer never joins the end of a word with the white space after it. Its texts are
-cut there, and the ids of each piece are remembered. That gives the ids of the uncut text several
-times faster. Any other tokenizer gets its texts uncut.
+A byte-level tokenizer never joins the end of a word with the white space or punctuation after it.
+Its texts are cut there, and the ids of each piece are remembered. That gives the ids of the uncut
+text several times faster. Any other tokenizer gets its texts uncut.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from functools import cached_property
 from itertools import chain
 
@@ -29,15 +30,17 @@ class TextEncoder:
     """Encodes texts with the tokenizer that the JSON `definition` describes, adding no token."""
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._by_pieces = _splits_after_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._definition, self._by_pieces = definition, _splits_after_words(settings)
+        protected = "".join(token["content"] for token in settings.get("added_tokens", []))
+        self._marks = "".join(mark for mark in string.punctuation if mark not in protected)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of valid UTF-8 `texts`, end to end, and their offsets; a null has none."""
         data, offsets = bytes_of(texts)
         if self._by_pieces:
-            cuts = _piece_borders(data, offsets)
+            cuts = _piece_borders(data, offsets, self._marks)
             coded = binary_column(data, cuts).view(pa.string()).dictionary_encode()
             ids = self._recall(coded.dictionary).take(coded.indices)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -91,18 +94,29 @@ def _splits_after_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or any(map(str.isspace, token["content"]))
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _piece_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Return the borders of texts, and each space or line feed that surely follows a word."""
+def _piece_borders(data: np.ndarray, offsets: np.ndarray, marks: str) -> np.ndarray:
+    """Return the borders of texts, the white space after words, and the `marks` after letters."""
     spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # White space beyond ASCII has two bytes and starts with C2, or three and starts with E1 to E3.
     unsure = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
+    marked = np.flatnonzero(_is_one_of(data, marks))
+    after_letter = _is_one_of(data.take(marked - 1, mode="clip"), string.ascii_letters)
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[offsets] = is_border[spaces[(last > 0x20) & ~unsure]] = True
+    for places in (offsets, spaces[(last > 0x20) & ~unsure], marked[after_letter]):
+        is_border[places] = True
     return np.flatnonzero(is_border)
+
+
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(code) in characters for code in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
