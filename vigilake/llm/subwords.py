@@ -94,7 +94,8 @@ class Subwords:
             ngrams = ngrams * np.uint32(0x01000193) + np.roll(letters, 1 - length)
             if length in self.ngram_lengths:
                 row = slots[self.ngram_lengths.index(length)]
-                row[:] = self._slots(ngrams)
+                # A border alone says nothing, yet would be the heaviest feature of every text.
+                row[:] = self._slots(ngrams) * (ngrams != ord(" "))
                 row[(lasts - np.arange(length - 1)[:, None]).clip(0)] = 0
         # No long n-gram starts at the end of a word, which leaves room for the word itself.
         slots[-1, lasts] = self._slots(hashes)
