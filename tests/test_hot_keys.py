@@ -11,12 +11,19 @@ from tests.tables import rows_of, staged
 from vigilake.models import faers, vaers
 from vigilake.models.entities import write_entities
 from vigilake.reports import lookups, views
-from vigilake.session import materialize
+from vigilake.session import materialize, session_settings
 from vigilake.sources.zones import Warehouse
 
 COPIES = 5000
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Offer enough tasks that the luck of a hash cannot decide how even they are."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield
+
+
 def copies(spark, table, **row):
     return materialize(staged(spark, table, *[row] * COPIES).coalesce(1), "copies")
 

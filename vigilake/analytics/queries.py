@@ -9,6 +9,7 @@ from vigilake.analytics import (
     drug_signals,
     duplicates,
     lookalikes,
+    retellings,
     risk_factors,
     vaccine_signals,
 )
@@ -78,6 +79,6 @@ def probable_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retold_direct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directly filed drug cases that retell a staged case or an earlier direct one."""
-    staged = lookalikes.staged_cases(*read_tables(spark, data_dir, *_DRUG_TABLES))
-    direct = lookalikes.direct_cases(read_table(spark, data_dir, "faers_direct_cases"))
-    return lookalikes.retellings(staged, direct)
+    staged = retellings.staged_cases(*read_tables(spark, data_dir, *_DRUG_TABLES))
+    direct = retellings.direct_cases(read_table(spark, data_dir, "faers_direct_cases"))
+    return retellings.retellings(staged, direct)
