@@ -45,7 +45,8 @@ def test_drug_entities_reach_their_key_sort_in_many_tasks(spark, monkeypatch, en
     reactions = copies(spark, "faers_reactions", primaryid=1)
     children = reactions.selectExpr("*", "1L AS indi_drug_seq", "pt AS indi_pt")
     parents = reactions.selectExpr("primaryid", "primaryid case_id", "1L drug_seq", "1L admin_id")
-    assert_spread(entity(children, parents))
+    # Stored, the keys are real columns; Spark would fold a constant out of the join.
+    assert_spread(entity(materialize(children, "children"), materialize(parents, "parents")))
 
 
 def test_views_count_a_repeated_record_once_per_copy(spark):
