@@ -85,6 +85,25 @@ def test_round_trip_of_odd_rows_over_several_files(spark, tmp_path):
     assert empty.documents().collect() == []
 
 
+def test_a_repeated_row_spans_tasks_and_files_of_bounded_size(spark, tmp_path):
+    docs = spark.range(0, 3000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS doc_id", "'the same' AS text"
+    )
+    store = TokenStore(spark, str(tmp_path))
+    small_steps = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with session_settings(spark, small_steps):
+        store.write(docs, tokenizer_file(), end_id=0, file_tokens=600)
+    assert store.index().groupBy().max("n_tokens").first()[0] == 600
+    tasks = store.index().selectExpr("left(file, 8) AS task", "n_tokens").groupBy("task").sum()
+    assert max(size for _, size in tasks.collect()) < 3 * 1500
+    found = store.documents().orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None] * 2000 + list(range(0, 3000, 3))
+    assert [row.start for row in found] == list(range(0, 9000, 3))
+
+
 def test_checksums_of_the_sample(spark, sample_dir):
     docs = sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected, start = [], 0

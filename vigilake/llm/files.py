@@ -15,9 +15,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 
-def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
-    """Create a file whose name starts with the task's partition; return the name and a stream."""
-    name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}{suffix}"
+def new_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
+    """Create a task's file `number`; return a name that sorts by task and number, and a stream."""
+    name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}{suffix}"
     files, path = _resolve(folder)
     files.create_dir(path)
     return name, files.open_output_stream(f"{path}/{name}", compression=None)

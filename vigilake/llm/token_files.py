@@ -53,12 +53,14 @@ class TokenStore:
         id_column: str = "doc_id",
         text_column: str = "text",
         percentile: float = 90,
+        file_tokens: int = 1 << 26,
     ) -> None:
         """Encode every whole text, append `end_id` and store it; an existing store is an error.
 
         `tokenizer_file` is a JSON file of the `tokenizers` library; executors need no copy of it.
         A null or empty text is just `end_id`. Null ids come first. Rows with one id are all stored,
-        in the order of a hash of their texts. Other columns are ignored.
+        in the order of a hash of their texts, and may span tasks. Other columns are ignored. A file
+        ends soon after `file_tokens` ids, which bounds the tables that its writer and readers hold.
         """
         if not 0 < percentile <= 100:
             raise ValueError("percentile must be above 0 and at most 100")
@@ -71,18 +73,21 @@ class TokenStore:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = map(encode, small_batches(batches, "text"))
-            if first := next(encoded, None):
-                name, stream = new_file(folder, ".ids")
+            for number, first in enumerate(encoded):
+                name, stream = new_file(folder, number, ".ids")
                 with stream:
-                    total = write_token_file(stream, chain([first], encoded), percentile)
+                    parts = chain([first], encoded)
+                    total = write_token_file(stream, parts, percentile, file_tokens)
                 yield pa.record_batch({"file": [name], "n_tokens": [total]})
 
         doc_id = F.col(id_column).cast("long").alias("doc_id")
+        # Sorting last by input partition spreads even identical rows.
         (
             docs.select(doc_id, F.col(text_column).alias("text"))
-            .repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", F.xxhash64("text"))
-            .withColumn("text", F.make_valid_utf8("text"))
+            .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+            .repartitionByRange("doc_id", "text_hash", "origin")
+            .sortWithinPartitions("doc_id", "text_hash")
+            .select("doc_id", F.make_valid_utf8("text").alias("text"))
             .mapInArrow(write, "file string, n_tokens long")
             .write.parquet(self._index)
         )
@@ -90,7 +95,7 @@ class TokenStore:
     def index(self) -> DataFrame:
         """Return each `file` with its `n_tokens`, and as `start` those of the files before it."""
         files = self._spark.read.schema("file string, n_tokens long").parquet(self._index)
-        # There is one row per writing task, so a single window is small.
+        # There is one row per file, so a single window is small.
         so_far = F.sum("n_tokens").over(Window.orderBy("file"))
         return files.withColumn("start", so_far - F.col("n_tokens"))
 
@@ -115,9 +120,13 @@ def write_token_file(
     stream: pa.NativeFile,
     parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]],
     percentile: float,
+    file_tokens: int,
 ) -> int:
-    """Write parts made of document ids, their lengths and their token ids; return the id count."""
-    block_sizes, documents, waiting = [], [], np.empty(0, np.uint32)
+    """Write parts made of document ids, their lengths and their token ids; return the id count.
+
+    The part that brings the count to `file_tokens` is the last one taken from `parts`.
+    """
+    block_sizes, documents, waiting, total = [], [], np.empty(0, np.uint32), 0
 
     def write_blocks(ids: np.ndarray) -> None:
         if len(ids):
@@ -132,12 +141,15 @@ def write_token_file(
         ids = np.concatenate([waiting, ids])
         whole, waiting = np.split(ids, [len(ids) - len(ids) % BLOCK_VALUES])
         write_blocks(whole)
+        total += int(lengths.sum())
+        if total >= file_tokens:
+            break
     write_blocks(waiting)
 
     starts, table = offsets_of(np.concatenate(block_sizes)), np.concatenate(documents)
     stream.write(starts.astype("<i8").tobytes() + table.tobytes())
     stream.write(_FOOTER.pack(len(starts) - 1, len(table), MAGIC))
-    return int(table["length"].sum())
+    return total
 
 
 class TokenFile:

@@ -145,8 +145,8 @@ def _write_bundles(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, frame_bytes: int, bundle_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     remaining = small_batches(batches, "payload")
-    for first in remaining:
-        name, stream = new_file(folder, ".warc.zst")
+    for number, first in enumerate(remaining):
+        name, stream = new_file(folder, number, ".warc.zst")
         with stream:
             bundle = SeekableWriter(stream, frame_bytes)
             bundle.append(info_record(name, date))
