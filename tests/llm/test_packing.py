@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpora import lowered_words, sample_rows
 from tests.tables import frame, rows_of
-from vigilake.llm.packing import best_fit, pack_documents
+from vigilake.llm.packing import best_fit, fill_sequences, pack_documents
 from vigilake.llm.queries import packed_sequences
 
 
@@ -68,3 +70,37 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     pieces = packed_sequences(spark, sample_dir).collect()
     assert tiled_lengths(pieces, "doc_id", "doc_offset") == lengths
     assert sum(lengths.values()) >= 0.97 * 2048 * len(tiled_lengths(pieces, "bin_id", "bin_offset"))
+
+
+def token_documents(spark, rows):
+    stored = [(n, len(ids), np.array(ids, "<u4").tobytes().hex()) for n, ids in rows]
+    return frame(spark, "doc_id long, n_tokens long, ids string", stored).selectExpr(
+        "doc_id", "n_tokens", "unhex(ids) AS ids", "'web' AS source", "doc_id AS cluster"
+    )
+
+
+def test_filled_sequences_hold_the_tokens_that_the_plan_names(spark):
+    draw = random.Random(0)
+    lengths = {None: 5, 0: 1000, **{n: draw.randint(0, 40) for n in range(1, 60)}}
+    tokens = {n: draw.choices(range(2**32), k=length) for n, length in lengths.items()}
+    documents = token_documents(spark, [*tokens.items()] * 2)
+    plan = pack_documents(documents, capacity=64)
+    expected = defaultdict(lambda: ([], [], []))
+    for piece in plan.orderBy("bin_offset").collect():
+        ids, doc_ids, starts = expected[piece.bin_id]
+        ids += tokens[piece.doc_id][piece.doc_offset :][: piece.n_tokens]
+        doc_ids.append(piece.doc_id)
+        starts.append(piece.bin_offset)
+    filled = fill_sequences(plan, documents).collect()
+    assert sum(row.n_tokens for row in filled) == sum(lengths.values())
+    assert expected == {
+        row.bin_id: (np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.starts)
+        for row in filled
+    }
+    assert fill_sequences(plan.limit(0), documents.limit(0)).collect() == []
+
+
+def test_sequences_refuse_two_documents_under_one_id(spark):
+    documents = token_documents(spark, [(7, [1, 2]), (7, [3, 4])])
+    with pytest.raises(SparkRuntimeException, match="document 7 has different tokens"):
+        fill_sequences(pack_documents(documents), documents).collect()

@@ -3,7 +3,8 @@
 Only a document longer than a sequence is cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The pieces are hashed into pools of bounded size, which spreads even a dominant
 source or cluster evenly, and each pool is packed on its own, longest piece first. Texts never
-move: the result is a plan that names each piece's document, range and place.
+move: the result is a plan that names each piece's document, range and place. `fill_sequences`
+carries such a plan out on token ids.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.operators.joins import large
 from vigilake.session import materialize, ship_library
 
+_ID_BYTES = 4
+
 
 @dataclass(slots=True)
 class _Bin:
@@ -87,6 +91,38 @@ def pack_documents(
     )
 
 
+def fill_sequences(plan: DataFrame, documents: DataFrame) -> DataFrame:
+    """Return one row per bin of a plan: `bin_id`, `n_tokens`, `ids`, `doc_ids` and `starts`.
+
+    `documents` has `doc_id` and binary `ids`, as `TokenStore.documents` returns them, and the plan
+    must be made of their lengths. `starts` has the offset of each piece, for attention masks.
+    Repeated rows count once, and a null id is an id like any other. Different tokens under one id
+    raise an error, since the plan cannot tell whose piece it names.
+    """
+    one_version = F.when(F.min("ids").eqNullSafe(F.max("ids")), F.min("ids")).otherwise(
+        F.raise_error(F.format_string("document %s has different tokens in two rows", "doc_id"))
+    )
+    tokens = documents.groupBy("doc_id").agg(one_version.alias("ids"))
+    cut = F.struct("doc_offset", "n_tokens", "bin_id", "bin_offset")
+    # Joining a document with the list of its cuts copies a long one once, and not once per piece.
+    cuts = plan.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(cut).alias("cuts"))
+    ids = F.expr(f"substring(ids, doc_offset * {_ID_BYTES} + 1, n_tokens * {_ID_BYTES}) AS ids")
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", ids)))
+    return (
+        tokens.join(large(cuts), F.expr("doc_id <=> owner"))
+        .select("doc_id", "ids", F.inline("cuts"))
+        .groupBy("bin_id")
+        .agg(F.sum("n_tokens").alias("n_tokens"), in_order.alias("pieces"))
+        .selectExpr(
+            "bin_id",
+            "n_tokens",
+            "aggregate(pieces.ids, X'', (so_far, piece) -> so_far || piece) AS ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.bin_offset AS starts",
+        )
+    )
+
+
 def best_fit(
     items: Iterable[tuple[int, int, int]], capacity: int, per_source: int
 ) -> Iterator[tuple[int, int]]:
