@@ -13,7 +13,12 @@ import xxhash
 from tests.llm.corpora import ODD_TEXTS, lowered_words, prose, sample_rows
 from tests.tables import frame, rows_of
 from vigilake.llm import golay, queries
-from vigilake.llm.simhash import close_links, drop_near_duplicates, fingerprints_of
+from vigilake.llm.simhash import (
+    close_links,
+    drop_near_duplicates,
+    fingerprints_of,
+    near_duplicate_groups,
+)
 
 
 def plain_fingerprint(text):
@@ -88,3 +93,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     expected = {(3, long + " edited"), (7, other), (None, unnamed), (8, " "), texts[-1]}
     kept = rows_of(drop_near_duplicates(docs))
     assert (len(kept), set(kept)) == (5, {(*row, 1) for row in expected})
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, sample_dir, capsys):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    leaders = near_duplicate_groups(docs).select("component_id").distinct()
+    assert rows_of(kept, "doc_id") == rows_of(leaders)

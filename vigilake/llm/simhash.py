@@ -23,6 +23,7 @@ from vigilake.llm.arrays import list_column, offsets_of, owners, ranges, runs
 from vigilake.llm.documents import identity, spare_name
 from vigilake.llm.texts import map_texts, split_words
 from vigilake.operators.components import connected_components, lowest_reachable
+from vigilake.operators.joins import count_by_key
 from vigilake.session import materialize, ship_library
 
 SHINGLE_SEED = 42
@@ -54,8 +55,11 @@ def near_duplicate_groups(
     fingerprint = _fingerprint(docs, text_column, shingle_words)
     rows = docs.withColumn("fingerprint", fingerprint).drop(text_column, "component_id")
     rows = materialize(rows, "fingerprints")
-    leaders = _leaders(rows.select("fingerprint", F.col(id_column).alias("member")), max_distance)
-    named = rows.join(leaders.withColumnRenamed("leader", "component_id"), "fingerprint")
+    members = rows.select("fingerprint", F.col(id_column).alias("member"))
+    placed = _components(members, max_distance)
+    leaders = _leaders(placed).withColumnRenamed("member", "component_id")
+    names = placed.join(leaders, "component").select("fingerprint", "component_id")
+    named = rows.join(names, "fingerprint")
     return named.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -68,13 +72,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one whole row of each group of `near_duplicate_groups`: that with the smallest id.
 
-    Null ids come last. Of rows that repeat an id and a text, one stays.
+    Null ids come last. Of rows that repeat an id and a text, one stays. The rows that must go are
+    listed by id and hash, so texts move at most once, and not at all while that list is small.
     """
-    member, key = identity(id_column, text_column), spare_name(docs, "leader")
+    member, key = identity(id_column, text_column), spare_name(docs, "member")
     fingerprint = _fingerprint(docs, text_column, shingle_words).alias("fingerprint")
-    leaders = _leaders(docs.select(fingerprint, member.alias("member")), max_distance)
-    kept = docs.withColumn(key, member).join(leaders.select("leader").toDF(key), key, "semi")
-    return kept.dropDuplicates([key]).drop(key)
+    members = materialize(docs.select(fingerprint, member.alias("member")), "fingerprints")
+    sides = {"copies": members, "kept": _leaders(_components(members, max_distance))}
+    surplus = materialize(count_by_key(sides, ["member"]).where("copies > kept"), "surplus")
+    single = docs.join(surplus.select("member").toDF(key), member == F.col(key), "anti")
+    repeated = surplus.where("kept > 0").select("member").toDF(key)
+    if repeated.isEmpty():
+        return single
+    repeats = docs.withColumn(key, member).join(repeated, key, "semi")
+    return single.union(repeats.dropDuplicates([key]).drop(key))
 
 
 def close_links(
@@ -133,15 +144,17 @@ def _fingerprint(docs: DataFrame, text_column: str, shingle_words: int) -> Colum
     return map_texts(docs.sparkSession, text_column, compute, "long")
 
 
-def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
-    """Return each `fingerprint` once, with the least `member` of its component as `leader`."""
+def _components(members: DataFrame, max_distance: int) -> DataFrame:
+    """Return each `fingerprint` once, with its least `member` and its `component`."""
     distinct = members.groupBy("fingerprint").agg(F.min("member").alias("member"))
     distinct = materialize(distinct, "distinct_fingerprints")
     components = connected_components(close_links(distinct, max_distance))
     placed = distinct.join(components, F.expr("fingerprint = node"), "left")
-    placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = placed.groupBy("component").agg(F.min("member").alias("leader"))
-    return placed.join(leaders, "component").select("fingerprint", "leader")
+    return placed.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _leaders(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("component").agg(F.min("member").alias("member"))
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
