@@ -30,6 +30,7 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
     cases = [case(number, "COMMON") for number in range(100, 2000)]
     same = {"age": 50, "event_dt_num": date(2018, 2, 1)}
     cases += [case(1, "A", **same), case(2, "A", **same), case(3, "A", **same | {"age": None})]
+    cases += [case(4, "A", **same | {"age": 80})]
     cases += [case(11, "B", **same), case(12, "B", **same, sex="M")]
     cases += [case(21, "C", **same, mfr_num="C-1"), case(22, "C", **same, mfr_num="C-1")]
     cases += [case(31, "D", **same), case(32, "D", **same, caseid=31, caseversion=2)]
@@ -45,8 +46,10 @@ def test_only_rare_unlinked_and_consistent_lookalikes_are_reported(spark):
         staged(spark, "faers_drugs", *suspects),
         staged(spark, "faers_reactions", *(i | {"pt": t} for i in ids for t in ("Rash", None) * 2)),
     )
-    expected = [(2, 1, "A"), (3, 1, "A"), *((n, 5000, "COPIED") for n in range(5001, 6000))]
-    assert rows_of(found, "caseid", "duplicate_of", "suspect") == expected
+    # The patient of another age removes no pair, and can only be the case that states no age.
+    expected = [(2, 1, "A"), (3, 1, "A"), (3, 2, "A"), (4, 3, "A")]
+    expected += [(n, 5000, "COPIED") for n in range(5001, 6000)]
+    assert rows_of(found, "caseid", "duplicate_of", "drug") == expected
 
 
 def test_no_cases_have_no_duplicates(spark, empty_dir):

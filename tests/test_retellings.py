@@ -2,22 +2,91 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import numpy as np
+import pytest
 
-from tests.tables import rows_of, staged
-from vigilake.analytics.retellings import direct_cases, match_cases, retellings, staged_cases
+from tests.tables import frame, rows_of, staged
+from vigilake.analytics.lookalikes import staged_cases
+from vigilake.analytics.matching import Weights, match_cases
+from vigilake.analytics.retellings import FROM_MEMORY, direct_cases, retellings
 from vigilake.sources.inputs import read_tables
 
+CASES = """caseid long, sex string, age long, country string, event_day int, received int,
+    suspects array<string>, drugs array<string>, reactions array<string>"""
 
-def test_cases_with_the_lists_of_others_hardly_ever_match(spark, sample_dir):
+
+def plain_scores(cases, weights):
+    """Score every pair of cases that share a drug and a reaction and contradict in nothing."""
+    total = len(cases)
+    count = Counter(item for c in cases for item in [c.country, *c.drugs, *c.reactions])
+    count.update((drug, effect) for c in cases for drug in c.drugs for effect in c.reactions)
+
+    def agreement(a, b, weight):
+        if a is None or b is None:
+            return 0
+        if isinstance(weight, float):
+            return weight if a == b else -math.inf
+        return weight.same if a == b else weight.near if abs(a - b) <= weight.within else -math.inf
+
+    def of_drug(a, b, drug, effects):
+        among_takers = {e: (count[drug] + 50) / (count[drug, e] - 1) for e in effects}
+        rarities = sorted((min(total / count[e], among_takers[e]) for e in effects), reverse=True)
+        role = 0 if drug in a.suspects and drug in b.suspects else weights.other_role
+        of_effects = sum(math.log(rarity) / 2**place for place, rarity in enumerate(rarities))
+        return math.log(total / count[drug]) - role + of_effects
+
+    for a, b in combinations(cases, 2):
+        drugs, effects = set(a.drugs) & set(b.drugs), set(a.reactions) & set(b.reactions)
+        if drugs and effects:
+            delay = abs(a.received - b.received) / weights.receipt_days
+            terms = [
+                max(of_drug(a, b, drug, effects) for drug in drugs),
+                weights.drug_list * (len(drugs) - 1) / max(len(a.drugs), len(b.drugs)),
+                math.log(len(effects) / len(a.reactions) / len(b.reactions)),
+                agreement(a.country, b.country, math.log(total / count[a.country])),
+                *(agreement(a[c], b[c], getattr(weights, c)) for c in ("sex", "age", "event_day")),
+                max(weights.receipt - delay, weights.late_receipt),
+            ]
+            yield (b.caseid, a.caseid), sum(terms)
+
+
+@pytest.mark.parametrize("weights", [Weights(), FROM_MEMORY])
+def test_divided_blocks_lose_no_match(spark, weights):
+    draw = random.Random(0)
+
+    def case(number):
+        drugs, effects = (
+            sorted({f"{kind} {int(draw.paretovariate(0.6))}" for _ in range(draw.randint(0, 4))})
+            for kind in ("drug", "effect")
+        )
+        values = (["F", "M"], range(40, 46), ["US", "US", "FR"], range(0, 30, 4))
+        patient = [draw.choice([None, *choices]) for choices in values]
+        return number, *patient, number // 2 - number % 2 * 300, drugs[-1:], drugs, effects
+
+    # Made-up cases, of which about half name one drug and half one reaction.
+    cases = frame(spark, CASES, [case(number) for number in range(600)])
+    scores = plain_scores(cases.collect(), weights)
+    expected = {pair: score for pair, score in scores if score >= math.log(0.01 * 600)}
+    found = match_cases(cases, weights, min_odds=0.01, block_cases=4).collect()
+    assert len(found) == len(expected) > 100
+    assert {(row.caseid, row.duplicate_of): row.score for row in found} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("weights", "min_odds"), [(Weights(), 5), (FROM_MEMORY, 50)])
+def test_cases_with_the_lists_of_others_hardly_ever_match(spark, sample_dir, weights, min_odds):
     tables = read_tables(spark, sample_dir, "faers_demographics", "faers_drugs", "faers_reactions")
     cases, draw = staged_cases(*tables).toArrow().sort_by("caseid"), np.random.default_rng(0)
     for column in ("drugs", "reactions"):
         shuffled = cases[column].take(draw.permutation(len(cases)))
         cases = cases.drop_columns(column).append_column(column, shuffled)
-    assert match_cases(spark.createDataFrame(cases)).count() <= 0.001 * len(cases)
+    matches = match_cases(spark.createDataFrame(cases), weights, min_odds)
+    assert matches.count() <= 0.001 * len(cases)
 
 
 def test_direct_cases_match_despite_small_differences_but_not_across_patients(spark):
@@ -33,4 +102,4 @@ def test_direct_cases_match_despite_small_differences_but_not_across_patients(sp
     later += [filed(2, ["A", "B", "C"], ["Rash", "Cough"], age=70), filed(3, [], None)]
     sides = (direct_cases(staged(spark, "faers_direct_cases", *rows)) for rows in (earlier, later))
     found = retellings(*sides).drop("score")
-    assert rows_of(found) == [(1, 1, False, ["A", "B"], ["cough", "rash"])]
+    assert rows_of(found) == [(1, 1, False, "B", ["A", "B"], ["cough", "rash"])]

@@ -1,12 +1,4 @@
-"""Drug cases that are too alike to be different incidents by chance.
-
-A case has several signatures. Each is its primary suspect ingredient, its country and a time (the
-event date or a period of receipt), with or without one of its reactions, its age and its sex. A
-signature identifies an incident if hardly any unrelated case is expected to have it too, and if the
-cases that do have it don't contradict each other in sex, age or event date.
-
-This rule looks at a signature's cases as a whole, so no pairs of cases are ever formed.
-"""
+"""Staged drug cases that are too alike to be different incidents, though no number links them."""
 
 from __future__ import annotations
 
@@ -14,62 +6,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.analytics.duplicates import linked_cases
+from vigilake.analytics.matching import match_cases
 from vigilake.functions.ages import completed_years
 from vigilake.functions.codes import known_sex
 from vigilake.functions.dates import names_a_day
 from vigilake.models.faers import PRIMARY_SUSPECT, latest_versions
 from vigilake.models.faers_repairs import repair_demographics
 from vigilake.operators.joins import large
-from vigilake.session import materialize, materialize_together
-
-# Duplicates arrive within about this many days of each other.
-_RECEIPT_DAYS = 30
-# Their event dates, where both have one, differ by at most this many days.
-_EVENT_DAYS = 14
 
-_SIGNATURE = ["suspect", "reaction", "country", "shared_time", "shared_age", "shared_sex"]
 
+def substance(ingredient: Column | str, name: Column | str) -> Column:
+    """Return the name under which drugs are compared: the ingredient, or else the product."""
+    return F.upper(F.trim(F.coalesce(ingredient, name)))
 
-def similar_cases(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
-) -> DataFrame:
-    """Return each `caseid` that is a `duplicate_of` an earlier case by its content alone.
 
-    A row shows the rarest signature that the two share. `chance_matches`, the number of unrelated
-    cases expected to have it, is at most `max_chance`. Cases count in their newest version.
-    """
-    # "any" stands for a part that a signature leaves out.
-    each_reaction = "explode(array('any', lower(trim(pt)))) AS reaction"
-    effects = reactions.selectExpr("primaryid", each_reaction).dropna().distinct()
-    effects = materialize(effects, "effects")
-    cases = materialize(_case_details(demographics, drugs, effects), "case_details")
-    rare = _signatures(cases, effects).where(F.col("chance_matches") <= max_chance)
-    incidents = (
-        rare.groupBy(*_SIGNATURE)
-        .agg(
-            F.min("caseid").alias("duplicate_of"),
-            F.expr("min(male) <=> max(male) AND min(age) <=> max(age) AS one_patient"),
-            F.expr("coalesce(datediff(max(event_date), min(event_date)), 0) AS days_apart"),
-            F.count("*").alias("cases"),
-        )
-        .where(f"cases > 1 AND one_patient AND days_apart <= {_EVENT_DAYS}")
-        .select(*_SIGNATURE, "duplicate_of")
-    )
+def staged_cases(demographics: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Return the newest version of each staged case as a row for `match_cases`."""
+    details = {
+        "sex": known_sex("sex"),
+        "age": completed_years("age", "age_cod"),
+        "country": F.upper(F.trim("occr_country")),
+        "event_day": F.when(names_a_day("event_dt"), F.unix_date("event_dt_num")),
+        "received": F.unix_date("init_fda_dt_num"),
+    }
+    drug = substance("prod_ai", "drugname")
+    suspect = F.when(F.col("role_cod") == PRIMARY_SUSPECT, drug)
+    taken = drugs.groupBy("primaryid").agg(_set_of(suspect, "suspects"), _set_of(drug, "drugs"))
+    felt = reactions.groupBy("primaryid").agg(_set_of(F.lower(F.trim("pt")), "reactions"))
     return (
-        rare.join(materialize(incidents, "incidents"), _SIGNATURE)
-        .where("caseid != duplicate_of")
-        .groupBy("caseid", "duplicate_of")
-        .agg(F.min(F.struct("chance_matches", *_SIGNATURE)).alias("evidence"))
-        .select("caseid", "duplicate_of", "evidence.*")
+        latest_versions(repair_demographics(demographics).withColumns(details), *details)
+        .join(large(taken), "primaryid")
+        .join(large(felt), "primaryid")
+        .select("caseid", *details, "suspects", "drugs", "reactions")
     )
 
 
+def similar_cases(
+    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, min_odds: float = 5
+) -> DataFrame:
+    """Return the pairs of `match_cases` among staged cases, whatever numbers they carry."""
+    return match_cases(staged_cases(demographics, drugs, reactions), min_odds=min_odds)
+
+
 def probable_duplicates(
-    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, max_chance: float = 0.02
+    demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, min_odds: float = 5
 ) -> DataFrame:
     """The `similar_cases` that no chain of shared numbers has linked already."""
     linked = linked_cases(demographics)
-    similar = similar_cases(demographics, drugs, reactions, max_chance)
+    similar = similar_cases(demographics, drugs, reactions, min_odds)
     return (
         similar.join(linked.toDF("caseid", "own"), "caseid", "left")
         .join(linked.toDF("duplicate_of", "other"), "duplicate_of", "left")
@@ -78,75 +62,5 @@ def probable_duplicates(
     )
 
 
-def _case_details(demographics: DataFrame, drugs: DataFrame, effects: DataFrame) -> DataFrame:
-    """Return who, where, when and what for each case, with a hash of that as its `content`."""
-    details = {
-        "male": known_sex("sex") == "M",
-        "age": completed_years("age", "age_cod"),
-        "country": F.expr("coalesce(upper(trim(occr_country)), '')"),
-        "event_date": F.when(names_a_day("event_dt"), F.col("event_dt_num")),
-        "received": F.unix_date("init_fda_dt_num"),
-    }
-    suspects = (
-        drugs.where(F.col("role_cod") == PRIMARY_SUSPECT)
-        .groupBy("primaryid")
-        .agg(F.min(F.coalesce("prod_ai", "drugname")).alias("suspect"))
-    )
-    all_effects = effects.groupBy("primaryid").agg(F.expr("bit_xor(xxhash64(reaction)) AS effects"))
-    content = F.xxhash64("male", "age", "country", "event_date", "suspect", "effects")
-    return (
-        latest_versions(repair_demographics(demographics).withColumns(details), *details)
-        .join(large(suspects), "primaryid")
-        .join(large(all_effects), "primaryid")
-        .withColumn("content", content)
-        .drop("effects")
-    )
-
-
-def _signatures(cases: DataFrame, effects: DataFrame) -> DataFrame:
-    """Return each case's signatures with their `chance_matches`.
-
-    That is the number of other cases with the suspect and the reaction, times the shares of all
-    cases that have each further part. Cases with equal content count once, or a large group of
-    copies would make its own signature look common.
-    """
-    frequency = F.count_distinct("content").alias("frequency")
-    findings = cases.join(large(effects), "primaryid")
-    shared = (
-        findings.groupBy("suspect", "reaction")
-        .agg(frequency, F.count("*").alias("cases"))
-        .where("cases > 1")
-        .selectExpr("suspect", "reaction", "greatest(frequency - 1, 1D) AS chance_matches")
-    )
-    parts = _further_parts()
-    shared, *frequencies = materialize_together(
-        shared_findings=shared,
-        **{p: cases.withColumn(p, values).groupBy(p).agg(frequency) for p, values in parts.items()},
-    )
-    total = cases.agg(frequency).first()[0]
-
-    signatures = findings.join(shared, ["suspect", "reaction"])
-    for (part, values), counted in zip(parts.items(), frequencies):
-        signatures = (
-            signatures.withColumn(part, values)
-            .join(counted, part)
-            .withColumn("chance_matches", F.expr(f"chance_matches * frequency / {total}"))
-            .drop("frequency")
-        )
-    return signatures
-
-
-def _further_parts() -> dict[str, Column]:
-    """Return, for each part besides suspect and reaction, a generator of a case's values."""
-    # Each day lies in two overlapping periods, so nearby days always have one in common.
-    start = f"received - pmod(received, {_RECEIPT_DAYS})"
-    periods = (
-        f"'received from ' || date_from_unix_date({start} - {back})" for back in (0, _RECEIPT_DAYS)
-    )
-    choices = {
-        "country": "country",
-        "shared_time": f"'event on ' || event_date, {', '.join(periods)}",
-        "shared_age": "'any', string(age)",
-        "shared_sex": "'any', CASE male WHEN true THEN 'M' WHEN false THEN 'F' END",
-    }
-    return {part: F.expr(f"explode(array({values}))") for part, values in choices.items()}
+def _set_of(item: Column, name: str) -> Column:
+    return F.sort_array(F.collect_set(item)).alias(name)

@@ -1,184 +1,74 @@
-"""Directly filed drug cases that retell another case, with small differences.
-
-Pairs are scored as in probabilistic record linkage (Fellegi and Sunter, 1969): each agreement in
-patient, dates, drugs and reactions adds the logarithm of how much likelier it is for one incident
-than for two. A pair matches if it shares a drug and a reaction, contradicts itself in nothing, and
-scores more than the best unrelated case is likely to.
-
-Only pairs that share a rare drug and reaction are scored, and cases with equal content count once.
-"""
+"""Directly filed drug cases that retell another case, with small differences."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.ages import completed_years
+from vigilake.analytics.lookalikes import substance
+from vigilake.analytics.matching import Agreement, Weights, match_cases
 from vigilake.functions.codes import known_sex
-from vigilake.functions.dates import names_a_day
-from vigilake.models.faers import latest_versions
-from vigilake.models.faers_repairs import repair_demographics
-from vigilake.operators.joins import large, salted_join
+from vigilake.models.faers import PRIMARY_SUSPECT
 from vigilake.operators.rows import union_all
-from vigilake.session import materialize
-
-# Retellings of one incident differ by at most this many years of age and days of event date.
-_AGE_YEARS, _EVENT_DAYS = 2, 14
-# A case looks for partners under this many of its rarest shared drugs, times as many reactions.
-_KEY_ITEMS = 3
-# A block with more cases is divided by event date and, once more, by age.
-_BLOCK_CASES = 32
-
-_LISTS = ("drugs", "reactions")
-_PATIENT = ("sex", "age", "country", "event_day")
 
-_CONTRADICTION = f"""
-    a.sex != b.sex OR a.country != b.country OR abs(a.age - b.age) > {_AGE_YEARS}
-    OR abs(a.event_day - b.event_day) > {_EVENT_DAYS}"""
-# The weights of agreements that are not of list items. A missing value adds nothing.
-_PATIENT_EVIDENCE = """
-    if(a.sex = b.sex, 0.6D, 0) + if(a.country = b.country, 0.4D, 0)
-    + CASE a.age = b.age WHEN true THEN 4 WHEN false THEN 0.5D ELSE 0 END
-    + CASE a.event_day = b.event_day WHEN true THEN 5.5D WHEN false THEN 1 ELSE 0 END
-    + CASE abs(a.received - b.received) <= 60 WHEN true THEN 1 WHEN false THEN -2 ELSE 0 END"""
-
-
-def staged_cases(demographics: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Return the newest version of each staged case as a row for `match_cases`."""
-    details = {
-        "sex": known_sex("sex"),
-        "age": completed_years("age", "age_cod"),
-        "country": F.upper(F.trim("occr_country")),
-        "event_day": F.when(names_a_day("event_dt"), F.unix_date("event_dt_num")),
-        "received": F.unix_date("init_fda_dt_num"),
-    }
-    taken = F.expr(f"sort_array(collect_set({_drug('prod_ai', 'drugname')})) AS drugs")
-    felt = F.expr("sort_array(collect_set(lower(trim(pt)))) AS reactions")
-    return (
-        latest_versions(repair_demographics(demographics).withColumns(details), *details)
-        .join(large(drugs.groupBy("primaryid").agg(taken)), "primaryid")
-        .join(large(reactions.groupBy("primaryid").agg(felt)), "primaryid")
-        .select("caseid", *details, *_LISTS)
-    )
+# Patients and carers write later than makers do, and misremember ages, dates and a drug's role,
+# but name most of the drugs.
+FROM_MEMORY = Weights(
+    age=Agreement(same=4, near=1, within=2),
+    event_day=Agreement(same=5, near=1, within=14),
+    receipt=1,
+    receipt_days=60,
+    late_receipt=-2,
+    other_role=2,
+    drug_list=8,
+)
 
 
 def direct_cases(filed: DataFrame) -> DataFrame:
     """Return each case that a patient or carer filed as a row for `match_cases`."""
 
-    def items(column: str, item: str) -> str:
-        return f"sort_array(array_distinct(array_compact(transform({column}, x -> {item}))))"
+    def drug(taken: Column) -> Column:
+        return substance(taken.prod_ai, taken.drugname)
 
-    return filed.withColumn("sex", known_sex("sex")).selectExpr(
+    suspects = F.filter("drugs", lambda taken: taken.role_cod == PRIMARY_SUSPECT)
+    return filed.select(
         "caseid",
-        "sex",
-        "age_yrs AS age",
-        "upper(trim(occr_country)) AS country",
-        "unix_date(event_dt_num) AS event_day",
-        "unix_date(fda_dt_num) AS received",
-        f"{items('drugs', _drug('x.prod_ai', 'x.drugname'))} AS drugs",
-        f"{items('reactions', 'lower(trim(x))')} AS reactions",
+        known_sex("sex").alias("sex"),
+        F.col("age_yrs").alias("age"),
+        F.upper(F.trim("occr_country")).alias("country"),
+        F.unix_date("event_dt_num").alias("event_day"),
+        F.unix_date("fda_dt_num").alias("received"),
+        _set_of(suspects, drug).alias("suspects"),
+        _set_of("drugs", drug).alias("drugs"),
+        _set_of("reactions", lambda term: F.lower(F.trim(term))).alias("reactions"),
     )
 
 
-def match_cases(cases: DataFrame, min_odds: float = 200) -> DataFrame:
-    """Return each `caseid` that matches a lower one, and the lowest such as `duplicate_of`.
+def retellings(staged: DataFrame, direct: DataFrame, min_odds: float = 50) -> DataFrame:
+    """Return each `direct` case that retells another, with its best match as `duplicate_of`.
 
-    A row has the pair's `score` and its `shared_drugs` and `shared_reactions`. The score is at
-    least the logarithm of `min_odds` times the number of different cases.
+    That is one of `staged` or, where `of_direct_case`, a direct case with a lower id.
     """
-    content = F.xxhash64(F.to_json(F.struct(*_PATIENT, *_LISTS)))
-    cases = materialize(cases.withColumn("content", content), "case_contents")
-    first = F.min_by(F.struct(*cases.columns), "caseid")
-    distinct = cases.groupBy("content").agg(first.alias("first")).select("first.*")
-    distinct = materialize(distinct, "distinct_cases")
-    total = max(distinct.count(), 1)
-    profiles = materialize(_with_weights(distinct, total), "case_profiles")
-
-    def side(name: str) -> DataFrame:
-        return large(profiles.selectExpr(f"content AS {name}_content", f"struct(*) AS {name}"))
-
-    # A content is also compared with itself, which decides about the cases that repeat it.
-    repeated = cases.groupBy("content").count().where("count > 1")
-    pairs = _candidates(profiles).union(repeated.select("content", "content"))
-    shared = (f"array_intersect(a.{kind}, b.{kind}) AS shared_{kind}" for kind in _LISTS)
-    score = " + ".join([_PATIENT_EVIDENCE, *map(_list_evidence, _LISTS)])
-    matches = (
-        pairs.join(side("a"), "a_content")
-        .join(side("b"), "b_content")
-        .where(f"({_CONTRADICTION}) IS NOT TRUE")
-        .selectExpr("*", *shared)
-        .selectExpr("*", f"{score} AS score")
-        .where(F.col("score") >= math.log(min_odds * total))
-        .selectExpr(
-            "b_content AS content",
-            "a.caseid AS duplicate_of",
-            "score",
-            *(f"sort_array(shared_{kind}.item) AS shared_{kind}" for kind in _LISTS),
-        )
-    )
-    earliest = matches.groupBy("content").agg(F.min(F.struct(*matches.columns[1:])).alias("match"))
-    matched = cases.select("caseid", "content").join(materialize(earliest, "matches"), "content")
-    return matched.select("caseid", "match.*").where("caseid != duplicate_of")
-
-
-def retellings(staged: DataFrame, direct: DataFrame) -> DataFrame:
-    """Match `direct` cases with `staged` ones or, where `of_direct_case`, with each other."""
     tagged = (
         cases.withColumn("caseid", F.expr(f"struct({is_direct} AS direct, caseid AS id)"))
         for is_direct, cases in ((False, staged), (True, direct))
     )
-    matches = match_cases(union_all(tagged)).where("caseid.direct")
-    ids = "caseid.id AS caseid", "duplicate_of.id AS duplicate_of"
-    return matches.selectExpr(*ids, "duplicate_of.direct AS of_direct_case", *matches.columns[2:])
-
-
-def _drug(ingredient: str, name: str) -> str:
-    return f"upper(trim(coalesce({ingredient}, {name})))"
-
-
-def _with_weights(cases: DataFrame, total: int) -> DataFrame:
-    """Turn both lists into (`weight`, `item`) pairs, rarest first. Cases lacking a list go."""
-    profiles = cases.drop(*_LISTS)
-    for kind in _LISTS:
-        items = cases.select("content", F.explode(kind).alias("item"))
-        weights = items.groupBy("item").agg(F.expr(f"ln({total} / count(*)) AS weight"))
-        weighted = F.expr(f"sort_array(collect_list(struct(weight, item)), false) AS {kind}")
-        lists = items.join(weights, "item").groupBy("content").agg(weighted)
-        profiles = profiles.join(large(lists), "content")
-    # Only an item that no other case has weighs more than this.
-    return profiles.withColumn("unshared_weight", F.lit(math.log(total / 1.5)))
-
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Return the contents of the pairs of cases that share a block, the lower case first."""
-
-    def rarest(kind: str) -> str:
-        shared = f"filter({kind}, x -> x.weight < unshared_weight)"
-        return f"explode(slice({shared}, 1, {_KEY_ITEMS}).item)"
-
-    def bands(column: str, width: int) -> str:
-        # Each value lies in two overlapping bands, so close values always have one in common.
-        return ", ".join(f"'{column} ' || floor({column} / {width} + {up})" for up in (0, 1))
-
-    keyed = (
-        profiles.selectExpr("*", f"{rarest('drugs')} AS drug")
-        .selectExpr("*", f"{rarest('reactions')} AS reaction")
-        .selectExpr("caseid", "content", "age", "event_day", "xxhash64(drug, reaction) AS block")
-    )
-    finer = f"""array_compact(array({bands("event_day", _EVENT_DAYS)}, {bands("age", _AGE_YEARS)},
-        if(age IS NULL AND event_day IS NULL, 'undated', NULL)))"""
-    members = keyed.join(keyed.groupBy("block").count().where("count > 1"), "block").selectExpr(
-        "block", f"explode(if(count > {_BLOCK_CASES}, {finer}, array('all')))", "caseid", "content"
+    matches = match_cases(union_all(tagged), FROM_MEMORY, min_odds).where("caseid.direct")
+    best = F.min_by(F.struct(*matches.columns), F.struct(-F.col("score"), "duplicate_of"))
+    return (
+        matches.groupBy("caseid")
+        .agg(best.alias("best"))
+        .select("best.*")
+        .selectExpr(
+            "caseid.id AS caseid",
+            "duplicate_of.id AS duplicate_of",
+            "duplicate_of.direct AS of_direct_case",
+            *matches.columns[2:],
+        )
     )
-    members = materialize(members, "block_members")
-    sides = (members.toDF("block", "band", f"{name}_case", f"{name}_content") for name in "ab")
-    pairs = salted_join(*sides, ["block", "band"]).where("a_case < b_case")
-    return pairs.select("a_content", "b_content").distinct()
 
 
-def _list_evidence(kind: str) -> str:
-    """The weight of the shared items, times their share of all items of the two cases."""
-    weight = f"aggregate(shared_{kind}, 0D, (total, x) -> total + x.weight)"
-    return f"{weight} * 2 * size(shared_{kind}) / (size(a.{kind}) + size(b.{kind}))"
+def _set_of(items: Column | str, value: Callable[[Column], Column]) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(F.transform(items, value))))
