@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order
 from tests.tables import frame, rows_of
-from vigilake.operators.keys import extract_dimension, with_dense_key
+from vigilake.operators.keys import extract_dimension, with_dense_key, with_fact_key
 from vigilake.plans.dimensions import extend_dimension
-from vigilake.session import session_settings
+from vigilake.session import materialize, session_settings
 
 
 def partitions(spark, count):
@@ -25,13 +25,14 @@ def partitions(spark, count):
     )
 
 
+@pytest.mark.parametrize("with_key", [with_dense_key, with_fact_key])
 @pytest.mark.parametrize("count", [1, 7, 40])
-def test_keys_follow_the_sort_order_under_any_partitioning(spark, count):
+def test_keys_follow_the_sort_order_under_any_partitioning(spark, count, with_key):
     draw = random.Random(count)
     texts = [None, "", "a", "B", "é", "～", "😀"]
     rows = [(draw.choice(texts), draw.choice([None, -1, 5, 2**62])) for _ in range(500)]
     with partitions(spark, count):
-        keyed = with_dense_key(frame(spark, "t string, n long", rows).repartition(5), "id", ["n"])
+        keyed = with_key(frame(spark, "t string, n long", rows).repartition(5), "id", ["n"])
     ordered = in_order([(n, t) for t, n in rows])
     assert rows_of(keyed) == [(i, t, n) for i, (n, t) in enumerate(ordered, 1)]
 
@@ -44,7 +45,17 @@ def test_identical_rows_are_numbered_by_many_tasks(spark):
     assert len(keyed.inputFiles()) >= 6
 
 
+@pytest.mark.parametrize(("report", "stored"), [("id div 2", False), ("id * (id % 3)", True)])
+def test_facts_are_stored_on_the_way_only_for_a_hot_id(spark, report, stored):
+    facts = materialize(spark.range(6000).selectExpr(f"{report} AS report"), "facts")
+    with partitions(spark, 8):
+        keyed = with_fact_key(facts, "id", ["report"], task_rows=100)
+    assert rows_of(keyed) == [(i, *row) for i, row in enumerate(rows_of(facts), 1)]
+    assert set(keyed.inputFiles()).isdisjoint(facts.inputFiles()) == stored
+
+
 def test_no_rows_get_no_keys(spark):
+    assert with_fact_key(frame(spark, "n long", []), "id", ["n"]).collect() == []
     assert with_dense_key(frame(spark, "t string", []), "id").collect() == []
 
 

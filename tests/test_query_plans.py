@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from vigilake.models import faers, vaers
+from vigilake.models.entities import write_entities
 from vigilake.registry import all_queries, queries_of
 
 
@@ -50,3 +53,17 @@ def test_top_symptoms_are_limited_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["vaccine_symptom_full_join", "approx_cases_by_ingredient"])
 def test_fact_tables_are_not_broadcast_however_small_they_look(plan_of, name):
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    ("source", "name", "day"),
+    [
+        (vaers.SOURCE, "adverse_event_std", "onset_date"),
+        (faers.SOURCE, "adverse_event", "event_date"),
+    ],
+)
+def test_events_are_stored_by_date(spark, sample_dir, zone, source, name, day):
+    needed = source.only(name)
+    events = write_entities(needed.entities, needed.read_repaired(spark, sample_dir), zone)[name]
+    files = [pq.read_table(file)[day].drop_null().to_pylist() for file in events.inputFiles()]
+    assert any(files) and all(days == sorted(days) for days in files)

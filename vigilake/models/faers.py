@@ -19,7 +19,7 @@ from vigilake.functions.csv_fields import Dialect
 from vigilake.models.entities import Entity, Source
 from vigilake.models.faers_repairs import DEMOGRAPHIC_REPAIRS, DRUG_REPAIRS
 from vigilake.operators.joins import salted_join
-from vigilake.operators.keys import extract_dimension, with_dense_key
+from vigilake.operators.keys import extract_dimension, with_dense_key, with_fact_key
 from vigilake.operators.rows import latest_per_key
 from vigilake.sources.feeds import Feed
 
@@ -59,7 +59,7 @@ def patient(demographics: DataFrame) -> DataFrame:
         "wt AS weight",
         "wt_cod AS weight_unit",
     )
-    return with_dense_key(rows, "patient_id", ["case_id"])
+    return with_fact_key(rows, "patient_id", ["case_id"])
 
 
 def patient_final(patients: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def administration(drugs: DataFrame, names: DataFrame, ingredients: DataFrame) -
             "rechal",
         )
     )
-    return with_dense_key(rows, "admin_id", ["case_id", "drug_seq"])
+    return with_fact_key(rows, "admin_id", ["case_id", "drug_seq"])
 
 
 def reaction(reactions: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -209,6 +209,7 @@ SOURCE = Source(
             ("demographics", "outcomes"),
             key="event_id",
             parents=("case",),
+            stored_by=("event_date",),
         ),
         Entity(
             "reaction",

@@ -17,7 +17,7 @@ from vigilake.functions.codes import yes_no_unknown, yes_or_blank
 from vigilake.functions.csv_fields import ISO_DATE, SHORT_DATE, SLASHED_DATE, Dialect
 from vigilake.models.entities import Entity, Source
 from vigilake.operators.joins import large
-from vigilake.operators.keys import extract_dimension, with_dense_key
+from vigilake.operators.keys import extract_dimension, with_dense_key, with_fact_key
 from vigilake.schemas import BIGINT, BOOLEAN, DATE, STRING, SYMPTOM_SLOTS, schema_of
 from vigilake.sources.feeds import Feed
 
@@ -86,7 +86,7 @@ def patient(events: DataFrame) -> DataFrame:
     """One patient per report, with the age as the nearest whole year."""
     age = nearest_year("age_yrs").alias("age_yrs")
     rows = events.select("vaers_id", "state", age, "sex", "allergies")
-    return with_dense_key(rows, "patient_id", ["vaers_id"])
+    return with_fact_key(rows, "patient_id", ["vaers_id"])
 
 
 def adverse_event(events: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def adverse_event(events: DataFrame) -> DataFrame:
 
 def symptom(symptoms: DataFrame) -> DataFrame:
     """Every staged symptom row, keyed and without the dictionary versions."""
-    return with_dense_key(symptoms.select("vaers_id", *SYMPTOM_SLOTS), "symptom_id", ["vaers_id"])
+    return with_fact_key(symptoms.select("vaers_id", *SYMPTOM_SLOTS), "symptom_id", ["vaers_id"])
 
 
 def vaccine(doses: DataFrame) -> DataFrame:
@@ -233,6 +233,7 @@ SOURCE = Source(
             key="vaers_id",
             key_is_generated=False,
             schema=STANDARD_EVENT,
+            stored_by=("onset_date",),
         ),
         Entity(
             "vaccination_std",

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.literals import sql_numbers
-from vigilake.session import materialize
+from vigilake.session import materialize, shuffle_partitions
 
 # `monotonically_increasing_id` holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+# Ranges are dealt to tasks by a hash, which is even only if each task gets several.
+_RANGES_PER_TASK = 8
 
 
 def with_dense_key(
@@ -26,11 +28,10 @@ def with_dense_key(
     A global `row_number` would need one task. Instead the rows are sorted across partitions and
     stored, and a row's key is its place in its partition plus the sizes of those before it.
     """
-    tie_breakers = [column for column in rows.columns if column not in order_by]
     # Sorting last by input partition spreads even identical rows, and is the same on a retry.
     ordered = materialize(
         rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .orderBy(*order_by, *tie_breakers, "_origin")
+        .orderBy(*_total_order(rows, order_by), "_origin")
         .selectExpr("monotonically_increasing_id() AS _slot", "* EXCEPT (_origin)"),
         key,
     )
@@ -39,6 +40,26 @@ def with_dense_key(
     return ordered.selectExpr(f"{number} AS {key}", "* EXCEPT (_slot)")
 
 
+def with_fact_key(
+    rows: DataFrame, key: str, order_by: Sequence[str], task_rows: int = 100_000
+) -> DataFrame:
+    """Give the keys of `with_dense_key` without storing the rows, which suits a wide table.
+
+    `order_by` starts with an integer id, whose values are cut into ranges and counted. That reads
+    only the id, twice, so `rows` should be cheap to scan and must not change. Whole rows then move
+    once, in the job that uses the result. If a hot id gives its range more than a task's share and
+    more than `task_rows`, the stored sort takes over, as it can divide that id.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranged = _with_range(rows, order_by[0], tasks * _RANGES_PER_TASK)
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    if max(sizes.values(), default=0) > max(sum(sizes.values()) / tasks, task_rows):
+        return with_dense_key(rows, key, order_by)
+    in_range = Window.partitionBy("_range").orderBy(*_total_order(rows, order_by))
+    number = F.expr(f"{_rows_before(sizes)}[_range]") + F.row_number().over(in_range)
+    return ranged.select(number.alias(key), *rows.columns)
+
+
 def extract_dimension(members: DataFrame, key: str) -> DataFrame:
     """Return the distinct rows, null being a value, numbered from 1 in column order."""
     return with_dense_key(members.distinct(), key)
@@ -57,11 +78,31 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
+def _total_order(rows: DataFrame, order_by: Sequence[str]) -> list[str]:
+    return [*order_by, *(column for column in rows.columns if column not in order_by)]
+
+
+def _with_range(rows: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Add `_range`, which rises with `column` and has about equally many rows; nulls are in 0."""
+    shares = sql_numbers((part / ranges for part in range(1, ranges)), "DOUBLE")
+    quantiles = rows.selectExpr(f"percentile_approx({column}, {shares}, {4 * ranges})").first()[0]
+    starts = sorted(set(quantiles or [0]))
+    strides = sql_numbers((1 << bit for bit in reversed(range(len(starts).bit_length()))), "INT")
+    reached = f"get({sql_numbers(starts, 'BIGINT')}, found + stride - 1) <= {column}"
+    search = f"aggregate({strides}, 0, (found, stride) -> if({reached}, found + stride, found))"
+    return rows.withColumn("_range", F.expr(search))
+
+
 def _rows_in_earlier_partitions(ordered: DataFrame) -> str:
     """Return SQL for the number of rows before a row's partition, from one count per partition."""
     if len(ordered.inputFiles()) <= 1:
         return "0"
     partition = f"int(shiftright(_slot, {_PLACE_BITS}))"
     sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-    return f"{sql_numbers(offsets, 'BIGINT')}[{partition}]"
+    return f"{_rows_before(sizes)}[{partition}]"
+
+
+def _rows_before(sizes: Mapping[int, int]) -> str:
+    """Return SQL for an array with, for each numbered part, the summed sizes of those before it."""
+    offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    return sql_numbers(offsets, "BIGINT")

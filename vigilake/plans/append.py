@@ -36,7 +36,7 @@ def append_delivery(
         if table.has(batch):
             rows = table.batch(batch)
         else:
-            rows = entity.build(*inputs)
+            rows = entity.rows(inputs)
             inherited = any(by_name[n].key == entity.key for n in entity.inputs if n in by_name)
             if entity.is_dimension:
                 rows = unseen_members(table.read(), rows.drop(entity.key), entity.key)
