@@ -9,7 +9,8 @@ class Folder:
     """A folder reached through Hadoop, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_path = self._new_path(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         # The catalog would look for a relative path below its own folders.
@@ -31,7 +32,11 @@ class Folder:
         """Return the names of the entries; a missing folder has none."""
         if not self._files.exists(self._hadoop_path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
+        # The listing leaves the JVM as one text, since a stream's table has an entry per batch.
+        entries = self._files.listStatus(self._hadoop_path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def total_bytes(self) -> int:
         """Return the summed length of all files below this folder."""
