@@ -7,6 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from tests.plans import assert_scalable, recorded_plans
 from vigilake.models import faers, vaers
 from vigilake.models.entities import write_entities
 from vigilake.registry import all_queries, queries_of
@@ -42,6 +43,19 @@ def test_repairs_do_not_block_pruning(plan_of):
     assert "GreaterThanOrEqual(event_dt_num,2018-01-01)" in plan
 
 
+def test_views_read_only_the_folders_of_their_year(plan_of):
+    plan = plan_of("publish_cross_views")
+    for day in ("event_date", "onset_date"):
+        assert re.search(rf"PartitionFilters: .*\(year_of_{day}#\d+ = 2018\)", plan)
+
+
+@pytest.mark.parametrize("name", ["build_faers", "drug_reaction_signals", "duplicate_case_groups"])
+def test_every_stored_step_of_a_job_is_scalable(spark, awkward_dir, name):
+    with recorded_plans() as plans:
+        all_queries()[name](spark, awkward_dir)
+    assert_scalable(plans)
+
+
 def test_relations_and_orphans_are_found_without_a_join(plan_of):
     assert "Join" not in plan_of("profile_vaers_relations") + plan_of("find_orphans")
 
@@ -65,5 +79,7 @@ def test_fact_tables_are_not_broadcast_however_small_they_look(plan_of, name):
 def test_events_are_stored_by_date(spark, sample_dir, zone, source, name, day):
     needed = source.only(name)
     events = write_entities(needed.entities, needed.read_repaired(spark, sample_dir), zone)[name]
-    files = [pq.read_table(file)[day].drop_null().to_pylist() for file in events.inputFiles()]
+    tables = (pq.read_table(file, partitioning=None) for file in events.inputFiles())
+    files = [table[day].drop_null().to_pylist() for table in tables]
     assert any(files) and all(days == sorted(days) for days in files)
+    assert all(days[0].year == days[-1].year for days in files if days)

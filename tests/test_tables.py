@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import date
 
 import pytest
 
 from tests.tables import frame, rows_of
 from vigilake.operators.rows import latest_per_key
 from vigilake.schemas import BIGINT, STRING, schema_of
+from vigilake.sources.folders import Folder
 from vigilake.sources.tables import UpsertTable
 from vigilake.sources.zones import Warehouse
 
@@ -113,3 +115,28 @@ def test_compaction_keeps_rows_and_labels_in_few_folders(spark, zone):
         assert len(table.current_writes()) <= 5
     assert rows_of(table.read()) == [(n,) for n in range(12)]
     assert len(table.superseded_files()) == len(table.history()) - len(table.current_writes())
+
+
+def test_a_folder_lists_odd_names_as_they_are(spark, tmp_path):
+    names = ["a,b", "it's 100% ours", "year=2018", "{x}"]
+    assert Folder(spark, str(tmp_path)).names() == Folder(spark, f"{tmp_path}/none").names() == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(Folder(spark, str(tmp_path)).names()) == names
+
+
+def test_year_folders_last_through_an_empty_start_appends_and_compaction(spark):
+    zone = Warehouse.scratch(spark).zone("modeled")
+    days = [(None,), (date(1018, 1, 1),), (date(2018, 1, 1),), (date(2018, 12, 31),)]
+    rows, table = frame(spark, "day date", days), zone.table("t")
+    zone.replace("t", rows.limit(0), dated_by="day")
+    assert zone.read("t").dtypes == [("day", "date")]
+    zone.create_view("recent", f"SELECT day FROM {zone.sql_name('t')} WHERE year_of_day = 2018")
+    assert rows_of(spark.table(zone.sql_name("recent"))) == []
+    for batches in (1, 2, 3):
+        table.compact(batches=2)
+        zone.append("t", rows, f"batch_{batches}")
+        assert rows_of(zone.read("t")) == [day for day in days for _ in range(batches)]
+        assert rows_of(spark.table(zone.sql_name("recent"))) == sorted(days[2:] * batches)
+    assert [write.mode for write in table.current_writes()] == ["replace", "merge", "append"]
+    assert spark.read.parquet(*table.superseded_files()).count() == 2 * len(days)

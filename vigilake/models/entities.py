@@ -37,7 +37,7 @@ class Entity:
         keeps_rows_of: An entity that should have exactly as many rows.
         distinct_rows: Whether rows should differ in more than a generated key.
         is_dimension: Whether the rows are distinct members, which a new delivery only adds to.
-        stored_by: The order of the rows in each file, by which readers skip its other pages.
+        dated_by: A date column by whose year the stored rows are divided into folders.
     """
 
     name: str
@@ -50,12 +50,7 @@ class Entity:
     keeps_rows_of: str | None = None
     distinct_rows: bool = False
     is_dimension: bool = False
-    stored_by: tuple[str, ...] = ()
-
-    def rows(self, inputs: Sequence[DataFrame]) -> DataFrame:
-        """Build the rows, in the order in which they are to be stored."""
-        rows = self.build(*inputs)
-        return rows.sortWithinPartitions(*self.stored_by) if self.stored_by else rows
+    dated_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -112,7 +107,8 @@ def write_entities(
     def write(entity: Entity, inputs: Sequence[DataFrame]) -> DataFrame:
         stored = zone.written_by(entity.name, run_id)
         if stored is None:
-            stored = zone.replace(entity.name, entity.rows(inputs), run_id, entity.schema)
+            rows = entity.build(*inputs)
+            stored = zone.replace(entity.name, rows, run_id, entity.schema, entity.dated_by)
             logger.info("run %s wrote %s/%s", run_id, zone.path, entity.name)
         return stored
 

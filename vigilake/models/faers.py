@@ -209,7 +209,7 @@ SOURCE = Source(
             ("demographics", "outcomes"),
             key="event_id",
             parents=("case",),
-            stored_by=("event_date",),
+            dated_by="event_date",
         ),
         Entity(
             "reaction",

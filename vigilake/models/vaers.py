@@ -233,7 +233,7 @@ SOURCE = Source(
             key="vaers_id",
             key_is_generated=False,
             schema=STANDARD_EVENT,
-            stored_by=("onset_date",),
+            dated_by="onset_date",
         ),
         Entity(
             "vaccination_std",

@@ -36,7 +36,7 @@ def standardize_events(adverse_events: DataFrame, zone: Zone, snapshot_root: str
     stages["birth_defect"] = vaers.recode_birth_defect(stages["recovd"])
     stages["flags"] = vaers.fill_tick_boxes(stages["birth_defect"])
     snapshots = write_snapshots(stages, snapshot_root)
-    table = zone.replace(name, stages["flags"], schema=vaers.STANDARD_EVENT)
+    table = zone.replace(name, stages["flags"], schema=vaers.STANDARD_EVENT, dated_by="onset_date")
 
     strays = {
         f"known_{column}": ~F.col(column).isin(*codes)

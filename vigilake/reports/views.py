@@ -17,6 +17,7 @@ from vigilake.functions.literals import sql_text
 from vigilake.models.faers import OUTCOME_CODES
 from vigilake.reports.comparisons import MAIN_OUTCOMES, OUTCOMES, Outcome
 from vigilake.reports.scope import DEFAULT_SCOPE, Scope
+from vigilake.sources.tables import year_column
 from vigilake.sources.zones import Zone
 
 # The patient table and the event table of each source that the views read.
@@ -31,7 +32,7 @@ def publish_vaccine_views(
 ) -> dict[str, DataFrame]:
     """Create or replace the three vaccine views, and return them by name."""
     patients, events = map(modeled.sql_name, TABLES_BEHIND_VIEWS["vaers"])
-    in_year = _in_year("onset_date", scope)
+    in_year = _in_year(modeled, events, "onset_date", scope)
     definitions = {
         "v_cases_by_date": f"""
             SELECT onset_date AS date, count(vaers_id) AS cases,
@@ -64,10 +65,11 @@ def publish_comparison_views(
     vaccine_patients, vaccine_events = map(vaccine_zone.sql_name, TABLES_BEHIND_VIEWS["vaers"])
     drugs = f"""(
         SELECT *, event_date AS day FROM {drug_events}
-        WHERE {_in_year("event_date", scope)} AND country = {sql_text(scope.country)})"""
+        WHERE {_in_year(drug_zone, drug_events, "event_date", scope)}
+          AND country = {sql_text(scope.country)})"""
     vaccines = f"""(
         SELECT *, onset_date AS day FROM {vaccine_events}
-        WHERE {_in_year("onset_date", scope)})"""
+        WHERE {_in_year(vaccine_zone, vaccine_events, "onset_date", scope)})"""
     events = (drugs, vaccines)
 
     def events_with(column: str) -> tuple[str, str]:
@@ -112,7 +114,10 @@ def _with_patient(events: str, patients: str, key: str, column: str) -> str:
     return f"{events} JOIN (SELECT DISTINCT {key}, {column} FROM {patients}) USING ({key})"
 
 
-def _in_year(day: str, scope: Scope) -> str:
+def _in_year(zone: Zone, events: str, day: str, scope: Scope) -> str:
+    """Select the year by its folders, or as a date range in a table that has none."""
+    if year_column(day) in zone.spark.table(events).columns:
+        return f"{year_column(day)} = {scope.year:d}"
     return f"{day} BETWEEN DATE '{scope.year:04d}-01-01' AND DATE '{scope.year:04d}-12-31'"
 
 

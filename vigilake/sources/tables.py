@@ -10,6 +10,8 @@ to a new numbered subfolder instead, and counts only once Spark has left its `_S
 The label names the run or batch that wrote the folder, which is how a restart recognises finished
 work. Besides `replace` there are `append`, and `merge`, which stands in for all earlier writes from
 the number in its label on. Nothing is ever deleted, and a table has one writer at a time.
+
+A table of events may keep each write in one subfolder per year, such as `year_of_onset_date=2018/`.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.operators.rows import conform, small_table
@@ -27,6 +30,14 @@ from vigilake.sources.folders import Folder
 
 _FOLDER_NAME = re.compile(r"([0-9]+)-(replace|append|merge)-([\w.-]+)", re.ASCII)
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_YEAR_FOLDER = re.compile(r"year_of_(\w+)=.+")
+# Spark's name for the subfolder of rows without a value.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
+
+def year_column(day: str) -> str:
+    """Return the name under which folders and the catalog hold the year of the column `day`."""
+    return f"year_of_{day}"
 
 
 class Write(NamedTuple):
@@ -58,14 +69,21 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make `rows`, which may be computed from this table, its content; return it as stored."""
-        return self._write(rows, "replace", label or new_run_id())
+    def replace(
+        self, rows: DataFrame, label: str | None = None, dated_by: str | None = None
+    ) -> DataFrame:
+        """Make `rows`, which may be computed from this table, its content; return it as stored.
+
+        Given the date column `dated_by`, these rows and all that are appended to them lie in
+        subfolders by its year, and in its order within each file.
+        """
+        return self._write(rows, "replace", label or new_run_id(), dated_by)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the batch called `label`, unless it has been added before; return it as stored."""
-        earlier = self._finished_under(label)
-        return self.read(earlier) if earlier else self._write(rows, "append", label)
+        if earlier := self._finished_under(label):
+            return self.read(earlier)
+        return self._write(rows, "append", label, self.dated_by())
 
     def batch(self, label: str) -> DataFrame:
         """Return the rows that were written under `label`."""
@@ -85,7 +103,13 @@ class Table:
             if earlier.number - earlier.first_covered > merged[-1].number - earlier.number:
                 break
             merged.insert(0, earlier)
-        self._write(self.read(merged), "merge", f"from-{merged[0].first_covered}")
+        self._write(self.read(merged), "merge", f"from-{merged[0].first_covered}", self.dated_by())
+
+    def dated_by(self) -> str | None:
+        """Return the date column by whose year the current rows are divided, if they are."""
+        current = self.current_writes()
+        names = Folder(self.spark, self.location(current[-1])).names() if current else []
+        return next((name[1] for name in map(_YEAR_FOLDER.fullmatch, names) if name), None)
 
     def has(self, label: str) -> bool:
         """Say whether a write with this label has ever finished."""
@@ -115,7 +139,7 @@ class Table:
         """
         current = self.current_writes()
         obsolete = (w for w in self._writes() if current and w < current[-1] and w not in current)
-        return [f"{self.location(write)}/part-*" for write in obsolete]
+        return [self.location(write) + "/{part-*,year_of_*/part-*}" for write in obsolete]
 
     def current_location(self) -> str:
         """Return one path or pattern for all current folders, as a catalog table needs."""
@@ -130,20 +154,26 @@ class Table:
         """Return the current rows, or those of the given writes; later writes don't affect them."""
         writes = self.current_writes() if writes is None else writes
         if writes:
-            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-            return reader.parquet(*map(self.location, writes))
+            return self._scan(writes, self._schema)
         if self._schema is None:
             raise FileNotFoundError(f"no finished table at {self._folder.path}")
         return small_table(self.spark, [], self._schema)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def _scan(self, writes: list[Write], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*map(self.location, writes), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, mode: str, label: str, dated_by: str | None) -> DataFrame:
         write = Write(max((w.number for w in self._writes()), default=0) + 1, mode, label)
         if not _FOLDER_NAME.fullmatch(write.folder_name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if self._schema:
             rows = conform(rows, self._schema)
-        rows.write.option(_WRITE_MARKER, "true").parquet(self.location(write))
-        return self.spark.read.schema(rows.schema).parquet(self.location(write))
+        if dated_by:
+            _write_by_year(rows, dated_by, self.location(write))
+        else:
+            rows.write.option(_WRITE_MARKER, "true").parquet(self.location(write))
+        return self._scan([write], rows.schema)
 
     def _writes(self) -> list[Write]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
@@ -211,3 +241,11 @@ class UpsertTable:
         untouched = stored.join(changes, self._key, "left_anti")
         merged = untouched.unionByName(self._combine(changes.unionByName(touched)))
         return merged.selectExpr(*stored.columns)
+
+
+def _write_by_year(rows: DataFrame, day: str, path: str) -> None:
+    year = year_column(day)
+    # An empty file comes first, so that a write without rows still records its columns and layout.
+    rows.limit(0).write.parquet(f"{path}/{year}={_NO_YEAR}")
+    dated = rows.withColumn(year, F.year(day)).sortWithinPartitions(year, day)
+    dated.write.option(_WRITE_MARKER, "true").parquet(path, "append", partitionBy=year)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from vigilake.functions.literals import sql_text
 from vigilake.session import new_run_id, scratch_path
 from vigilake.sources.folders import Folder
-from vigilake.sources.tables import Table
+from vigilake.sources.tables import Table, year_column
 
 logger = logging.getLogger(__name__)
 
@@ -47,10 +47,14 @@ class Zone:
         rows: DataFrame,
         run_id: str | None = None,
         schema: StructType | None = None,
+        dated_by: str | None = None,
     ) -> DataFrame:
-        """Create or replace a table, under a declared `schema` if given; return it as stored."""
+        """Create or replace a table, under a declared `schema` if given; return it as stored.
+
+        With a date column `dated_by`, SQL also sees its `year_column`, and skips folders by that.
+        """
         table = self.table(name, schema)
-        stored = table.replace(rows, run_id)
+        stored = table.replace(rows, run_id, dated_by)
         self._register(name, table, stored.schema)
         return stored
 
@@ -105,7 +109,11 @@ class Zone:
             return
         sql_name = self.sql_name(name)
         location = table.current_location()
-        catalog = self.spark.catalog
+        catalog, options = self.spark.catalog, {}
+        if day := table.dated_by():
+            schema = StructType([*schema]).add(year_column(day), "integer")
+            # Without this, Spark refuses year folders that lie below several writes.
+            options["ignoreInvalidPartitionPaths"] = "true"
         if catalog.tableExists(sql_name):
             if catalog.getTable(sql_name).tableType != "EXTERNAL":
                 raise ValueError(f"{sql_name} exists and is not an external table")
@@ -113,7 +121,7 @@ class Zone:
                 self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {sql_text(location)}")
                 return
             self.spark.sql(f"DROP TABLE {sql_name}")
-        catalog.createTable(sql_name, location, "parquet", schema)
+        catalog.createTable(sql_name, location, "parquet", schema, **options)
 
 
 @dataclass(frozen=True)
