@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, lowered_words, prose
 from tests.tables import frame, rows_of
+from vigilake.llm import decontamination
 from vigilake.llm.decontamination import drop_contaminated, find_contamination
 from vigilake.llm.winnowing import winnow
 
@@ -36,8 +37,8 @@ def test_winnowing_keeps_few_grams_but_one_in_every_span():
     assert len(places) == pytest.approx(len(hashes) / 4, rel=0.05)
 
 
-@pytest.mark.parametrize("window", [13, 4])
-def test_every_occurrence_of_every_window_is_found(spark, window):
+@pytest.mark.parametrize(("window", "max_contexts"), [(13, 32), (4, 32), (13, 0), (4, 1)])
+def test_every_occurrence_of_every_window_is_found(spark, window, max_contexts):
     draw = random.Random(window)
 
     def two_words(count):
@@ -55,13 +56,32 @@ def test_every_occurrence_of_every_window_is_found(spark, window):
         texts.append(f"{before} {excerpt}\n{after}")
 
     docs = frame(spark, "row long, text string", enumerate(texts)).selectExpr("*", "0 AS spans")
-    found = find_contamination(docs, frame(spark, ITEMS, items), window=window)
+    benchmark = frame(spark, ITEMS, items)
+    found = find_contamination(docs, benchmark, window=window, max_contexts=max_contexts)
     for text, row in zip(texts, found.orderBy("row").collect(), strict=True):
         hit = [word for span in row.spans for word in range(*span)]
         assert (row.n_words, hit, row.item_ids) == plain_search(text, items, window)
         assert (row.n_hit, row.contaminated) == (len(hit), 20 * len(hit) >= max(row.n_words, 1))
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    phrase, size = "which of the following is the best answer to the question below", 200
+    items = [(n, f"item{n} {phrase} choice{n}") for n in range(size)]
+    texts = [(n, f"page{n} {phrase} reply{n}") for n in range(size)] + [(size, items[7][1])]
+    docs, benchmark = frame(spark, "doc_id long, text string", texts), frame(spark, ITEMS, items)
+    extend, pairs = decontamination._matches, []
+
+    def counted(hits):
+        pairs.append(hits.count())
+        return extend(hits)
+
+    monkeypatch.setattr(decontamination, "_matches", counted)
+    for options in ({"max_contexts": size}, {}):
+        found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
+        assert rows_of(found, "doc_id", "n_hit", "item_ids") == [(size, 14, [7])]
+    assert pairs[0] > size**2 / 2 and pairs[1] < 10
+
+
 def test_only_rows_from_the_threshold_on_are_dropped(spark):
     item = prose(random.Random(0), 13, "south")
     at_threshold, below, long = (f"{'x ' * filler}{item}" for filler in (247, 248, 1_200_000))

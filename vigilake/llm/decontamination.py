@@ -29,6 +29,7 @@ def find_contamination(
     text_column: str = "text",
     window: int = 13,
     min_percent: int = 5,
+    max_contexts: int = 32,
 ) -> DataFrame:
     """Return every row of `docs` with what it shares with `items` in place of its text.
 
@@ -41,6 +42,9 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not
     listed. Repeated rows stay, and columns that already have one of the new names are replaced.
+
+    A phrase that the items use in more than `max_contexts` surroundings, such as the wording of a
+    question, is joined under finer keys. That divides the work and does not affect the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -61,7 +65,7 @@ def find_contamination(
     rows = materialize(rows.drop(text_column), "seeds")
 
     seeds = rows.select(F.col(row).alias("row"), F.inline(F.col(scanned)["seeds"]))
-    rows = rows.join(_matches(seeds, targets).toDF(row, matched), row, "left")
+    rows = rows.join(_matches(_hits(seeds, targets, max_contexts)).toDF(row, matched), row, "left")
     spans, n_words = F.coalesce(F.col(matched)["spans"], F.array()), F.col(scanned)["n_words"]
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
     measures = {
@@ -124,9 +128,43 @@ def _holds(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (words >> (fingerprints & 63)) & 1 == 1
 
 
-def _matches(seeds: DataFrame, targets: DataFrame) -> DataFrame:
-    """Extend the seeds that meet a target, and gather the long matches of each `row`."""
-    extended = seeds.join(targets, "fingerprint").withColumns(
+def _hits(seeds: DataFrame, targets: DataFrame, max_contexts: int) -> DataFrame:
+    """Pair seeds with the targets that have their fingerprint.
+
+    A stock phrase would pair all its documents with all its items. Under such a fingerprint the two
+    sides must also share the hash of a window around the seed, as every long enough match does.
+    """
+    contexts = F.count_distinct("item_back", "item_on").alias("contexts")
+    usage = targets.groupBy("fingerprint").agg(contexts, F.collect_set("needed").alias("widths"))
+    crowded = usage.where(F.col("contexts") > max_contexts).drop("contexts")
+    crowded = materialize(crowded, "stock_phrases")
+    if crowded.isEmpty():
+        return seeds.join(targets, "fingerprint")
+
+    def refined(rows: DataFrame, back: str, on: str) -> DataFrame:
+        windows = F.flatten(F.transform("widths", lambda width: _window_hashes(back, on, width)))
+        finer = F.explode(F.coalesce(windows, F.array(F.col("fingerprint"))))
+        return rows.join(crowded, "fingerprint", "left").withColumn("finer", finer).drop("widths")
+
+    return refined(seeds, "back", "on").join(
+        refined(targets, "item_back", "item_on"), ["fingerprint", "finer"]
+    )
+
+
+def _window_hashes(back: str, on: str, width: Column) -> Column:
+    """Hash every run of `width` words that holds the first word of a seed."""
+    leads = F.filter(
+        F.sequence(F.lit(0), width - 1),
+        lambda lead: (lead <= F.size(back)) & (width - lead <= F.size(on)),
+    )
+    return F.transform(
+        leads, lambda lead: F.xxhash64(lead, F.slice(back, 1, lead), F.slice(on, 1, width - lead))
+    )
+
+
+def _matches(hits: DataFrame) -> DataFrame:
+    """Extend the hits in both directions, and gather the long matches of each `row`."""
+    extended = hits.withColumns(
         {
             "start": F.col("position") - _common_prefix("back", "item_back"),
             "stop": F.col("position") + _common_prefix("on", "item_on"),
