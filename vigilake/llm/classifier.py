@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.llm.arrays import offsets_of
 from vigilake.llm.subwords import Subwords
 from vigilake.llm.texts import slices
+from vigilake.session import materialize
 
 
 @dataclass(frozen=True)
@@ -62,17 +64,18 @@ def draw_examples(
     """Return the `text` and `label` of a bounded sample, drawing each row at about `rate`.
 
     A hash of the text decides, so the sample does not depend on the partitioning, and copies of a
-    text count once.
+    text count once. The end of the sample is found from sizes, before any text is gathered.
     """
     chance = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(1 << 53)) / (1 << 53)
-    order = [chance / rate, "label", "text"]
-    drawn = labelled.where(chance < rate).distinct().orderBy(order).limit(training.max_examples)
-    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    measures = {"turn": chance / rate, "size": F.zeroifnull(F.octet_length("text"))}
+    drawn = materialize(labelled.where(chance < rate).distinct().withColumns(measures), "examples")
+    first = drawn.orderBy("turn", "label").select("turn", "size").take(training.max_examples)
+    count = int((offsets_of([row.size for row in first])[:-1] < training.max_bytes).sum())
     sample = (
-        drawn.withColumn("before", F.zeroifnull(F.sum(F.octet_length("text")).over(earlier)))
-        .where(F.col("before") < training.max_bytes)
-        .select(F.make_valid_utf8("text").alias("text"), "label")
+        drawn.where(F.col("turn") <= max((row.turn for row in first[:count]), default=-1))
+        .select(F.make_valid_utf8("text").alias("text"), "label", "turn")
         .toArrow()
+        .sort_by([("turn", "ascending"), ("label", "ascending")])[:count]
     )
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
