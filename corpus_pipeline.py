@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. The four filters return whole rows with the columns they were given, and an empty
 table passes through every stage.
+
+    python corpus_pipeline.py --data /data/corpus --output /results/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from vigilake.llm.language import fit_language_identifier, identify_languages
 from vigilake.llm.packing import pack_documents
 from vigilake.llm.quality import fit_quality_classifier, score_quality
 from vigilake.llm.simhash import drop_near_duplicates
-from vigilake.session import materialize
+from vigilake.llm.stages import rows_by_source, run_stages
+from vigilake.session import build_session, new_run_id
+from vigilake.sources.zones import Zone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +69,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, plan = run_stages(STAGES, sf_dir, Zone.scratch(spark, "corpus")).values()
+    return plan
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages in a lasting folder, and store how many rows each source kept."""
+    parser = argparse.ArgumentParser(description="Filter a text corpus and plan its sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that gets one table per stage")
+    parser.add_argument("--resume", metavar="RUN_ID", help="keep the stages that this run finished")
+    options = parser.parse_args(arguments)
+    run_id = options.resume or new_run_id()
+    print(f"run {run_id}", flush=True)
+    zone = Zone(build_session(), options.output)
+    results = run_stages(STAGES, options.data, zone, run_id)
+    by_source = zone.replace("rows_by_source", rows_by_source(results), run_id)
+    by_source.select([F.zeroifnull(F.sum(name)).alias(name) for name in results]).show()
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Put each whole row aside as `document`, where no added column can replace one of its own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
