@@ -6,8 +6,9 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, prose
+from tests.plans import assert_scalable, recorded_plans
 from tests.tables import frame, rows_of
-from vigilake.session import materialize
+from vigilake.sources.zones import Zone
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, score string, quality long",
@@ -39,12 +40,17 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         spark, tmp_path, documents=[*rows, rows[1]], labels=labels, benchmark=[(1, item)]
     )
 
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (name, stage), cases in zip(corpus_pipeline.STAGES, planted):
-        docs = materialize(stage(spark, docs, folder), name)
+    with recorded_plans() as plans:
+        corpus_pipeline.main(["--data", folder, "--output", f"{folder}/output"])
+    assert_scalable(plans)
+
+    output = Zone(spark, f"{folder}/output")
+    assert sum(row.documents for row in output.read("rows_by_source").collect()) == len(rows) + 1
+    for (name, _), cases in zip(corpus_pipeline.STAGES, planted):
+        docs = output.read(name)
         rows = [row for row in rows if row[0] not in cases]
         assert set(rows_of(docs)) == set(rows), name
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).groupBy("doc_id").sum("n_tokens")
+    packed = output.read("best_fit_packing").groupBy("doc_id").sum("n_tokens")
     assert docs.count() == len(texts)
     assert dict(rows_of(packed)) == {n: len(text.split()) + 1 for n, text in texts.items()}
 
