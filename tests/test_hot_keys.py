@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def test_doses_meet_symptoms_in_many_tasks(spark):
 
 @pytest.mark.parametrize("entity", [faers.reaction, faers.diagnosis])
 def test_drug_entities_reach_their_key_sort_in_many_tasks(spark, monkeypatch, entity):
-    monkeypatch.setattr(faers, "with_dense_key", lambda rows, *_: rows)
+    monkeypatch.setattr(faers, "with_dense_key", lambda rows, *_, **__: rows)
     reactions = copies(spark, "faers_reactions", primaryid=1)
     children = reactions.selectExpr("*", "1L AS indi_drug_seq", "pt AS indi_pt")
     parents = reactions.selectExpr("primaryid", "primaryid case_id", "1L drug_seq", "1L admin_id")
@@ -49,6 +50,15 @@ def test_drug_entities_reach_their_key_sort_in_many_tasks(spark, monkeypatch, en
     assert_spread(entity(materialize(children, "children"), materialize(parents, "parents")))
 
 
+def test_the_equal_rows_of_a_hot_join_get_their_keys_in_many_tasks(spark):
+    reactions = materialize(copies(spark, "faers_reactions", primaryid=1).limit(2500), "reactions")
+    keyed = faers.reaction(reactions, reactions)
+    files = keyed.groupBy(F.input_file_name()).agg(F.min("reaction_id"), F.count("*")).collect()
+    firsts, sizes = zip(*sorted(row[1:] for row in files))
+    assert [*firsts, 2500**2 + 1] == list(accumulate(sizes, initial=1))
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_views_count_a_repeated_record_once_per_copy(spark):
     day = date(2018, 3, 2)
     report = {"vaers_id": 1, "state": "TX", "age_yrs": 7.0, "sex": "F", "onset_date": day}

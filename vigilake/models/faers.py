@@ -100,7 +100,7 @@ def adverse_event(demographics: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     results = outcomes.selectExpr("primaryid AS case_id", "outc_cod AS outcome")
     rows = salted_join(reports, results, ["case_id"], "left")
-    return with_dense_key(rows, "event_id", ["case_id"])
+    return with_dense_key(rows, "event_id", ["case_id"], spread=True)
 
 
 def drug(drugs: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def reaction(reactions: DataFrame, demographics: DataFrame) -> DataFrame:
     rows = salted_join(effects, reports, ["primaryid"], "left").selectExpr(
         "case_id", "pt AS reaction", "drug_rec_act AS recur_reaction"
     )
-    return with_dense_key(rows, "reaction_id", ["case_id"])
+    return with_dense_key(rows, "reaction_id", ["case_id"], spread=True)
 
 
 def diagnosis(indications: DataFrame, administrations: DataFrame) -> DataFrame:
@@ -156,7 +156,8 @@ def diagnosis(indications: DataFrame, administrations: DataFrame) -> DataFrame:
     )
     given = administrations.select("case_id", "drug_seq", "admin_id")
     rows = salted_join(illnesses, given, ["case_id", "drug_seq"], "left")
-    return with_dense_key(rows.select("admin_id", "diagnosis"), "diagnosis_id", ["admin_id"])
+    links = rows.select("admin_id", "diagnosis")
+    return with_dense_key(links, "diagnosis_id", ["admin_id"], spread=True)
 
 
 def latest_versions(demographics: DataFrame, *columns: str) -> DataFrame:

@@ -20,21 +20,27 @@ _RANGES_PER_TASK = 8
 
 
 def with_dense_key(
-    rows: DataFrame, key: str, order_by: Sequence[str] = (), start: int = 1
+    rows: DataFrame, key: str, order_by: Sequence[str] = (), start: int = 1, spread: bool = False
 ) -> DataFrame:
     """Number the rows without gaps, in `order_by` order, in a new first column `key`.
 
     Nulls come first, and the other columns break ties, so the keys are the same on every run.
     A global `row_number` would need one task. Instead the rows are sorted across partitions and
     stored, and a row's key is its place in its partition plus the sizes of those before it.
+
+    Spark merges tasks by their compressed size, which is tiny for any number of equal rows. Set
+    `spread` for the output of a many-to-many join, so that the sort keeps all its tasks.
     """
     # Sorting last by input partition spreads even identical rows, and is the same on a retry.
-    ordered = materialize(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .orderBy(*_total_order(rows, order_by), "_origin")
-        .selectExpr("monotonically_increasing_id() AS _slot", "* EXCEPT (_origin)"),
-        key,
-    )
+    order = [*_total_order(rows, order_by), "_origin"]
+    marked = rows.selectExpr("*", "spark_partition_id() AS _origin")
+    if spread:
+        tasks = shuffle_partitions(rows.sparkSession)
+        ordered = marked.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = marked.orderBy(*order)
+    slotted = ordered.selectExpr("monotonically_increasing_id() AS _slot", "* EXCEPT (_origin)")
+    ordered = materialize(slotted, key)
     place = f"_slot & {(1 << _PLACE_BITS) - 1}"
     number = f"{start} + {_rows_in_earlier_partitions(ordered)} + ({place})"
     return ordered.selectExpr(f"{number} AS {key}", "* EXCEPT (_slot)")
