@@ -19,7 +19,7 @@ from vigilake.llm.arrays import binary_column, bytes_of, list_column, row_sums,
 from vigilake.llm.documents import spare_name
 from vigilake.llm.hmm import Hmm, expected_counts, log_likelihoods
 from vigilake.llm.lexicon import ENDING_SYMBOLS, Lexicon, build_lexicon, count_tokens, tokens_of
-from vigilake.llm.texts import map_texts, small_batches
+from vigilake.llm.texts import LONG_SLICE_BYTES, map_texts, small_batches
 from vigilake.session import materialize
 
 _SYMBOL = np.dtype("<u2")
@@ -67,8 +67,8 @@ def fit_language_model(
         tokens = tokens_of(column)
         return binary_column(shared.value.look_up(tokens.values)[0].astype(_SYMBOL), tokens.offsets)
 
-    sequences = texts.select(map_texts(spark, "text", encode, "binary").alias("symbols"))
-    sequences = materialize(sequences, "symbols")
+    symbols = map_texts(spark, "text", encode, "binary", LONG_SLICE_BYTES)
+    sequences = materialize(texts.select(symbols.alias("symbols")), "symbols")
     background = _shares(lexicon.symbol_counts())
     hmm, history = _first_guess(background, states, seed), []
     while lexicon.train_tokens and len(history) < max_passes:
@@ -99,6 +99,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_column: str = "text"
         text_column,
         lambda texts: _score_common_tokens(texts, *shared.value),
         "n_tokens long, n_known long, log_counts double, score double, rare array<binary>",
+        LONG_SLICE_BYTES,
     )
     # Row numbers depend on the run, so they are stored before anything relies on them.
     rows = docs.withColumns({part: measured, row: F.monotonically_increasing_id()})

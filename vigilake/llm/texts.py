@@ -16,7 +16,12 @@ from vigilake.llm.arrays import binary_column, bytes_of, runs
 from vigilake.session import ship_library
 
 # A task works on this much text at a time, or on one longer text, which bounds its memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+# Work that pays a fixed price per slice, such as a look-up in a vocabulary, takes more.
+LONG_SLICE_BYTES = 2 << 20
+
+# Spark's default of 64 MiB a batch is held several times outside the heap, by every worker.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3584k"
 
 
 class Words(NamedTuple):
@@ -50,24 +55,36 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(each, np.uint64, len(words))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts that are small enough to work on at once."""
-    return runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    return runs(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of the texts in `column`."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices(batch[column]))
+        yield from (batch[rows] for rows in slices(batch[column], LONG_SLICE_BYTES))
 
 
 def map_texts(
-    spark: SparkSession, text: Column | str, function: Callable[[pa.Array], pa.Array], schema: str
+    spark: SparkSession,
+    text: Column | str,
+    function: Callable[[pa.Array], pa.Array],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Return the column that `function` computes from `text`, one bounded slice at a time."""
+    """Return the column that `function` computes from `text`, one bounded slice at a time.
+
+    A session that states no size for its Arrow batches is given a small one.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
+        # Workers outlive their task, and would keep their peak memory while idle.
+        pa.default_memory_pool().release_unused()
+        return results
 
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     ship_library(spark)
     return F.arrow_udf(apply, schema)(text)
