@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.llm.corpora import lowered_words, sample_rows
+from tests.llm.corpora import lowered_words, prose, sample_rows
 from tests.tables import frame, rows_of
 from vigilake.llm.packing import best_fit, fill_sequences, pack_documents
 from vigilake.llm.queries import packed_sequences
@@ -72,6 +72,23 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     assert sum(lengths.values()) >= 0.97 * 2048 * len(tiled_lengths(pieces, "bin_id", "bin_offset"))
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    # The texts are made up for the test. Each has its own source, so only its cluster can part it.
+    draw = random.Random(0)
+    text = prose(draw, 900)
+    reworded = f"{text.rsplit(' ', 1)[0]} other"
+    copies = [text, text, text.upper(), text.replace(" ", "  "), f"{text} ka", reworded]
+    texts = copies + [prose(draw, 800) for _ in copies]
+    rows = [(n, text, f"source {n}") for n, text in enumerate(texts)]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = packed_sequences(spark, str(tmp_path)).collect()
+    assert len({piece.bin_id for piece in pieces if piece.doc_id < len(copies)}) == len(copies)
+    assert len({piece.bin_id for piece in pieces}) == len(copies)
+    lengths = {n: len(text.split()) + 1 for n, text in enumerate(texts)}
+    assert tiled_lengths(pieces, "doc_id", "doc_offset") == lengths
+
+
 def token_documents(spark, rows):
     stored = [(n, len(ids), np.array(ids, "<u4").tobytes().hex()) for n, ids in rows]
     return frame(spark, "doc_id long, n_tokens long, ids string", stored).selectExpr(

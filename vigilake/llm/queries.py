@@ -42,10 +42,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in training sequences that mix sources and keep copies apart."""
+    """The place of every document in sequences that mix sources and keep near copies apart."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    measures = {"n_tokens": word_tokens("text"), "cluster": F.xxhash64("text")}
-    return pack_documents(docs.withColumns(measures))
+    sized = docs.select("doc_id", "source", "text", word_tokens("text").alias("n_tokens"))
+    return pack_documents(near_duplicate_groups(sized), cluster_column="component_id")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
