@@ -81,6 +81,31 @@ def test_languages_of_odd_rows(spark):
     assert found[4].score == found[5].score
 
 
+@pytest.mark.parametrize("names", [("north",), ("north", "south")])
+def test_few_languages_reject_unknown_texts_by_default(spark, names):
+    draw = random.Random(0)
+    known = [(prose(draw, 30, name), name) for name in names * 60]
+    identifier = language.fit_language_identifier(frame(spark, "text string, lang string", known))
+    own = [prose(draw, 20, name) for name in names * 10]
+    unknown = ["完全 未知 的 文字 在 这里", prose(draw, 200, "east"), "plain words that no one taught"]
+    docs = frame(spark, "n long, text string", list(enumerate(own + unknown)))
+    found = language.identify_languages(docs, identifier).orderBy("n").collect()
+    assert [row.rejected for row in found] == [False] * len(own) + [True] * len(unknown)
+    assert tuple(row.lang_pred for row in found[: len(own)]) == names * 10
+    assert {row.lang_pred for row in found} == set(identifier.languages) == set(names)
+
+
+def test_the_bound_of_two_classes_lies_above_chance_and_follows_the_scores():
+    bounds = [language.fit_min_score(np.full(9, score), 2) for score in (0, 0.5, 0.8, 1)]
+    assert 0.5 < bounds[0] == bounds[1] < bounds[2] < bounds[3] < 1
+    assert language.fit_min_score(np.empty(0), 2) == bounds[3]
+
+
+@pytest.mark.parametrize("classes", [3, 4, 100])
+def test_the_bound_of_more_classes_keeps_an_even_mix_of_two(classes):
+    assert 1 / classes < language.fit_min_score(np.full(9, 0.99), classes) <= 0.5
+
+
 def test_held_out_quality_is_recognised(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(sample_dir, "labels")}
     found = queries.document_quality(spark, sample_dir).collect()

@@ -55,5 +55,13 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert dict(rows_of(packed)) == {n: len(text.split()) + 1 for n, text in texts.items()}
 
 
+def test_a_corpus_of_two_languages_loses_texts_in_a_third(spark, tmp_path):
+    draw = random.Random(0)
+    known = [(prose(draw, 30, name), name) for name in ["north", "south"] * 30]
+    docs = frame(spark, "text string, lang string", [*known, (prose(draw, 30, "east"), None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert set(rows_of(kept)) == set(known)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []

@@ -24,6 +24,8 @@ SUBWORDS = Subwords(ngram_lengths=(2, 3, 4), word_pairs=False, lower_case=True)
 # Every fifth example of a language is kept from descent and calibrates the scores.
 _CALIBRATE_EVERY = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 61)
+# However weak a classifier is, its rejection bound stays this far above chance.
+_LEAST_MARGIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class LanguageIdentifier:
     def predict(self, texts: pa.Array) -> pa.Array:
         """Return the likeliest language of each text, its probability and the verdict."""
         chances = softmax(self.classifier.logits(texts) / self.temperature)
+        chances = chances[:, : len(self.languages)]
         lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         language = np.where(lettered, np.take(self.languages, chances.argmax(1)), UNDETERMINED)
         score = np.where(language == UNDETERMINED, 0.0, chances.max(1))
@@ -49,14 +52,15 @@ def fit_language_identifier(
     docs: DataFrame,
     text_column: str = "text",
     language_column: str = "lang",
-    min_score: float = 0.5,
+    min_score: float | None = None,
     training: Training = Training(),
 ) -> LanguageIdentifier:
     """Learn languages from a sample of `docs`, bounded by `training` and shared evenly among them.
 
     Rows with a null text or language are ignored. Scores are calibrated by temperature scaling on
-    examples kept from descent, so the default `min_score` rejects a prediction that is likelier
-    wrong than right. Without any example, every text is `und` and no score rejects one.
+    examples kept from descent, and unless `min_score` is given, `fit_min_score` derives it from
+    theirs. A lone language would score 1 for any text, so it is learned against a further class of
+    its own texts scrambled. Without any example, every text is `und` and no score rejects one.
     """
     label = F.col(language_column).cast("string").alias("label")
     labelled = docs.select(F.col(text_column).alias("text"), label).dropna(subset="label")
@@ -68,13 +72,22 @@ def fit_language_identifier(
         return LanguageIdentifier(untrained, (UNDETERMINED,), 1.0, 0.0)
 
     languages, targets = np.unique(labels, return_inverse=True)
+    classes = max(len(languages), 2)
+    if len(languages) == 1:
+        texts = pa.concat_arrays([texts, _scrambled(texts, training.seed)])
+        targets = np.append(targets, targets + 1)
     held = np.zeros(len(targets), bool)
-    for target in range(len(languages)):
+    for target in range(classes):
         held[np.flatnonzero(targets == target)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-    model = fit_classifier(texts.filter(~held), targets[~held], len(languages), SUBWORDS, training)
-    temperature = 1.0
+    model = fit_classifier(texts.filter(~held), targets[~held], classes, SUBWORDS, training)
+    temperature, scores = 1.0, np.empty(0)
     if held.any():
-        temperature = fit_temperature(model.logits(texts.filter(held)), targets[held])
+        logits = model.logits(texts.filter(held))
+        temperature = fit_temperature(logits, targets[held])
+        real = targets[held] < len(languages)
+        scores = softmax(logits / temperature)[real, : len(languages)].max(1)
+    if min_score is None:
+        min_score = fit_min_score(scores, classes)
     return LanguageIdentifier(model, tuple(languages), temperature, min_score)
 
 
@@ -113,6 +126,27 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(min(_TEMPERATURES, key=cross_entropy))
 
 
+def fit_min_score(scores: np.ndarray, classes: int) -> float:
+    """Return a rejection bound above chance, which is about what a wholly unknown text scores.
+
+    From three classes on, 0.5 is such a bound, and a higher one would reject texts that mix two
+    known languages. With two, it lies halfway between chance and the median of the `scores` of
+    known texts, which is taken as 1 if there are none.
+    """
+    if classes > 2:
+        return 0.5
+    chance, typical = 1 / classes, float(np.median(scores)) if len(scores) else 1.0
+    return max((chance + typical) / 2, chance + _LEAST_MARGIN)
+
+
+def _scrambled(texts: pa.Array, seed: int) -> pa.Array:
+    """Return each text with its characters in random order."""
+    random = np.random.default_rng(seed)
+    letters = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in texts.to_pylist())
+    mixed = [random.permutation(codes).tobytes().decode("utf-32-le") for codes in letters]
+    return pa.array(mixed, texts.type)
+
+
 def _even_rates(labelled: DataFrame, examples: int) -> Column:
     """Return the rate at which to draw a row so that each label gets as many examples."""
     counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(examples)
