@@ -11,8 +11,9 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import ODD_TEXTS, lowered_words, prose, sample_rows
+from tests.plans import recorded_plans
 from tests.tables import frame, rows_of
-from vigilake.llm import golay, queries
+from vigilake.llm import golay, queries, simhash
 from vigilake.llm.simhash import (
     close_links,
     drop_near_duplicates,
@@ -102,3 +103,20 @@ def test_texts_are_not_shuffled_to_drop_a_few(spark, sample_dir, capsys):
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     leaders = near_duplicate_groups(docs).select("component_id").distinct()
     assert rows_of(kept, "doc_id") == rows_of(leaders)
+
+
+def test_the_search_for_copies_broadcasts_nothing(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'text ' || id % 20 AS text")
+    with recorded_plans() as plans:
+        kept = drop_near_duplicates(docs)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(20)]
+
+
+def test_a_long_list_of_copies_is_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(simhash, "_MAX_BROADCAST_ROWS", 10)
+    docs = spark.range(70).selectExpr("id % 60 AS doc_id", "'text ' || id % 20 AS text")
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(20)]

@@ -23,7 +23,7 @@ from vigilake.llm.arrays import list_column, offsets_of, owners, ranges, runs
 from vigilake.llm.documents import identity, spare_name
 from vigilake.llm.texts import map_texts, split_words
 from vigilake.operators.components import connected_components, lowest_reachable
-from vigilake.operators.joins import count_by_key
+from vigilake.operators.joins import count_by_key, large
 from vigilake.session import materialize, ship_library
 
 SHINGLE_SEED = 42
@@ -36,6 +36,8 @@ _BLANKS = np.array(
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _MEMBERS_AT_A_TIME = 1 << 14
+# A list of copies compresses so well that Spark would broadcast millions of its rows.
+_MAX_BROADCAST_ROWS = 250_000
 
 
 def near_duplicate_groups(
@@ -80,6 +82,8 @@ def drop_near_duplicates(
     members = materialize(docs.select(fingerprint, member.alias("member")), "fingerprints")
     sides = {"copies": members, "kept": _leaders(_components(members, max_distance))}
     surplus = materialize(count_by_key(sides, ["member"]).where("copies > kept"), "surplus")
+    if surplus.count() > _MAX_BROADCAST_ROWS:
+        surplus = large(surplus)
     single = docs.join(surplus.select("member").toDF(key), member == F.col(key), "anti")
     repeated = surplus.where("kept > 0").select("member").toDF(key)
     if repeated.isEmpty():
@@ -101,7 +105,8 @@ def close_links(
     ship_library(fingerprints.sparkSession)
     keyed = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
     shared = keyed.groupBy("key").count().where("count > 1")
-    members = materialize(keyed.join(shared, "key"), "bucket_members")
+    # Spark takes the keys to be as few as their fingerprints, though they are 37 times as many.
+    members = materialize(keyed.join(large(shared), "key"), "bucket_members")
 
     def buckets(rows: DataFrame, *key: Column | str) -> DataFrame:
         return rows.groupBy(*key).agg(F.collect_list("fingerprint").alias("all")).select("all")
@@ -149,7 +154,7 @@ def _components(members: DataFrame, max_distance: int) -> DataFrame:
     distinct = members.groupBy("fingerprint").agg(F.min("member").alias("member"))
     distinct = materialize(distinct, "distinct_fingerprints")
     components = connected_components(close_links(distinct, max_distance))
-    placed = distinct.join(components, F.expr("fingerprint = node"), "left")
+    placed = distinct.join(large(components), F.expr("fingerprint = node"), "left")
     return placed.withColumn("component", F.coalesce("component", "fingerprint"))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.operators.joins import large
 from vigilake.session import materialize, ship_library
 
 # A task resolves this many Arrow batches of edges at a time, which bounds its memory.
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         moves = labels.selectExpr("node AS component", "component AS final")
-        followed = earlier.join(moves, "component", "left")
+        followed = earlier.join(large(moves), "component", "left")
         labels = followed.selectExpr("node", "coalesce(final, component) AS component")
         labels = materialize(labels, "labels")
     return labels
@@ -61,8 +62,8 @@ def lowest_reachable(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray
 def _contract(roots: DataFrame, merged: DataFrame) -> DataFrame:
     """Return the edges that remain between the merged nodes."""
     return (
-        roots.join(merged.selectExpr("node", "component AS a"), "node")
-        .join(merged.selectExpr("node AS root", "component AS b"), "root")
+        roots.join(large(merged.selectExpr("node", "component AS a")), "node")
+        .join(large(merged.selectExpr("node AS root", "component AS b")), "root")
         .where("a != b")
         .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
         .distinct()
