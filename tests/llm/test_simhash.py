@@ -120,3 +120,11 @@ def test_a_long_list_of_copies_is_not_broadcast(spark, monkeypatch, capsys):
     kept.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert rows_of(kept, "doc_id") == [(n,) for n in range(20)]
+
+
+def test_naming_the_groups_broadcasts_nothing(spark, capsys):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'text ' || id % 20 AS text")
+    grouped = near_duplicate_groups(docs)
+    grouped.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(grouped, "doc_id", "component_id") == [(n, n % 20) for n in range(60)]

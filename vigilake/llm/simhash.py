@@ -60,8 +60,8 @@ def near_duplicate_groups(
     members = rows.select("fingerprint", F.col(id_column).alias("member"))
     placed = _components(members, max_distance)
     leaders = _leaders(placed).withColumnRenamed("member", "component_id")
-    names = placed.join(leaders, "component").select("fingerprint", "component_id")
-    named = rows.join(names, "fingerprint")
+    names = placed.join(large(leaders), "component").select("fingerprint", "component_id")
+    named = rows.join(large(names), "fingerprint")
     return named.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
