@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -29,3 +30,18 @@ def assert_scalable(plans: list[str]) -> None:
     for plan in plans:
         assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan), plan
         assert not ("Window" in plan and "SinglePartition" in plan), plan
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """Return the shuffle files that a local session holds now."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def shuffle_bytes(spark: SparkSession, earlier: set[Path]) -> int:
+    """Return the size of the shuffle files that are held now and are not among `earlier`."""
+    size = 0
+    for file in shuffle_files(spark) - earlier:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return size

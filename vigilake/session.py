@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from functools import cache, partial
 from pathlib import Path
@@ -59,6 +59,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each step inside a block as soon as the step ends.
+
+    Otherwise they stay until the JVM happens to collect its garbage, and all steps add up on disk.
+    """
+    return session_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
+
+
 def new_run_id() -> str:
     """Return a unique id that starts with the UTC time, so that ids sort by age."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
