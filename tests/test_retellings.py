@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import nullcontext
 from datetime import date
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -132,3 +133,17 @@ def test_passes_lose_no_match_and_leave_no_shuffle_files(spark, monkeypatch):
     found = match_cases(frame(spark, CASES, cases))
     assert rows_of(found, "caseid", "duplicate_of") == [(n + 1, n) for n in range(0, 100, 2)]
     assert shuffle_bytes(spark, earlier) == 0
+
+
+def test_staged_cases_are_not_compared_with_each_other(spark, monkeypatch):
+    def told(numbers):
+        # Made-up tellings of one incident, which differ only in the day of receipt.
+        cases = [(n, "F", 40, "US", 0, n, ["a"], ["a"], ["rash"]) for n in numbers]
+        return frame(spark, CASES, cases)
+
+    score = Mock(wraps=matching._score)
+    monkeypatch.setattr(matching, "_score", score)
+    monkeypatch.setattr(matching, "_MAX_BROADCAST_BLOCKS", 0, raising=False)
+    found = retellings(told(range(50)), told([50, 51]))
+    assert rows_of(found, *found.columns[:3]) == [(50, 49, False), (51, 50, True)]
+    assert score.call_args.args[0].count() == 2 * 50 + 1

@@ -83,7 +83,11 @@ class Weights:
 
 
 def match_cases(
-    cases: DataFrame, weights: Weights = Weights(), min_odds: float = 5, block_cases: int = 1024
+    cases: DataFrame,
+    weights: Weights = Weights(),
+    min_odds: float = 5,
+    block_cases: int = 1024,
+    sought: str = "true",
 ) -> DataFrame:
     """Return each `caseid` with every lower case that it is probably a `duplicate_of`.
 
@@ -94,6 +98,9 @@ def match_cases(
 
     Of cases that are equal in all but their id, the lowest stands for the others, which are paired
     only with it. Blocks of up to `block_cases` cases stay undivided, which changes no result.
+
+    Only rows whose `caseid` meets the SQL condition `sought` are returned. The other cases still
+    count for the weights and can be a `duplicate_of`, but are not compared with each other.
     """
     with short_lived_shuffles(cases.sparkSession):
         content = F.xxhash64(F.to_json(F.struct(*cases.drop("caseid").columns)))
@@ -106,6 +113,7 @@ def match_cases(
         threshold = math.log(min_odds * total)
         countries, blocks = _rarities(distinct, total)
         distinct = distinct.join(countries, "country", "left")
+        distinct = distinct.selectExpr("*", f"({sought}) IS TRUE AS is_sought")
 
         # A case is also compared with itself, which decides about its copies.
         pairs = [distinct.where("copies > 1").selectExpr("content a_content", "content b_content")]
@@ -119,7 +127,7 @@ def match_cases(
     copies = cases.join(matches.where(is_own), "content").where("caseid != duplicate_of")
     columns = ("duplicate_of", "evidence.*", "shared_drugs", "shared_reactions")
     different = matches.where(~is_own).select("representative", *columns)
-    return copies.select("caseid", *columns).union(different)
+    return copies.select("caseid", *columns).union(different).where(sought)
 
 
 def _sketched(cases: DataFrame) -> DataFrame:
@@ -170,7 +178,7 @@ def _entries(cases: DataFrame, blocks: DataFrame, chosen: str) -> DataFrame:
     """Return a row without lists for each case in each shared `block` that is `chosen`."""
     block = "xxhash64(drug, item) AS block"
     is_suspect = "array_contains(suspects, drug) AS is_suspect"
-    findings = _findings(cases).selectExpr(block, is_suspect, *_DETAILS, *_SKETCHES)
+    findings = _findings(cases).selectExpr(block, is_suspect, "is_sought", *_DETAILS, *_SKETCHES)
     shared = blocks.where("with_both > 1").selectExpr(block, "with_both", "drug_weight", "weight")
     shared = shared.where(chosen)
     sent = F.broadcast if shared.count() <= _MAX_BROADCAST_BLOCKS else large
@@ -206,7 +214,7 @@ def _candidates(
 
     # The margin covers sums that are rounded in another order than the score.
     enough = f">= {threshold - 1e-9}D"
-    compared = ["is_suspect", *_DETAILS, *_SKETCHES]
+    compared = ["is_suspect", "is_sought", *_DETAILS, *_SKETCHES]
     members = (
         _side(entries, "a")
         .selectExpr("*", f"{bound('a', 'a_n_drugs', 'a_n_reactions')} AS ceiling")
@@ -221,9 +229,10 @@ def _candidates(
     )
     most = f"{bound('b', *map(_most_shared, _LISTS))} + {_time_evidence(weights)}"
     with cached(members):
-        sides = (_side(members, name).withColumnRenamed(f"{name}_part", "part") for name in "ab")
-        pairs = salted_join(*sides, ["part"], slice_rows=_SLICE_ROWS)
-        pairs = pairs.where(f"a_content < b_content AND {_consistent(weights)} AND {most} {enough}")
+        a, b = (_side(members, name).withColumnRenamed(f"{name}_part", "part") for name in "ab")
+        pairs = salted_join(a, b.where("b_is_sought"), ["part"], slice_rows=_SLICE_ROWS)
+        once = "(a_content < b_content OR NOT a_is_sought)"
+        pairs = pairs.where(f"{once} AND {_consistent(weights)} AND {most} {enough}")
         return materialize(pairs.select("a_content", "b_content").distinct(), "candidates")
 
 

@@ -55,7 +55,7 @@ def retellings(staged: DataFrame, direct: DataFrame, min_odds: float = 50) -> Da
         cases.withColumn("caseid", F.expr(f"struct({is_direct} AS direct, caseid AS id)"))
         for is_direct, cases in ((False, staged), (True, direct))
     )
-    matches = match_cases(union_all(tagged), FROM_MEMORY, min_odds).where("caseid.direct")
+    matches = match_cases(union_all(tagged), FROM_MEMORY, min_odds, sought="caseid.direct")
     best = F.min_by(F.struct(*matches.columns), F.struct(-F.col("score"), "duplicate_of"))
     return (
         matches.groupBy("caseid")
