@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order
+from tests.plans import shuffle_bytes, shuffle_files
 from tests.tables import frame, rows_of
+from vigilake.models.entities import Entity, Source
+from vigilake.operators.audits import check_primary_key, count_keys
 from vigilake.operators.keys import extract_dimension, with_dense_key, with_fact_key
+from vigilake.plans.append import describe_growth
 from vigilake.plans.dimensions import extend_dimension
 from vigilake.session import materialize, session_settings
 
@@ -54,6 +58,29 @@ def test_facts_are_stored_on_the_way_only_for_a_hot_id(spark, report, stored):
     assert set(keyed.inputFiles()).isdisjoint(facts.inputFiles()) == stored
 
 
+def test_the_ranges_of_fact_keys_are_found_by_compiled_code(spark, capsys):
+    with_fact_key(spark.range(1000).toDF("report"), "id", ["report"]).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_keys_are_counted_exactly(spark, kind):
+    values = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 64, 64, 2**63 - 1]
+    rows = frame(spark, "n long", [(value,) for value in values]).select(F.col("n").cast(kind))
+    assert rows_of(count_keys(rows, "n")) == [(12, 8)]
+    assert rows_of(count_keys(rows.limit(0), "n")) == [(0, 0)]
+
+
+def test_describing_growth_does_not_shuffle_every_key(spark, zone):
+    facts = zone.append("facts", spark.range(640_000), "batch")
+    zone.record_audit(check_primary_key("facts", facts, "id"))
+    source = Source("test", (), (Entity("facts", lambda: facts, (), key="id"),))
+    earlier = shuffle_files(spark)
+    growth = describe_growth(source, zone, "batch")
+    assert [(row.added_rows, row.distinct_keys) for row in growth.collect()] == [(640_000, 640_000)]
+    assert shuffle_bytes(spark, earlier) < 640_000
+
+
 def test_no_rows_get_no_keys(spark):
     assert with_fact_key(frame(spark, "n long", []), "id", ["n"]).collect() == []
     assert with_dense_key(frame(spark, "t string", []), "id").collect() == []

@@ -19,15 +19,21 @@ from vigilake.operators.rows import fingerprints
 
 def check_primary_key(name: str, rows: DataFrame, key: str) -> DataFrame:
     """Count, as check `pk`, the rows beyond one per non-null key."""
+    surplus = total(F.col("row_count") - F.col("distinct_keys"))
+    return _report(count_keys(rows, key), [_check(name, "pk", total("row_count"), surplus)])
+
+
+def count_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Return one row with the `row_count` and the number of non-null `distinct_keys`."""
     if not isinstance(rows.schema[key].dataType, IntegralType):
-        return check_keys(name, rows, key, {})
+        counts = count_by_key({"_size": rows}, [key])
+        return counts.agg(total("_size").alias("row_count"), F.count(key).alias("distinct_keys"))
     # Each 64 consecutive numbers share one word of bits, so dense keys shuffle next to nothing.
     words = rows.groupBy(F.shiftright(key, 6)).agg(
         F.expr("count(*) AS size"),
         F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0) AS keys"),
     )
-    surplus = total(F.col("size") - F.col("keys"))
-    return _report(words, [_check(name, "pk", total("size"), surplus)])
+    return words.agg(total("size").alias("row_count"), total("keys").alias("distinct_keys"))
 
 
 def check_keys(

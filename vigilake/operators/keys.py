@@ -93,10 +93,12 @@ def _with_range(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     shares = sql_numbers((part / ranges for part in range(1, ranges)), "DOUBLE")
     quantiles = rows.selectExpr(f"percentile_approx({column}, {shares}, {4 * ranges})").first()[0]
     starts = sorted(set(quantiles or [0]))
-    strides = sql_numbers((1 << bit for bit in reversed(range(len(starts).bit_length()))), "INT")
-    reached = f"get({sql_numbers(starts, 'BIGINT')}, found + stride - 1) <= {column}"
-    search = f"aggregate({strides}, 0, (found, stride) -> if({reached}, found + stride, found))"
-    return rows.withColumn("_range", F.expr(search))
+    ranged = rows.selectExpr("*", f"{sql_numbers(starts, 'BIGINT')} AS _starts", "0 AS _range")
+    # Spark compiles a binary search that has one projection per step, but interprets a lambda.
+    for bit in reversed(range(len(starts).bit_length())):
+        reached = f"get(_starts, _range + {(1 << bit) - 1}) <= {column}"
+        ranged = ranged.withColumn("_range", F.expr(f"_range + if({reached}, {1 << bit}, 0)"))
+    return ranged.drop("_starts")
 
 
 def _rows_in_earlier_partitions(ordered: DataFrame) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.models.entities import Entity, Source, audit_entities, for_each_entity
+from vigilake.operators.audits import count_keys
 from vigilake.operators.keys import highest_key, unseen_members
 from vigilake.operators.rows import union_all
 from vigilake.plans.build import Model
@@ -65,7 +66,7 @@ def describe_growth(source: Source, modeled: Zone, batch: str) -> DataFrame:
         rows = table.read()
         checked = {"pk": entity.key} | {f"fk_{keys[p]}": keys[p] for p in entity.parents}
         distinct += [
-            rows.selectExpr(name, f"'{check}' check_name", f"count(DISTINCT {key}) distinct_keys")
+            count_keys(rows, key).selectExpr(name, f"'{check}' AS check_name", "distinct_keys")
             for check, key in checked.items()
         ]
     audit = modeled.read("audit").join(union_all(added), "table_name")
